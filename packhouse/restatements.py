@@ -1,0 +1,21 @@
+"""Job results restated in DuckDB's SQL, as a second opinion that shares no code with the jobs.
+
+Each file is named after a job, uses that job's default arguments, and reads the tables and feeds
+as views under their own names.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+_PACKAGES = ("packhouse.operators", "packhouse.streaming")
+
+
+def restatements() -> dict[str, str]:
+    """The SQL text of every job that has one, by job name."""
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for package in _PACKAGES
+        for file in sorted((files(package) / "sql").iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".sql")
+    }
