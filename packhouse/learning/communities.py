@@ -1,8 +1,9 @@
 """Families of packages that belong together, by dependency and by being installed together.
 
-The families are found by label propagation that raises modularity (Barber and Clark, 2009). Each
-package repeatedly joins the family to which its ties most exceed what chance would give. Ties to
-packages that nearly everything uses weigh little, so base packages don't fuse all into one.
+The families come from a parallel Louvain method (Lu, Halappanavar and Kalyanaraman, 2015). Each
+package repeatedly joins the group to which its ties most exceed what chance would give, and then
+the groups do the same. Ties to packages that nearly everything uses weigh little, so the base
+packages don't fuse all families into one.
 """
 
 from __future__ import annotations
@@ -18,21 +19,23 @@ from packhouse.sources.scratch import scratch_table
 
 # Ties are whole numbers in this unit, so that sums don't depend on the order of their terms.
 _TIE_UNIT = 1_000_000
+_MOVES_PER_LEVEL = 4
 
 
-def package_communities(registry: Registry, iterations: int) -> DataFrame:
+def package_communities(registry: Registry, levels: int) -> DataFrame:
     """Every package with its family. A package without ties is a family of its own.
 
     ``community_id`` is the family's smallest package id and ``community_name`` the name of its
     best connected package. ``cohesion`` is the share of the package's ties that stay within it.
     """
     ties = scratch_table(package_ties(registry))
-    labels = _propagate(ties, iterations)
     inward = (
-        ties.join(labels.toDF("src", "label"), "src")
-        .join(labels.toDF("dst", "other"), "dst")
-        .groupBy(F.expr("src AS package_id"), "label")
-        .agg(F.expr("sum(IF(label = other, weight, 0)) AS inside"), F.expr("sum(weight) AS total"))
+        _labelled(ties, _families(ties, levels))
+        .groupBy(F.expr("src AS package_id"), F.expr("src_label AS label"))
+        .agg(
+            F.expr("sum(IF(src_label = dst_label, weight, 0)) AS inside"),
+            F.expr("sum(weight) AS total"),
+        )
     )
     members = scratch_table(
         registry.packages.drop("description")
@@ -80,26 +83,54 @@ def community_links(registry: Registry, communities: DataFrame) -> DataFrame:
     )
 
 
-def _propagate(ties: DataFrame, iterations: int) -> DataFrame:
-    """Each ``node`` with its ``label`` after a number of simultaneous moves."""
+def _families(ties: DataFrame, levels: int) -> DataFrame:
+    """Each ``node`` with its ``label``. Every further level groups the groups of the one below."""
+    labels = _local_moves(ties)
+    if levels <= 1:
+        return labels
+    between_groups = scratch_table(
+        _labelled(ties, labels)
+        .groupBy(F.expr("src_label AS src"), F.expr("dst_label AS dst"))
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+    above = _families(between_groups, levels - 1).toDF("label", "family")
+    return scratch_table(labels.join(above, "label").selectExpr("node", "family AS label"))
+
+
+def _local_moves(ties: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``label``, after all nodes have moved at once a few times.
+
+    Two rules keep neighbours from swapping places for ever: a node's own label gets half its
+    strongest tie as a vote, and a node that is alone may only join a larger group.
+    """
     total = ties.selectExpr("nvl(sum(weight), 1)").first()[0]
-    nodes = ties.groupBy(F.expr("src AS node")).agg(
-        F.expr("max(src) AS label"),
-        F.expr("sum(weight) AS strength"),
-        F.expr("max(weight) AS inertia"),
+    nodes = scratch_table(
+        ties.groupBy(F.expr("src AS node"), F.expr("src AS label")).agg(
+            F.expr("sum(weight) AS strength"),
+            F.expr("max(IF(src = dst, 0, weight)) DIV 2 AS inertia"),
+        )
     )
-    for _ in range(iterations):
-        neighbours = nodes.selectExpr("node AS dst", "label")
-        offered = ties.join(neighbours, "dst").selectExpr("src AS node", "label", "weight")
-        # A vote for its own label, as strong as its best tie, keeps a pair from swapping labels.
-        own = nodes.selectExpr("node", "label", "inertia AS weight")
+    gain = f"votes - double(strength) * (volume - IF(label = own, strength, 0)) / {total}"
+    for _ in range(_MOVES_PER_LEVEL):
+        offered = (
+            ties.where("src != dst")
+            .join(nodes.selectExpr("node AS dst", "label"), "dst")
+            .selectExpr("src AS node", "label", "weight")
+            .unionByName(nodes.selectExpr("node", "label", "inertia AS weight"))
+        )
         volumes = per_key(nodes, ["label"], "sum(strength) AS volume")
-        gain = f"votes - double(strength) * (volume - IF(label = current, strength, 0)) / {total}"
+        movers = nodes.withColumnRenamed("label", "own").join(volumes.toDF("own", "home"), "own")
         nodes = scratch_table(
-            per_key(offered.unionByName(own), ["node", "label"], "sum(weight) AS votes")
+            per_key(offered, ["node", "label"], "sum(weight) AS votes")
             .join(volumes, "label")
-            .join(nodes.withColumnRenamed("label", "current"), "node")
+            .join(movers, "node")
+            .where("home > strength OR volume > home OR (volume = home AND label <= own)")
             .groupBy("node", "strength", "inertia")
-            .agg(F.expr(f"max(struct({gain}, xxhash64(label), label)).label AS label"))
+            .agg(F.expr(f"max(struct({gain}, label)).label AS label"))
         )
     return nodes.select("node", "label")
+
+
+def _labelled(ties: DataFrame, labels: DataFrame) -> DataFrame:
+    ends = ties.join(labels.toDF("src", "src_label"), "src")
+    return ends.join(labels.toDF("dst", "dst_label"), "dst")

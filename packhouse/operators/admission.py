@@ -149,7 +149,7 @@ def with_earlier_installs(rows: DataFrame, group: str, registry: Registry) -> Da
         firsts.select(*key),
         firsts.toDF(group, "rival_id", "rival_seq"),
         rivals(registry.conflicts),
-        group,
+        [group],
         ("version_id", "rival_id"),
     )
     first_rivals = per_key(clashes, key, "min(rival_seq) AS first_rival_seq")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from packhouse.operators.catalog import version_counts, version_packages
 from packhouse.operators.dependencies import requirements
 from packhouse.operators.environments import holdings
-from packhouse.operators.graph import all_distances, distances_from
+from packhouse.operators.graph import all_distances, distances_from, reverse
 from packhouse.operators.skew import per_key
 from packhouse.registry import Registry
 from packhouse.schema import DEPENDENCIES
@@ -131,6 +131,27 @@ def package_blast_radius(registry: Registry) -> DataFrame:
     )
 
 
+def exposed_installs(registry: Registry, package_id: int) -> DataFrame:
+    """The installs that reach one package, with their owners and fewest steps to it.
+
+    The search runs backwards from the package, so no closure is built. The package's own versions
+    have ``depth`` 0.
+    """
+    is_flawed = F.col("package_id") == package_id
+    start = registry.packages.where(is_flawed).selectExpr("package_id AS node")
+    upstream = distances_from(start, reverse(package_edges(registry)))
+    dependents = requirements(registry).join(upstream, F.expr("required_package_id = node"))
+    own = registry.versions.where(is_flawed)
+    routes = dependents.selectExpr("version_id", "distance + 1 AS depth").unionByName(
+        own.selectExpr("version_id", "0 AS depth")
+    )
+    return (
+        registry.installs.join(per_key(routes, ["version_id"], "min(depth) AS depth"), "version_id")
+        .join(registry.environments, "env_id", "left")
+        .select("user_id", "env_id", "version_id", "depth")
+    )
+
+
 def unneeded_packages(registry: Registry) -> DataFrame:
     """Packages that are neither installed anywhere nor reached by an installed version."""
     in_use = checkpoint(registry.installs.select("version_id").distinct())

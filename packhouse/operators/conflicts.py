@@ -33,7 +33,7 @@ def installed_pairs(installs: DataFrame, pairs: DataFrame) -> DataFrame:
         installs.selectExpr("env_id", f"version_id AS {end}", f"is_active <=> 1 AS {end}_active")
         for end in PAIR
     )
-    together = linked_within(first, second, pairs.select(*PAIR), "env_id", tuple(PAIR))
+    together = linked_within(first, second, pairs.select(*PAIR), ["env_id"], tuple(PAIR))
     both_active = "version_id_1_active AND version_id_2_active AS both_active"
     return together.selectExpr(*PAIR, "env_id", both_active)
 
@@ -69,7 +69,7 @@ def blockers(registry: Registry, wanted: DataFrame) -> DataFrame:
     """
     installed = registry.installs.selectExpr("env_id", "version_id AS rival_id")
     blocked = linked_within(
-        wanted, installed, rivals(registry.conflicts), "env_id", ("version_id", "rival_id")
+        wanted, installed, rivals(registry.conflicts), ["env_id"], ("version_id", "rival_id")
     )
     return per_key(
         blocked,

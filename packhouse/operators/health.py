@@ -32,14 +32,23 @@ def missing_dependencies(registry: Registry, wanted: DataFrame | None = None) ->
 
     Checks the stored installs, or the ``env_id`` and ``version_id`` rows of ``wanted``.
     """
+    if wanted is None:
+        wanted = registry.installs.select(*INSTALLS.key)
     return (
-        (registry.installs if wanted is None else wanted)
-        .join(requirements(registry), "version_id")
+        wanted.join(requirements(registry), "version_id")
         .join(holdings(registry).toDF(*_NEED), _NEED, "left_anti")
-        .select("env_id", "version_id", "required_package_id")
+        .select(*wanted.columns, "required_package_id")
     )
 
 
+def unmet_requests(registry: Registry, requests: DataFrame) -> DataFrame:
+    """For each install request: the direct requirements that its environment doesn't meet now."""
+    asked = requests_to(requests, "INSTALL").select("seq", *INSTALLS.key).distinct()
+    own = version_packages(registry).toDF("version_id", "required_package_id")
+    unmet = missing_dependencies(registry, asked).join(own, own.columns, "left_anti")
+    return unmet.select(*asked.columns, "required_package_id")
+
+
 def environment_health(registry: Registry) -> DataFrame:
     """One line per environment; it is healthy without active conflicts and missing packages."""
     contents = (
@@ -111,7 +120,7 @@ def missing_dependency_fixes(registry: Registry) -> DataFrame:
         gaps.select(*_NEED),
         registry.installs.selectExpr("env_id", "version_id AS rival_id"),
         ranked.join(rivals(registry.conflicts), "version_id"),
-        "env_id",
+        ["env_id"],
         ("required_package_id", "rival_id"),
     )
     # The first free place is place 1 or directly follows a blocked one.
@@ -151,7 +160,7 @@ def removal_impact(registry: Registry, requests: DataFrame) -> DataFrame:
         at_stake,
         registry.installs.selectExpr("env_id", "version_id AS dependent_version_id"),
         requirements(registry).toDF("dependent_version_id", "package_id"),
-        "env_id",
+        ["env_id"],
         ("package_id", "dependent_version_id"),
     ).where("dependent_version_id != version_id")
     warned = removals.distinct().join(broken, INSTALLS.key)

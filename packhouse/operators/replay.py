@@ -63,7 +63,7 @@ def replay(steps: DataFrame, installs: DataFrame, pairs: DataFrame) -> DataFrame
         members.where("is_touched").select(*INSTALLS.key),
         members.withColumnRenamed("version_id", "rival_id"),
         rivals(pairs),
-        "env_id",
+        ["env_id"],
         ("version_id", "rival_id"),
     )
     hot = hot_keys(steps, ["env_id"])

@@ -1,9 +1,10 @@
 """Install plans: the versions to add so that a requested version has everything it needs.
 
 Choosing versions under conflicts is NP-complete, so each request takes a small search. Spark cuts
-the registry down to what a search can touch: the packages that the requested one reaches, and
-those of an environment's installs that belong to or conflict with them. Requests for one package
-share that excerpt of the catalog and are spread over several tasks if they are many.
+the registry down to what a search can touch: the newest versions of the packages that the
+requested one reaches, the conflicts among them, and what the environment holds or blocks of those
+packages. Requests for one package share that excerpt, in several shards if they are many. The few
+searches that run out of versions are repeated with a wider excerpt, so no plan is missed.
 """
 
 from __future__ import annotations
@@ -21,8 +22,16 @@ from packhouse.operators.conflicts import rivals
 from packhouse.operators.dependencies import requirements
 from packhouse.operators.feeds import requests_to
 from packhouse.operators.graph import distances_from
-from packhouse.operators.skew import group_limit, linked_within, stacked
-from packhouse.operators.version_search import HOLDS, OFFERS, REQUIRES, RIVALS, WANTS
+from packhouse.operators.skew import group_limit, linked_within, per_key, stacked
+from packhouse.operators.version_search import (
+    BLOCKS,
+    HOLDS,
+    OFFERS,
+    REQUIRES,
+    RIVALS,
+    TOO_NARROW,
+    WANTS,
+)
 from packhouse.registry import Registry
 from packhouse.schema import INSTALLS
 from packhouse.sources.scratch import checkpoint, scratch_table
@@ -32,7 +41,12 @@ cloudpickle.register_pickle_by_value(version_search)
 
 # A search costs about as much as this many rows of other work.
 _ROWS_PER_SEARCH = 100
+# Versions of each package in the first excerpt, and the factor by which a retry adds more.
+_FIRST_BREADTH = 128
+_WIDENING = 16
 
+_SHARD = ["root", "shard"]
+_HOLDING = ["env_id", "package_id"]
 _PLAN = (
     "env_id bigint, version_id bigint, status string, "
     "step int, package_id bigint, planned_version_id bigint"
@@ -59,55 +73,76 @@ def resolve_install_plan(registry: Registry, requests: DataFrame, max_trials: in
         .distinct()
         .join(version_packages(registry).toDF("version_id", "root"), "version_id", "left")
     )
-    known = asked.where("root IS NOT NULL")
+    pending = asked.where("root IS NOT NULL")
+    starts = pending.selectExpr("root", "root AS node").distinct()
+    reach = distances_from(starts, package_edges(registry)).selectExpr("root", "node AS package_id")
+    reach, ranked = scratch_table(reach), scratch_table(versions_by_preference(registry))
+
+    answers = [asked.where("root IS NULL").selectExpr(*INSTALLS.key, "'UNKNOWN_VERSION' AS status")]
+    breadth = _FIRST_BREADTH
+    while True:
+        search = partial(version_search.plan_batches, breadth=breadth, max_trials=max_trials)
+        plans = scratch_table(
+            _search_input(registry, _in_shards(pending), reach, ranked, breadth)
+            .repartition(*_SHARD)
+            .sortWithinPartitions(*_SHARD, F.asc_nulls_first("env_id"), "kind", "preference", "b")
+            .select(*version_search.INPUT_COLUMNS)
+            .mapInArrow(search, _PLAN)
+        )
+        answers.insert(0, plans.where(f"status != '{TOO_NARROW}'"))
+        inconclusive = plans.where(f"status = '{TOO_NARROW}'")
+        if inconclusive.isEmpty():
+            return stacked(answers)
+        pending, breadth = asked.join(inconclusive, INSTALLS.key, "left_semi"), breadth * _WIDENING
+
+
+def _in_shards(asked: DataFrame) -> DataFrame:
+    """Spread the requests for a much-wanted ``root`` package over several shards."""
     per_shard = max(1, group_limit(asked) // _ROWS_PER_SEARCH)
-    roots = scratch_table(
-        known.groupBy("root").agg(F.expr(f"ceil(count(*) / {per_shard}) AS shards"))
-    )
-    excerpts = scratch_table(_catalog_excerpts(registry, roots))
-    relevant = excerpts.where(f"kind != {REQUIRES}").selectExpr("root", "b AS version_id")
-    held = linked_within(
-        checkpoint(known.select("env_id", "root").distinct()),
-        registry.installs.select(*INSTALLS.key),
-        checkpoint(relevant.distinct()),
-        "env_id",
-        ("root", "version_id"),
+    counts = per_key(asked, ["root"], f"ceil(count(*) / {per_shard}) AS shards")
+    shard = "pmod(xxhash64(env_id, version_id), shards) AS shard"
+    return scratch_table(asked.join(counts, "root").selectExpr(*asked.columns, shard))
+
+
+def _search_input(
+    registry: Registry, asked: DataFrame, reach: DataFrame, ranked: DataFrame, breadth: int
+) -> DataFrame:
+    """For each shard: its catalog excerpt, its environments' state and its requests."""
+    conflicts = rivals(registry.conflicts)
+    concerned = asked.select(*_SHARD, "env_id").distinct().join(reach, "root")
+    blocked = linked_within(
+        checkpoint(concerned.select(*_HOLDING).distinct()),
+        registry.installs.selectExpr("env_id", "version_id AS rival_id"),
+        ranked.join(conflicts, "version_id"),
+        ["env_id"],
+        ("package_id", "rival_id"),
     )
-    cases = stacked(
-        rows.selectExpr("root", "env_id", f"{kind} AS kind", "version_id AS a")
-        for rows, kind in ((held, HOLDS), (known, WANTS))
+    states = stacked(
+        rows.selectExpr(*_HOLDING, "version_id", "preference", f"{kind} AS kind").distinct()
+        for rows, kind in ((registry.installs.join(ranked, "version_id"), HOLDS), (blocked, BLOCKS))
     )
-    sharded = [
-        excerpts.join(roots, "root").selectExpr("*", "explode(sequence(0, shards - 1)) AS shard"),
-        cases.join(roots, "root").selectExpr("*", "pmod(xxhash64(env_id), shards) AS shard"),
-    ]
-    plans = (
-        stacked(sharded)
-        .repartition("root", "shard")
-        .sortWithinPartitions("root", "shard", F.asc_nulls_first("env_id"), "kind", "rank", "b")
-        .select(*version_search.INPUT_COLUMNS)
-        .mapInArrow(partial(version_search.plan_batches, max_trials=max_trials), _PLAN)
+    offered = (
+        asked.select(*_SHARD)
+        .distinct()
+        .join(reach, "root")
+        .join(ranked.where(f"preference <= {breadth}"), "package_id")
+        .selectExpr("*", f"{OFFERS} AS kind")
     )
-    unknown = asked.where("root IS NULL").selectExpr(*INSTALLS.key, "'UNKNOWN_VERSION' AS status")
-    return stacked([plans, unknown])
-
-
-def _catalog_excerpts(registry: Registry, roots: DataFrame) -> DataFrame:
-    """For each ``root`` package: the versions, requirements and rivals of all that it reaches."""
-    offers = versions_by_preference(registry).selectExpr(
-        "package_id",
-        f"{OFFERS} AS kind",
-        "package_id AS a",
-        "version_id AS b",
-        "preference AS rank",
+    wanted = asked.selectExpr("*", "root AS package_id", f"{WANTS} AS kind")
+    by_package = scratch_table(stacked([offered, concerned.join(states, _HOLDING), wanted]))
+    versions = checkpoint(
+        by_package.where(f"kind != {BLOCKS}").select(*_SHARD, "version_id").distinct()
     )
-    about_versions = stacked(
-        rows.toDF("a", "b").selectExpr("*", f"{kind} AS kind")
-        for rows, kind in ((requirements(registry), REQUIRES), (rivals(registry.conflicts), RIVALS))
-    ).join(version_packages(registry).toDF("a", "package_id"), "a")
-    reached = distances_from(roots.selectExpr("root", "root AS node"), package_edges(registry))
-    return (
-        reached.selectExpr("root", "node AS package_id")
-        .join(stacked([offers, about_versions]), "package_id")
-        .drop("package_id")
+    required = versions.join(requirements(registry), "version_id")
+    clashing = linked_within(
+        versions, versions.toDF(*_SHARD, "rival_id"), conflicts, _SHARD, ("version_id", "rival_id")
     )
+    by_version = [
+        rows.selectExpr(*_SHARD, f"{kind} AS kind", "version_id AS a", f"{other} AS b")
+        for rows, kind, other in (
+            (required, REQUIRES, "required_package_id"),
+            (clashing, RIVALS, "rival_id"),
+        )
+    ]
+    renamed = by_package.withColumnsRenamed({"package_id": "a", "version_id": "b"})
+    return stacked([renamed, *by_version])

@@ -38,7 +38,7 @@ def per_key(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFram
 
 
 def linked_within(
-    left: DataFrame, right: DataFrame, links: DataFrame, group: str, ends: tuple[str, str]
+    left: DataFrame, right: DataFrame, links: DataFrame, group: Sequence[str], ends: tuple[str, str]
 ) -> DataFrame:
     """Rows of ``left`` and ``right`` that are in the same ``group`` and joined by a link.
 
@@ -58,8 +58,8 @@ def linked_within(
     from_left = left.join(weighed.where("_left <= _right"), left_end)
     from_right = right.join(weighed.where("_left > _right"), right_end)
     return (
-        from_left.join(right, [group, right_end])
-        .unionByName(from_right.join(left, [group, left_end]))
+        from_left.join(right, [*group, right_end])
+        .unionByName(from_right.join(left, [*group, left_end]))
         .drop("_left", "_right")
     )
 

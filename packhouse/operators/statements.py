@@ -148,7 +148,7 @@ def _conflict_terms(registry: Registry, rows: DataFrame) -> DataFrame:
         wanted,
         checkpoint(wanted.unionByName(stored).toDF("env_id", "rival_id")),
         stacked(rivals(of).selectExpr("*", f"{n} AS terms") for n, of in enumerate(pairs, start=1)),
-        "env_id",
+        ["env_id"],
         ("version_id", "rival_id"),
     )
     tests = checkpoint(per_key(clashes, [*INSTALLS.key, "rival_id"], "min(terms) AS terms"))

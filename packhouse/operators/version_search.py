@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 
@@ -11,13 +12,17 @@ import pyarrow as pa
 OFFERS = 1  # Package ``a`` has version ``b``; the newest comes first.
 REQUIRES = 2  # Version ``a`` requires package ``b``.
 RIVALS = 3  # Version ``a`` conflicts with version ``b``.
-HOLDS = 4  # The environment has version ``a``.
-WANTS = 5  # The environment asks for version ``a``.
+HOLDS = 4  # Of package ``a``, the environment has version ``b``.
+BLOCKS = 5  # Of package ``a``, version ``b`` conflicts with an install of the environment.
+WANTS = 6  # Of package ``a``, the environment asks for version ``b``.
 
 INPUT_COLUMNS = ("root", "shard", "env_id", "kind", "a", "b")
 
-# For each of the first three kinds: the list of ``b`` for each ``a``.
-Catalog = dict[int, dict[int, list[int]]]
+# The status of a search that ran out of versions in a package of which it saw only some.
+TOO_NARROW = "TOO_NARROW"
+
+# For each kind of row: the list of ``b`` for each ``a``.
+Facts = dict[int, dict[int, list[int]]]
 
 _PLAN = pa.struct(
     {
@@ -31,7 +36,9 @@ _PLAN = pa.struct(
 )
 
 
-def plan_batches(batches: Iterator[pa.RecordBatch], max_trials: int) -> Iterator[pa.RecordBatch]:
+def plan_batches(
+    batches: Iterator[pa.RecordBatch], breadth: int, max_trials: int
+) -> Iterator[pa.RecordBatch]:
     """Plan each wanted version, holding one catalog excerpt and one environment at a time."""
     this_root = this_shard = this_env = None
     for batch in batches:
@@ -40,38 +47,37 @@ def plan_batches(batches: Iterator[pa.RecordBatch], max_trials: int) -> Iterator
         for root, shard, env, kind, a, b in zip(*columns):
             if root != this_root or shard != this_shard:
                 this_root, this_shard, this_env = root, shard, None
-                catalog = {kind: defaultdict(list) for kind in (OFFERS, REQUIRES, RIVALS)}
-            if kind in catalog:
-                catalog[kind][a].append(b)
-                continue
-            if env != this_env:
-                this_env, held = env, set()
-            if kind == HOLDS:
-                held.add(a)
+                facts = {kind: defaultdict(list) for kind in (OFFERS, REQUIRES, RIVALS)}
+            if kind >= HOLDS and env != this_env:
+                this_env, facts[HOLDS], facts[BLOCKS] = env, defaultdict(list), defaultdict(list)
+            if kind != WANTS:
+                facts[kind][a].append(b)
                 continue
-            status, additions = plan(catalog, held, root, a, max_trials)
+            status, additions = plan(facts, a, b, breadth, max_trials)
             steps = [(step, *addition) for step, addition in enumerate(additions, start=1)]
-            plans += [(env, a, status, *step) for step in steps or [(None, None, None)]]
+            plans += [(env, b, status, *step) for step in steps or [(None, None, None)]]
         yield pa.RecordBatch.from_struct_array(pa.array(plans, _PLAN))
 
 
 def plan(
-    catalog: Catalog, held: set[int], root: int, wanted: int, max_trials: int
+    facts: Facts, root: int, wanted: int, breadth: int, max_trials: int
 ) -> tuple[str, list[tuple[int, int]]]:
     """The status of a request, and the packages and versions to add in order.
 
-    Depth-first search with conflict-directed backjumping (Prosser, 1993): at a dead end it goes
-    straight back to the latest choice that had a part in it.
+    Depth-first search with backjumping and learning (Dechter, 1990): at a dead end it goes straight
+    back to the latest choice that had a part in it, and never tries that combination again. A
+    package that offers ``breadth`` versions may have more.
     """
-    offers, requires, rivals = catalog[OFFERS], catalog[REQUIRES], catalog[RIVALS]
-    if wanted not in held and not held.isdisjoint(rivals[wanted]):
+    offers, requires, rivals, held, blocked = (facts[kind] for kind in range(OFFERS, WANTS))
+    if wanted in blocked[root] and wanted not in held[root]:
         return "CONFLICT", []
-    chosen = {root: wanted}
-    level_of = {wanted: 0}
-    needs = [(package, 0) for package in requires[wanted]]
+    chosen, level_of = {root: wanted}, {wanted: 0}
+    needs = [(package, wanted) for package in requires[wanted]]
+    # For each version: the sets of other versions beside which it has proved hopeless.
+    hopeless = defaultdict(list)
     # For each choice: the need it met, how many needs there were, and how to resume it.
     trail = []
-    at, options = 0, None
+    at, options, failure = 0, None, "UNSATISFIABLE"
     while at < len(needs):
         package, asked_by = needs[at]
         if package in chosen:
@@ -80,28 +86,32 @@ def plan(
         if (max_trials := max_trials - 1) < 0:
             return "UNDECIDED", []
         if options is None:
-            fitting = (version for version in offers[package] if held.isdisjoint(rivals[version]))
-            options = iter([version for version in offers[package] if version in held] or fitting)
-            culprits = {asked_by}
+            fitting = filterfalse(blocked[package].__contains__, offers[package])
+            options, culprits = iter(held[package] or fitting), {asked_by}
         for version in options:
-            against = [level_of[rival] for rival in rivals[version] if rival in level_of]
-            if version in held or not against:
+            clashes = ({rival} for rival in rivals[version] if not held[package])
+            obstacles = chain(hopeless[version], clashes)
+            obstacle = next((others for others in obstacles if others <= level_of.keys()), None)
+            if obstacle is None:
                 trail.append((at, len(needs), options, culprits))
                 chosen[package], level_of[version], options = version, len(trail), None
-                needs += [(needed, len(trail)) for needed in requires[version]]
+                needs += [(needed, version) for needed in requires[version]]
                 break
-            culprits.add(min(against))
+            culprits |= obstacle
         else:
-            level = max(culprits)
-            if level == 0:
-                return "UNSATISFIABLE", []
-            while len(trail) >= level:
+            if len(offers[package]) >= breadth and not held[package]:
+                failure = TOO_NARROW
+            latest = max(culprits, key=level_of.get)
+            if latest == wanted:
+                return failure, []
+            hopeless[latest].append(culprits - {latest})
+            while latest in level_of:
                 at, need_count, options, earlier_culprits = trail.pop()
                 del level_of[chosen.pop(needs[at][0])]
             del needs[need_count:]
-            culprits = (culprits | earlier_culprits) - {level}
-    ordered = _requirements_first(requires, chosen, root)
-    additions = [(package, chosen[package]) for package in ordered if chosen[package] not in held]
+            culprits = earlier_culprits | hopeless[latest][-1]
+    ordered = ((package, chosen[package]) for package in _requirements_first(requires, chosen, root))
+    additions = [(package, version) for package, version in ordered if version not in held[package]]
     return ("RESOLVED" if additions else "SATISFIED"), additions
 
 
@@ -111,7 +121,7 @@ def _requirements_first(
     """The chosen packages, each after those it requires except where they form a cycle."""
     seen, path = {root}, [(root, iter(requires[chosen[root]]))]
     while path:
-        package = next((needed for needed in path[-1][1] if needed not in seen), None)
+        package = next(filterfalse(seen.__contains__, path[-1][1]), None)
         if package is None:
             yield path.pop()[0]
         else:

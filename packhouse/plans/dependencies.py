@@ -98,6 +98,11 @@ def package_blast_radius(spark: SparkSession, registry_dir: Folders) -> DataFram
     return closure.package_blast_radius(open_registry(spark, registry_dir))
 
 
+def exposed_installs(spark: SparkSession, registry_dir: Folders, package_id: int = 5) -> DataFrame:
+    """List whom to warn about a flaw in one package: every install that reaches it."""
+    return closure.exposed_installs(open_registry(spark, registry_dir), package_id)
+
+
 def unneeded_packages(spark: SparkSession, registry_dir: Folders) -> DataFrame:
     """Find the packages that could be retired without affecting any environment."""
     return closure.unneeded_packages(open_registry(spark, registry_dir))

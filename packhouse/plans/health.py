@@ -47,6 +47,14 @@ def conflicting_requests(
     return conflicts.conflicting_requests(open_registry(spark, registry_dir), requests)
 
 
+def unmet_requests(
+    spark: SparkSession, registry_dir: Folders, feed_dir: str | None = None
+) -> DataFrame:
+    """Name the required packages that each install request would arrive without."""
+    requests = read_table(spark, feed_dir or registry_dir, INSTALL_REQUESTS)
+    return health.unmet_requests(open_registry(spark, registry_dir), requests)
+
+
 def removal_impact(
     spark: SparkSession, registry_dir: Folders, feed_dir: str | None = None
 ) -> DataFrame:

@@ -64,13 +64,11 @@ def removal_risk(
 
 
 def package_communities(
-    spark: SparkSession, registry_dir: Folders, target_dir: str | None = None, iterations: int = 6
+    spark: SparkSession, registry_dir: Folders, target_dir: str | None = None, levels: int = 2
 ) -> DataFrame:
     """Sort packages into families, and write the much smaller graph of those families."""
     registry = open_registry(spark, registry_dir)
-    output = Output(spark, target_dir, "package_communities", [registry_dir], iterations)
-    found = output.write(
-        "communities", lambda: communities.package_communities(registry, iterations)
-    )
+    output = Output(spark, target_dir, "package_communities", [registry_dir], levels)
+    found = output.write("communities", lambda: communities.package_communities(registry, levels))
     output.write("community_links", communities.community_links(registry, found))
     return found

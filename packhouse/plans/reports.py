@@ -126,6 +126,8 @@ def report_suite(
 ) -> DataFrame:
     """Write every standard report to a folder of its own, and count the rows written."""
     output = Output(spark, target_dir, "report_suite", [registry_dir])
+    # A resumed run skips finished reports, but its session needs the view all the same.
+    environment_summary(spark, registry_dir)
     written = output.write_all(
         {report.__name__: partial(report, spark, registry_dir) for report in STANDARD_REPORTS}
     )
