@@ -122,7 +122,7 @@ def _popular_candidates(model: Cohorts, count: int) -> DataFrame:
     return (
         per_key(model.held, ["env_id"], f"count(*) + {count:d} AS depth")
         .selectExpr("*", f"explode(sequence(1, depth, {_RUN})) AS start")
-        .selectExpr("env_id", f"explode(sequence(start, least(start + {_RUN - 1}, depth))) AS place")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_RUN - 1}, depth))) AS place")
         .join(ranked, "place")
         .selectExpr(*_HOLDING, "share AS score")
     )

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.times import moment
 from packhouse.operators.catalog import version_currency
-from packhouse.operators.history import installs_with_removal, logged_actions
+from packhouse.operators.history import installs_with_next, logged_actions
 from packhouse.registry import Registry
 from packhouse.sources.scratch import scratch_table
 
 _SUBJECTS = ("env_id", "user_id", "package_id", "version_id")
-# A training row's removal rates come from the other folds, never from its own outcome.
-_FOLDS = range(5)
+# Training rows lie in folds 0 to 4 and take their removal rates from the other folds, never from
+# their own outcome. Scored rows lie in this fold, so theirs come from all training rows.
+_SCORED = 5
 # Imagined average installs that keep the rate of a rarely seen subject near the overall rate.
 _PRIOR_INSTALLS = 10
 
@@ -40,26 +41,15 @@ _CIRCUMSTANCES = (
 
 def score_installs(registry: Registry, scored_from: datetime, horizon_days: int) -> DataFrame:
     """Each install timed from ``scored_from`` on, with its ``risk`` and true ``removed_soon``."""
-    timed = logged_actions(registry.audit_log).where("at IS NOT NULL")
-    is_past = F.col("at") < moment(scored_from)
-    matured = F.col("at") < moment(scored_from - timedelta(days=horizon_days))
-    training = _labelled(timed.where(is_past), horizon_days).where(matured)
-    scored = _labelled(timed, horizon_days).where(~is_past)
-    fold = f"int(pmod(xxhash64(audit_id), {len(_FOLDS)})) AS fold"
-    rows = scratch_table(
-        _described(
-            registry, training.selectExpr("*", fold).unionByName(scored, allowMissingColumns=True)
-        )
-    )
-    installs, removed = (
-        rows.where("fold IS NOT NULL").selectExpr("count(*)", "count_if(removed_soon)").first()
-    )
+    rows = scratch_table(_described(registry, _examples(registry, scored_from, horizon_days)))
+    training = rows.where(f"fold != {_SCORED}")
+    installs, removed = training.selectExpr("count(*)", "count_if(removed_soon)").first()
     base_rate = (removed + 1) / (installs + 2)
     risk = F.lit(base_rate)
     if 0 < removed < installs:
-        rows = scratch_table(_with_features(rows, base_rate))
-        risk = _fit(rows.where("fold IS NOT NULL"))
-    return rows.where("fold IS NULL").select(
+        rows = _with_features(rows, _log_odds(training, base_rate))
+        risk = _fit(rows.where(f"fold != {_SCORED}"))
+    return rows.where(f"fold = {_SCORED}").select(
         "audit_id", "env_id", "version_id", "removed_soon", risk.alias("risk"), "at"
     )
 
@@ -79,9 +69,28 @@ def evaluate(scored: DataFrame, until: datetime) -> DataFrame:
     return counts.withColumn("area_under_roc", F.lit(area).cast("double"))
 
 
-def _labelled(actions: DataFrame, horizon_days: int) -> DataFrame:
-    soon = f"nvl(removed_at <= at + INTERVAL {horizon_days:d} DAYS, false) AS removed_soon"
-    return installs_with_removal(actions).selectExpr("audit_id", "env_id", "version_id", "at", soon)
+def _examples(registry: Registry, scored_from: datetime, horizon_days: int) -> DataFrame:
+    """The installs to train on and to score, with their ``fold`` and ``removed_soon``."""
+    timed = (
+        logged_actions(registry.audit_log)
+        .where("at IS NOT NULL")
+        .withColumn("is_past", F.col("at") < moment(scored_from))
+    )
+    is_mature = F.col("at") < moment(scored_from - timedelta(days=horizon_days))
+    is_soon = f"NOT sequel.is_install AND sequel.at <= at + INTERVAL {horizon_days:d} DAYS"
+    return (
+        installs_with_next(timed, next_ever="true", next_past="is_past")
+        .where(is_mature | ~F.col("is_past"))
+        .withColumn("sequel", F.expr("IF(is_past, next_past, next_ever)"))
+        .selectExpr(
+            "audit_id",
+            "env_id",
+            "version_id",
+            "at",
+            f"nvl({is_soon}, false) AS removed_soon",
+            f"IF(is_past, int(pmod(xxhash64(audit_id), {_SCORED})), {_SCORED}) AS fold",
+        )
+    )
 
 
 def _described(registry: Registry, installs: DataFrame) -> DataFrame:
@@ -99,37 +108,40 @@ def _described(registry: Registry, installs: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame, base_rate: float) -> DataFrame:
-    """Add the array ``features``: the circumstances, and each subject's log odds of a removal."""
+def _log_odds(training: DataFrame, base_rate: float) -> DataFrame:
+    """Per ``subject`` and ``id``: how far its log odds of a removal lie from the overall ones.
 
-    def by_fold(condition: str, name: str) -> list[Column]:
-        folds = ", ".join(f"count_if(fold = {fold} AND {condition})" for fold in _FOLDS)
-        return [F.expr(f"count_if({condition}) AS {name}"), F.expr(f"array({folds}) AS {name}_in")]
+    ``odds`` has an entry for each fold, computed without that fold.
+    """
+
+    def without(fold: int) -> str:
+        gone = f"count_if(fold != {fold} AND removed_soon) / {base_rate}D"
+        kept = f"count_if(fold != {fold} AND NOT removed_soon) / {1 - base_rate}D"
+        return f"ln(({gone} + {_PRIOR_INSTALLS}) / ({kept} + {_PRIOR_INSTALLS}))"
+
+    odds = ", ".join(without(fold) for fold in range(_SCORED + 1))
+    return scratch_table(
+        training.unpivot(["fold", "removed_soon"], list(_SUBJECTS), "subject", "id")
+        .groupBy("subject", "id")
+        .agg(F.expr(f"array({odds}) AS odds"))
+    )
 
-    def outside_own_fold(name: str) -> str:
-        return f"nvl({name}, 0) - nvl({name}_in[fold], 0)"
 
-    training, features = rows.where("fold IS NOT NULL"), list(_CIRCUMSTANCES)
+def _with_features(rows: DataFrame, log_odds: DataFrame) -> DataFrame:
+    """Add the array ``features``: the circumstances, and the log odds of each subject."""
     for subject in _SUBJECTS:
-        gone, kept = f"{subject}_gone", f"{subject}_kept"
-        counts = training.groupBy(subject).agg(
-            *by_fold("removed_soon", gone), *by_fold("NOT removed_soon", kept)
-        )
-        rows = rows.join(scratch_table(counts), subject, "left")
-        features.append(
-            f"ln({outside_own_fold(gone)} + {_PRIOR_INSTALLS * base_rate}D)"
-            f" - ln({outside_own_fold(kept)} + {_PRIOR_INSTALLS * (1 - base_rate)}D)"
-        )
+        odds = log_odds.where(f"subject = '{subject}'").selectExpr(f"id AS {subject}", "odds")
+        rows = rows.join(odds, subject, "left")
+        rows = rows.withColumn(f"{subject}_odds", F.expr("odds[fold]")).drop("odds")
+    features = [*_CIRCUMSTANCES, *(f"{subject}_odds" for subject in _SUBJECTS)]
     values = ", ".join(f"nvl(double({feature}), 0)" for feature in features)
-    kept_columns = ["audit_id", "env_id", "version_id", "at", "removed_soon", "fold"]
-    return rows.selectExpr(*kept_columns, f"array({values}) AS features")
+    return rows.selectExpr("*", f"array({values}) AS features")
 
 
 def _fit(training: DataFrame) -> Column:
     """Fit the regression and return its prediction as a plain expression over ``features``."""
-    examples = training.select(
-        array_to_vector(F.col("features")).alias("features"), F.expr("double(removed_soon) AS label")
-    )
+    vector = array_to_vector(F.col("features")).alias("features")
+    examples = training.select(vector, F.expr("double(removed_soon) AS label"))
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
     terms = (f"{weight:e}D * features[{at}]" for at, weight in enumerate(model.coefficients))
     return F.expr(f"1 / (1 + exp(-({model.intercept:e}D + {' + '.join(terms)})))")

@@ -6,21 +6,19 @@ table from the stored ones, so the tables agree with each other even across a re
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.faults import Fault, earliest_failure, fault_name, first_fault, verdict
-from packhouse.operators.changes import add_installs, audit_rows
-from packhouse.operators.conflicts import PAIR, normalised, rivals
+from packhouse.operators.changes import Change
+from packhouse.operators.conflicts import PAIR, clashes_within, normalised
 from packhouse.operators.feeds import HAS_IDS, HAS_KNOWN_OP, requests_to
 from packhouse.operators.integrity import own_packages, parent_ids, with_parents
 from packhouse.operators.replay import replay
-from packhouse.operators.skew import linked_within, per_key, stacked
+from packhouse.operators.skew import per_key, stacked
 from packhouse.registry import Registry, Tables
-from packhouse.schema import AUDIT_LOG, CONFLICTS, DEPENDENCIES, INSTALLS, STATE_TABLES
-from packhouse.sources.scratch import checkpoint
+from packhouse.schema import CONFLICTS, DEPENDENCIES, INSTALLS, STATE_TABLES
+from packhouse.sources.scratch import scratch_table
 
 SUCCEEDED = "status IN ('INSTALLED', 'REMOVED')"
 
@@ -41,7 +39,7 @@ def decide_requests(registry: Registry, requests: DataFrame) -> DataFrame:
     REMOVED; anything else is INVALID. Missing dependencies never block.
     """
     kept = ["seq", "ts", *INSTALLS.key]
-    delivered = checkpoint(with_parents(registry, requests.select(*kept, "op").distinct()))
+    delivered = scratch_table(with_parents(registry, requests.select(*kept, "op").distinct()))
     is_valid = f"nvl({HAS_IDS} AND {HAS_KNOWN_OP}, false)"
     steps = (
         delivered.where(is_valid)
@@ -90,17 +88,15 @@ def installs_after(installs: DataFrame, changes: DataFrame) -> DataFrame:
     return stacked([installs.join(changes, INSTALLS.key, "left_anti"), added])
 
 
-def audit_outcomes(registry: Registry, outcomes: DataFrame, run_time: datetime) -> DataFrame:
-    """One new log row for each request that succeeded, in ``seq`` order."""
-    actions = outcomes.where(SUCCEEDED).withColumnRenamed("status", "action")
-    return audit_rows(registry, actions, ["seq"], run_time)
+def successful_actions(outcomes: DataFrame) -> DataFrame:
+    """The requests that succeeded, with the ``action`` under which they are logged."""
+    return outcomes.where(SUCCEEDED).withColumnRenamed("status", "action")
 
 
-def apply_outcomes(registry: Registry, outcomes: DataFrame, run_time: datetime) -> Tables:
-    """The install table and the audit log after decided requests."""
+def apply_outcomes(registry: Registry, outcomes: DataFrame) -> Change:
+    """The install table after decided requests, which are logged in ``seq`` order."""
     installs = installs_after(registry.installs, net_changes(outcomes)).drop("installed_seq")
-    logged = registry.extended({AUDIT_LOG: audit_outcomes(registry, outcomes, run_time)})
-    return {INSTALLS: installs, **logged}
+    return Change({INSTALLS: installs}, successful_actions(outcomes), log_order=["seq"])
 
 
 def grouped_installs(requests: DataFrame) -> DataFrame:
@@ -111,7 +107,7 @@ def grouped_installs(requests: DataFrame) -> DataFrame:
     rows = requests.where("op = 'INSTALL'").drop("op")
     group = ["env_id", "txn_id"]
     grouped = rows.distinct().join(per_key(rows, group, "min(seq) AS turn"), group, "left")
-    return checkpoint(grouped.withColumn("turn", F.expr("nvl(turn, seq)")))
+    return scratch_table(grouped.withColumn("turn", F.expr("nvl(turn, seq)")))
 
 
 def decide_groups(registry: Registry, grouped: DataFrame) -> DataFrame:
@@ -119,7 +115,7 @@ def decide_groups(registry: Registry, grouped: DataFrame) -> DataFrame:
     in_company = with_earlier_installs(grouped.where("txn_id IS NOT NULL"), "turn", registry)
     rows = with_parents(registry, stacked([in_company, grouped.where("txn_id IS NULL")]))
     # A row without a version still has to undo its group, so it is replayed under a stand-in id.
-    steps = checkpoint(
+    steps = scratch_table(
         rows.select("*", first_fault([_MISSING_ID, *CLASHES_IN_GROUP, _UNKNOWN_PARENT]))
         .selectExpr(*INSTALLS.key, "txn_id", "turn", "seq", "false AS is_removal", "fault")
         .fillna(0, ["version_id"])
@@ -133,26 +129,19 @@ def decide_groups(registry: Registry, grouped: DataFrame) -> DataFrame:
     )
 
 
-def apply_groups(
-    registry: Registry, grouped: DataFrame, verdicts: DataFrame, run_time: datetime
-) -> Tables:
-    """The install table and the audit log after the groups that succeeded."""
+def apply_groups(registry: Registry, grouped: DataFrame, verdicts: DataFrame) -> Change:
+    """The install table after the groups that succeeded."""
     kept = grouped.join(verdicts.where(SUCCEEDED).selectExpr("first_seq AS turn"), "turn")
-    return add_installs(registry, kept, ["turn", "seq"], run_time)
+    installs = kept.selectExpr("*", "1 AS is_active")
+    return Change.adding(registry, {INSTALLS: installs}, log_order=["turn", "seq"])
 
 
 def with_earlier_installs(rows: DataFrame, group: str, registry: Registry) -> DataFrame:
     """Add where in a row's ``group`` its own version, and any rival of it, first occurs."""
     key = [group, "version_id"]
-    firsts = checkpoint(rows.groupBy(*key).agg(F.expr("min(seq) AS first_copy_seq")))
-    clashes = linked_within(
-        firsts.select(*key),
-        firsts.toDF(group, "rival_id", "rival_seq"),
-        rivals(registry.conflicts),
-        [group],
-        ("version_id", "rival_id"),
-    )
-    first_rivals = per_key(clashes, key, "min(rival_seq) AS first_rival_seq")
+    firsts = scratch_table(rows.groupBy(*key).agg(F.expr("min(seq) AS first_copy_seq")))
+    clashes = clashes_within(firsts, registry.conflicts, [group])
+    first_rivals = per_key(clashes, key, "min(rival_first_copy_seq) AS first_rival_seq")
     return rows.join(firsts, key, "left").join(first_rivals, key, "left")
 
 
@@ -174,7 +163,7 @@ def loadable_rows(export: Registry) -> Tables:
 
 def guarded_installs(installs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``installs`` that the guard admits into empty environments, by ascending version id."""
-    steps = checkpoint(installs).selectExpr(
+    steps = scratch_table(installs).selectExpr(
         "*", "version_id AS turn", "version_id AS seq", "false AS is_removal", "int(NULL) AS fault"
     )
     judged = replay(steps, installs.where("false"), pairs)

@@ -76,8 +76,7 @@ def release_dependency_changes(registry: Registry) -> DataFrame:
         registry.versions.where("release_date IS NOT NULL").drop("version_no"),
         keys=["package_id"],
         order=["release_date", "version_id"],
-        value=F.col("version_id"),
-        name="previous_version_id",
+        previous_version_id=F.col("version_id"),
     ).where("previous_version_id IS NOT NULL")
     key = ["version_id", "required_package_id", "package_id", "previous_version_id"]
 

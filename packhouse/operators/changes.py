@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,20 @@ _OWN_ID = "CASE table_name {} END".format(
 )
 
 
+@dataclass(frozen=True)
+class Change:
+    """The new contents of some state tables, and the installs and removals to log for them."""
+
+    tables: Tables
+    actions: DataFrame
+    log_order: Sequence[str]
+
+    @classmethod
+    def adding(cls, registry: Registry, new_rows: Tables, log_order: Sequence[str]) -> Change:
+        """The change that adds ``new_rows``, installs among them, to their tables."""
+        return cls(registry.extended(new_rows), as_installed(new_rows[INSTALLS]), log_order)
+
+
 def with_defaults(rows: DataFrame) -> DataFrame:
     """Staged rows in which an omitted ``is_active`` is 1. An explicit null stays null."""
     return rows.withColumn("is_active", F.expr("IF(is_active_omitted, 1, is_active)"))
@@ -85,15 +100,16 @@ def audit_rows(
     )
 
 
-def add_installs(
-    registry: Registry, installs: DataFrame, order: Sequence[str], run_time: datetime
-) -> Tables:
-    """The install table and the audit log after adding ``installs``, logged in ``order``."""
-    if "is_active" not in installs.columns:
-        installs = installs.selectExpr("*", "1 AS is_active")
-    actions = installs.selectExpr("*", "'INSTALLED' AS action")
-    logged = audit_rows(registry, actions, order, run_time)
-    return registry.extended({INSTALLS: installs, AUDIT_LOG: logged})
+def log_after(
+    registry: Registry, actions: DataFrame, order: Sequence[str], run_time: datetime
+) -> DataFrame:
+    """The audit log followed by its new ``audit_rows``."""
+    return registry.audit_log.unionByName(audit_rows(registry, actions, order, run_time))
+
+
+def as_installed(installs: DataFrame) -> DataFrame:
+    """New installs as actions to log."""
+    return installs.selectExpr("*", "'INSTALLED' AS action")
 
 
 def cascaded_deletes(registry: Registry, changes: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,43 @@ def rivals(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(f"{both_ways} AS (version_id, rival_id)").distinct()
 
 
+def rivals_within(members: DataFrame, pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row for each of ``pairs`` and each ``group`` of ``members`` that has both its versions.
+
+    One member's columns keep their names, and the other's get the prefix ``rival_``. This is
+    ``linked_within`` for a table and itself, in half the shuffles: the member that keeps its names
+    is the one whose version is in fewer groups, and the pair is followed from there.
+    """
+    holders = per_key(members, ["version_id"], "count(*) AS holders")
+    from_rarer = (
+        pairs.join(holders.toDF("version_id_1", "holders_1"), "version_id_1")
+        .join(holders.toDF("version_id_2", "holders_2"), "version_id_2")
+        .selectExpr(
+            "IF(holders_1 <= holders_2, version_id_1, version_id_2) AS version_id",
+            "IF(holders_1 <= holders_2, version_id_2, version_id_1) AS rival_version_id",
+        )
+    )
+    others = members.toDF(*(name if name in group else f"rival_{name}" for name in members.columns))
+    return members.join(from_rarer, "version_id").join(others, [*group, "rival_version_id"])
+
+
+def clashes_within(members: DataFrame, pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``rivals_within`` as seen from both members of each pair."""
+    own = [name for name in members.columns if name not in group]
+    theirs = [f"rival_{name}" for name in own]
+    as_found, swapped = ", ".join(own + theirs), ", ".join(theirs + own)
+    both_ways = f"stack(2, {as_found}, {swapped}) AS ({as_found})"
+    return rivals_within(members, pairs, group).selectExpr(*group, both_ways)
+
+
 def installed_pairs(installs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each pair with each ``env_id`` that holds both its versions, and whether ``both_active``."""
-    first, second = (
-        installs.selectExpr("env_id", f"version_id AS {end}", f"is_active <=> 1 AS {end}_active")
-        for end in PAIR
+    """Each pair, smaller id first, with each ``env_id`` holding both, and ``both_active``."""
+    both_active = "is_active <=> 1 AND rival_is_active <=> 1 AS both_active"
+    return (
+        rivals_within(installs, pairs, ["env_id"])
+        .withColumnsRenamed({"version_id": "version_id_1", "rival_version_id": "version_id_2"})
+        .selectExpr(*_SMALLER_FIRST, "env_id", both_active)
     )
-    together = linked_within(first, second, pairs.select(*PAIR), ["env_id"], tuple(PAIR))
-    both_active = "version_id_1_active AND version_id_2_active AS both_active"
-    return together.selectExpr(*PAIR, "env_id", both_active)
 
 
 def active_pairs(registry: Registry) -> DataFrame:
@@ -48,11 +78,11 @@ def active_pairs(registry: Registry) -> DataFrame:
 
 def active_conflicts(registry: Registry) -> DataFrame:
     """``active_pairs`` by name. Findings that differ only in case or accents are reported once."""
+    well_ordered = registry.conflicts.where("version_id_1 < version_id_2")
     named = named_versions(registry)
     shown = ["env_name", "installed_pkg_1", "version_1", "conflicting_pkg_2", "version_2"]
     return (
-        active_pairs(registry)
-        .where("version_id_1 < version_id_2")
+        active_pairs(registry.replace({CONFLICTS: well_ordered}))
         .join(registry.environments, "env_id")
         .join(named.toDF("version_id_1", "installed_pkg_1", "version_1"), "version_id_1")
         .join(named.toDF("version_id_2", "conflicting_pkg_2", "version_2"), "version_id_2")

@@ -17,6 +17,10 @@ from packhouse.sources.scratch import checkpoint, passes, scratch_table
 # Edges followed between two checkpoints.
 _HOPS_PER_PASS = 4
 
+# A search that outlasts this many passes is on a long chain, and starts taking longer strides.
+_PLAIN_PASSES = 4
+_LONGEST_STRIDE = 2**20
+
 # All-pairs reachability serves as a shortcut only while its joins stay within this many rows for
 # each edge.
 _SHORTCUT_ROWS_PER_EDGE = 16
@@ -33,12 +37,16 @@ def spread(
 
     ``values`` has the columns ``node`` and ``value``; further columns label separate searches.
     ``merge`` names the SQL aggregate that combines the values arriving at a node. ``carry`` is
-    what arrives, where ``hop`` is 1 across an edge and 0 for the node's own value.
+    what arrives, where ``hop`` counts the edges crossed: 0 for the node's own value.
     """
     labels = [column for column in values.columns if column not in ("node", "value")]
     moves = _moves(edges)
+    strides = moves.where("hop > 0")
     known = active = values
-    for keep in passes():
+    for done, keep in enumerate(passes()):
+        if done >= _PLAIN_PASSES and not strides.isEmpty():
+            strides = scratch_table(_doubled(strides))
+            moves = scratch_table(moves.unionByName(strides))
         arrived = _travel(active, moves, labels, merge, carry)
         merged = keep(
             arrived.unionByName(known.selectExpr("*", "0 AS hop"))
@@ -75,8 +83,8 @@ def all_distances(edges: DataFrame, with_via: bool = False) -> DataFrame:
 
     ``with_via`` adds ``via``: the smallest node just before ``dst`` on a shortest path.
     """
-    for paths, rows_to_come in _doublings(edges, with_via):
-        if not rows_to_come:
+    for paths, longest in _doublings(edges, with_via):
+        if longest.isEmpty():
             return paths
 
 
@@ -111,7 +119,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         arrived = _travel(_shuffled_names(moves.where("hop = 0")), moves, [], "min", "value")
         merged = keep(arrived.groupBy("node").agg(F.expr("min(value) AS merged")))
         levels.append(merged)
-        edges = contract(edges, merged)
+        edges = condense(edges, merged)
 
     homes = levels.pop().selectExpr("node", f"{len(levels)} AS level", "merged AS home")
     while levels:
@@ -172,7 +180,7 @@ def reverse(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("dst AS src", "src AS dst")
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def condense(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges between groups. ``groups`` maps a node to its group; other nodes stand alone."""
     return (
         edges.join(groups.toDF("src", "src_group"), "src", "left")
@@ -189,6 +197,22 @@ def _moves(edges: DataFrame) -> DataFrame:
     return scratch_table(edges.selectExpr("src AS node", choices).distinct())
 
 
+def _doubled(strides: DataFrame) -> DataFrame:
+    """Pairs of consecutive strides as single ones, so that a chain takes logarithmic time.
+
+    Strides only save passes, so they are joined only at nodes where that doesn't multiply them.
+    """
+    first = strides.where(f"hop < {_LONGEST_STRIDE}").withColumnRenamed("next", "middle")
+    second = strides.selectExpr("node AS middle", "next")
+    narrow = per_key(stacked([first, second]), ["middle"], "count(node) AS a", "count(next) AS b")
+    return (
+        first.join(narrow.where("double(a) * b <= 2 * (a + b)"), "middle", "left_semi")
+        .join(second, "middle")
+        .selectExpr("node", "next", "2 * hop AS hop")
+        .distinct()
+    )
+
+
 def _travel(
     values: DataFrame, moves: DataFrame, labels: Sequence[str], merge: str, carry: str
 ) -> DataFrame:
@@ -204,40 +228,41 @@ def _travel(
     return values
 
 
-def _doublings(edges: DataFrame, with_via: bool) -> Iterator[tuple[DataFrame, int]]:
-    """Shortest paths of up to 1, 2, 4, ... edges, each with the size of the join that comes next.
+def _doublings(edges: DataFrame, with_via: bool) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Shortest paths of up to 1, 2, 4, ... edges, each time with those of exactly that length.
 
     A shortest path longer than n edges starts with one of exactly n, so only those are extended.
-    The paths are complete when that join has no rows.
     """
-    via = ["via"] if with_via else []
-    best = ["min(distance) AS distance"] + ["min(struct(distance, via)).via AS via"] * with_via
-    paths = edges.selectExpr("src", "dst", "1 AS distance", *["src AS via"] * with_via)
+    paths, via, best = edges.selectExpr("*", "1 AS distance"), [], ["min(distance) AS distance"]
+    if with_via:
+        paths, via = paths.selectExpr("*", "src AS via"), ["via"]
+        best.append("min(struct(distance, via)).via AS via")
     reach = 1
     for keep in passes():
-        at_node = paths.selectExpr(
-            f"stack(2, dst, int(distance = {reach}), 0, src, 0, 1) AS (node, arriving, leaving)"
-        )
-        joined = at_node.groupBy("node").agg(F.expr("double(sum(arriving)) * sum(leaving) AS n"))
-        yield paths, int(joined.selectExpr("nvl(sum(n), 0)").first()[0])
-        longer = (
-            paths.where(f"distance = {reach}")
-            .selectExpr("src", "dst AS middle")
-            .join(paths.withColumnRenamed("src", "middle"), "middle")
-            .selectExpr("src", "dst", f"distance + {reach} AS distance", *via)
+        longest = paths.where(f"distance = {reach}").selectExpr("src", "dst AS middle")
+        yield paths, longest
+        longer = longest.join(paths.withColumnRenamed("src", "middle"), "middle").selectExpr(
+            "src", "dst", f"distance + {reach} AS distance", *via
         )
         paths = keep(paths.unionByName(longer).groupBy("src", "dst").agg(*map(F.expr, best)))
         reach *= 2
 
 
 def _affordable_paths(edges: DataFrame) -> DataFrame | None:
-    """``all_distances``, or None as soon as it is about to outgrow the graph."""
+    """``all_distances``, or None as soon as its next join would outgrow the graph."""
     budget = _SHORTCUT_ROWS_PER_EDGE * edges.count()
-    for paths, rows_to_come in _doublings(edges, with_via=False):
-        if rows_to_come > budget:
-            return None
+    for paths, longest in _doublings(edges, with_via=False):
+        rows_to_come = (
+            stacked([longest, paths.selectExpr("src AS middle", "dst")])
+            .groupBy("middle")
+            .agg(F.expr("double(count(src)) * count(dst) AS matches"))
+            .selectExpr("sum(matches)")
+            .first()[0]
+        )
         if not rows_to_come:
             return paths
+        if rows_to_come > budget:
+            return None
 
 
 def _split_off_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -44,13 +44,16 @@ def latest_states(actions: DataFrame) -> DataFrame:
     )
 
 
-def installs_with_removal(actions: DataFrame) -> DataFrame:
-    """Logged installs with ``removed_at``: the time of the next action, if that is a removal."""
-    followed = with_preceding(
-        actions, INSTALLS.key, [F.desc("audit_id")], F.struct("is_install", "at"), "next"
-    )
-    removed_at = F.expr("IF(NOT next.is_install, next.at, NULL)")
-    return followed.where("is_install").withColumn("removed_at", removed_at).drop("next")
+def installs_with_next(actions: DataFrame, **conditions: str) -> DataFrame:
+    """Logged installs, each with the next action on the same install that meets a SQL condition.
+
+    Every keyword adds a struct of ``audit_id``, ``is_install`` and ``at``, null if none follows.
+    """
+    values = {
+        name: F.expr(f"IF({condition}, struct(audit_id, is_install, at), NULL)")
+        for name, condition in conditions.items()
+    }
+    return with_preceding(actions, INSTALLS.key, [F.desc("audit_id")], **values).where("is_install")
 
 
 def installs_as_of(registry: Registry, as_of: datetime) -> DataFrame:
@@ -68,16 +71,9 @@ def install_intervals(registry: Registry) -> DataFrame:
 
     All installs that lead up to the same removal are one stay, opened by the first of them.
     """
-    closed = with_preceding(
-        logged_actions(registry.audit_log),
-        keys=INSTALLS.key,
-        order=[F.desc("audit_id")],
-        value=F.expr("IF(is_install, NULL, struct(audit_id, at))"),
-        name="removal",
-    )
     closing = ["closed_audit_id", "removed_at"]
     return (
-        closed.where("is_install")
+        installs_with_next(logged_actions(registry.audit_log), removal="NOT is_install")
         .selectExpr("*", "removal.audit_id AS closed_audit_id", "removal.at AS removed_at")
         .groupBy(*INSTALLS.key, *closing)
         .agg(
@@ -201,9 +197,9 @@ def approx_install_lifetimes(registry: Registry) -> DataFrame:
     """Per package: how many installs ended in a removal, and quantiles of how long they lasted."""
     quantiles = f"approx_percentile(seconds, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS q"
     return (
-        installs_with_removal(logged_actions(registry.audit_log))
-        .where("removed_at >= at")
-        .select("version_id", seconds_between("at", "removed_at").alias("seconds"))
+        installs_with_next(logged_actions(registry.audit_log), next="true")
+        .where("NOT next.is_install AND next.at >= at")
+        .select("version_id", seconds_between("at", "next.at").alias("seconds"))
         .join(version_packages(registry), "version_id")
         .groupBy("package_id")
         .agg(F.expr("count(*) AS stays"), F.expr(quantiles))

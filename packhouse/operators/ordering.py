@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packhouse.operators.skew import group_limit, hot_keys, per_key
-from packhouse.sources.scratch import checkpoint
+from packhouse.operators.skew import group_limit, hot_keys
+from packhouse.sources.scratch import checkpoint, scratch_table
 
 # Sort columns. They must leave no ties, or numbering would differ from run to run.
 Order = Sequence[Column | str]
 
+# A key that is only just hot is still cut into this many pieces.
+_PIECES_PER_LIMIT = 4
+
 
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Sort ``frame`` and add each row's place, counted from 1 without gaps.
@@ -35,23 +38,32 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     return placed.withColumn(name, number).drop("_partition", "_local")
 
 
-def number_hot_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add each row's place within its key, for keys that are too large for a window."""
-    numbered = number_rows(frame, [*keys, *order], "_place")
-    starts = per_key(numbered, keys, "min(_place) AS _start")
-    placed = numbered.join(starts, list(keys)).withColumn(name, F.expr("_place - _start + 1"))
-    return placed.drop("_place", "_start")
+def in_pieces(
+    frame: DataFrame, keys: Sequence[str], order: Order, piece: str, place: str
+) -> DataFrame:
+    """Cut the rows of hot keys into consecutive pieces of bounded size.
+
+    Both ``piece`` and ``place`` rise with ``order`` within a key, though not from a fixed start.
+    """
+    size = max(1, group_limit(frame) // _PIECES_PER_LIMIT)
+    numbered = number_rows(frame, [*keys, *order], place)
+    return numbered.withColumn(piece, F.expr(f"{place} DIV {size}"))
 
 
 def number_within(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add each row's place within its key, counted from 1."""
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return _by_key_size(
-        frame,
-        keys,
-        whole=lambda rows: rows.withColumn(name, F.row_number().over(window).cast("bigint")),
-        split=lambda rows: number_hot_rows(rows, keys, order, name),
-    )
+
+    def whole(rows: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
+
+    def split(rows: DataFrame) -> DataFrame:
+        numbered = number_rows(rows, [*keys, *order], "_place")
+        starts = scratch_table(numbered.groupBy(*keys).agg(F.expr("min(_place) AS _start")))
+        place = f"_place - _start + 1 AS {name}"
+        return numbered.join(starts, list(keys)).selectExpr(*frame.columns, place)
+
+    return _by_key_size(frame, keys, whole, split)
 
 
 def best_per_key(frame: DataFrame, key: str, order: str, count: int) -> DataFrame:
@@ -64,36 +76,34 @@ def best_per_key(frame: DataFrame, key: str, order: str, count: int) -> DataFram
 
 
 def with_preceding(
-    frame: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+    frame: DataFrame, keys: Sequence[str], order: Order, **values: Column
 ) -> DataFrame:
-    """Add the last non-null ``value`` among the earlier rows of the same key.
+    """Add, for each of ``values``, its last non-null among the earlier rows of the same key.
 
-    With a descending ``order`` this looks ahead instead of back.
+    With a descending ``order`` this looks ahead instead of back. A hot key is cut into pieces,
+    each of which starts from what the pieces before it hand over.
     """
 
-    def before(of: Column | str, partition: Sequence[str], by: Order) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*by)
-        return F.last(of, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def before(value: Column | str, partition: Sequence[str], by: Order) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(*by)
+        return F.last(value, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: before(values[name], keys, order) for name in values})
 
     def split(rows: DataFrame) -> DataFrame:
         piece = [*keys, "_piece"]
-        rows = number_rows(rows, [*keys, *order], "_place").withColumn(
-            "_piece", F.expr(f"_place DIV {group_limit(rows)}")
-        )
-        handed_over = (
+        rows = in_pieces(rows, keys, order, "_piece", "_place").withColumns(values)
+        lasts = (f"max_by({name}, IF({name} IS NULL, NULL, _place)) AS {name}" for name in values)
+        handed_over = scratch_table(
             rows.groupBy(*piece)
-            .agg(F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias("_last"))
-            .select(*piece, before("_last", keys, ["_piece"]).alias("_earlier"))
-        )
-        return (
-            rows.join(handed_over, piece)
-            .withColumn(name, F.coalesce(before(value, piece, ["_place"]), "_earlier"))
-            .drop("_place", "_piece", "_earlier")
+            .agg(*map(F.expr, lasts))
+            .select(*piece, *(before(name, keys, ["_piece"]).alias(f"_{name}") for name in values))
         )
+        found = {name: F.coalesce(before(name, piece, ["_place"]), f"_{name}") for name in values}
+        return rows.join(handed_over, piece).withColumns(found).select(*frame.columns, *values)
 
-    return _by_key_size(
-        frame, keys, lambda rows: rows.withColumn(name, before(value, keys, order)), split
-    )
+    return _by_key_size(frame, keys, whole, split)
 
 
 def _by_key_size(

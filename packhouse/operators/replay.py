@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.faults import Fault
-from packhouse.operators.conflicts import rivals
-from packhouse.operators.ordering import number_hot_rows
-from packhouse.operators.skew import group_limit, hot_keys, linked_within, per_key, stacked
+from packhouse.operators.conflicts import clashes_within
+from packhouse.operators.ordering import in_pieces
+from packhouse.operators.skew import hot_keys, per_key, stacked
 from packhouse.schema import INSTALLS
 from packhouse.sources.scratch import checkpoint, scratch_table
 
@@ -53,18 +53,17 @@ def replay(steps: DataFrame, installs: DataFrame, pairs: DataFrame) -> DataFrame
 
     Removing a version that isn't there is a FOREIGN_KEY fault.
     """
-    members = checkpoint(
+    concerned = installs.join(steps.select("env_id").distinct(), "env_id", "left_semi")
+    members = scratch_table(
         steps.selectExpr(*INSTALLS.key, "true AS is_step")
-        .unionByName(installs.selectExpr(*INSTALLS.key, "false AS is_step"))
+        .unionByName(concerned.selectExpr(*INSTALLS.key, "false AS is_step"))
         .groupBy(*INSTALLS.key)
         .agg(F.expr("bool_or(is_step) AS is_touched"), F.expr("bool_or(NOT is_step) AS is_stored"))
     )
-    clashes = linked_within(
-        members.where("is_touched").select(*INSTALLS.key),
-        members.withColumnRenamed("version_id", "rival_id"),
-        rivals(pairs),
-        ["env_id"],
-        ("version_id", "rival_id"),
+    clashes = (
+        clashes_within(members.drop("is_stored"), pairs, ["env_id"])
+        .where("is_touched")
+        .selectExpr(*INSTALLS.key, "rival_version_id AS rival_id", "rival_is_touched")
     )
     hot = hot_keys(steps, ["env_id"])
     if hot is None:
@@ -82,9 +81,9 @@ def _replay_whole(steps: DataFrame, members: DataFrame, clashes: DataFrame) -> D
     )
     obstacles = clashes.selectExpr(
         "env_id",
-        f"IF(is_touched, {_RIVALS}, {_BLOCKED}) AS kind",
+        f"IF(rival_is_touched, {_RIVALS}, {_BLOCKED}) AS kind",
         "version_id AS subject",
-        "IF(is_touched, rival_id, 0) AS rival_id",
+        "IF(rival_is_touched, rival_id, 0) AS rival_id",
     )
     facts = present.unionByName(obstacles.distinct())
     judged = _judge(*(frame.selectExpr("*", "0L AS slice") for frame in (steps, facts)))
@@ -93,11 +92,8 @@ def _replay_whole(steps: DataFrame, members: DataFrame, clashes: DataFrame) -> D
 
 def _replay_sliced(steps: DataFrame, members: DataFrame, clashes: DataFrame) -> DataFrame:
     """Replay hot environments slice by slice, until every slice began from the right state."""
-    steps = scratch_table(
-        number_hot_rows(steps, ["env_id"], ["turn", "seq"], "place")
-        .withColumn("slice", F.expr(f"(place - 1) DIV {group_limit(steps)}"))
-        .drop("place")
-    )
+    in_slices = in_pieces(steps, ["env_id"], ["turn", "seq"], "slice", "place")
+    steps = scratch_table(in_slices.drop("place"))
     possible = scratch_table(_possible_facts(steps, clashes))
     fixed, watched = possible.where(f"kind = {_RIVALS}"), possible.where(f"kind != {_RIVALS}")
     stored = members.where("is_stored").selectExpr(*INSTALLS.key, "-1L AS slice", "true AS there")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from packhouse.operators import version_search
 from packhouse.operators.catalog import version_packages, versions_by_preference
 from packhouse.operators.closure import package_edges
-from packhouse.operators.conflicts import rivals
+from packhouse.operators.conflicts import blockers, clashes_within, rivals
 from packhouse.operators.dependencies import requirements
 from packhouse.operators.feeds import requests_to
 from packhouse.operators.graph import distances_from
@@ -108,15 +108,17 @@ def _search_input(
     registry: Registry, asked: DataFrame, reach: DataFrame, ranked: DataFrame, breadth: int
 ) -> DataFrame:
     """For each shard: its catalog excerpt, its environments' state and its requests."""
-    conflicts = rivals(registry.conflicts)
     concerned = asked.select(*_SHARD, "env_id").distinct().join(reach, "root")
-    blocked = linked_within(
-        checkpoint(concerned.select(*_HOLDING).distinct()),
+    on_offer = ranked.where(f"preference <= {breadth}")
+    blocked_offers = linked_within(
+        scratch_table(concerned.select(*_HOLDING).distinct()),
         registry.installs.selectExpr("env_id", "version_id AS rival_id"),
-        ranked.join(conflicts, "version_id"),
+        scratch_table(on_offer.join(rivals(registry.conflicts), "version_id")),
         ["env_id"],
         ("package_id", "rival_id"),
     )
+    blocked_wishes = blockers(registry, asked.select(*INSTALLS.key)).join(ranked, "version_id")
+    blocked = stacked([blocked_offers, blocked_wishes])
     states = stacked(
         rows.selectExpr(*_HOLDING, "version_id", "preference", f"{kind} AS kind").distinct()
         for rows, kind in ((registry.installs.join(ranked, "version_id"), HOLDS), (blocked, BLOCKS))
@@ -125,23 +127,21 @@ def _search_input(
         asked.select(*_SHARD)
         .distinct()
         .join(reach, "root")
-        .join(ranked.where(f"preference <= {breadth}"), "package_id")
+        .join(on_offer, "package_id")
         .selectExpr("*", f"{OFFERS} AS kind")
     )
     wanted = asked.selectExpr("*", "root AS package_id", f"{WANTS} AS kind")
     by_package = scratch_table(stacked([offered, concerned.join(states, _HOLDING), wanted]))
-    versions = checkpoint(
+    versions = scratch_table(
         by_package.where(f"kind != {BLOCKS}").select(*_SHARD, "version_id").distinct()
     )
     required = versions.join(requirements(registry), "version_id")
-    clashing = linked_within(
-        versions, versions.toDF(*_SHARD, "rival_id"), conflicts, _SHARD, ("version_id", "rival_id")
-    )
+    clashing = clashes_within(versions, registry.conflicts, _SHARD)
     by_version = [
         rows.selectExpr(*_SHARD, f"{kind} AS kind", "version_id AS a", f"{other} AS b")
         for rows, kind, other in (
             (required, REQUIRES, "required_package_id"),
-            (clashing, RIVALS, "rival_id"),
+            (clashing, RIVALS, "rival_version_id"),
         )
     ]
     renamed = by_package.withColumnsRenamed({"package_id": "a", "version_id": "b"})

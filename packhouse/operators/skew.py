@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.sources.scratch import checkpoint
+from packhouse.sources.scratch import scratch_table
 
 GROUP_LIMIT_SETTING = "spark.packhouse.maxGroupRows"
-_DEFAULT_GROUP_LIMIT = 500_000
+_DEFAULT_GROUP_LIMIT = 1_000_000
+# Up to this many hot keys are kept in the query plan; more go to a table.
+_LISTED_HOT_KEYS = 10_000
 
 
 def group_limit(frame: DataFrame) -> int:
@@ -22,7 +24,10 @@ def group_limit(frame: DataFrame) -> int:
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than ``group_limit``, or None if there are none."""
     hot = frame.groupBy(*keys).count().where(f"count > {group_limit(frame)}").drop("count")
-    return None if hot.isEmpty() else checkpoint(hot)
+    listed = hot.limit(_LISTED_HOT_KEYS + 1).toArrow()
+    if len(listed) > _LISTED_HOT_KEYS:
+        return scratch_table(hot)
+    return frame.sparkSession.createDataFrame(listed, hot.schema) if len(listed) else None
 
 
 def per_key(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -38,7 +43,11 @@ def per_key(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFram
 
 
 def linked_within(
-    left: DataFrame, right: DataFrame, links: DataFrame, group: Sequence[str], ends: tuple[str, str]
+    left: DataFrame,
+    right: DataFrame,
+    links: DataFrame,
+    group: Sequence[str],
+    ends: tuple[str, str],
 ) -> DataFrame:
     """Rows of ``left`` and ``right`` that are in the same ``group`` and joined by a link.
 

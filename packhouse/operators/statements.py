@@ -11,8 +11,6 @@ statements that decide each other's fate.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +22,8 @@ from packhouse.functions.faults import (
     value_rules,
     verdict,
 )
-from packhouse.operators.changes import add_installs, assign_ids, with_defaults
-from packhouse.operators.conflicts import normalised, rivals
+from packhouse.operators.changes import Change, assign_ids, with_defaults
+from packhouse.operators.conflicts import clashes_within, normalised, rivals
 from packhouse.operators.feeds import staged_inserts
 from packhouse.operators.integrity import (
     ROW_KEY,
@@ -34,7 +32,7 @@ from packhouse.operators.integrity import (
     staged_parents,
     stored_keys,
 )
-from packhouse.operators.skew import linked_within, per_key, stacked
+from packhouse.operators.skew import per_key, stacked
 from packhouse.registry import Registry, Tables
 from packhouse.schema import CONFLICTS, DEPENDENCIES, INSTALLS, STATE_TABLES, VERSIONS
 from packhouse.sources.scratch import checkpoint, passes, scratch_table
@@ -68,7 +66,10 @@ def decide_statements(registry: Registry, rows: DataFrame) -> DataFrame:
             names.where("is_stored AND seq = first_use").selectExpr(*_NAME),
         ]
     )
-    terms = scratch_table(_narrow(_tests(registry, rows, claimed), stored, provided))
+    tests = scratch_table(_tests(registry, rows, claimed))
+    # A small script is sent to the stored keys, which then need no shuffle.
+    stored = stored.join(tests.select(*_FACT).distinct(), _FACT, "left_semi")
+    terms = scratch_table(_narrow(tests, stored, provided))
     return (
         rows.groupBy("statement_id", "turn")
         .agg(F.expr("count(*) AS row_count"))
@@ -77,10 +78,8 @@ def decide_statements(registry: Registry, rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_statements(
-    registry: Registry, rows: DataFrame, verdicts: DataFrame, run_time: datetime
-) -> Tables:
-    """All stored tables after the applied statements, with new ids and defaults filled in."""
+def apply_statements(registry: Registry, rows: DataFrame, verdicts: DataFrame) -> Change:
+    """The state tables after the applied statements, with new ids and defaults filled in."""
     applied = rows.join(verdicts.where("status = 'APPLIED'"), "statement_id", "left_semi")
     # A new id must not be one that any row of the script brings or points at.
     mentioned = stacked([staged_keys(rows, []), staged_parents(rows, [])])
@@ -91,7 +90,7 @@ def apply_statements(
         added[table] = staged_inserts(applied, table)
         if table.own_id:
             added[table] = added[table].withColumn(table.own_id, F.col("assigned_id"))
-    return {**registry.extended(added), **add_installs(registry, added[INSTALLS], _ROW, run_time)}
+    return Change.adding(registry, added, log_order=_ROW)
 
 
 def rejected_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -140,18 +139,18 @@ def _conflict_terms(registry: Registry, rows: DataFrame) -> DataFrame:
     The rival's install must be known, and so must the pair unless it is stored.
     """
     installs = staged_inserts(rows, INSTALLS).select(*_ROW, *INSTALLS.key)
-    wanted = checkpoint(installs.select(*INSTALLS.key).distinct())
-    environments = wanted.select("env_id").distinct()
-    stored = registry.installs.join(environments, "env_id", "left_semi").select(*INSTALLS.key)
-    pairs = [registry.conflicts, normalised(staged_inserts(rows, CONFLICTS))]
-    clashes = linked_within(
-        wanted,
-        checkpoint(wanted.unionByName(stored).toDF("env_id", "rival_id")),
-        stacked(rivals(of).selectExpr("*", f"{n} AS terms") for n, of in enumerate(pairs, start=1)),
-        ["env_id"],
-        ("version_id", "rival_id"),
+    environments = installs.select("env_id").distinct()
+    stored = registry.installs.join(environments, "env_id", "left_semi")
+    members = scratch_table(stacked([installs, stored]).select(*INSTALLS.key).distinct())
+    pairs = stacked([registry.conflicts, normalised(staged_inserts(rows, CONFLICTS)).distinct()])
+    is_stored = rivals(registry.conflicts).selectExpr("*", "true AS is_stored")
+    tests = scratch_table(
+        clashes_within(members, pairs, ["env_id"])
+        .toDF(*INSTALLS.key, "rival_id")
+        .distinct()
+        .join(is_stored, ["version_id", "rival_id"], "left")
+        .selectExpr("*", "IF(is_stored, 1, 2) AS terms")
     )
-    tests = checkpoint(per_key(clashes, [*INSTALLS.key, "rival_id"], "min(terms) AS terms"))
     facts = f"""stack(2,
         1, '{INSTALLS.name}', env_id, rival_id,
         2, '{CONFLICTS.name}', least(version_id, rival_id), greatest(version_id, rival_id)

@@ -30,7 +30,7 @@ def package_tiers(registry: Registry) -> DataFrame:
     """A build order: a cycle or lone package is a unit, one tier above the highest it requires."""
     edges = checkpoint(package_edges(registry))
     units = graph.strong_components(edges)
-    heights = graph.longest_paths(checkpoint(graph.contract(edges, units)))
+    heights = graph.longest_paths(checkpoint(graph.condense(edges, units)))
     return (
         registry.packages.join(units.toDF("package_id", "unit_id"), "package_id", "left")
         .selectExpr("package_id", "nvl(unit_id, package_id) AS unit_id")

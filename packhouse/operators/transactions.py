@@ -6,7 +6,6 @@ install or a requirement. Transactions don't see each other, so all are judged a
 
 from __future__ import annotations
 
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from packhouse.functions.faults import (
     verdict,
 )
 from packhouse.operators.admission import CLASHES_IN_GROUP, with_earlier_installs
-from packhouse.operators.changes import add_installs, largest_id
+from packhouse.operators.changes import Change, largest_id
 from packhouse.operators.integrity import parent_ids
 from packhouse.operators.ordering import number_rows
 from packhouse.operators.skew import per_key
@@ -63,13 +62,11 @@ def decide_environments(registry: Registry, setups: Transactions) -> DataFrame:
     return _with_new_ids(registry, verdicts, ENVIRONMENTS, "installs")
 
 
-def apply_environments(
-    registry: Registry, setups: Transactions, verdicts: DataFrame, run_time: datetime
-) -> Tables:
-    """The environment, install and audit tables after the transactions that succeeded."""
+def apply_environments(registry: Registry, setups: Transactions, verdicts: DataFrame) -> Change:
+    """The environment and install tables after the transactions that succeeded."""
     heads, lines = setups.kept(verdicts, "env_id")
-    installs = add_installs(registry, lines, ["env_id", "seq"], run_time)
-    return {**registry.extended({ENVIRONMENTS: heads}), **installs}
+    new_rows = {ENVIRONMENTS: heads, INSTALLS: lines.selectExpr("*", "1 AS is_active")}
+    return Change.adding(registry, new_rows, log_order=["env_id", "seq"])
 
 
 def judge_releases(registry: Registry, pending: Transactions, success: str) -> DataFrame:

@@ -110,8 +110,11 @@ def plan(
                 del level_of[chosen.pop(needs[at][0])]
             del needs[need_count:]
             culprits = earlier_culprits | hopeless[latest][-1]
-    ordered = ((package, chosen[package]) for package in _requirements_first(requires, chosen, root))
-    additions = [(package, version) for package, version in ordered if version not in held[package]]
+    additions = [
+        (package, chosen[package])
+        for package in _requirements_first(requires, chosen, root)
+        if chosen[package] not in held[package]
+    ]
     return ("RESOLVED" if additions else "SATISFIED"), additions
 
 

@@ -8,12 +8,15 @@ A job that stopped can be started again with the same arguments and applies noth
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse import schema
 from packhouse.operators import admission, changes, conflicts, statements, transactions
-from packhouse.sources.output import Output
+from packhouse.registry import Registry
+from packhouse.schema import Table
+from packhouse.sources.output import Output, Rows
 from packhouse.sources.tables import Folders, open_registry, read_table
 
 # The time logged for changes that bring none. It is an argument and not the clock, so that a
@@ -36,7 +39,7 @@ def admit_installs(
     requests = read_table(spark, feed_dir or registry_dir, schema.INSTALL_REQUESTS)
     output = Output(spark, target_dir, "admit_installs", [registry_dir, feed_dir], run_time)
     outcomes = output.write("outcomes", lambda: admission.decide_requests(registry, requests))
-    tables = admission.apply_outcomes(registry, outcomes, run_time)
+    tables = _with_log(registry, admission.apply_outcomes(registry, outcomes), run_time)
     output.write_all({**tables, "quarantine": outcomes.where("status = 'INVALID'")})
     return outcomes.drop("ts")
 
@@ -69,12 +72,11 @@ def audit_log_append(
     registry = open_registry(spark, registry_dir)
     requests = read_table(spark, feed_dir or registry_dir, schema.INSTALL_REQUESTS)
     output = Output(spark, target_dir, "audit_log_append", [registry_dir, feed_dir], run_time)
-
-    def new_rows() -> DataFrame:
-        outcomes = admission.decide_requests(registry, requests).where(admission.SUCCEEDED)
-        return admission.audit_outcomes(registry, output.write("successes", outcomes), run_time)
-
-    logged = output.write("new_audit_rows", new_rows)
+    outcomes = output.write("outcomes", lambda: admission.decide_requests(registry, requests))
+    actions = admission.successful_actions(outcomes)
+    logged = output.write(
+        "new_audit_rows", lambda: changes.audit_rows(registry, actions, ["seq"], run_time)
+    )
     output.write_all(registry.extended({schema.AUDIT_LOG: logged}))
     return logged
 
@@ -91,7 +93,7 @@ def remove_installs(
     requests = read_table(spark, feed_dir or registry_dir, schema.INSTALL_REQUESTS)
     output = Output(spark, target_dir, "remove_installs", [registry_dir, feed_dir], run_time)
     outcomes = output.write("outcomes", admission.decide_removals(registry, requests))
-    output.write_all(admission.apply_outcomes(registry, outcomes, run_time))
+    output.write_all(_with_log(registry, admission.apply_outcomes(registry, outcomes), run_time))
     return outcomes.drop("ts")
 
 
@@ -108,7 +110,8 @@ def install_atomically(
     output = Output(spark, target_dir, "install_atomically", [registry_dir, feed_dir], run_time)
     grouped = admission.grouped_installs(requests)
     verdicts = output.write("verdicts", lambda: admission.decide_groups(registry, grouped))
-    output.write_all(admission.apply_groups(registry, grouped, verdicts, run_time))
+    change = admission.apply_groups(registry, grouped, verdicts)
+    output.write_all(_with_log(registry, change, run_time))
     return verdicts
 
 
@@ -125,7 +128,8 @@ def create_environments(
     output = Output(spark, target_dir, "create_environments", [registry_dir, feed_dir], run_time)
     setups = transactions.environment_setups(requests)
     verdicts = output.write("verdicts", lambda: transactions.decide_environments(registry, setups))
-    output.write_all(transactions.apply_environments(registry, setups, verdicts, run_time))
+    change = transactions.apply_environments(registry, setups, verdicts)
+    output.write_all(_with_log(registry, change, run_time))
     return verdicts
 
 
@@ -158,7 +162,7 @@ def registry_bulk_append(
     output = Output(spark, target_dir, "registry_bulk_append", [registry_dir, feed_dir], run_time)
     rows = statements.script_rows(staged)
     verdicts = output.write("verdicts", lambda: statements.decide_statements(registry, rows))
-    tables = statements.apply_statements(registry, rows, verdicts, run_time)
+    tables = _with_log(registry, statements.apply_statements(registry, rows, verdicts), run_time)
     output.write_all({**tables, "quarantine": statements.rejected_rows(rows, verdicts)})
     return verdicts
 
@@ -189,3 +193,9 @@ def cascade_delete(
     deleted = output.write("deleted_rows", lambda: changes.cascaded_deletes(registry, staged))
     output.write_all(changes.without_rows(registry, deleted))
     return deleted
+
+
+def _with_log(registry: Registry, change: changes.Change, run_time: datetime) -> dict[Table, Rows]:
+    """A change's tables and the audit log, which is numbered while they are being written."""
+    log = partial(changes.log_after, registry, change.actions, change.log_order, run_time)
+    return {schema.AUDIT_LOG: log, **change.tables}

@@ -22,11 +22,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named list of fields, of which the first ``key_width`` form the key."""
+    """A named list of fields, of which the first ``key_width`` form the key.
+
+    Files are written in the order ``sorted_by``, so that lookups on it can skip most of each.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key_width: int = 1
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -78,6 +82,7 @@ VERSIONS = Table(
         Field("version_no", "string", max_length=50),
         Field("release_date", "date", required=False),
     ),
+    sorted_by=("release_date",),
 )
 DEPENDENCIES = Table(
     "package_dependency",
@@ -114,6 +119,7 @@ INSTALLS = Table(
         Field("is_active", "int", required=False),
     ),
     key_width=2,
+    sorted_by=("env_id",),
 )
 # The log has no foreign keys, so history outlives the environments and versions it names.
 AUDIT_LOG = Table(

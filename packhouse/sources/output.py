@@ -63,6 +63,8 @@ class Output:
             log.info("%s is already written", location)
             return self.spark.read.parquet(str(location))
         rows = rows() if callable(rows) else rows
+        if isinstance(table, Table) and table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.sorted_by)
         self.publish(table, stage(rows, self.folder))
         return self.spark.read.schema(rows.schema).parquet(str(location))
 

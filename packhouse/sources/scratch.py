@@ -6,12 +6,34 @@ import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from packhouse.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class _ScratchFolder(Location):
+    """A folder made here under a new random name; the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+_session_folder = cache(_ScratchFolder)
+_block_folder: ContextVar[_ScratchFolder | None] = ContextVar("block_folder", default=None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -40,14 +62,27 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def scratch_table(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, read back in ``spark`` or the frame's own session.
 
-    Writing costs more; in return the optimizer knows the true size and prunes columns.
+    Writing costs more; in return the optimizer knows the true size and prunes columns. The table
+    is removed when the application ends.
     """
     spark = spark or frame.sparkSession
-    path = new_folder(spark, "table")
+    path = f"{_block_folder.get() or _session_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block writes as soon as it ends."""
+    folder = _ScratchFolder(spark)
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
+
+
 def passes() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For each pass of a loop, the function with which to keep that pass's results.
 

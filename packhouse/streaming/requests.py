@@ -61,13 +61,12 @@ def admit_install_stream(
     def decide(rows: DataFrame, batch: int) -> None:
         requests = scratch_table(rows, spark)
         installs = admission.installs_after(registry.installs, changed.read(before=batch))
-        concerned = installs.join(requests.select("env_id").distinct(), "env_id", "left_semi")
-        current = registry.replace({INSTALLS: concerned})
+        current = registry.replace({INSTALLS: installs})
         outcomes.write(admission.decide_requests(current, requests), batch)
-        successes = outcomes.read_batch(batch).where(admission.SUCCEEDED)
-        actions = successes.select("*", F.expr("status AS action"), audit_time(run_time))
-        audit_feed.write(actions, batch)
-        changed.write(admission.net_changes(successes), batch)
+        decided = outcomes.read_batch(batch)
+        actions = admission.successful_actions(decided)
+        audit_feed.write(actions.select("*", audit_time(run_time)), batch)
+        changed.write(admission.net_changes(decided), batch)
 
     requests = arrivals(spark, feed_dir or registry_dir, INSTALL_REQUESTS, pace)
     run(requests.dropDuplicates(["seq"]), target, pace, decide)

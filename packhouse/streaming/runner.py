@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from packhouse.schema import Table
 from packhouse.sources.files import Location
-from packhouse.sources.scratch import new_folder
+from packhouse.sources.scratch import new_folder, short_lived_scratch
 from packhouse.sources.tables import Folders, SchemaError, find_table
 
 # Rows count however late they come, so state never expires and has to live on disk.
@@ -40,7 +40,8 @@ def arrivals(spark: SparkSession, folders: Folders, table: Table, pace: Pace) ->
     location = find_table(spark, folders, table)
     if location is None:
         raise SchemaError(f"table {table.name} not found in {folders}")
-    reader = spark.readStream.schema(table.ddl)
+    # By default Spark would skip a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.
@@ -64,14 +65,20 @@ def run(
 
     A batch that was cut short is passed again with the same rows and number.
     """
+    spark = stream.sparkSession
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(spark):
+            handle(rows, batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", str(target / "_checkpoint"))
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
     )
-    query = _start(stream.sparkSession, writer)
+    query = _start(spark, writer)
     try:
         query.awaitTermination()
     finally:
@@ -80,11 +87,15 @@ def run(
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start with the state settings that the session leaves open; a query copies them at once."""
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition opens its own state stores, and adaptive execution cannot merge them.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _starting:
-        lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        lent = [name for name in settings if spark.conf.get(name, None) is None]
         try:
             for name in lent:
-                spark.conf.set(name, _STATE_SETTINGS[name])
+                spark.conf.set(name, settings[name])
             return writer.start()
         finally:
             for name in lent:

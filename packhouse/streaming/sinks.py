@@ -25,7 +25,11 @@ class AppendTable:
     """A table to which every batch adds its rows. Any Parquet reader can open it."""
 
     def __init__(
-        self, target: Location, name: str, schema: StructType | str, partition_by: Sequence[str] = ()
+        self,
+        target: Location,
+        name: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
     ):
         self._target = target
         self._folder = Location(target.spark, table_path(target, name))

@@ -80,11 +80,12 @@ def installs_after_requests(tables):
 
 def audit_log_append(tables):
     start = max(column(tables, "install_audit_log", "audit_id"), default=0) + 1
-    done = [(row, status) for row, status in _admit(tables)[1] if status in ("INSTALLED", "REMOVED")]
-    return [
-        (n, r["env_id"], r["version_id"], s, (r["ts"] or datetime(2026, 7, 1)).replace(microsecond=0))
-        for n, (r, s) in enumerate(done, start)
-    ]
+    logged = []
+    for row, status in _admit(tables)[1]:
+        if status in ("INSTALLED", "REMOVED"):
+            at = (row["ts"] or datetime(2026, 7, 1)).replace(microsecond=0)
+            logged.append((start + len(logged), row["env_id"], row["version_id"], status, at))
+    return logged
 
 
 def install_atomically(tables):

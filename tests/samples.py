@@ -7,6 +7,9 @@ from datetime import date, datetime, timedelta
 
 from tests.support import TABLES
 
+_SPELLINGS = ["dev", "DEV", "dév", "de\N{COMBINING ACUTE ACCENT}v"]
+_STEMS = [*_SPELLINGS, "dev ", "net-kit", "Géo\ncore", "ΛΑΒ", "λαβ"]
+
 
 def science():
     """A clean registry that is small enough to work out every answer by hand."""
@@ -62,8 +65,7 @@ def tangled(seed):
     def text(limit, variety):
         if draw.random() < 0.05:
             return pick("x\N{ROCKET}") * (limit + pick([0, 1]))
-        stem = pick(["dev", "DEV", "dév", "dév", "dev ", "net-kit", "Géo\ncore", "ΛΑΒ", "λαβ"])
-        return stem + pick(["", *map(str, range(variety))])
+        return pick(_STEMS) + pick(["", *map(str, range(variety))])
 
     def day():
         return date(2024, 12, 31) + timedelta(days=pick([0, 1, 1, 68, 182, 300, 365, 366]))
@@ -122,7 +124,8 @@ def tangled(seed):
         target = pick([targets[statement % len(targets)]] * 4 + [pick(targets)])
         given = {"statement_id": statement, "table_name": target, "op": "INSERT"}
         if draw.random() < 0.15:
-            given["op"] = "INSERT_IGNORE" if target == "conflict_pair" else pick(["DELETE", "x", ""])
+            is_report = target == "conflict_pair"
+            given["op"] = "INSERT_IGNORE" if is_report else pick(["DELETE", "x", ""])
         columns = [column for column in TABLES["staged_change"].columns[4:] if "_id" in column]
         return given | {column: pick(range(100, 108)) for column in columns if draw.random() < 0.5}
 
@@ -164,6 +167,8 @@ def tangled(seed):
         "environment_request": feed(
             "environment_request", 240, lambda n: {"txn_id": n // 4 + pick([0, 1, 2])}
         ),
-        "release_request": feed("release_request", 180, lambda n: {"txn_id": n // 3 + pick([0, 1])}),
+        "release_request": feed(
+            "release_request", 180, lambda n: {"txn_id": n // 3 + pick([0, 1])}
+        ),
         "staged_change": feed("staged_change", 600, change),
     }

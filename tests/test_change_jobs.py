@@ -75,7 +75,8 @@ def test_admit_installs(run):
         install_audit_log=[(70, 3, 10, "INSTALLED", None)],
     )
     assert run.difference("environment_package") == ([(3, 9, 1)], [(3, 10, 1)])
-    logged = [(71, 3, 10, "REMOVED", sent.replace(microsecond=0)), (72, 3, 9, "INSTALLED", RUN_TIME)]
+    whole_second = sent.replace(microsecond=0)
+    logged = [(71, 3, 10, "REMOVED", whole_second), (72, 3, 9, "INSTALLED", RUN_TIME)]
     assert run.difference("install_audit_log") == (logged, [])
     assert [row["seq"] for row in read_rows(run.target, "quarantine")] == [4]
 
@@ -103,7 +104,7 @@ def test_one_conflict_rolls_back_its_group(run):
 
 
 def test_failed_setup_leaves_no_environment(run):
-    failing = [(1, 7, 1, "ghost", DAY), (2, 7, None, None, None, 1), (4, 7, None, None, None, 99999)]
+    failing = [(1, 7, 1, "ghost", DAY), (2, 7, None, None, None, 1), (4, 7, None, None, None, 999)]
     passing = [(3, 8, 3, "fresh", DAY), (5, 8, None, None, None, 6)]
     verdicts = run("create_environments", "user_environment", environment_request=failing + passing)
     assert verdicts == [(7, "FOREIGN_KEY", 4, None, 0), (8, "CREATED", None, 4, 1)]
@@ -151,7 +152,8 @@ def test_cascade_delete(run):
         {"seq": 1, "op": "DELETE", "table_name": "software_package", "package_id": 1},
         {"seq": 2, "op": "DELETE", "table_name": "app_user", "user_id": 2, "package_id": 2},
     ]
-    deleted = Counter(row[0] for row in run("cascade_delete", "conflict_pair", staged_change=staged))
+    keys = run("cascade_delete", "conflict_pair", staged_change=staged)
+    deleted = Counter(table for table, *_ in keys)
     assert deleted == {
         "app_user": 1,
         "software_package": 1,
@@ -174,12 +176,13 @@ def test_merging_the_same_reports_again_adds_nothing(spark, small_dir, tmp_path)
 
 
 def test_reload_replaces_the_tables_and_keeps_the_targets_log(spark, run, tmp_path):
-    totals = run("registry_reload", "install_audit_log", conflict_pair=[(4, 2, None), (4, 10, None)])
+    totals = run("registry_reload", "install_audit_log", conflict_pair=[(4, 2), (4, 10)])
     assert totals == [(8, 11, 9, 8, 1, 8)]
     assert run.difference("environment_package") == ([], [(1, 4, 1)])
     first_log = bag(read_rows(run.target, "install_audit_log"))
 
-    newer = write_tables(tmp_path / "newer", samples.science() | {"environment_package": [(1, 6, 0)]})
+    export = samples.science() | {"environment_package": [(1, 6, 0)]}
+    newer = write_tables(tmp_path / "newer", export)
     assert JOBS["registry_reload"](spark, newer, run.target).collect() == [(8, 11, 9, 1, 0, 9)]
     assert bag(read_rows(run.target, "environment_package")) == bag([(1, 6, 0)])
     second_log = bag(read_rows(run.target, "install_audit_log"))
@@ -190,9 +193,8 @@ def test_refreshed_closure_equals_a_rebuild(spark, small_dir, tmp_path):
     stored, target = str(tmp_path / "stored"), str(tmp_path / "refreshed")
     JOBS["dependency_closure"](spark, small_dir, stored)
     JOBS["closure_refresh"](spark, small_dir, target_dir=target, closure_dir=stored)
-    before, gains = (
-        bag(ask(small_dir, restatements()[job])) for job in ("dependency_closure", "closure_refresh")
-    )
+    before = bag(ask(small_dir, restatements()["dependency_closure"]))
+    gains = bag(ask(small_dir, restatements()["closure_refresh"]))
     assert gains and bag(read_rows(target, "dependency_closure")) == before + gains
     assert JOBS["closure_refresh"](spark, small_dir, closure_dir=target).isEmpty()
 

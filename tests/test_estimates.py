@@ -93,7 +93,7 @@ def test_frequent_versions(spark, request, folder):
     true = dict(bag(ask(folder, exact)).keys())
     total = sum(true.values())
     rows = JOBS["frequent_requested_versions"](spark, folder).collect()
-    assert {row[0] for row in rows} >= {key for key, count in true.items() if count >= 0.002 * total}
+    assert {row[0] for row in rows} >= {key for key in true if true[key] >= 0.002 * total}
     for version, estimate, reported_total in rows:
         assert reported_total == total
         assert abs(estimate - true[version]) <= 0.001 * total <= true[version]

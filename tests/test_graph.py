@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import pyarrow as pa
 import pytest
 
 from packhouse.operators import graph
+from packhouse.sources.scratch import passes
 from tests.row_by_row import distances
 from tests.support import bag
 
@@ -52,9 +53,17 @@ def test_separate_searches_do_not_mix(spark):
     assert bag(graph.distances_from(starts, frame(spark, edges))) == bag(expected)
 
 
-def test_longest_path_ignores_shortcuts(spark):
-    edges = [*pairwise(range(14)), *((node, 13) for node in range(13))]
-    expected = [(node, 13 - node) for node in range(13)]
+def test_search_down_a_long_chain_takes_few_passes(spark, monkeypatch):
+    # Without longer strides this would take 500 passes.
+    monkeypatch.setattr(graph, "passes", lambda: islice(passes(), 20))
+    edges = [*pairwise(range(2000)), *((node, -1) for node in range(2000))]
+    found = graph.distances_from(spark.range(1).toDF("node"), frame(spark, edges))
+    assert bag(found) == bag([(-1, 1), *((node, node) for node in range(2000))])
+
+
+def test_longest_path_ignores_direct_edges(spark):
+    edges = [*pairwise(range(100)), *((node, 99) for node in range(99))]
+    expected = [(node, 99 - node) for node in range(99)]
     assert bag(graph.longest_paths(frame(spark, edges))) == bag(expected)
 
 
@@ -63,7 +72,7 @@ def test_longest_path_ignores_shortcuts(spark):
     [
         pytest.param([*cycle([1, 2, 3]), (3, 4), (4, 5), *cycle([5, 6]), (7, 7)], id="sparse"),
         pytest.param(
-            [*scattered(range(150), 500), (0, 200), *cycle([200, 201]), (201, 7), *cycle([300, 301])],
+            [*scattered(range(150), 500), (0, 200), *cycle([200, 201]), (201, 7), *cycle([-2, -1])],
             id="giant component",
         ),
     ],

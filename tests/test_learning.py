@@ -104,7 +104,8 @@ def test_communities_recover_planted_families(spark, tmp_path):
         ],
     }
     folder, target = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
-    found = {row.package_id: row for row in JOBS["package_communities"](spark, folder, target).collect()}
+    rows = JOBS["package_communities"](spark, folder, target).collect()
+    found = {row.package_id: row for row in rows}
     assert sorted(found) == sorted(packages)
     labels = [{found[package].community_id for package in family} for family in families]
     assert [len(label) for label in labels] == [1] * 6 and len(set.union(*labels)) == 6
@@ -113,7 +114,8 @@ def test_communities_recover_planted_families(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", ["package_recommendations", "removal_risk", "package_communities", "resolve_install_plan"]
+    "job",
+    ["package_recommendations", "removal_risk", "package_communities", "resolve_install_plan"],
 )
 def test_empty_registry_gives_no_rows(spark, empty_dir, job):
     assert JOBS[job](spark, empty_dir).isEmpty()

@@ -47,7 +47,7 @@ def test_split_look_back_crosses_pieces_without_a_value(splitting_spark):
     rows = lopsided(splitting_spark)
     earlier = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumn("seen", F.last("value", ignorenulls=True).over(earlier))
-    found = ordering.with_preceding(rows, ["key"], ["place"], F.col("value"), "seen")
+    found = ordering.with_preceding(rows, ["key"], ["place"], seen=F.col("value"))
     assert bag(found) == bag(expected)
 
 

@@ -84,7 +84,7 @@ def test_table_is_still_found_after_a_stop_between_renames(spark, tmp_path, monk
 
     monkeypatch.setattr(Location, "move_to", only_set_aside)
     with pytest.raises(OSError, match="lost"):
-        output.write(schema.INSTALLS, spark.range(1))
+        output.write(schema.INSTALLS, spark.range(1).toDF("env_id"))
     assert output.previous(schema.INSTALLS).collect() == [(1, 2, 1)]
 
 

@@ -63,7 +63,7 @@ def test_result_survives_batch_cuts_and_a_crash(spark, tangled_dir, tmp_path, mo
 
     deliver(0)
     deliver(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         patch.setattr(Location, "move_to", crash_once_second_batch_is_written)
         start()
     start()
