@@ -14,6 +14,7 @@ because a removal or an uncontested install erases the effect of a wrong guess.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,7 +27,9 @@ from packhouse.operators.conflicts import clashes_within
 from packhouse.operators.ordering import in_pieces
 from packhouse.operators.skew import hot_keys, per_key, stacked
 from packhouse.schema import INSTALLS
-from packhouse.sources.scratch import checkpoint, scratch_table
+from packhouse.sources.scratch import scratch_table
+
+log = logging.getLogger(__name__)
 
 # What a slice is told before its steps.
 _PRESENT = 1  # ``subject`` is installed when the slice begins.
@@ -97,17 +100,23 @@ def _replay_sliced(steps: DataFrame, members: DataFrame, clashes: DataFrame) ->
     possible = scratch_table(_possible_facts(steps, clashes))
     fixed, watched = possible.where(f"kind = {_RIVALS}"), possible.where(f"kind != {_RIVALS}")
     stored = members.where("is_stored").selectExpr(*INSTALLS.key, "-1L AS slice", "true AS there")
+    shared_turns = scratch_table(
+        steps.groupBy("env_id", "turn")
+        .agg(F.expr("count(*) AS steps"), F.expr("sequence(min(slice), max(slice)) AS slices"))
+        .where("steps > 1")
+    )
 
     guess = scratch_table(_opening_facts(watched, stored))
     judged = scratch_table(_judge(steps, fixed.unionByName(guess)))
     while True:
-        changes, undone = _consequences(judged)
+        changes, undone = _consequences(judged, shared_turns)
         opening = _opening_facts(watched, stored.unionByName(changes))
         revised = scratch_table(opening.unionByName(undone))
         differing = guess.unionByName(revised).groupBy(*_FACT).count().where("count = 1")
-        stale = checkpoint(differing.select(*_SLICE).distinct())
-        if stale.isEmpty():
+        stale = scratch_table(differing.select(*_SLICE).distinct())
+        if not (count := stale.count()):
             return judged.drop("slice")
+        log.info("replaying %d slices from a better guess", count)
         guess = revised
         redone = _judge(
             steps.join(stale, _SLICE, "left_semi"),
@@ -129,27 +138,22 @@ def _possible_facts(steps: DataFrame, clashes: DataFrame) -> DataFrame:
     return stacked([against, own]).withColumnRenamed("version_id", "subject").select(*_FACT)
 
 
-def _consequences(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _consequences(judged: DataFrame, shared_turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each slice's last change to each version, and facts on failed turns that span slices."""
-    failed_turns = per_key(
-        judged,
-        ["env_id", "turn"],
-        "min(slice) AS first_slice",
-        "max(slice) AS last_slice",
-        "count(fault) AS faults",
-    ).where("faults > 0")
+    turn = ["env_id", "turn"]
+    failures = judged.where("fault IS NOT NULL").join(shared_turns, turn, "left_semi")
+    failed_turns = per_key(failures, turn)
     changes = (
         judged.where("fault IS NULL")
-        .join(failed_turns, ["env_id", "turn"], "left_anti")
+        .join(failed_turns, turn, "left_anti")
         .groupBy(*INSTALLS.key, "slice")
         .agg(F.expr("max_by(NOT is_removal, turn) AS there"))
     )
-    undone = failed_turns.where("first_slice < last_slice").selectExpr(
-        "env_id",
-        "explode(sequence(first_slice, last_slice)) AS slice",
-        f"{_UNDONE} AS kind",
-        "turn AS subject",
-        "0L AS rival_id",
+    undone = (
+        shared_turns.where("size(slices) > 1")
+        .join(failed_turns, turn)
+        .selectExpr("env_id", "explode(slices)", str(_UNDONE), "turn", "0L")
+        .toDF(*_FACT)
     )
     return changes, undone
 
