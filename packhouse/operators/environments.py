@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from packhouse.functions.text import collated
 from packhouse.operators.catalog import named_versions, version_currency, version_packages
 from packhouse.operators.ordering import number_rows
-from packhouse.operators.skew import per_key
+from packhouse.operators.skew import per_key, stacked
 from packhouse.registry import Registry
 from packhouse.sources.scratch import checkpoint
 
@@ -125,18 +125,16 @@ def install_rollup(registry: Registry) -> DataFrame:
         .groupBy("env_name", "version_no")
         .count()
     )
-    totals = checkpoint(
-        by_spelling.withColumns({"name": collated("env_name"), "number": collated("version_no")})
-        .rollup("name", "number")
-        .agg(
-            F.expr("min(env_name) AS env_name"),
-            F.expr("IF(grouping(number) = 0, min(version_no), NULL) AS version_no"),
-            F.expr("sum(count) AS count"),
-        )
+    merged = ["min(env_name) AS env_name", "sum(count) AS count"]
+    details = checkpoint(
+        by_spelling.groupBy(collated("env_name").alias("name"), collated("version_no"))
+        .agg(F.expr("min(version_no) AS version_no"), *map(F.expr, merged))
+        .select("name", "env_name", "version_no", "count")
     )
-    spellings = totals.where("version_no IS NULL").select("name", "env_name")
-    respelt = totals.drop("env_name").join(spellings, "name", "left")
-    return respelt.select("env_name", "version_no", "count")
+    subtotals = per_key(details, ["name"], *merged)
+    respelt = details.drop("env_name").join(subtotals.drop("count"), "name")
+    totals = subtotals.rollup("env_name").agg(F.expr("sum(count) AS count"))
+    return stacked([respelt, totals]).select("env_name", "version_no", "count")
 
 
 def environment_drift(registry: Registry) -> DataFrame:

@@ -22,7 +22,7 @@ from packhouse.operators.feeds import requests_to
 from packhouse.operators.skew import linked_within, per_key
 from packhouse.registry import Registry
 from packhouse.schema import INSTALLS
-from packhouse.sources.scratch import checkpoint
+from packhouse.sources.scratch import checkpoint, scratch_table
 
 _NEED = ["env_id", "required_package_id"]
 
@@ -79,7 +79,7 @@ def upgrade_plan(registry: Registry) -> DataFrame:
     NEEDS_PACKAGES or READY.
     """
     outdated = registry.installs.join(version_currency(registry).where("is_outdated"), "version_id")
-    upgrades = checkpoint(
+    upgrades = scratch_table(
         outdated.select("env_id", "newest_version_id", "version_id").toDF(*INSTALLS.key, "replaced")
     )
     targets = upgrades.select(*INSTALLS.key).distinct()
@@ -110,7 +110,7 @@ def missing_dependency_fixes(registry: Registry) -> DataFrame:
     Gaps are never paired with all versions of their package. Only the blocked versions are
     listed; the fix is the first place in the package's order of preference that they leave free.
     """
-    gaps = checkpoint(_gaps(registry))
+    gaps = scratch_table(_gaps(registry))
     ranked = checkpoint(
         versions_by_preference(registry)
         .join(version_counts(registry), "package_id")

@@ -160,6 +160,15 @@ def stored_keys(registry: Registry, tables: Iterable[Table] = STATE_TABLES) -> D
     return stacked(registry[table].selectExpr(*row_identity(table, "0L")) for table in tables)
 
 
+def stored_parents(registry: Registry) -> DataFrame:
+    """The ``table_name`` and ``key_1`` that each stored foreign key points at."""
+    return stacked(
+        registry[table].selectExpr(f"'{field.parent.name}' AS table_name", f"{field.name} AS key_1")
+        for table in STATE_TABLES
+        for field in table.foreign_keys
+    )
+
+
 def staged_keys(
     rows: DataFrame, carried: Sequence[str], tables: Iterable[Table] = STATE_TABLES
 ) -> DataFrame:
@@ -222,7 +231,7 @@ def _unfold(
 
 def _with_first_use(staged: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     firsts = staged.groupBy(*key).agg(F.expr("min(seq) AS first_use"))
-    taken = stored.join(firsts, key, "left_semi")
+    taken = stored.join(firsts, key).select(*key)
     uses = per_key(
         stacked([firsts, taken]),
         key,

@@ -21,6 +21,8 @@ from packhouse.sources.scratch import checkpoint, scratch_table
 _FINGERPRINT = ["installs", "hash_1", "hash_2"]
 # Words of the parity bitmap that rules out most dissimilar pairs before they are compared.
 _BITMAP_WORDS = range(4)
+# From 2^10 packages on, searching an environment costs more than any check that avoids it.
+_HUGE_CLASS = 10
 
 
 def identical_environments(registry: Registry) -> DataFrame:
@@ -137,7 +139,9 @@ def _frequent_partners(members: DataFrame) -> DataFrame:
         members.groupBy("package_id", "needed", "size_class")
         .count()
         .selectExpr("*", f"sum(count) OVER ({from_largest}) AS this_large")
-        .where("4 * this_large <= 3 * needed"),
+        .where("this_large < needed")
+        # Leaving a quarter of the count to be found first keeps chance partners from piling up.
+        .where(f"4 * this_large <= 3 * needed OR size_class >= {_HUGE_CLASS}"),
         ["package_id"],
         "min(size_class) AS deferred_from",
         "max(this_large) AS deferred",

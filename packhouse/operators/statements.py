@@ -31,6 +31,7 @@ from packhouse.operators.integrity import (
     staged_names,
     staged_parents,
     stored_keys,
+    stored_parents,
 )
 from packhouse.operators.skew import per_key, stacked
 from packhouse.registry import Registry, Tables
@@ -68,7 +69,7 @@ def decide_statements(registry: Registry, rows: DataFrame) -> DataFrame:
     )
     tests = scratch_table(_tests(registry, rows, claimed))
     # A small script is sent to the stored keys, which then need no shuffle.
-    stored = stored.join(tests.select(*_FACT).distinct(), _FACT, "left_semi")
+    stored = stored.join(tests.select(*_FACT).distinct(), _FACT)
     terms = scratch_table(_narrow(tests, stored, provided))
     return (
         rows.groupBy("statement_id", "turn")
@@ -81,8 +82,8 @@ def decide_statements(registry: Registry, rows: DataFrame) -> DataFrame:
 def apply_statements(registry: Registry, rows: DataFrame, verdicts: DataFrame) -> Change:
     """The state tables after the applied statements, with new ids and defaults filled in."""
     applied = rows.join(verdicts.where("status = 'APPLIED'"), "statement_id", "left_semi")
-    # A new id must not be one that any row of the script brings or points at.
-    mentioned = stacked([staged_keys(rows, []), staged_parents(rows, [])])
+    # A new id must not be one that any row brings or points at, or it would adopt orphans.
+    mentioned = stacked([staged_keys(rows, []), staged_parents(rows, []), stored_parents(registry)])
     ids = assign_ids(registry, applied, mentioned).select("seq", "assigned_id")
     applied = scratch_table(with_defaults(applied).join(ids, "seq", "left"))
     added: Tables = {}

@@ -37,11 +37,17 @@ def open_registry(spark: SparkSession, folders: Folders) -> Registry:
 
 def read_table(spark: SparkSession, folders: Folders, table: Table) -> DataFrame:
     """Scan one table or feed. A missing table, missing column or wrong type is an error."""
+    location = checked_location(spark, folders, table)
+    return spark.read.schema(table.ddl).parquet(str(location)).selectExpr(*table.columns)
+
+
+def checked_location(spark: SparkSession, folders: Folders, table: Table) -> Location:
+    """Where the table lies, once it is known to be there and as declared."""
     location = find_table(spark, folders, table)
     if location is None:
         raise SchemaError(f"table {table.name} not found in {folders}")
     _check_columns(spark, str(location), location.modified(), table)
-    return spark.read.schema(table.ddl).parquet(str(location)).selectExpr(*table.columns)
+    return location
 
 
 def find_table(spark: SparkSession, folders: Folders, table: Table) -> Location | None:

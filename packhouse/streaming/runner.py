@@ -6,13 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from packhouse.schema import Table
 from packhouse.sources.files import Location
 from packhouse.sources.scratch import new_folder, short_lived_scratch
-from packhouse.sources.tables import Folders, SchemaError, find_table
+from packhouse.sources.tables import Folders, checked_location, find_table
 
 # Rows count however late they come, so state never expires and has to live on disk.
 _STATE_SETTINGS = {
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report would cost a lookup on every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = Lock()
 
@@ -37,9 +40,13 @@ class Pace:
 
 def arrivals(spark: SparkSession, folders: Folders, table: Table, pace: Pace) -> DataFrame:
     """The table's files as a stream under its declared schema, oldest file first."""
-    location = find_table(spark, folders, table)
-    if location is None:
-        raise SchemaError(f"table {table.name} not found in {folders}")
+    try:
+        location = checked_location(spark, folders, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # No file has arrived yet, so there is nothing to check.
+        location = find_table(spark, folders, table)
     # By default Spark would skip a file that is dated a week before the newest one.
     reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if pace.files_per_batch:

@@ -18,7 +18,7 @@ from packhouse.sources.tables import table_path
 
 # A keyed table is written out in full once in this many batches, which bounds the cost of a read.
 _FULL_COPY_EVERY = 16
-_FULL_COPY_MARK = "_FULL_COPY"
+_FULL_MARK = "_FULL_COPY"
 
 
 class AppendTable:
@@ -41,7 +41,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._scan([self._folder] if self._batches() else [])
+        return self._scan([self._folder] if self._folder.exists() else [])
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([self._location(batch)])
@@ -57,10 +57,6 @@ class AppendTable:
             (staged / mark).touch()
         staged.move_to(location)
 
-    def _batches(self) -> list[int]:
-        names = (name.partition("=") for name in self._folder.names())
-        return sorted(int(number) for column, _, number in names if column == "batch")
-
     def _location(self, batch: int) -> Location:
         return self._folder / f"batch={batch}"
 
@@ -90,7 +86,7 @@ class KeyedTable(AppendTable):
         if live:
             earlier = self._scan([self._location(number) for number in live], "batch")
             rows = self._latest(earlier.union(rows.selectExpr(*self._schema.names, str(batch))))
-        self._commit(rows, batch, _FULL_COPY_MARK)
+        self._commit(rows, batch, _FULL_MARK)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest row of each key, as things stand or as they stood ``before`` a batch."""
@@ -101,15 +97,12 @@ class KeyedTable(AppendTable):
         unchanged = self._scan(folders[:1]).join(recent, self._key, "left_anti")
         return recent.unionByName(unchanged)
 
-    def _live_batches(self, before: int | None) -> list[int]:
-        """The last full copy and the batches after it."""
-        live = []
-        for number in reversed(self._batches()):
-            if before is None or number < before:
-                live.insert(0, number)
-                if (self._location(number) / _FULL_COPY_MARK).exists():
-                    break
-        return live
+    def _live_batches(self, before: int | None) -> range:
+        """The last full copy and the batches after it. Batches count up from 0 without gaps."""
+        if before is None:
+            before = sum(name.startswith("batch=") for name in self._folder.names())
+        full = (n for n in reversed(range(before)) if (self._location(n) / _FULL_MARK).exists())
+        return range(next(full, 0), before)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = (name for name in self._schema.names if name not in self._key)

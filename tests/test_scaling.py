@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from packhouse import Registry, schema
 from packhouse.cli import JOBS
-from packhouse.operators import ordering, skew
+from packhouse.operators import ordering, similarity, skew
 from tests.support import bag
 
 
@@ -75,6 +76,21 @@ def test_a_hub_in_every_group_is_not_multiplied_by_its_links(spark):
     assert found.where("a + b = env").count() == 2 * size
 
 
+def test_huge_environments_are_not_paired_up(spark):
+    # Four environments hold all packages, which would make 40 billion pairs. A fifth holder joins
+    # each package to just one neighbour.
+    size = 100_000
+    versions = spark.range(size).selectExpr("id AS version_id", "id AS package_id")
+    installs = versions.selectExpr("explode(array(-1, -2, -3, -4, version_id DIV 2)) env_id", "*")
+    tables = {
+        schema.VERSIONS: versions,
+        schema.INSTALLS: installs.drop("package_id"),
+        schema.DEPENDENCIES: versions.toDF(*schema.DEPENDENCIES.key),
+    }
+    rules = similarity.co_install_rules(Registry(tables.get), 5, 0.5, 2)
+    assert bag(rules.selectExpr("package_id ^ with_package_id", "together")) == {(1, 5): size}
+
+
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [

@@ -14,7 +14,7 @@ from packhouse.plans.loading import database_snapshot_import
 from packhouse.sources.database import Database, key_ranges
 from packhouse.sources.files import Location
 from packhouse.sources.output import Output
-from packhouse.sources.scratch import shared_folder
+from packhouse.sources.scratch import scratch_table, shared_folder, short_lived_scratch
 from packhouse.sources.tables import SchemaError
 from tests.support import bag, read_rows, write_file
 
@@ -59,6 +59,14 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    lasting = scratch_table(spark.range(3))
+    with short_lived_scratch(spark):
+        files = scratch_table(spark.range(3)).inputFiles()
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_input_folder_cannot_be_the_target(spark, science_dir):
     with pytest.raises(ValueError, match="also an input"):
         Output(spark, f"file:{science_dir}/", "job", [science_dir])
