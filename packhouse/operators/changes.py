@@ -13,7 +13,7 @@ from packhouse.functions.times import moment, start_of_second
 from packhouse.operators.feeds import staged_inserts
 from packhouse.operators.integrity import row_identity, stored_keys
 from packhouse.operators.ordering import number_rows
-from packhouse.operators.skew import stacked
+from packhouse.operators.skew import splittable, stacked
 from packhouse.registry import Registry, Tables
 from packhouse.schema import AUDIT_LOG, ENTITY_TABLES, INSTALLS, STATE_TABLES, Table
 from packhouse.sources.scratch import scratch_table
@@ -127,7 +127,7 @@ def cascaded_deletes(registry: Registry, changes: DataFrame) -> DataFrame:
         rows = registry[table]
         for column, ids in causes.items():
             going = ids.toDF(column).selectExpr("*", f"true AS {column}_goes")
-            rows = rows.join(going, column, "left")
+            rows = rows.join(splittable(going, column), column, "left")
         keys = rows.where(" OR ".join(f"{column}_goes" for column in causes)).select(*table.key)
         # Deleted versions and environments take joins to find, and cascade further.
         deleted[table] = scratch_table(keys) if table.own_id and table.foreign_keys else keys

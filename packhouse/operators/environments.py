@@ -153,17 +153,22 @@ def environment_drift(registry: Registry) -> DataFrame:
         "env_id AS baseline_env_id", "version_id", "true AS in_baseline"
     )
     overlaps = (
-        compared.join(registry.installs, "env_id", "left")
+        compared.join(registry.installs, "env_id")
         .join(in_baseline, ["baseline_env_id", "version_id"], "left")
-        .groupBy(*compared.columns)
-        .agg(F.expr("count(version_id) AS here"), F.expr("count(in_baseline) AS shared"))
+        .groupBy("env_id")
+        .agg(F.expr("count(*) AS here"), F.expr("count(in_baseline) AS shared"))
     )
     baseline_sizes = per_key(in_baseline, ["baseline_env_id"], "count(*) AS there")
-    return overlaps.join(baseline_sizes, "baseline_env_id", "left").selectExpr(
-        *compared.columns,
-        "shared",
-        "here - shared AS only_here",
-        "nvl(there, 0) - shared AS only_baseline",
+    return (
+        compared.join(baseline_sizes, "baseline_env_id", "left")
+        .join(overlaps, "env_id", "left")
+        .fillna(0)
+        .selectExpr(
+            *compared.columns,
+            "shared",
+            "here - shared AS only_here",
+            "there - shared AS only_baseline",
+        )
     )
 
 

@@ -19,7 +19,7 @@ from packhouse.operators.conflicts import active_pairs, blockers, rivals
 from packhouse.operators.dependencies import requirements
 from packhouse.operators.environments import holdings
 from packhouse.operators.feeds import requests_to
-from packhouse.operators.skew import linked_within, per_key
+from packhouse.operators.skew import linked_within, per_key, splittable
 from packhouse.registry import Registry
 from packhouse.schema import INSTALLS
 from packhouse.sources.scratch import checkpoint, scratch_table
@@ -90,17 +90,17 @@ def upgrade_plan(registry: Registry) -> DataFrame:
                      ELSE 'READY'
                 END AS status"""
     installed = registry.installs.selectExpr(*INSTALLS.key, "true AS is_installed")
-    return (
-        upgrades.join(installed, INSTALLS.key, "left")
+    assessed = (
+        targets.join(installed, INSTALLS.key, "left")
         .join(blockers(registry, targets), INSTALLS.key, "left")
         .join(gaps, INSTALLS.key, "left")
-        .selectExpr(
-            "env_id",
-            "replaced AS version_id",
-            "version_id AS target_version_id",
-            status,
-            "nvl(gaps, 0) AS missing_packages",
-        )
+    )
+    return upgrades.join(splittable(assessed, "version_id"), INSTALLS.key).selectExpr(
+        "env_id",
+        "replaced AS version_id",
+        "version_id AS target_version_id",
+        status,
+        "nvl(gaps, 0) AS missing_packages",
     )
 
 

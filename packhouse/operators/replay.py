@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from packhouse.functions.faults import Fault
 from packhouse.operators.conflicts import clashes_within
 from packhouse.operators.ordering import in_pieces
-from packhouse.operators.skew import hot_keys, per_key, stacked
+from packhouse.operators.skew import hot_keys, per_key, splittable, stacked
 from packhouse.schema import INSTALLS
 from packhouse.sources.scratch import scratch_table
 
@@ -56,7 +56,7 @@ def replay(steps: DataFrame, installs: DataFrame, pairs: DataFrame) -> DataFrame
 
     Removing a version that isn't there is a FOREIGN_KEY fault.
     """
-    concerned = installs.join(steps.select("env_id").distinct(), "env_id", "left_semi")
+    concerned = installs.join(per_key(steps, ["env_id"]), "env_id", "left_semi")
     members = scratch_table(
         steps.selectExpr(*INSTALLS.key, "true AS is_step")
         .unionByName(concerned.selectExpr(*INSTALLS.key, "false AS is_step"))
@@ -142,7 +142,7 @@ def _consequences(judged: DataFrame, shared_turns: DataFrame) -> tuple[DataFrame
     """Each slice's last change to each version, and facts on failed turns that span slices."""
     turn = ["env_id", "turn"]
     failures = judged.where("fault IS NOT NULL").join(shared_turns, turn, "left_semi")
-    failed_turns = per_key(failures, turn)
+    failed_turns = per_key(splittable(failures, "turn"), turn)
     changes = (
         judged.where("fault IS NULL")
         .join(failed_turns, turn, "left_anti")

@@ -30,7 +30,10 @@ def identical_environments(registry: Registry) -> DataFrame:
 
     Groups are found by fingerprint and then confirmed install by install.
     """
-    grouped = checkpoint(_by_contents(registry).where("group_size > 1"))
+    prints = _fingerprints(registry)
+    groups = per_key(prints, _FINGERPRINT, "min(env_id) AS group_id", "count(*) AS group_size")
+    copies = prints.join(groups.where("group_size > 1"), _FINGERPRINT)
+    grouped = checkpoint(copies.select("env_id", "group_id", "group_size", "installs"))
     installs = registry.installs.select(*INSTALLS.key)
     strays = (
         grouped.where("env_id != group_id")
@@ -52,7 +55,7 @@ def similar_environments(registry: Registry, min_similarity: float) -> DataFrame
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     top, bottom = _ratio(min_similarity)
-    distinct_sets = _by_contents(registry).where("env_id = group_id").select("env_id")
+    distinct_sets = per_key(_fingerprints(registry), _FINGERPRINT, "min(env_id) AS env_id")
     members = scratch_table(registry.installs.join(distinct_sets, "env_id").select(*INSTALLS.key))
     leading = checkpoint(
         _rarest_first(members)
@@ -172,15 +175,13 @@ def _frequent_partners(members: DataFrame) -> DataFrame:
     return counted.where("together >= needed")
 
 
-def _by_contents(registry: Registry) -> DataFrame:
-    """Each environment with the group of those that have the same 128-bit fingerprint."""
-    prints = registry.installs.groupBy("env_id").agg(
+def _fingerprints(registry: Registry) -> DataFrame:
+    """Each environment's number of installs and a 128-bit hash of them in any order."""
+    return registry.installs.groupBy("env_id").agg(
         F.expr("count(*) AS installs"),
         F.expr("bit_xor(xxhash64(version_id, 1)) AS hash_1"),
         F.expr("bit_xor(xxhash64(version_id, 2)) AS hash_2"),
     )
-    groups = per_key(prints, _FINGERPRINT, "min(env_id) AS group_id", "count(*) AS group_size")
-    return prints.join(groups, _FINGERPRINT).select("env_id", "group_id", "group_size", "installs")
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:

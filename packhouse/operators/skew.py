@@ -30,16 +30,21 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return frame.sparkSession.createDataFrame(listed, hot.schema) if len(listed) else None
 
 
-def per_key(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """SQL ``aggregates`` per key, meant to be joined to rows in which a key may be hot.
+def splittable(frame: DataFrame, key: str) -> DataFrame:
+    """``frame`` as it is, prepared to be joined to rows in which ``key`` may be hot.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
-    plain aggregate is already partitioned by its keys and gets none, so the hot key would stay in
-    one task. Returning a key as an aggregate of itself hides that partitioning.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A side
+    that was just grouped or joined on the key gets none, so the hot key would stay in one task.
+    Recomputing the key hides that partitioning, and costs nothing if the side is broadcast.
     """
-    *others, last = keys
-    grouped = frame.groupBy(*others, F.expr(f"{last} AS _key"))
-    return grouped.agg(*map(F.expr, (f"max({last}) AS {last}", *aggregates))).drop("_key")
+    return frame.withColumn(key, F.expr(f"greatest({key}, {key})"))
+
+
+def per_key(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """One ``splittable`` row per key, with the SQL ``aggregates``."""
+    if not aggregates:
+        return splittable(frame.select(*keys).distinct(), keys[-1])
+    return splittable(frame.groupBy(*keys).agg(*map(F.expr, aggregates)), keys[-1])
 
 
 def linked_within(
@@ -64,8 +69,8 @@ def linked_within(
     weighed = links.join(per_key(left, [left_end], "count(*) AS _left"), left_end).join(
         per_key(right, [right_end], "count(*) AS _right"), right_end
     )
-    from_left = left.join(weighed.where("_left <= _right"), left_end)
-    from_right = right.join(weighed.where("_left > _right"), right_end)
+    from_left = left.join(splittable(weighed.where("_left <= _right"), left_end), left_end)
+    from_right = right.join(splittable(weighed.where("_left > _right"), right_end), right_end)
     return (
         from_left.join(right, [*group, right_end])
         .unionByName(from_right.join(left, [*group, left_end]))

@@ -69,7 +69,7 @@ def decide_statements(registry: Registry, rows: DataFrame) -> DataFrame:
     )
     tests = scratch_table(_tests(registry, rows, claimed))
     # A small script is sent to the stored keys, which then need no shuffle.
-    stored = stored.join(tests.select(*_FACT).distinct(), _FACT)
+    stored = stored.join(per_key(tests, _FACT), _FACT)
     terms = scratch_table(_narrow(tests, stored, provided))
     return (
         rows.groupBy("statement_id", "turn")
@@ -140,8 +140,7 @@ def _conflict_terms(registry: Registry, rows: DataFrame) -> DataFrame:
     The rival's install must be known, and so must the pair unless it is stored.
     """
     installs = staged_inserts(rows, INSTALLS).select(*_ROW, *INSTALLS.key)
-    environments = installs.select("env_id").distinct()
-    stored = registry.installs.join(environments, "env_id", "left_semi")
+    stored = registry.installs.join(per_key(installs, ["env_id"]), "env_id", "left_semi")
     members = scratch_table(stacked([installs, stored]).select(*INSTALLS.key).distinct())
     pairs = stacked([registry.conflicts, normalised(staged_inserts(rows, CONFLICTS)).distinct()])
     is_stored = rivals(registry.conflicts).selectExpr("*", "true AS is_stored")
@@ -179,9 +178,7 @@ def _narrow(terms: DataFrame, stored: DataFrame, provided: DataFrame) -> DataFra
 
 def _settle(terms: DataFrame, provided: DataFrame, value_faults: DataFrame) -> DataFrame:
     """The first ``failure`` of each ``turn`` that fails."""
-    disputed = scratch_table(
-        provided.join(terms.where("is_known IS NULL").select(*_FACT).distinct(), _FACT).drop("seq")
-    )
+    disputed = scratch_table(provided.join(per_key(terms.where("is_known IS NULL"), _FACT), _FACT))
     certain = checkpoint(
         terms.where("terms = 1 AND is_known IS NOT NULL")
         .select(*value_faults.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.operators import conflicts, history, transactions
+from packhouse.operators.skew import per_key
 from packhouse.schema import AUDIT_LOG, INSTALLS, RELEASE_REQUESTS, STAGED_CHANGES
 from packhouse.sources.scratch import scratch_table
 from packhouse.sources.tables import Folders, open_registry
@@ -40,10 +41,10 @@ def stream_publish_versions(
 
     def revise(rows: DataFrame, batch: int) -> None:
         steps.write(rows, batch)
-        touched = steps.read_batch(batch).select("txn_id")
+        touched = per_key(steps.read_batch(batch), ["txn_id"])
         # Transaction ids grow with time, so this bound lets the scan skip most old files.
         oldest = touched.selectExpr("nvl(min(txn_id), 0)").first()[0]
-        so_far = steps.read().where(f"txn_id >= {oldest}").join(touched.distinct(), "txn_id")
+        so_far = steps.read().where(f"txn_id >= {oldest}").join(touched, "txn_id")
         pending = transactions.releases(so_far)
         verdicts.write(transactions.judge_releases(registry, pending, "READY"), batch)
 

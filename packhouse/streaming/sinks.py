@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -98,9 +98,10 @@ class KeyedTable(AppendTable):
         return recent.unionByName(unchanged)
 
     def _live_batches(self, before: int | None) -> range:
-        """The last full copy and the batches after it. Batches count up from 0 without gaps."""
+        """The last full copy and the batches after it. Older folders are never read again."""
         if before is None:
-            before = sum(name.startswith("batch=") for name in self._folder.names())
+            numbers = (name.removeprefix("batch=") for name in self._folder.names())
+            before = 1 + max((int(number) for number in numbers if number.isdigit()), default=-1)
         full = (n for n in reversed(range(before)) if (self._location(n) / _FULL_MARK).exists())
         return range(next(full, 0), before)
 
@@ -108,3 +109,11 @@ class KeyedTable(AppendTable):
         values = (name for name in self._schema.names if name not in self._key)
         latest = rows.groupBy(*self._key).agg(*(F.max_by(v, "batch").alias(v) for v in values))
         return latest.selectExpr(*self._schema.names)
+
+
+def read_keyed_table(
+    spark: SparkSession, target_dir: str, name: str, key: Sequence[str]
+) -> DataFrame:
+    """The current rows of a stream's keyed table, for readers outside the stream."""
+    schema = spark.read.parquet(table_path(target_dir, name)).drop("batch").schema
+    return KeyedTable(Location(spark, target_dir), name, schema, key).read()

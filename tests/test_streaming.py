@@ -102,4 +102,6 @@ def test_keyed_table_keeps_the_latest_row_across_full_copies(spark, tmp_path, mo
         expected |= dict.fromkeys(range(batch, batch + 3), note)
         assert bag(table.read()) == bag(expected.items())
         assert bag(table.read(before=batch)) == bag(before.items())
-    assert all("batch=3" in file or "batch=4" in file for file in table.read().inputFiles())
+    current = sinks.read_keyed_table(spark, str(tmp_path), "latest", ["id"])
+    assert bag(current) == bag(expected.items())
+    assert all("batch=3" in file or "batch=4" in file for file in current.inputFiles())
