@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.times import moment
-from packhouse.operators.catalog import version_currency
 from packhouse.operators.history import installs_with_next, logged_actions
 from packhouse.registry import Registry
 from packhouse.sources.scratch import scratch_table
@@ -28,14 +27,14 @@ _SCORED = 5
 # Imagined average installs that keep the rate of a rarely seen subject near the overall rate.
 _PRIOR_INSTALLS = 10
 
+# Unknown environment, part of its first setup, its age; undated release, its age, pre-release.
 _CIRCUMSTANCES = (
     "user_id IS NULL",
     "datediff(day, created_at) <= 1",
     "ln(1 + greatest(datediff(day, created_at), 0))",
     "release_date IS NULL",
     "ln(1 + greatest(datediff(day, release_date), 0))",
-    "is_outdated",
-    "is_prerelease",
+    "version_no RLIKE '[A-Za-z]'",
 )
 
 
@@ -94,16 +93,9 @@ def _examples(registry: Registry, scored_from: datetime, horizon_days: int) -> D
 
 
 def _described(registry: Registry, installs: DataFrame) -> DataFrame:
-    versions = version_currency(registry).selectExpr(
-        "version_id",
-        "package_id",
-        "release_date",
-        "is_outdated",
-        "version_no RLIKE '[A-Za-z]' AS is_prerelease",
-    )
     return (
         installs.selectExpr("*", "to_date(at) AS day")
-        .join(versions, "version_id", "left")
+        .join(registry.versions, "version_id", "left")
         .join(registry.environments.drop("env_name"), "env_id", "left")
     )
 

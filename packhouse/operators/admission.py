@@ -162,9 +162,14 @@ def loadable_rows(export: Registry) -> Tables:
 
 
 def guarded_installs(installs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``installs`` that the guard admits into empty environments, by ascending version id."""
-    steps = scratch_table(installs).selectExpr(
+    """The ``installs`` that the guard admits into empty environments, by ascending version id.
+
+    Only the few that have a rival in their environment are replayed.
+    """
+    installs = scratch_table(installs)
+    contested = clashes_within(installs.select(*INSTALLS.key), pairs, ["env_id"])
+    steps = scratch_table(per_key(contested, INSTALLS.key)).selectExpr(
         "*", "version_id AS turn", "version_id AS seq", "false AS is_removal", "int(NULL) AS fault"
     )
-    judged = replay(steps, installs.where("false"), pairs)
-    return judged.where("fault IS NULL").select(*INSTALLS.columns)
+    refused = replay(steps, installs.where("false"), pairs).where("fault IS NOT NULL")
+    return installs.join(refused, INSTALLS.key, "left_anti")

@@ -48,6 +48,7 @@ def spread(
             strides = scratch_table(_doubled(strides))
             moves = scratch_table(moves.unionByName(strides))
         arrived = _travel(active, moves, labels, merge, carry)
+        # Only what the last move changed is still to be passed on; the rest already has been.
         merged = keep(
             arrived.unionByName(known.selectExpr("*", "0 AS hop"))
             .groupBy(*labels, "node")
@@ -72,7 +73,7 @@ def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an edge out, the ``length`` of its longest path. Needs no cycles."""
+    """In a graph without cycles: each ``node`` that starts a path, and the longest ``length``."""
     starts = edges.selectExpr("src AS node", "1 AS value").distinct()
     lengths = spread(starts, reverse(edges), "max", "value + hop")
     return lengths.withColumnRenamed("value", "length")
@@ -121,6 +122,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(merged)
         edges = condense(edges, merged)
 
+    # A component is identified by the pass in which it became one node, and that node's name.
     homes = levels.pop().selectExpr("node", f"{len(levels)} AS level", "merged AS home")
     while levels:
         homes = (

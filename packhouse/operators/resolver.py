@@ -49,7 +49,7 @@ _SHARD = ["root", "shard"]
 _HOLDING = ["env_id", "package_id"]
 _PLAN = (
     "env_id bigint, version_id bigint, status string, "
-    "step int, package_id bigint, planned_version_id bigint"
+    "step int, package_id bigint, planned_version_id bigint, unmet_package_id bigint"
 )
 
 
@@ -63,7 +63,7 @@ def resolve_install_plan(registry: Registry, requests: DataFrame, max_trials: in
 
     - SATISFIED: the version is installed and lacks nothing.
     - CONFLICT: the version itself conflicts with an install.
-    - UNSATISFIABLE: no choice of versions works.
+    - UNSATISFIABLE: no choice of versions can meet its requirement ``unmet_package_id``.
     - UNDECIDED: the search had found no answer after ``max_trials`` choices.
     - UNKNOWN_VERSION: the catalog lacks the version.
     """
@@ -76,7 +76,8 @@ def resolve_install_plan(registry: Registry, requests: DataFrame, max_trials: in
     pending = asked.where("root IS NOT NULL")
     starts = pending.selectExpr("root", "root AS node").distinct()
     reach = distances_from(starts, package_edges(registry)).selectExpr("root", "node AS package_id")
-    reach, ranked = scratch_table(reach), scratch_table(versions_by_preference(registry))
+    reach = scratch_table(reach)
+    ranked = scratch_table(versions_by_preference(registry))
 
     answers = [asked.where("root IS NULL").selectExpr(*INSTALLS.key, "'UNKNOWN_VERSION' AS status")]
     breadth = _FIRST_BREADTH
@@ -93,7 +94,8 @@ def resolve_install_plan(registry: Registry, requests: DataFrame, max_trials: in
         inconclusive = plans.where(f"status = '{TOO_NARROW}'")
         if inconclusive.isEmpty():
             return stacked(answers)
-        pending, breadth = asked.join(inconclusive, INSTALLS.key, "left_semi"), breadth * _WIDENING
+        pending = asked.join(inconclusive, INSTALLS.key, "left_semi")
+        breadth *= _WIDENING
 
 
 def _in_shards(asked: DataFrame) -> DataFrame:
@@ -132,17 +134,19 @@ def _search_input(
     )
     wanted = asked.selectExpr("*", "root AS package_id", f"{WANTS} AS kind")
     by_package = scratch_table(stacked([offered, concerned.join(states, _HOLDING), wanted]))
-    versions = scratch_table(
-        by_package.where(f"kind != {BLOCKS}").select(*_SHARD, "version_id").distinct()
-    )
+    in_play = by_package.where(f"kind != {BLOCKS}").select(*_SHARD, "version_id").distinct()
+    renamed = by_package.withColumnsRenamed({"package_id": "a", "version_id": "b"})
+    return stacked([renamed, _requirements_and_rivals(registry, scratch_table(in_play))])
+
+
+def _requirements_and_rivals(registry: Registry, versions: DataFrame) -> DataFrame:
+    """What each shard's ``versions`` require, and the conflicts among them."""
     required = versions.join(requirements(registry), "version_id")
     clashing = clashes_within(versions, registry.conflicts, _SHARD)
-    by_version = [
+    return stacked(
         rows.selectExpr(*_SHARD, f"{kind} AS kind", "version_id AS a", f"{other} AS b")
         for rows, kind, other in (
             (required, REQUIRES, "required_package_id"),
             (clashing, RIVALS, "rival_version_id"),
         )
-    ]
-    renamed = by_package.withColumnsRenamed({"package_id": "a", "version_id": "b"})
-    return stacked([renamed, *by_version])
+    )

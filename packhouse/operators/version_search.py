@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, filterfalse
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -24,7 +25,7 @@ TOO_NARROW = "TOO_NARROW"
 # For each kind of row: the list of ``b`` for each ``a``.
 Facts = dict[int, dict[int, list[int]]]
 
-_PLAN = pa.struct(
+_OUTPUT_ROW = pa.struct(
     {
         "env_id": pa.int64(),
         "version_id": pa.int64(),
@@ -32,10 +33,21 @@ _PLAN = pa.struct(
         "step": pa.int32(),
         "package_id": pa.int64(),
         "planned_version_id": pa.int64(),
+        "unmet_package_id": pa.int64(),
     }
 )
 
 
+class Plan(NamedTuple):
+    """The answer to one request."""
+
+    status: str
+    # The packages and versions to add, in order.
+    additions: Sequence[tuple[int, int]] = ()
+    # If no plan exists: a direct requirement of the wanted version that cannot be met.
+    unmet_package: int | None = None
+
+
 def plan_batches(
     batches: Iterator[pa.RecordBatch], breadth: int, max_trials: int
 ) -> Iterator[pa.RecordBatch]:
@@ -53,16 +65,14 @@ def plan_batches(
             if kind != WANTS:
                 facts[kind][a].append(b)
                 continue
-            status, additions = plan(facts, a, b, breadth, max_trials)
+            status, additions, unmet = plan(facts, a, b, breadth, max_trials)
             steps = [(step, *addition) for step, addition in enumerate(additions, start=1)]
-            plans += [(env, b, status, *step) for step in steps or [(None, None, None)]]
-        yield pa.RecordBatch.from_struct_array(pa.array(plans, _PLAN))
+            plans += [(env, b, status, *step, unmet) for step in steps or [(None, None, None)]]
+        yield pa.RecordBatch.from_struct_array(pa.array(plans, _OUTPUT_ROW))
 
 
-def plan(
-    facts: Facts, root: int, wanted: int, breadth: int, max_trials: int
-) -> tuple[str, list[tuple[int, int]]]:
-    """The status of a request, and the packages and versions to add in order.
+def plan(facts: Facts, root: int, wanted: int, breadth: int, max_trials: int) -> Plan:
+    """Choose a version for every package that version ``wanted`` of package ``root`` needs.
 
     Depth-first search with backjumping and learning (Dechter, 1990): at a dead end it goes straight
     back to the latest choice that had a part in it, and never tries that combination again. A
@@ -70,7 +80,7 @@ def plan(
     """
     offers, requires, rivals, held, blocked = (facts[kind] for kind in range(OFFERS, WANTS))
     if wanted in blocked[root] and wanted not in held[root]:
-        return "CONFLICT", []
+        return Plan("CONFLICT")
     chosen, level_of = {root: wanted}, {wanted: 0}
     needs = [(package, wanted) for package in requires[wanted]]
     # For each version: the sets of other versions beside which it has proved hopeless.
@@ -84,7 +94,7 @@ def plan(
             at += 1
             continue
         if (max_trials := max_trials - 1) < 0:
-            return "UNDECIDED", []
+            return Plan("UNDECIDED")
         if options is None:
             fitting = filterfalse(blocked[package].__contains__, offers[package])
             options, culprits = iter(held[package] or fitting), {asked_by}
@@ -103,7 +113,7 @@ def plan(
                 failure = TOO_NARROW
             latest = max(culprits, key=level_of.get)
             if latest == wanted:
-                return failure, []
+                return Plan(failure, unmet_package=package)
             hopeless[latest].append(culprits - {latest})
             while latest in level_of:
                 at, need_count, options, earlier_culprits = trail.pop()
@@ -115,7 +125,7 @@ def plan(
         for package in _requirements_first(requires, chosen, root)
         if chosen[package] not in held[package]
     ]
-    return ("RESOLVED" if additions else "SATISFIED"), additions
+    return Plan("RESOLVED" if additions else "SATISFIED", additions)
 
 
 def _requirements_first(

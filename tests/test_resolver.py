@@ -38,7 +38,9 @@ class World:
         for version in held.intersection(offered) or fitting:
             yield from self.solutions(held, chosen | {version})
 
-    def check(self, held, wanted, status, additions):
+    def check(self, held, wanted, status, additions, unmet):
+        additions = list(additions)
+        assert unmet in (self.requires[wanted] if status == "UNSATISFIABLE" else [None])
         if wanted not in self.owner:
             assert (status, additions) == ("UNKNOWN_VERSION", [])
         elif wanted not in held and self.rivals[wanted] & held:
@@ -103,7 +105,7 @@ def test_every_request_gets_a_right_plan(request, tangled_dir, monkeypatch, sess
     for (env, wanted), steps in plans.items():
         held = {row[1] for row in rows["environment_package"] if row[0] == env}
         additions = [(row.package_id, row.planned_version_id) for row in steps if row.step]
-        world.check(held, wanted, steps[0].status, additions)
+        world.check(held, wanted, steps[0].status, additions, steps[0].unmet_package_id)
 
 
 def test_plan_takes_the_newest_version_that_fits_and_orders_the_steps(spark, tmp_path):
@@ -119,4 +121,4 @@ def test_plan_takes_the_newest_version_that_fits_and_orders_the_steps(spark, tmp
 def test_search_says_when_it_gives_up():
     facts = defaultdict(lambda: defaultdict(list))
     facts[version_search.REQUIRES][1] = [2]
-    assert version_search.plan(facts, 1, 1, breadth=4, max_trials=0) == ("UNDECIDED", [])
+    assert version_search.plan(facts, 1, 1, breadth=4, max_trials=0).status == "UNDECIDED"
