@@ -21,9 +21,8 @@ _HOPS_PER_PASS = 4
 _PLAIN_PASSES = 4
 _LONGEST_STRIDE = 2**20
 
-# All-pairs reachability serves as a shortcut only while its joins stay within this many rows for
-# each edge.
-_SHORTCUT_ROWS_PER_EDGE = 16
+# A join that only saves passes is worth up to this many rows for each row that goes into it.
+_SHORTCUT_ROWS = 16
 
 
 def spread(
@@ -84,8 +83,8 @@ def all_distances(edges: DataFrame, with_via: bool = False) -> DataFrame:
 
     ``with_via`` adds ``via``: the smallest node just before ``dst`` on a shortest path.
     """
-    for paths, longest in _doublings(edges, with_via):
-        if longest.isEmpty():
+    for paths, rows_to_double in _growing_paths(edges, with_via):
+        if not rows_to_double:
             return paths
 
 
@@ -230,40 +229,44 @@ def _travel(
     return values
 
 
-def _doublings(edges: DataFrame, with_via: bool) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Shortest paths of up to 1, 2, 4, ... edges, each time with those of exactly that length.
+def _growing_paths(edges: DataFrame, with_via: bool) -> Iterator[tuple[DataFrame, float]]:
+    """All shortest paths up to an ever greater length, with the join rows needed to double it.
 
     A shortest path longer than n edges starts with one of exactly n, so only those are extended.
+    Extending them by all known paths doubles the length. In a dense graph that would find each
+    path many times over, so there they are extended by single edges.
     """
     paths, via, best = edges.selectExpr("*", "1 AS distance"), [], ["min(distance) AS distance"]
     if with_via:
         paths, via = paths.selectExpr("*", "src AS via"), ["via"]
         best.append("min(struct(distance, via)).via AS via")
-    reach = 1
+    single_edges, length = paths, 1
     for keep in passes():
-        longest = paths.where(f"distance = {reach}").selectExpr("src", "dst AS middle")
-        yield paths, longest
-        longer = longest.join(paths.withColumnRenamed("src", "middle"), "middle").selectExpr(
-            "src", "dst", f"distance + {reach} AS distance", *via
+        longest = paths.where(f"distance = {length}").selectExpr("src", "dst AS middle")
+        known, rows_to_double = (
+            stacked([longest, paths.selectExpr("src AS middle", "dst")])
+            .groupBy("middle")
+            .agg(F.expr("count(src) AS arriving"), F.expr("count(dst) AS leaving"))
+            .selectExpr("sum(leaving)", "nvl(sum(double(arriving) * leaving), 0)")
+            .first()
+        )
+        yield paths, rows_to_double
+        is_sparse = rows_to_double <= _SHORTCUT_ROWS * known
+        onward = (paths if is_sparse else single_edges).withColumnRenamed("src", "middle")
+        longer = longest.join(onward, "middle").selectExpr(
+            "src", "dst", f"distance + {length} AS distance", *via
         )
         paths = keep(paths.unionByName(longer).groupBy("src", "dst").agg(*map(F.expr, best)))
-        reach *= 2
+        length += length if is_sparse else 1
 
 
 def _affordable_paths(edges: DataFrame) -> DataFrame | None:
     """``all_distances``, or None as soon as its next join would outgrow the graph."""
-    budget = _SHORTCUT_ROWS_PER_EDGE * edges.count()
-    for paths, longest in _doublings(edges, with_via=False):
-        rows_to_come = (
-            stacked([longest, paths.selectExpr("src AS middle", "dst")])
-            .groupBy("middle")
-            .agg(F.expr("double(count(src)) * count(dst) AS matches"))
-            .selectExpr("sum(matches)")
-            .first()[0]
-        )
-        if not rows_to_come:
+    budget = _SHORTCUT_ROWS * edges.count()
+    for paths, rows_to_double in _growing_paths(edges, with_via=False):
+        if not rows_to_double:
             return paths
-        if rows_to_come > budget:
+        if rows_to_double > budget:
             return None
 
 

@@ -42,6 +42,21 @@ def test_all_distances_follow_a_long_chain_into_a_cycle(spark):
     assert bag(graph.all_distances(frame(spark, edges))) == bag(expected)
 
 
+def test_all_distances_in_a_dense_graph_name_the_smallest_last_step(spark):
+    layers = [range(start, start + 100) for start in range(0, 700, 100)]
+    draw = random.Random(0)
+    edges = [(a, b) for top, low in pairwise(layers) for a in top for b in draw.sample(low, 8)]
+    parents = defaultdict(list)
+    for source, target in edges:
+        parents[target].append(source)
+    expected = [
+        (a, b, far, min(via for via in parents[b] if via == a or via in found))
+        for a, found in reach(edges).items()
+        for b, far in found.items()
+    ]
+    assert bag(graph.all_distances(frame(spark, edges), with_via=True)) == bag(expected)
+
+
 def test_separate_searches_do_not_mix(spark):
     edges = [*pairwise(range(30)), *scattered(range(25, 60), 50)]
     starts = spark.createDataFrame([(n, n) for n in (0, 27, 999)], "search bigint, node bigint")
