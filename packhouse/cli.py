@@ -10,7 +10,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -79,6 +79,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, Pace):
         command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
         command.add_argument("--interval", help='keep running, looking every "1 minute", say')
+    elif parameter.name == "run_time":
+        about = "the UTC time to log for changes that bring none; repeat it to resume a run"
+        command.add_argument(flag, type=datetime.fromisoformat, required=True, help=about)
     elif parameter.name in _JSON_OPTIONS:
         command.add_argument(flag, type=json.loads, metavar="JSON", default=default)
     elif isinstance(default, tuple):

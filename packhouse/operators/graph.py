@@ -18,7 +18,7 @@ from packhouse.sources.scratch import checkpoint, passes, scratch_table
 _HOPS_PER_PASS = 4
 
 # A search that outlasts this many passes is on a long chain, and starts taking longer strides.
-_PLAIN_PASSES = 4
+_PLAIN_PASSES = 6
 _LONGEST_STRIDE = 2**20
 
 # A join that only saves passes is worth up to this many rows for each row that goes into it.

@@ -57,6 +57,11 @@ def tangled_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tangled"), samples.tangled(seed=1))
 
 
+@pytest.fixture(scope="session")
+def contested_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("contested"), samples.contested(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,4 +1,4 @@
-"""The registry's order-dependent rules, applied one row at a time to lists of dicts."""
+"""The registry's rules and figures, worked out one row at a time on lists of dicts."""
 
 from __future__ import annotations
 
@@ -190,9 +190,24 @@ def registry_bulk_append(tables):
     return verdicts
 
 
+def owners(tables):
+    return {row["version_id"]: row["package_id"] for row in tables["package_version"]}
+
+
+def stays(log):
+    """Each logged install, with how long after it the next action came if that is a removal."""
+    following = {}
+    for row in sorted(log, key=lambda row: -row["audit_id"]):
+        key, at = (row["env_id"], row["version_id"]), row["action_timestamp"]
+        if row["action"] == "INSTALLED":
+            removed_at = following.pop(key, None)
+            yield row, removed_at - at if removed_at and at else None
+        elif row["action"] == "REMOVED":
+            following[key] = at
+
+
 def package_graph(tables):
-    owner = {row["version_id"]: row["package_id"] for row in tables["package_version"]}
-    requires = defaultdict(set)
+    owner, requires = owners(tables), defaultdict(set)
     for row in tables["package_dependency"]:
         if row["dependent_version_id"] in owner:
             requires[owner[row["dependent_version_id"]]].add(row["required_package_id"])

@@ -172,3 +172,48 @@ def tangled(seed):
         ),
         "staged_change": feed("staged_change", 600, change),
     }
+
+
+def contested(seed):
+    """Feeds whose rows are well formed but compete, so that most verdicts hang on earlier ones."""
+    draw, day = random.Random(seed), date(2025, 1, 1)
+    number = draw.randrange
+
+    def staged_row(seq):
+        new_parents = ["package_version", "user_environment"] * (3 if seq < 150 else 0)
+        table = draw.choice(
+            ["environment_package"] * 4 + ["conflict_pair", "package_dependency"] + new_parents
+        )
+        is_install = table == "environment_package"
+        first, second = sorted(draw.sample(range(28), 2))
+        return {
+            "seq": seq,
+            "statement_id": seq // 2 + number(3),
+            "op": "INSERT",
+            "table_name": table,
+            "env_id": number(0 if is_install else 28, 34),
+            "version_id": number(0 if is_install else 22, 28),
+            "version_id_1": first,
+            "version_id_2": second,
+            "dependent_version_id": number(28),
+            "required_package_id": number(8),
+            "package_id": number(8),
+            **{"version_no": "1", "user_id": 1, "env_name": "new", "created_at": day},
+        }
+
+    def request(seq):
+        op = "REMOVE" if number(6) == 0 else "INSTALL"
+        return seq, None, number(4) // 3, number(100, 190), op, draw.choice([None, seq // 6])
+
+    pairs = {(number(28), number(28)) for _ in range(8)}
+    pairs |= {(number(100, 190), number(100, 190)) for _ in range(50)}
+    return {
+        "app_user": [(1, "user", "user@mail.example")],
+        "software_package": [(package, str(package)) for package in range(8)],
+        "package_version": [(v, v % 8, "1") for v in [*range(22), *range(100, 190)]],
+        "user_environment": [(env, 1, "old", day) for env in range(28)],
+        "conflict_pair": list(pairs),
+        "environment_package": list({(number(34), number(28), 1) for _ in range(20)}),
+        "staged_change": [staged_row(seq) for seq in range(900)],
+        "install_request": [request(seq) for seq in range(200)],
+    }

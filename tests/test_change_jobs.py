@@ -147,6 +147,19 @@ def test_bulk_append(run):
     assert run.leaves_a_clean_registry()
 
 
+def test_statements_decide_each_other_along_a_chain(spark, tmp_path):
+    # Each statement shares a package with the next, so every other one goes through.
+    common = {"op": "INSERT", "table_name": "software_package"}
+    staged = [
+        {"seq": 2 * statement + n, "statement_id": statement, "package_name": f"p{statement + n}"}
+        for statement in range(8)
+        for n in (0, 1)
+    ]
+    folder = write_tables(tmp_path, {"staged_change": [common | row for row in staged]})
+    verdicts = sorted(JOBS["registry_bulk_append"](spark, folder).collect())
+    assert [row.status for row in verdicts] == ["APPLIED", "DUPLICATE"] * 4
+
+
 def test_cascade_delete(run):
     staged = [
         {"seq": 1, "op": "DELETE", "table_name": "software_package", "package_id": 1},

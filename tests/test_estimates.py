@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from bisect import insort
+from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 
 from packhouse.cli import JOBS
-from tests.row_by_row import distances, package_graph
-from tests.support import ask, bag, read_rows, write_tables
+from tests.row_by_row import distances, in_order, owners, package_graph, stays
+from tests.support import bag, read_rows, read_tables, write_tables
 
 everywhere = pytest.mark.parametrize("folder", ["medium_dir", "tangled_dir", "empty_dir"])
 
@@ -53,13 +55,14 @@ def test_transitive_dependents_beyond_the_exact_range_of_a_sketch(spark, tmp_pat
 @everywhere
 def test_package_reach(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    exact = """
-        SELECT package_id, date_trunc('month', action_timestamp)::date AS month_start,
-               count(*), count(DISTINCT env_id)
-        FROM install_audit_log JOIN package_version USING (version_id)
-        WHERE action = 'INSTALLED' AND action_timestamp IS NOT NULL
-        GROUP BY package_id, ROLLUP (month_start)"""
-    true = {row[:3]: row[3] for row in bag(ask(folder, exact))}
+    tables, visits = read_tables(folder), defaultdict(list)
+    owner = owners(tables)
+    for row in tables["install_audit_log"]:
+        at = row["action_timestamp"]
+        if row["action"] == "INSTALLED" and at and row["version_id"] in owner:
+            for month in (at.date().replace(day=1), None):
+                visits[owner[row["version_id"]], month].append(row["env_id"])
+    true = {(*key, len(envs)): len(set(envs)) for key, envs in visits.items()}
     rows = JOBS["approx_package_reach"](spark, folder).collect()
     assert bag(row[:3] for row in rows) == bag(true.keys())
     assert_close([(row[3], true[row[:3]]) for row in rows], usual=0.05, share=0.99, worst=0.2)
@@ -68,29 +71,25 @@ def test_package_reach(spark, request, folder):
 @everywhere
 def test_install_lifetimes(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    exact = """
-        SELECT package_id, list(micros // 1000000 ORDER BY micros) AS seconds
-        FROM (SELECT *, lead(action) OVER later AS next_action,
-                     epoch_us(lead(action_timestamp) OVER later - action_timestamp) AS micros
-              FROM install_audit_log WHERE action IN ('INSTALLED', 'REMOVED')
-              WINDOW later AS (PARTITION BY env_id, version_id ORDER BY audit_id))
-        JOIN package_version USING (version_id)
-        WHERE action = 'INSTALLED' AND next_action = 'REMOVED' AND micros >= 0 GROUP BY ALL"""
-    true = {row["package_id"]: row["seconds"] for row in ask(folder, exact).to_pylist()}
+    tables, true = read_tables(folder), defaultdict(list)
+    owner = owners(tables)
+    for row, lasted in stays(tables["install_audit_log"]):
+        if lasted is not None and lasted >= timedelta(0) and row["version_id"] in owner:
+            insort(true[owner[row["version_id"]]], lasted // timedelta(seconds=1))
     rows = JOBS["approx_install_lifetimes"](spark, folder).collect()
-    assert bag(row[:2] for row in rows) == bag((key, len(stays)) for key, stays in true.items())
-    for package, stays, *estimates in rows:
+    assert bag(row[:2] for row in rows) == bag((key, len(times)) for key, times in true.items())
+    for package, count, *estimates in rows:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            first = max(1, math.floor((quantile - 0.01) * stays))
-            assert estimate in true[package][first - 1 : math.ceil((quantile + 0.01) * stays)]
+            first = max(1, math.floor((quantile - 0.01) * count))
+            assert estimate in true[package][first - 1 : math.ceil((quantile + 0.01) * count)]
 
 
 @everywhere
 def test_frequent_versions(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    exact = """SELECT version_id, count(DISTINCT seq) FROM install_request
-               WHERE op = 'INSTALL' AND version_id IS NOT NULL GROUP BY ALL"""
-    true = dict(bag(ask(folder, exact)).keys())
+    requests = in_order(read_rows(folder, "install_request"))
+    true = Counter(row["version_id"] for row in requests if row["op"] == "INSTALL")
+    del true[None]
     total = sum(true.values())
     rows = JOBS["frequent_requested_versions"](spark, folder).collect()
     assert {row[0] for row in rows} >= {key for key in true if true[key] >= 0.002 * total}

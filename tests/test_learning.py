@@ -4,30 +4,38 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
 from packhouse.cli import JOBS
-from tests.support import ask, bag, read_rows, write_file, write_tables
+from tests.row_by_row import owners, stays
+from tests.support import bag, read_rows, read_tables, write_file, write_tables
 
-HELD = "SELECT DISTINCT env_id, package_id FROM {} JOIN package_version USING (version_id)"
 
-LABELS = """
-    SELECT audit_id, env_id, version_id, coalesce(lead(action) OVER later = 'REMOVED'
-           AND lead(action_timestamp) OVER later <= action_timestamp + INTERVAL 30 DAY, false)
-    FROM install_audit_log
-    WHERE action IN ('INSTALLED', 'REMOVED') AND action_timestamp IS NOT NULL
-    WINDOW later AS (PARTITION BY env_id, version_id ORDER BY audit_id)
-    QUALIFY action = 'INSTALLED' AND action_timestamp >= '2025-11-01'"""
+def true_labels(folder):
+    timed = [row for row in read_rows(folder, "install_audit_log") if row["action_timestamp"]]
+    month = timedelta(days=30)
+    return bag(
+        (row["audit_id"], row["env_id"], row["version_id"], lasted is not None and lasted <= month)
+        for row, lasted in stays(timed)
+        if row["action_timestamp"] >= datetime(2025, 11, 1)
+    )
 
 
 def check_recommendations(folder, rows):
     """Check the form of every list, and return the hit rate of the most widely held packages."""
-    held, lists = defaultdict(set), defaultdict(list)
-    for env, package in bag(ask(folder, HELD.format("environment_package"))):
-        held[env].add(package)
-    requested = bag(ask(folder, HELD.format("install_request") + " WHERE op = 'INSTALL'"))
+    tables, held, lists = read_tables(folder), defaultdict(set), defaultdict(list)
+    owner = owners(tables)
+    for install in tables["environment_package"]:
+        if install["version_id"] in owner:
+            held[install["env_id"]].add(owner[install["version_id"]])
+    requested = {
+        (request["env_id"], owner.get(request["version_id"]))
+        for request in tables["install_request"]
+        if request["op"] == "INSTALL"
+    }
     holders = Counter(package for packages in held.values() for package in packages)
     popular = sorted(holders, key=lambda package: (-holders[package], package))
     for row in sorted(rows):
@@ -62,8 +70,8 @@ def test_recommendations_do_not_depend_on_requests(spark, tangled_dir, empty_dir
 
 def test_removal_risk_ranks_held_out_installs_well(spark, medium_dir, tmp_path):
     scored = JOBS["removal_risk"](spark, medium_dir, str(tmp_path))
-    assert bag(scored.drop("risk")) == bag(ask(medium_dir, LABELS))
-    judged = ask(medium_dir, f"FROM '{tmp_path}/risks.parquet/*.parquet'").to_pandas()
+    assert bag(scored.drop("risk")) == true_labels(medium_dir)
+    judged = pd.DataFrame(read_rows(tmp_path, "risks"))
     assert judged.risk.between(0, 1).all()
     judged = judged[judged["at"] < "2026-01-01"]
     removed, kept = judged.removed_soon.sum(), (~judged.removed_soon).sum()
@@ -79,7 +87,7 @@ def test_removal_risk_does_not_see_the_scored_period(spark, tangled_dir, tmp_pat
     write_file(tmp_path / "install_audit_log.parquet", "install_audit_log", log)
     informed = JOBS["removal_risk"](spark, tangled_dir)
     blind = JOBS["removal_risk"](spark, [tangled_dir, tmp_path])
-    assert bag(informed.drop("risk")) == bag(ask(tangled_dir, LABELS)) != bag(blind.drop("risk"))
+    assert bag(informed.drop("risk")) == true_labels(tangled_dir) != bag(blind.drop("risk"))
     risks = [dict(scored.select("audit_id", "risk").collect()) for scored in (informed, blind)]
     assert risks[0] == pytest.approx(risks[1], abs=1e-5)
 
