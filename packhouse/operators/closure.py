@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from packhouse.operators.catalog import version_counts, version_packages
 from packhouse.operators.dependencies import requirements
 from packhouse.operators.environments import holdings
-from packhouse.operators.graph import all_distances, distances_from, reverse
-from packhouse.operators.skew import per_key
+from packhouse.operators.graph import (
+    all_distances,
+    around_hub,
+    distances_between,
+    distances_from,
+    reverse,
+)
+from packhouse.operators.skew import per_key, stacked
 from packhouse.registry import Registry
 from packhouse.schema import DEPENDENCIES
 from packhouse.sources.scratch import checkpoint, scratch_table
@@ -41,7 +47,7 @@ def dependency_tree(registry: Registry, roots: Sequence[int]) -> DataFrame:
 def dependency_closure(registry: Registry) -> DataFrame:
     """Every version that has dependencies, with every package it reaches."""
     direct = registry.dependencies.select(*CLOSURE_KEY)
-    return direct.unionByName(_beyond(registry, direct)).distinct()
+    return direct.unionByName(_beyond(direct, checkpoint(package_edges(registry)))).distinct()
 
 
 def dependency_paths(registry: Registry) -> DataFrame:
@@ -88,20 +94,21 @@ def closure_gains(registry: Registry, closure: DataFrame, releases: DataFrame) -
 def cycle_creating_releases(registry: Registry, releases: DataFrame) -> DataFrame:
     """Pending requirements whose package already leads back to the package being released."""
     pending = checkpoint(pending_requirements(releases).distinct())
-    starts = pending.selectExpr("required_package_id", "required_package_id AS node").distinct()
-    reached = distances_from(starts, package_edges(registry)).selectExpr(
-        "required_package_id", "node AS package_id", "distance + 1 AS cycle_length"
+    way_back = ["required_package_id", "package_id"]
+    found = distances_between(
+        pending.select(*way_back).toDF("src", "dst").distinct(), checkpoint(package_edges(registry))
     )
-    closing = pending.join(reached, ["package_id", "required_package_id"])
-    return closing.select(*pending.columns, "cycle_length")
+    closing = pending.join(found.toDF(*way_back, "distance"), way_back)
+    return closing.selectExpr(*pending.columns, "distance + 1 AS cycle_length")
 
 
 def transitive_missing_dependencies(registry: Registry) -> DataFrame:
     """Packages that an environment lacks although its installs reach them."""
     direct = requirements(registry)
+    indirect = _beyond(direct, checkpoint(package_edges(registry)))
     needs = (
         direct.selectExpr("*", "true AS is_direct")
-        .unionByName(_beyond(registry, direct).selectExpr("*", "false AS is_direct"))
+        .unionByName(indirect.selectExpr("*", "false AS is_direct"))
         .groupBy(*direct.columns)
         .agg(F.expr("bool_or(is_direct) AS is_direct"))
     )
@@ -115,20 +122,40 @@ def transitive_missing_dependencies(registry: Registry) -> DataFrame:
 
 
 def package_blast_radius(registry: Registry) -> DataFrame:
-    """Per package: the versions that reach it, and the environments holding them or it."""
-    reach = scratch_table(dependency_closure(registry).toDF("version_id", "package_id"))
-    versions = reach.groupBy("package_id").agg(F.expr("count(*) AS dependent_versions"))
-    environments = (
-        registry.installs.join(reach.unionByName(version_packages(registry)), "version_id")
-        .groupBy("package_id")
-        .agg(F.expr("count(DISTINCT env_id) AS environments"))
-    )
-    return (
-        registry.packages.select("package_id")
-        .join(versions, "package_id", "left")
-        .join(environments, "package_id", "left")
-        .fillna(0)
-    )
+    """Per package: the versions that reach it, and the environments holding them or it.
+
+    Whoever reaches a hub reaches everything below it. They are counted once and added to all of
+    those packages, and the paths through the hub are left out of the closure.
+    """
+    direct, edges = requirements(registry), checkpoint(package_edges(registry))
+    above, below = (nodes.select("node") for nodes in around_hub(edges))
+    crossing = edges.join(above.toDF("src"), "src").join(below.toDF("dst"), "dst")
+    indirect = _beyond(direct, edges.join(crossing, ["src", "dst"], "left_anti"))
+    reach = scratch_table(direct.unionByName(indirect).toDF("version_id", "package_id").distinct())
+    reach_hub = per_key(direct.join(above, F.expr("required_package_id = node")), ["version_id"])
+    below_hub = below.selectExpr("node AS package_id", "true AS is_below")
+
+    def tally(name: str, holder: str, touched: DataFrame, via_hub: DataFrame) -> DataFrame:
+        via_hub = per_key(via_hub, [holder]).selectExpr("*", "true AS is_above")
+        one_by_one = (
+            touched.join(via_hub, holder, "left")
+            .join(below_hub, "package_id", "left")
+            .where("is_above IS NULL OR is_below IS NULL")
+            .groupBy("package_id")
+            .agg(F.expr(f"count(DISTINCT {holder}) AS {name}"))
+        )
+        in_bulk = via_hub.selectExpr("count(*)").scalar()
+        return one_by_one.union(below_hub.select("package_id", in_bulk))
+
+    installs = registry.installs
+    exposed = installs.join(reach.unionByName(version_packages(registry)), "version_id")
+    parts = [
+        tally("dependent_versions", "version_id", reach, reach_hub),
+        tally("environments", "env_id", exposed, installs.join(reach_hub, "version_id")),
+    ]
+    sums = (f"sum({name}) AS {name}" for name in ("dependent_versions", "environments"))
+    totals = per_key(stacked(parts), ["package_id"], *sums)
+    return registry.packages.select("package_id").join(totals, "package_id", "left").fillna(0)
 
 
 def exposed_installs(registry: Registry, package_id: int) -> DataFrame:
@@ -182,8 +209,8 @@ def pending_requirements(releases: DataFrame) -> DataFrame:
     )
 
 
-def _beyond(registry: Registry, direct: DataFrame) -> DataFrame:
+def _beyond(direct: DataFrame, edges: DataFrame) -> DataFrame:
     """``direct`` with each required package replaced by those it leads to."""
-    onward = all_distances(checkpoint(package_edges(registry)))
+    onward = all_distances(edges)
     continued = direct.withColumnRenamed("required_package_id", "src").join(onward, "src")
     return continued.withColumnRenamed("dst", "required_package_id").select(*direct.columns)

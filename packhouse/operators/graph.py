@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.operators.skew import per_key, stacked
+from packhouse.operators.skew import group_limit, per_key, stacked
 from packhouse.sources.scratch import checkpoint, passes, scratch_table
 
 # Edges followed between two checkpoints.
@@ -24,6 +24,9 @@ _LONGEST_STRIDE = 2**20
 # A join that only saves passes is worth up to this many rows for each row that goes into it.
 _SHORTCUT_ROWS = 16
 
+# A node's edges count as hot if this many searches passing through it would make them so.
+_SEARCHES_PER_HUB = 1000
+
 
 def spread(
     values: DataFrame,
@@ -71,6 +74,37 @@ def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return reached.withColumnRenamed("value", "distance")
 
 
+def around_hub(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with its ``distance`` to the hub, and each with its distance from the hub.
+
+    The hub is the node with the most edges out, if those are very many; without one, both results
+    are empty. All that lies above it reaches all that lies below, and callers use these two lists
+    in place of that product.
+    """
+    fan_outs = edges.groupBy("src").count()
+    wide = fan_outs.where(f"count > {group_limit(edges) // _SEARCHES_PER_HUB}")
+    hub = wide.selectExpr("max(struct(count, src)).src").first()[0]
+    if hub is None:
+        nothing = edges.selectExpr("src AS node", "0 AS distance").where("false")
+        return nothing, nothing
+    start = edges.sparkSession.range(1).selectExpr(f"{hub}L AS node")
+    return distances_from(start, reverse(edges)), distances_from(start, edges)
+
+
+def distances_between(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` whose ``src`` reaches ``dst``, with the ``distance``."""
+    above, below = around_hub(edges)
+    through_hub = (
+        pairs.join(above.toDF("src", "inward"), "src")
+        .join(below.toDF("dst", "outward"), "dst")
+        .selectExpr("src", "dst", "inward + outward AS distance")
+    )
+    other_edges = edges.join(above.where("distance = 0").toDF("src", "_"), "src", "left_anti")
+    reached = distances_from(pairs.selectExpr("src", "src AS node").distinct(), other_edges)
+    elsewhere = pairs.join(reached.withColumnRenamed("node", "dst"), ["src", "dst"])
+    return per_key(stacked([through_hub, elsewhere]), ["src", "dst"], "min(distance) AS distance")
+
+
 def longest_paths(edges: DataFrame) -> DataFrame:
     """In a graph without cycles: each ``node`` that starts a path, and the longest ``length``."""
     starts = edges.selectExpr("src AS node", "1 AS value").distinct()

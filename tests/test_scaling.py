@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from packhouse import Registry, schema
 from packhouse.cli import JOBS
-from packhouse.operators import ordering, similarity, skew
+from packhouse.operators import closure, ordering, similarity, skew
 from tests.support import bag
 
 
@@ -91,6 +91,22 @@ def test_huge_environments_are_not_paired_up(spark):
     assert bag(rules.selectExpr("package_id ^ with_package_id", "together")) == {(1, 5): size}
 
 
+def test_blast_radius_does_not_list_the_paths_through_a_hub(spark):
+    # Positive packages require package 0, which requires the negative ones: 2.5 billion paths.
+    size = 50_000
+    ids = spark.range(-size, size + 1)
+    tables = {
+        schema.PACKAGES: ids.toDF("package_id"),
+        schema.VERSIONS: ids.selectExpr("id AS version_id", "id AS package_id"),
+        schema.INSTALLS: ids.selectExpr("id AS env_id", "id AS version_id"),
+        schema.DEPENDENCIES: ids.where("id != 0").selectExpr(
+            "greatest(id, 0) AS dependent_version_id", "least(id, 0) AS required_package_id"
+        ),
+    }
+    radius = closure.package_blast_radius(Registry(tables.get)).drop("package_id")
+    assert bag(radius) == {(0, 1): size, (size, size + 1): 1, (size + 1, size + 2): size}
+
+
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [
