@@ -22,7 +22,7 @@ from packhouse.operators.graph import (
     distances_from,
     reverse,
 )
-from packhouse.operators.skew import per_key, stacked
+from packhouse.operators.skew import per_key, splittable, stacked
 from packhouse.registry import Registry
 from packhouse.schema import DEPENDENCIES
 from packhouse.sources.scratch import checkpoint, scratch_table
@@ -132,7 +132,8 @@ def package_blast_radius(registry: Registry) -> DataFrame:
     crossing = edges.join(above.toDF("src"), "src").join(below.toDF("dst"), "dst")
     indirect = _beyond(direct, edges.join(crossing, ["src", "dst"], "left_anti"))
     reach = scratch_table(direct.unionByName(indirect).toDF("version_id", "package_id").distinct())
-    reach_hub = per_key(direct.join(above, F.expr("required_package_id = node")), ["version_id"])
+    into_hub = direct.join(splittable(above, "node"), F.expr("required_package_id = node"))
+    reach_hub = per_key(into_hub, ["version_id"])
     below_hub = below.selectExpr("node AS package_id", "true AS is_below")
 
     def tally(name: str, holder: str, touched: DataFrame, via_hub: DataFrame) -> DataFrame:
@@ -141,6 +142,7 @@ def package_blast_radius(registry: Registry) -> DataFrame:
             touched.join(via_hub, holder, "left")
             .join(below_hub, "package_id", "left")
             .where("is_above IS NULL OR is_below IS NULL")
+            .transform(splittable, holder)
             .groupBy("package_id")
             .agg(F.expr(f"count(DISTINCT {holder}) AS {name}"))
         )

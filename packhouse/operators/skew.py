@@ -35,7 +35,8 @@ def splittable(frame: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A side
     that was just grouped or joined on the key gets none, so the hot key would stay in one task.
-    Recomputing the key hides that partitioning, and costs nothing if the side is broadcast.
+    Recomputing the key hides that partitioning, and costs nothing if the side is broadcast. Between
+    a join and a grouping on its key, this likewise leaves Spark free to split the join.
     """
     return frame.withColumn(key, F.expr(f"greatest({key}, {key})"))
 

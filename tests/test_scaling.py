@@ -44,6 +44,12 @@ def test_split_numbering_equals_a_window(splitting_spark):
     assert bag(ordering.number_within(rows, ["key"], ["place"], "n")) == bag(expected)
 
 
+def test_hot_keys_too_many_to_list_are_all_found(splitting_spark, monkeypatch):
+    monkeypatch.setattr(skew, "_LISTED_HOT_KEYS", 2)
+    rows = splitting_spark.range(100).selectExpr("id % 5 AS key")
+    assert skew.hot_keys(rows, ["key"]).count() == 5
+
+
 def test_split_look_back_crosses_pieces_without_a_value(splitting_spark):
     rows = lopsided(splitting_spark)
     earlier = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)

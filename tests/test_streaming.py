@@ -50,7 +50,9 @@ def test_result_survives_batch_cuts_and_a_crash(spark, tangled_dir, tmp_path, mo
     def deliver(number):
         path = inbox / f"{feed}.parquet" / f"{number}.parquet"
         write_file(path, feed, files[number])
-        os.utime(path, (number + 1, number + 1))
+        # The file that arrives last is dated long before the others.
+        modified = [100, 101, 1][number] * 86400
+        os.utime(path, (modified, modified))
 
     def start():
         folders = [tangled_dir, inbox]
