@@ -77,11 +77,12 @@ def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
 def around_hub(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each ``node`` with its ``distance`` to the hub, and each with its distance from the hub.
 
-    The hub is the node with the most edges out, if those are very many; without one, both results
-    are empty. All that lies above it reaches all that lies below, and callers use these two lists
-    in place of that product.
+    The hub is the node with the most edges out, if those are very many and some edge leads to it;
+    without one, both results are empty. All that lies above it reaches all that lies below, and
+    callers use these two lists in place of that product.
     """
-    fan_outs = edges.groupBy("src").count()
+    entered = per_key(edges, ["dst"]).toDF("src")
+    fan_outs = edges.groupBy("src").count().join(entered, "src")
     wide = fan_outs.where(f"count > {group_limit(edges) // _SEARCHES_PER_HUB}")
     hub = wide.selectExpr("max(struct(count, src)).src").first()[0]
     if hub is None:
