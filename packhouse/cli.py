@@ -11,6 +11,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,20 +33,28 @@ from packhouse.streaming.runner import Pace
 
 _BATCH = (reports, lookups, dependencies, health, usage, quality, changes, loading, models)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (*_BATCH, request_streams, change_streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(*_BATCH, request_streams, change_streams)
 
 _JSON_OPTIONS = {"parameters", "properties", "table_names"}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to = JOBS[options.pop("job")], options.pop("save_to")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save_to = jobs[options.pop("job")], options.pop("save_to")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig()
@@ -57,11 +66,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job; ``@FILE`` reads further arguments from a file."""
     parser = argparse.ArgumentParser(prog="packhouse", fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--save-to", help="a new folder for the result, as Parquet")

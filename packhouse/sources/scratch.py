@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,8 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 class _ScratchFolder(Location):
     """A folder made here under a new random name; the only kind that is ever removed."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "scratch"))
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        parent = parent or f"{shared_folder(spark)}/packhouse"
+        super().__init__(spark, f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
@@ -35,14 +35,17 @@ _block_folder: ContextVar[_ScratchFolder | None] = ContextVar("block_folder", de
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a single-machine session may leave it unset."""
+    """The folder that all executors share. Only a single-machine session may leave it unset.
+
+    Such a session gets a new folder in its warehouse, which is removed when the application ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="packhouse-")
+        folder = str(_ScratchFolder(spark, spark.conf.get("spark.sql.warehouse.dir")))
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
