@@ -23,11 +23,12 @@ CUES = ("licen", "right", "permi", "distribut", "warrant", "domain", "released",
 
 _NOT_DENIED = "(?<!not )(?<!never )(?<!no longer )(?<!n t )"
 _UNDER = (
-    f"(?:{_NOT_DENIED}(?:licensed|released|distributed|available)(?: to you)? under"
+    f"(?:{_NOT_DENIED}(?:licensed(?: to you)?|released|distributed|available"
+    "|redistribute it and or modify it) under"
     "(?: the terms(?: and conditions)? of)?(?: the| an?)?|spdx license identifier)"
 )
 _VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)?"
-_VERSION += "(?: version| v)? ?"
+_VERSION += "(?: version| ?v)? ?"
 _OR_LATER = "(?: of the license)? or(?: at your option)?(?: any)? later"
 
 # SPDX name, the ways of writing it, its versions, and its category.
