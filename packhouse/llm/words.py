@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from packhouse.llm.batches import as_lists, cut_bytes, flattened, offsets_of, places, utf8
+from packhouse.llm.batches import as_lists, cut_bytes, flattened, places, utf8
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
