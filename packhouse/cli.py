@@ -93,6 +93,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=datetime.fromisoformat, required=True, help=about)
     elif parameter.name in _JSON_OPTIONS:
         command.add_argument(flag, type=json.loads, metavar="JSON", default=default)
+    elif default is False:
+        command.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", **shown)
     elif isinstance(default, date):

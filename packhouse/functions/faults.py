@@ -17,10 +17,11 @@ class Fault(IntEnum):
     NOT_NULL = 1
     TOO_LONG = 2
     CONFLICT = 3
-    SELF_DEPENDENCY = 4
-    CHECK = 5
-    DUPLICATE = 6
-    FOREIGN_KEY = 7
+    MISSING_DEPENDENCY = 4
+    SELF_DEPENDENCY = 5
+    CHECK = 6
+    DUPLICATE = 7
+    FOREIGN_KEY = 8
 
 
 # A fault and the SQL condition under which a row has it.

@@ -2,8 +2,8 @@
 
 The families come from a parallel Louvain method (Lu, Halappanavar and Kalyanaraman, 2015). Each
 package repeatedly joins the group to which its ties most exceed what chance would give, and then
-the groups do the same. Ties to packages that nearly everything uses weigh little, so the base
-packages don't fuse all families into one.
+the groups do the same, until neither raises the modularity. Ties to packages that nearly everything
+uses weigh little, so the base packages don't fuse all families into one.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ from packhouse.sources.scratch import scratch_table
 
 # Ties are whole numbers in this unit, so that sums don't depend on the order of their terms.
 _TIE_UNIT = 1_000_000
-_MOVES_PER_LEVEL = 4
 
 
-def package_communities(registry: Registry, levels: int) -> DataFrame:
+def package_communities(registry: Registry) -> DataFrame:
     """Every package with its family. A package without ties is a family of its own.
 
     ``community_id`` is the family's smallest package id and ``community_name`` the name of its
@@ -30,7 +29,7 @@ def package_communities(registry: Registry, levels: int) -> DataFrame:
     """
     ties = scratch_table(package_ties(registry))
     inward = (
-        _labelled(ties, _families(ties, levels))
+        _labelled(ties, families_of(ties))
         .groupBy(F.expr("src AS package_id"), F.expr("src_label AS label"))
         .agg(
             F.expr("sum(IF(src_label = dst_label, weight, 0)) AS inside"),
@@ -58,7 +57,7 @@ def package_ties(registry: Registry) -> DataFrame:
     """The symmetric graph of known packages, with a ``weight`` for each ``src`` and ``dst``."""
     edges = scratch_table(package_edges(registry).where("src != dst"))
     declared = edges.join(per_key(edges, ["dst"], "count(*) AS dependents"), "dst")
-    shared = recommendations.train(registry).favourites.toDF("src", "dst", "weight")
+    shared = recommendations.train(registry).affinities.toDF("src", "dst", "weight")
     known = registry.packages.select("package_id")
     return (
         declared.selectExpr("src", "dst", "1 / sqrt(dependents) AS weight")
@@ -83,35 +82,47 @@ def community_links(registry: Registry, communities: DataFrame) -> DataFrame:
     )
 
 
-def _families(ties: DataFrame, levels: int) -> DataFrame:
-    """Each ``node`` with its ``label``. Every further level groups the groups of the one below."""
-    labels = _local_moves(ties)
-    if levels <= 1:
-        return labels
+def families_of(ties: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``label``, in a grouping that a further pass cannot improve."""
+    labels = _alone(ties)
+    while (better := improved(ties, labels)) is not None:
+        labels = better
+    return labels
+
+
+def improved(ties: DataFrame, labels: DataFrame | None = None) -> DataFrame | None:
+    """One pass: move nodes, then whole groups, and so on upwards. None if that gains nothing.
+
+    Without ``labels``, every node starts alone.
+    """
+    moved = _local_moves(ties, _alone(ties) if labels is None else labels)
+    if (grouped := labels if moved is None else moved) is None:
+        return None
     between_groups = scratch_table(
-        _labelled(ties, labels)
+        _labelled(ties, grouped)
         .groupBy(F.expr("src_label AS src"), F.expr("dst_label AS dst"))
         .agg(F.expr("sum(weight) AS weight"))
     )
-    above = _families(between_groups, levels - 1).toDF("label", "family")
-    return scratch_table(labels.join(above, "label").selectExpr("node", "family AS label"))
+    if (above := improved(between_groups)) is None:
+        return moved
+    merged = grouped.join(above.toDF("label", "family"), "label")
+    return scratch_table(merged.selectExpr("node", "family AS label"))
 
 
-def _local_moves(ties: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``label``, after all nodes have moved at once a few times.
+def _local_moves(ties: DataFrame, labels: DataFrame) -> DataFrame | None:
+    """Move all nodes at once for as long as the modularity rises. None if it doesn't at all.
 
-    Two rules keep neighbours from swapping places for ever: a node's own label gets half its
-    strongest tie as a vote, and a node that is alone may only join a larger group.
+    Two rules keep neighbours from just swapping places: a node's own label gets half its strongest
+    tie as a vote, and a node that is alone may only join a larger group.
     """
     total = ties.selectExpr("nvl(sum(weight), 1)").first()[0]
-    nodes = scratch_table(
-        ties.groupBy(F.expr("src AS node"), F.expr("src AS label")).agg(
-            F.expr("sum(weight) AS strength"),
-            F.expr("max(IF(src = dst, 0, weight)) DIV 2 AS inertia"),
-        )
+    weights = ties.groupBy(F.expr("src AS node")).agg(
+        F.expr("sum(weight) AS strength"), F.expr("max(IF(src = dst, 0, weight)) DIV 2 AS inertia")
     )
+    nodes = scratch_table(weights.join(labels, "node"))
     gain = f"votes - double(strength) * (volume - IF(label = own, strength, 0)) / {total}"
-    for _ in range(_MOVES_PER_LEVEL):
+    best = highest = None
+    while True:
         offered = (
             ties.where("src != dst")
             .join(nodes.selectExpr("node AS dst", "label"), "dst")
@@ -120,15 +131,28 @@ def _local_moves(ties: DataFrame) -> DataFrame:
         )
         volumes = per_key(nodes, ["label"], "sum(strength) AS volume")
         movers = nodes.withColumnRenamed("label", "own").join(volumes.toDF("own", "home"), "own")
-        nodes = scratch_table(
+        after = scratch_table(
             per_key(offered, ["node", "label"], "sum(weight) AS votes")
             .join(volumes, "label")
             .join(movers, "node")
             .where("home > strength OR volume > home OR (volume = home AND label <= own)")
             .groupBy("node", "strength", "inertia")
-            .agg(F.expr(f"max(struct({gain}, label)).label AS label"))
+            .agg(
+                F.expr(f"max(struct({gain}, label)).label AS label"),
+                F.expr(f"max(IF(label = own, bigint({gain}), NULL)) AS fit_before"),
+            )
         )
-    return nodes.select("node", "label")
+        # Up to a constant and a factor, this is the modularity before the move.
+        modularity = after.selectExpr("nvl(sum(fit_before), 0)").first()[0]
+        if highest is not None:
+            if modularity <= highest:
+                return best
+            best = nodes.select("node", "label")
+        highest, nodes = modularity, after.drop("fit_before")
+
+
+def _alone(ties: DataFrame) -> DataFrame:
+    return ties.selectExpr("src AS node", "src AS label").distinct()
 
 
 def _labelled(ties: DataFrame, labels: DataFrame) -> DataFrame:

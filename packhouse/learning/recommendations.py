@@ -4,6 +4,10 @@ Counting every pair of packages in an environment would be quadratic in its size
 environment joins a few *cohorts*, each named after one of its packages and picked by weighted
 MinHash, so that similar environments meet (Das et al., 2007). A cohort vouches for the packages
 that its members hold more often than environments at large. All of it is linear in the installs.
+
+A package scores as high as any of the environment's cohorts vouches for it. The best packages that
+an environment lacks are therefore always near the top of some cohort's list, and the result is
+exactly that of scoring every package for every environment.
 """
 
 from __future__ import annotations
@@ -16,18 +20,18 @@ from pyspark.sql import functions as F
 from packhouse.operators.catalog import version_packages
 from packhouse.operators.environments import holdings
 from packhouse.operators.feeds import requests_to
-from packhouse.operators.ordering import best_per_key, number_rows
+from packhouse.operators.ordering import best_per_key, number_rows, number_within
 from packhouse.operators.skew import per_key, stacked
 from packhouse.registry import Registry
 from packhouse.sources.scratch import scratch_table
 
 _HOLDING = ["env_id", "package_id"]
 
-_COHORTS_PER_ENVIRONMENT = 8
-_PACKAGES_PER_COHORT = 20
+# The length of the MinHash signature: each hash function gives an environment one cohort.
+HASH_FUNCTIONS = 8
 # Imagined members that hold nothing special, so that a tiny cohort isn't trusted too much.
 _PRIOR_MEMBERS = 5
-# Popularity only breaks ties, and fills the list where the cohorts have too little to say.
+# Popularity only fills the list where the cohorts have too little to say.
 _POPULARITY_WEIGHT = 0.01
 # Runs of numbers are generated in pieces of this length, so no row grows with an environment.
 _RUN = 4096
@@ -40,10 +44,10 @@ class Cohorts:
     held: DataFrame  # env_id, package_id
     shares: DataFrame  # package_id, share of all environments
     memberships: DataFrame  # env_id, cohort
-    favourites: DataFrame  # cohort, package_id, affinity
+    affinities: DataFrame  # cohort, package_id, affinity
 
 
-def train(registry: Registry) -> Cohorts:
+def train(registry: Registry, hash_functions: int = HASH_FUNCTIONS) -> Cohorts:
     """Form the cohorts from the stored installs alone."""
     held = scratch_table(holdings(registry))
     environments = max(1, held.select("env_id").distinct().count())
@@ -54,7 +58,7 @@ def train(registry: Registry) -> Cohorts:
         # An exponential race in which rare packages, which say the most, run fastest.
         return f"max_by(package_id, ln({uniform}) / ln(1.001 / share))"
 
-    draws = ", ".join(draw(number) for number in range(_COHORTS_PER_ENVIRONMENT))
+    draws = ", ".join(draw(number) for number in range(hash_functions))
     memberships = scratch_table(
         held.join(shares, "package_id")
         .groupBy("env_id")
@@ -67,24 +71,24 @@ def train(registry: Registry) -> Cohorts:
         .where("cohort != package_id")
         .groupBy("cohort", "package_id")
         .count()
-        .where("count > 1")
         .join(per_key(memberships, ["cohort"], "count(*) AS members"), "cohort")
         .join(shares, "package_id")
         .selectExpr("cohort", "package_id", affinity)
         .where("affinity > 0")
     )
-    best = best_per_key(affinities, "cohort", "affinity DESC, package_id", _PACKAGES_PER_COHORT)
-    return Cohorts(held, shares, memberships, scratch_table(best.drop("rank_no")))
+    return Cohorts(held, shares, memberships, scratch_table(affinities))
 
 
 def recommend(model: Cohorts, count: int) -> tuple[DataFrame, DataFrame]:
     """The best ``count`` packages that each environment lacks: the model's, and the most held."""
-    popular = _popular_candidates(model, count)
-    vouched = model.memberships.join(model.favourites, "cohort")
-    votes = popular.selectExpr(*_HOLDING, f"{_POPULARITY_WEIGHT} * score AS affinity")
-    # Decimals add up the same in any order, so ranks don't change from run to run.
-    score = F.expr("double(sum(CAST(affinity AS decimal(8, 7)))) AS score")
-    scored = stacked([vouched, votes]).groupBy(*_HOLDING).agg(score)
+    # An environment with n packages lacks at least ``count`` of any list's first n + ``count``.
+    depths = per_key(model.held, ["env_id"], f"count(*) + {count:d} AS depth")
+    by_share = number_rows(model.shares, [F.desc("share"), "package_id"], "place")
+    popular = _places(depths).join(by_share, "place").selectExpr(*_HOLDING, "share AS score")
+    lists = number_within(model.affinities, ["cohort"], [F.desc("affinity"), "package_id"], "place")
+    vouched = _places(model.memberships.join(depths, "env_id")).join(lists, ["cohort", "place"])
+    votes = popular.selectExpr(*_HOLDING, f"{_POPULARITY_WEIGHT}D * score AS affinity")
+    scored = stacked([vouched, votes]).groupBy(*_HOLDING).agg(F.expr("max(affinity) AS score"))
 
     def best(candidates: DataFrame) -> DataFrame:
         lacking = candidates.join(model.held, _HOLDING, "left_anti")
@@ -116,13 +120,8 @@ def hit_rates(**judged: DataFrame) -> DataFrame:
     )
 
 
-def _popular_candidates(model: Cohorts, count: int) -> DataFrame:
-    """For an environment with n packages: the n + ``count`` most held, of which it lacks enough."""
-    ranked = number_rows(model.shares, [F.desc("share"), "package_id"], "place")
-    return (
-        per_key(model.held, ["env_id"], f"count(*) + {count:d} AS depth")
-        .selectExpr("*", f"explode(sequence(1, depth, {_RUN})) AS start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_RUN - 1}, depth))) AS place")
-        .join(ranked, "place")
-        .selectExpr(*_HOLDING, "share AS score")
-    )
+def _places(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``place`` from 1 to its ``depth``."""
+    runs = rows.selectExpr("*", f"explode(sequence(1, depth, {_RUN})) AS start")
+    last = f"least(start + {_RUN - 1}, depth)"
+    return runs.selectExpr("*", f"explode(sequence(start, {last})) AS place")

@@ -26,6 +26,8 @@ _SUBJECTS = ("env_id", "user_id", "package_id", "version_id")
 _SCORED = 5
 # Imagined average installs that keep the rate of a rarely seen subject near the overall rate.
 _PRIOR_INSTALLS = 10
+# The fit ends when the loss stops falling, in tens of iterations. Reaching this many is an error.
+_FAILED_AFTER = 10_000
 
 # Unknown environment, part of its first setup, its age; undated release, its age, pre-release.
 _CIRCUMSTANCES = (
@@ -54,7 +56,7 @@ def score_installs(registry: Registry, scored_from: datetime, horizon_days: int)
 
 
 def evaluate(scored: DataFrame, until: datetime) -> DataFrame:
-    """One row with the area under the ROC curve over the installs timed before ``until``.
+    """One row with the exact area under the ROC curve over the installs timed before ``until``.
 
     The area is null unless both outcomes occur.
     """
@@ -64,7 +66,7 @@ def evaluate(scored: DataFrame, until: datetime) -> DataFrame:
     area = None
     if 0 < removed < installs:
         predictions = judged.selectExpr("risk AS rawPrediction", "double(removed_soon) AS label")
-        area = BinaryClassificationEvaluator().evaluate(predictions)
+        area = BinaryClassificationEvaluator(numBins=0).evaluate(predictions)
     return counts.withColumn("area_under_roc", F.lit(area).cast("double"))
 
 
@@ -134,6 +136,8 @@ def _fit(training: DataFrame) -> Column:
     """Fit the regression and return its prediction as a plain expression over ``features``."""
     vector = array_to_vector(F.col("features")).alias("features")
     examples = training.select(vector, F.expr("double(removed_soon) AS label"))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=1e-3, maxIter=_FAILED_AFTER, tol=1e-7).fit(examples)
+    if model.summary.totalIterations >= _FAILED_AFTER:
+        raise RuntimeError(f"the regression did not converge in {_FAILED_AFTER} iterations")
     terms = (f"{weight:e}D * features[{at}]" for at, weight in enumerate(model.coefficients))
     return F.expr(f"1 / (1 + exp(-({model.intercept:e}D + {' + '.join(terms)})))")

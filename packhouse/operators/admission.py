@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.faults import Fault, earliest_failure, fault_name, first_fault, verdict
+from packhouse.operators.catalog import version_packages
 from packhouse.operators.changes import Change
 from packhouse.operators.conflicts import PAIR, clashes_within, normalised
 from packhouse.operators.feeds import HAS_IDS, HAS_KNOWN_OP, requests_to
 from packhouse.operators.integrity import own_packages, parent_ids, with_parents
-from packhouse.operators.replay import replay
+from packhouse.operators.ordering import number_within
+from packhouse.operators.replay import Needs, replay
 from packhouse.operators.skew import per_key, stacked
 from packhouse.registry import Registry, Tables
 from packhouse.schema import CONFLICTS, DEPENDENCIES, INSTALLS, STATE_TABLES
@@ -32,11 +34,14 @@ _MISSING_ID = (Fault.NOT_NULL, f"NOT ({HAS_IDS})")
 _UNKNOWN_PARENT = (Fault.FOREIGN_KEY, "NOT has_parents")
 
 
-def decide_requests(registry: Registry, requests: DataFrame) -> DataFrame:
+def decide_requests(
+    registry: Registry, requests: DataFrame, require_dependencies: bool = False
+) -> DataFrame:
     """The ``status`` of each request when all are applied one by one in ``seq`` order.
 
     An install is CONFLICT, DUPLICATE, FOREIGN_KEY or INSTALLED; a removal is NOT_INSTALLED or
-    REMOVED; anything else is INVALID. Missing dependencies never block.
+    REMOVED; anything else is INVALID. Only with ``require_dependencies`` can an install also be
+    MISSING_DEPENDENCY, and ``missing_package_id`` then names the smallest package that it lacks.
     """
     kept = ["seq", "ts", *INSTALLS.key]
     delivered = scratch_table(with_parents(registry, requests.select(*kept, "op").distinct()))
@@ -49,11 +54,13 @@ def decide_requests(registry: Registry, requests: DataFrame) -> DataFrame:
     status = f"""CASE WHEN is_removal THEN IF(fault IS NULL, 'REMOVED', 'NOT_INSTALLED')
                       ELSE nvl({fault_name("fault")}, 'INSTALLED')
                  END AS status"""
-    decided = replay(steps, registry.installs, registry.conflicts).selectExpr(
-        *kept, "IF(is_removal, 'REMOVE', 'INSTALL') AS op", status
+    needs = _needs(registry) if require_dependencies else None
+    cause = ["missing_package_id"] if require_dependencies else []
+    decided = replay(steps, registry.installs, registry.conflicts, needs).selectExpr(
+        *kept, "IF(is_removal, 'REMOVE', 'INSTALL') AS op", status, *cause
     )
     invalid = delivered.where(f"NOT {is_valid}").selectExpr(*kept, "op", "'INVALID' AS status")
-    return decided.unionByName(invalid)
+    return stacked([decided, invalid])
 
 
 def decide_removals(registry: Registry, requests: DataFrame) -> DataFrame:
@@ -118,11 +125,12 @@ def decide_groups(registry: Registry, grouped: DataFrame) -> DataFrame:
     steps = scratch_table(
         rows.select("*", first_fault([_MISSING_ID, *CLASHES_IN_GROUP, _UNKNOWN_PARENT]))
         .selectExpr(*INSTALLS.key, "txn_id", "turn", "seq", "false AS is_removal", "fault")
+        .selectExpr("*", "txn_id IS NOT NULL AS may_share_turn")
         .fillna(0, ["version_id"])
     )
     judged = replay(steps.where("env_id IS NOT NULL"), registry.installs, registry.conflicts)
     return (
-        judged.unionByName(steps.where("env_id IS NULL"))
+        stacked([judged, steps.where("env_id IS NULL")])
         .groupBy(F.expr("turn AS first_seq"), "env_id", "txn_id")
         .agg(F.expr("count(*) AS requests"), earliest_failure())
         .select("first_seq", "env_id", "txn_id", "requests", *verdict("INSTALLED"))
@@ -168,8 +176,49 @@ def guarded_installs(installs: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     installs = scratch_table(installs)
     contested = clashes_within(installs.select(*INSTALLS.key), pairs, ["env_id"])
-    steps = scratch_table(per_key(contested, INSTALLS.key)).selectExpr(
-        "*", "version_id AS turn", "version_id AS seq", "false AS is_removal", "int(NULL) AS fault"
+    turns = scratch_table(per_key(contested, INSTALLS.key).selectExpr("*", "version_id AS turn"))
+    return installs.join(_refused(turns, pairs), INSTALLS.key, "left_anti")
+
+
+def displaced_installs(registry: Registry) -> DataFrame:
+    """The active installs to switch off so that no two active ones conflict, newer ones winning.
+
+    Each environment's installs are admitted again from the newest release down, undated ones last
+    and the largest id first on a tie. ``kept_version_id`` is the newest rival that stays.
+    """
+    pairs = registry.conflicts.where("version_id_1 != version_id_2")
+    active = registry.installs.where("is_active = 1").select(*INSTALLS.key)
+    clashes = scratch_table(clashes_within(active, pairs, ["env_id"]))
+    dated = per_key(clashes, INSTALLS.key).join(registry.versions, "version_id", "left")
+    newest_first = [F.desc_nulls_last("release_date"), F.desc("version_id")]
+    ranked = number_within(dated, ["env_id"], newest_first, "turn")
+    turns = scratch_table(ranked.select(*INSTALLS.key, "turn"))
+    displaced = scratch_table(_refused(turns, pairs))
+    rival = ["env_id", "rival_version_id"]
+    staying = turns.join(displaced, INSTALLS.key, "left_anti").toDF(*rival, "turn")
+    return (
+        clashes.join(displaced, INSTALLS.key)
+        .join(staying, rival)
+        .groupBy(*INSTALLS.key)
+        .agg(F.expr("min_by(rival_version_id, turn) AS kept_version_id"))
     )
-    refused = replay(steps, installs.where("false"), pairs).where("fault IS NOT NULL")
-    return installs.join(refused, INSTALLS.key, "left_anti")
+
+
+def deactivated(installs: DataFrame, displaced: DataFrame) -> DataFrame:
+    """``installs`` in which the ``displaced`` ones have ``is_active`` 0."""
+    flag = "IF(kept_version_id IS NULL, is_active, 0) AS is_active"
+    return installs.join(displaced, INSTALLS.key, "left").selectExpr(*INSTALLS.key, flag)
+
+
+def _refused(turns: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The installs that meet a rival when all go into empty environments by their ``turn``."""
+    steps = turns.selectExpr("*", "turn AS seq", "false AS is_removal", "int(NULL) AS fault")
+    judged = replay(steps, turns.where("false"), pairs)
+    return judged.where("fault IS NOT NULL").select(*INSTALLS.key)
+
+
+def _needs(registry: Registry) -> Needs:
+    """A version that requires its own package is taken to supply that itself."""
+    others = registry.dependencies.join(own_packages(registry), DEPENDENCIES.key, "left_anti")
+    required = others.select(*DEPENDENCIES.key).toDF("version_id", "package_id")
+    return Needs(required, version_packages(registry))

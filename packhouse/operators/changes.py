@@ -15,7 +15,7 @@ from packhouse.operators.integrity import row_identity, stored_keys
 from packhouse.operators.ordering import number_rows
 from packhouse.operators.skew import splittable, stacked
 from packhouse.registry import Registry, Tables
-from packhouse.schema import AUDIT_LOG, ENTITY_TABLES, INSTALLS, STATE_TABLES, Table
+from packhouse.schema import AUDIT_LOG, ENTITY_TABLES, INSTALLS, STATE_TABLES, STORED_TABLES, Table
 from packhouse.sources.scratch import scratch_table
 
 _OWN_ID = "CASE table_name {} END".format(
@@ -72,8 +72,17 @@ def assign_ids(
 
 
 def largest_id(registry: Registry, table: Table) -> Column:
-    """The table's largest id as a scalar, 0 if it is empty."""
-    return registry[table].selectExpr(f"nvl(max({table.own_id}), 0)").scalar()
+    """The largest id that the table has or that any row points at, as a scalar; 0 if there is none.
+
+    A new row above it cannot adopt the orphans or the history of a deleted one.
+    """
+    mentions = (
+        registry[other].selectExpr(f"{field.name} AS id")
+        for other in STORED_TABLES
+        for field in other.fields
+        if field.parent is table or field.name == table.own_id
+    )
+    return stacked(mentions).selectExpr("nvl(max(id), 0)").scalar()
 
 
 def audit_time(run_time: datetime) -> Column:

@@ -18,17 +18,22 @@ from packhouse.operators.environments import holdings
 from packhouse.operators.graph import (
     all_distances,
     around_hub,
+    condense,
     distances_between,
     distances_from,
     reverse,
+    strong_components,
 )
-from packhouse.operators.skew import per_key, splittable, stacked
+from packhouse.operators.skew import per_key, settled_keys, splittable, stacked
 from packhouse.registry import Registry
 from packhouse.schema import DEPENDENCIES
 from packhouse.sources.scratch import checkpoint, scratch_table
 
 CLOSURE_KEY = DEPENDENCIES.key
 
+# A search that goes deeper than this is on a long chain, for which building the graph pays off.
+_DIRECT_LEVELS = 12
+
 
 def package_edges(registry: Registry) -> DataFrame:
     """Package ``src`` requires package ``dst`` if any of its versions does."""
@@ -39,8 +44,7 @@ def package_edges(registry: Registry) -> DataFrame:
 def dependency_tree(registry: Registry, roots: Sequence[int]) -> DataFrame:
     """The packages that the versions ``roots`` reach, without computing any other version's."""
     direct = registry.dependencies.where(F.col("dependent_version_id").isin(list(roots)))
-    starts = direct.selectExpr("dependent_version_id", "required_package_id AS node")
-    reached = distances_from(starts, package_edges(registry))
+    reached = _search(registry, direct.select(*CLOSURE_KEY).toDF("dependent_version_id", "node"))
     return reached.selectExpr("dependent_version_id", "node AS required_package_id")
 
 
@@ -124,53 +128,69 @@ def transitive_missing_dependencies(registry: Registry) -> DataFrame:
 def package_blast_radius(registry: Registry) -> DataFrame:
     """Per package: the versions that reach it, and the environments holding them or it.
 
-    Whoever reaches a hub reaches everything below it. They are counted once and added to all of
-    those packages, and the paths through the hub are left out of the closure.
+    Whoever reaches one package of a cycle reaches all, so a cycle is searched as a single unit.
+    Likewise, whoever reaches a hub reaches everything below it. They are counted once and added to
+    all of those units, and the paths through the hub are left out of the closure.
     """
-    direct, edges = requirements(registry), checkpoint(package_edges(registry))
+    edges = checkpoint(package_edges(registry))
+    cycles = strong_components(edges)
+    edges = checkpoint(condense(edges, cycles))
+
+    def with_unit(rows: DataFrame) -> DataFrame:
+        in_cycle = rows.join(cycles.toDF("package_id", "unit"), "package_id", "left")
+        return in_cycle.withColumn("unit", F.expr("nvl(unit, package_id)"))
+
+    required = with_unit(requirements(registry).toDF("version_id", "package_id"))
+    direct = scratch_table(required.selectExpr("version_id", "unit AS required_package_id"))
     above, below = (nodes.select("node") for nodes in around_hub(edges))
     crossing = edges.join(above.toDF("src"), "src").join(below.toDF("dst"), "dst")
     indirect = _beyond(direct, edges.join(crossing, ["src", "dst"], "left_anti"))
-    reach = scratch_table(direct.unionByName(indirect).toDF("version_id", "package_id").distinct())
+    reach = scratch_table(direct.unionByName(indirect).toDF("version_id", "unit").distinct())
     into_hub = direct.join(splittable(above, "node"), F.expr("required_package_id = node"))
     reach_hub = per_key(into_hub, ["version_id"])
-    below_hub = below.selectExpr("node AS package_id", "true AS is_below")
+    below_hub = below.selectExpr("node AS unit", "true AS is_below")
 
     def tally(name: str, holder: str, touched: DataFrame, via_hub: DataFrame) -> DataFrame:
+        """Counts for whole units, and, under a ``package_id``, of those that only hold it."""
         via_hub = per_key(via_hub, [holder]).selectExpr("*", "true AS is_above")
-        one_by_one = (
+        one_by_one = scratch_table(
             touched.join(via_hub, holder, "left")
-            .join(below_hub, "package_id", "left")
+            .join(below_hub, "unit", "left")
             .where("is_above IS NULL OR is_below IS NULL")
             .transform(splittable, holder)
-            .groupBy("package_id")
-            .agg(F.expr(f"count(DISTINCT {holder}) AS {name}"))
+            .select(holder, "unit", "package_id")
+            .distinct()
         )
-        in_bulk = via_hub.selectExpr("count(*)").scalar()
-        return one_by_one.union(below_hub.select("package_id", in_bulk))
-
-    installs = registry.installs
-    exposed = installs.join(reach.unionByName(version_packages(registry)), "version_id")
+        reaching = one_by_one.where("package_id IS NULL")
+        holding = one_by_one.where("package_id IS NOT NULL")
+        only_holding = holding.join(reaching, [holder, "unit"], "left_anti")
+        counts = reaching.union(only_holding).groupBy("unit", "package_id").count()
+        in_bulk = below_hub.select("unit", F.lit(None), via_hub.selectExpr("count(*)").scalar())
+        return counts.union(in_bulk).withColumnRenamed("count", name)
+
+    installs, reach = registry.installs, reach.selectExpr("*", "bigint(NULL) AS package_id")
+    exposed = installs.join(reach.unionByName(with_unit(version_packages(registry))), "version_id")
     parts = [
         tally("dependent_versions", "version_id", reach, reach_hub),
         tally("environments", "env_id", exposed, installs.join(reach_hub, "version_id")),
     ]
+    counts, packages = scratch_table(stacked(parts)), registry.packages.select("package_id")
+    shared = with_unit(packages).join(counts.where("package_id IS NULL").drop("package_id"), "unit")
     sums = (f"sum({name}) AS {name}" for name in ("dependent_versions", "environments"))
-    totals = per_key(stacked(parts), ["package_id"], *sums)
-    return registry.packages.select("package_id").join(totals, "package_id", "left").fillna(0)
+    totals = per_key(stacked([shared, counts]), ["package_id"], *sums)
+    return packages.join(totals, "package_id", "left").fillna(0)
 
 
 def exposed_installs(registry: Registry, package_id: int) -> DataFrame:
     """The installs that reach one package, with their owners and fewest steps to it.
 
     The search runs backwards from the package, so no closure is built. The package's own versions
-    have ``depth`` 0.
+    have ``depth`` 0. The package needn't be in the catalog, as long as something requires it.
     """
-    is_flawed = F.col("package_id") == package_id
-    start = registry.packages.where(is_flawed).selectExpr("package_id AS node")
-    upstream = distances_from(start, reverse(package_edges(registry)))
+    start = registry.versions.sparkSession.sql(f"SELECT {package_id:d}L AS node")
+    upstream = _search(registry, start, backwards=True)
     dependents = requirements(registry).join(upstream, F.expr("required_package_id = node"))
-    own = registry.versions.where(is_flawed)
+    own = registry.versions.where(F.col("package_id") == package_id)
     routes = dependents.selectExpr("version_id", "distance + 1 AS depth").unionByName(
         own.selectExpr("version_id", "0 AS depth")
     )
@@ -211,6 +231,33 @@ def pending_requirements(releases: DataFrame) -> DataFrame:
     )
 
 
+def _search(registry: Registry, starts: DataFrame, backwards: bool = False) -> DataFrame:
+    """``distances_from`` a few distinct packages, without building the package graph.
+
+    Each level sends its frontier to the two stored tables, so only what is reached is ever moved.
+    """
+    key = starts.columns
+    labels = [column for column in key if column != "node"]
+    links = [version_packages(registry).select("package_id", "version_id"), requirements(registry)]
+    if backwards:
+        links = [link.select(*link.columns[::-1]) for link in reversed(links)]
+    found, frontier = starts.selectExpr("*", "0 AS distance").limit(0), settled_keys(starts)
+    for distance in range(_DIRECT_LEVELS):
+        if frontier is None:
+            return found
+        found = found.unionByName(frontier.withColumn("distance", F.lit(distance)))
+        versions = links[0].toDF("node", "version").join(frontier, "node")
+        if (versions := settled_keys(versions.select(*labels, "version"))) is None:
+            return found
+        onward = links[1].toDF("version", "node").join(versions, "version")
+        frontier = settled_keys(onward.join(found, key, "left_anti").select(*key).distinct())
+    if frontier is None:
+        return found
+    edges = reverse(package_edges(registry)) if backwards else package_edges(registry)
+    rest = distances_from(frontier, edges).join(found, key, "left_anti")
+    return found.unionByName(rest.withColumn("distance", F.col("distance") + _DIRECT_LEVELS))
+
+
 def _beyond(direct: DataFrame, edges: DataFrame) -> DataFrame:
     """``direct`` with each required package replaced by those it leads to."""
     onward = all_distances(edges)

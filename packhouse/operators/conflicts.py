@@ -14,6 +14,7 @@ from packhouse.operators.graph import connected_components
 from packhouse.operators.skew import linked_within, per_key
 from packhouse.registry import Registry
 from packhouse.schema import CONFLICTS
+from packhouse.sources.scratch import scratch_table
 
 PAIR = CONFLICTS.key
 
@@ -139,8 +140,8 @@ def reported_pairs(changes: DataFrame) -> DataFrame:
     return normalised(reports, "reason", "seq")
 
 
-def merge_conflict_pairs(registry: Registry, changes: DataFrame) -> DataFrame:
-    """The conflict table plus the valid reported pairs that it lacks.
+def new_conflict_pairs(registry: Registry, changes: DataFrame) -> DataFrame:
+    """The valid reported pairs that the conflict table lacks.
 
     A pair's first report wins and is named in ``source_seq``; an overlong reason is cut to fit.
     """
@@ -152,13 +153,20 @@ def merge_conflict_pairs(registry: Registry, changes: DataFrame) -> DataFrame:
     )
     for end in PAIR:
         new = new.join(registry.versions.selectExpr(f"version_id AS {end}"), end, "left_semi")
-    return registry.conflicts.unionByName(new, allowMissingColumns=True)
+    return new.select(*CONFLICTS.columns, "source_seq")
 
 
 def conflict_alerts(registry: Registry, pairs: DataFrame) -> DataFrame:
-    """The environments, with their owners, that hold both versions of a newly reported pair."""
+    """The environments, with their owners, that hold both versions of a newly reported pair.
+
+    The large tables are scanned once each, and cut down at once to the reported versions.
+    """
+    versions = per_key(pairs.selectExpr(f"explode(array({', '.join(PAIR)})) AS id"), ["id"])
+    installs = registry.installs.join(versions.toDF("version_id"), "version_id", "left_semi")
+    declared = normalised(registry.conflicts).join(pairs, PAIR, "left_semi")
+    new_pairs = scratch_table(pairs.join(declared, PAIR, "left_anti"))
     return (
-        installed_pairs(registry.installs, _undeclared(registry, pairs))
+        installed_pairs(scratch_table(installs), new_pairs)
         .join(registry.environments, "env_id")
         .select(*PAIR, "env_id", "user_id", "both_active")
     )

@@ -75,6 +75,12 @@ def best_per_key(frame: DataFrame, key: str, order: str, count: int) -> DataFram
     return frame.selectExpr("*", rank_no).where(f"rank_no <= {count:d}")
 
 
+def preceding(value: Column | str, keys: Sequence[str], order: Order) -> Column:
+    """The last non-null ``value`` among the earlier rows of a key that is known not to be hot."""
+    earlier = Window.partitionBy(*keys).orderBy(*order)
+    return F.last(value, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def with_preceding(
     frame: DataFrame, keys: Sequence[str], order: Order, **values: Column
 ) -> DataFrame:
@@ -84,23 +90,17 @@ def with_preceding(
     each of which starts from what the pieces before it hand over.
     """
 
-    def before(value: Column | str, partition: Sequence[str], by: Order) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*by)
-        return F.last(value, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-
     def whole(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: before(values[name], keys, order) for name in values})
+        return rows.withColumns({name: preceding(values[name], keys, order) for name in values})
 
     def split(rows: DataFrame) -> DataFrame:
         piece = [*keys, "_piece"]
         rows = in_pieces(rows, keys, order, "_piece", "_place").withColumns(values)
         lasts = (f"max_by({name}, IF({name} IS NULL, NULL, _place)) AS {name}" for name in values)
-        handed_over = scratch_table(
-            rows.groupBy(*piece)
-            .agg(*map(F.expr, lasts))
-            .select(*piece, *(before(name, keys, ["_piece"]).alias(f"_{name}") for name in values))
-        )
-        found = {name: F.coalesce(before(name, piece, ["_place"]), f"_{name}") for name in values}
+        starts = (preceding(name, keys, ["_piece"]).alias(f"_{name}") for name in values)
+        ends = rows.groupBy(*piece).agg(*map(F.expr, lasts))
+        handed_over = scratch_table(ends.select(*piece, *starts))
+        found = {name: F.nvl(preceding(name, piece, ["_place"]), f"_{name}") for name in values}
         return rows.join(handed_over, piece).withColumns(found).select(*frame.columns, *values)
 
     return _by_key_size(frame, keys, whole, split)

@@ -1,47 +1,71 @@
-"""The conflict guard, applied to installs and removals in order.
+"""The guards on installs, applied to installs and removals in order.
 
-Order matters: if A conflicts with B and B with C, asking for A, B, C admits A and C, because the
-refused B blocks nothing. No join expresses that, so a short loop steps through the requests.
-Spark does everything around it. It finds the few facts that each environment's requests can
-touch, shuffles and sorts them with the requests, and cuts the work into bounded slices.
+Most requests need no loop. If nothing else in the feed bears on a version in its environment, each
+request for it is decided by the stored installs and by the one before it, which a window finds.
+
+For the contested rest, order matters: if A conflicts with B and B with C, asking for A, B, C admits
+A and C, because the refused B blocks nothing. No join expresses that, so ``operators.guard`` steps
+through them. Spark finds the few facts that they can touch, and sorts these in with the requests.
 
 An environment with more requests than ``group_limit`` is cut into several slices, which run in
 parallel from a guess at what is installed when they begin. Their results give the next guess, and
 slices whose guess changed run again. The first slice's guess is right and each pass extends the
 correct prefix, so the loop ends with exactly the sequential result. It usually takes few passes,
-because a removal or an uncontested install erases the effect of a wrong guess.
+because a removal erases the effect of a wrong guess.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.faults import Fault
+from packhouse.operators import guard
 from packhouse.operators.conflicts import clashes_within
-from packhouse.operators.ordering import in_pieces
+from packhouse.operators.guard import (
+    BLOCKED,
+    FACT,
+    HELD,
+    NEEDS,
+    PRESENT,
+    RIVALS,
+    SLICE,
+    SUPPLIES,
+    UNDONE,
+)
+from packhouse.operators.ordering import in_pieces, preceding, with_preceding
 from packhouse.operators.skew import hot_keys, per_key, splittable, stacked
 from packhouse.schema import INSTALLS
+from packhouse.session import side_by_side
 from packhouse.sources.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
-# What a slice is told before its steps.
-_PRESENT = 1  # ``subject`` is installed when the slice begins.
-_BLOCKED = 2  # ``subject`` has an installed rival that the slice never touches.
-_RIVALS = 3  # ``subject`` conflicts with ``rival_id``, and the slice touches both.
-_UNDONE = 4  # Turn ``subject`` lies in several slices and fails in one of them.
+# The loop travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(guard)
+
+# Kinds of tie that the loop never sees.
+_LACKS = -1  # No version of the required package ``other`` is ever in the environment.
+_SHARED = -2  # Several turns touch the version, and one of them has other steps too.
+
+_PACKAGE = ["env_id", "package_id"]
+
 
-_SLICE = ["env_id", "slice"]
-_FACT = [*_SLICE, "kind", "subject", "rival_id"]
+class Needs(NamedTuple):
+    """For the dependency guard: the ``package_id`` that a ``version_id`` requires, and its own."""
 
+    required: DataFrame
+    own: DataFrame
 
-def replay(steps: DataFrame, installs: DataFrame, pairs: DataFrame) -> DataFrame:
+
+def replay(
+    steps: DataFrame, installs: DataFrame, pairs: DataFrame, needs: Needs | None = None
+) -> DataFrame:
     """``steps`` with their final ``fault``, starting from ``installs`` under conflict ``pairs``.
 
     ``steps`` is read several times and has these columns; others are carried along:
@@ -49,57 +73,141 @@ def replay(steps: DataFrame, installs: DataFrame, pairs: DataFrame) -> DataFrame
     - ``env_id``, ``version_id``: never null.
     - ``turn``: the order within the environment. Installs that share a turn are all judged by
       what was there before it, and kept only if none has a fault. A removal has its own turn.
+    - ``may_share_turn``: needed only if some turn has several steps, for which it must be true.
     - ``seq``: unique within the environment.
     - ``is_removal``.
     - ``fault``: what is known to be wrong already, or null. That must include clashes within a
       turn.
 
-    Removing a version that isn't there is a FOREIGN_KEY fault.
+    Removing a version that isn't there is a FOREIGN_KEY fault. With ``needs``, an install must find
+    its required packages there, and the added ``missing_package_id`` is the smallest it doesn't.
     """
+    ties, hot = side_by_side(
+        steps.sparkSession,
+        lambda find: find(),
+        [partial(_ties, steps, installs, pairs, needs), partial(hot_keys, steps, ["env_id"])],
+    )
+    marked = _marked(steps, ties, may_be_hot=hot is not None)
+    contested = marked.where("is_contested").drop("is_stored", "is_contested")
+    judged = [_looked_up(marked.where("NOT is_contested"), may_be_hot=hot is not None)]
+    inputs = contested, ties.where(f"kind IN ({RIVALS}, {NEEDS}, {SUPPLIES})"), _present(marked)
+    if hot is not None:
+        judged.append(_replay_sliced(*(rows.join(hot, "env_id", "left_semi") for rows in inputs)))
+        inputs = (rows.join(hot, "env_id", "left_anti") for rows in inputs)
+    missing = f"IF(fault = {Fault.MISSING_DEPENDENCY:d}, least(never_there, lacking), NULL)"
+    return (
+        stacked([*judged, _replay_whole(*inputs)])
+        .withColumn("fault", F.expr("least(fault, found)"))
+        .selectExpr(*steps.columns, f"{missing} AS missing_package_id")
+    )
+
+
+def _ties(
+    steps: DataFrame, installs: DataFrame, pairs: DataFrame, needs: Needs | None
+) -> DataFrame:
+    """All that bears on each touched version in its environment: a ``kind`` and an ``other``."""
     concerned = installs.join(per_key(steps, ["env_id"]), "env_id", "left_semi")
+    in_company = "any(may_share_turn)" if "may_share_turn" in steps.columns else "false"
     members = scratch_table(
-        steps.selectExpr(*INSTALLS.key, "true AS is_step")
-        .unionByName(concerned.selectExpr(*INSTALLS.key, "false AS is_step"))
+        stacked([steps, concerned.select(*INSTALLS.key)])
         .groupBy(*INSTALLS.key)
-        .agg(F.expr("bool_or(is_step) AS is_touched"), F.expr("bool_or(NOT is_step) AS is_stored"))
+        .agg(
+            F.expr("any(turn IS NOT NULL) AS is_touched"),
+            F.expr("any(turn IS NULL) AS is_stored"),
+            F.expr(f"{in_company} AND min(turn) < max(turn) AS is_shared"),
+        )
     )
-    clashes = (
-        clashes_within(members.drop("is_stored"), pairs, ["env_id"])
-        .where("is_touched")
-        .selectExpr(*INSTALLS.key, "rival_version_id AS rival_id", "rival_is_touched")
+    own_kinds = f"explode(array(IF(is_stored, {PRESENT}, 0), IF(is_shared, {_SHARED}, 0))) AS kind"
+    clashes = clashes_within(members.select(*INSTALLS.key, "is_touched"), pairs, ["env_id"])
+    ties = [
+        members.where("is_touched").selectExpr(*INSTALLS.key, own_kinds).where("kind != 0"),
+        clashes.where("is_touched").selectExpr(
+            *INSTALLS.key,
+            f"IF(rival_is_touched, {RIVALS}, {BLOCKED}) AS kind",
+            "rival_version_id AS other",
+        ),
+    ]
+    return scratch_table(stacked([*ties, _package_ties(members, needs)] if needs else ties))
+
+
+def _package_ties(members: DataFrame, needs: Needs) -> DataFrame:
+    """The requirements that no lasting install meets, and the versions that could meet them."""
+    suppliers = members.join(needs.own, "version_id")
+    supply = per_key(suppliers, _PACKAGE, "any(NOT is_touched) AS lasts")
+    unmet = scratch_table(
+        members.where("is_touched")
+        .join(needs.required, "version_id")
+        .join(supply, _PACKAGE, "left")
+        .where("lasts IS NOT true")
+        .selectExpr(*_PACKAGE, "version_id", f"IF(lasts IS NULL, {_LACKS}, {NEEDS}) AS kind")
     )
-    hot = hot_keys(steps, ["env_id"])
-    if hot is None:
-        return _replay_whole(steps, members, clashes)
-    inputs = (steps, members, scratch_table(clashes))
-    whole = _replay_whole(*(frame.join(hot, "env_id", "left_anti") for frame in inputs))
-    sliced = _replay_sliced(*(frame.join(hot, "env_id", "left_semi") for frame in inputs))
-    return whole.unionByName(sliced)
+    wanted = suppliers.join(per_key(unmet, _PACKAGE), _PACKAGE).selectExpr(
+        *_PACKAGE, "version_id", f"{SUPPLIES} AS kind"
+    )
+    return unmet.unionByName(wanted).withColumnRenamed("package_id", "other")
 
 
-def _replay_whole(steps: DataFrame, members: DataFrame, clashes: DataFrame) -> DataFrame:
-    """Replay environments that fit in one slice each."""
-    present = members.where("is_touched AND is_stored").selectExpr(
-        "env_id", f"{_PRESENT} AS kind", "version_id AS subject", "0L AS rival_id"
+def _marked(steps: DataFrame, ties: DataFrame, may_be_hot: bool) -> DataFrame:
+    """``steps`` with the faults that no other step can change, and whether each is contested."""
+    marks = ties.groupBy(*INSTALLS.key).agg(
+        F.expr(f"any(kind = {PRESENT}) AS is_stored"),
+        F.expr(f"any(kind = {BLOCKED}) AS is_blocked"),
+        F.expr(f"min(IF(kind = {_LACKS}, other, NULL)) AS never_there"),
+        F.expr(f"any(kind IN ({RIVALS}, {NEEDS}, {SUPPLIES}, {_SHARED})) AS is_contested"),
     )
-    obstacles = clashes.selectExpr(
-        "env_id",
-        f"IF(rival_is_touched, {_RIVALS}, {_BLOCKED}) AS kind",
-        "version_id AS subject",
-        "IF(rival_is_touched, rival_id, 0) AS rival_id",
+    lasting_fault = f"""CASE WHEN is_blocked THEN {Fault.CONFLICT:d}
+                             WHEN never_there IS NOT NULL THEN {Fault.MISSING_DEPENDENCY:d} END"""
+    marked = (
+        steps.join(splittable(marks, "version_id") if may_be_hot else marks, INSTALLS.key, "left")
+        .fillna(False, ["is_stored", "is_contested"])
+        .withColumn("fault", F.expr(f"IF(is_removal, NULL, least(fault, {lasting_fault}))"))
+        .drop("is_blocked")
     )
-    facts = present.unionByName(obstacles.distinct())
-    judged = _judge(*(frame.selectExpr("*", "0L AS slice") for frame in (steps, facts)))
-    return judged.drop("slice")
+    if "may_share_turn" not in steps.columns:
+        return marked
+    # A turn stands or falls as a whole, so all its steps go where one of them has to.
+    turn = ["env_id", "turn"]
+    turns = per_key(marked.where("is_contested"), turn).selectExpr("*", "true AS is_contested")
+    by_turn = marked.drop("is_contested").join(turns, turn, "left")
+    return scratch_table(by_turn.fillna(False, ["is_contested"]))
 
 
-def _replay_sliced(steps: DataFrame, members: DataFrame, clashes: DataFrame) -> DataFrame:
-    """Replay hot environments slice by slice, until every slice began from the right state."""
+def _present(marked: DataFrame) -> DataFrame:
+    return marked.where("is_contested AND is_stored").select(*INSTALLS.key).distinct()
+
+
+def _looked_up(steps: DataFrame, may_be_hot: bool) -> DataFrame:
+    """Judge uncontested steps by the last earlier one that had an effect on their version."""
+    effect = F.expr("CASE WHEN is_removal THEN false WHEN fault IS NULL THEN true END")
+    order = ["turn", "seq"]
+    if may_be_hot:
+        steps = with_preceding(steps, INSTALLS.key, order, is_there=effect)
+    else:
+        steps = steps.withColumn("is_there", preceding(effect, INSTALLS.key, order))
+    found = f"""IF(nvl(is_there, is_stored),
+                   IF(is_removal, NULL, {Fault.DUPLICATE:d}),
+                   IF(is_removal, {Fault.FOREIGN_KEY:d}, NULL)) AS found"""
+    return steps.selectExpr("*", found)
+
+
+def _replay_whole(steps: DataFrame, ties: DataFrame, present: DataFrame) -> DataFrame:
+    """Replay environments that fit in one slice each."""
+    facts = stacked([ties, present.selectExpr("*", f"{PRESENT} AS kind")])
+    rows = steps, facts.withColumnRenamed("version_id", "subject")
+    return _judge(*(frame.selectExpr("*", "0L AS slice") for frame in rows))
+
+
+def _replay_sliced(steps: DataFrame, ties: DataFrame, present: DataFrame) -> DataFrame:
+    """Replay hot environments slice by slice, until every slice began from the right state.
+
+    A pass writes only the slices that it ran; ``latest`` says which ``attempt`` counts for each.
+    """
     in_slices = in_pieces(steps, ["env_id"], ["turn", "seq"], "slice", "place")
     steps = scratch_table(in_slices.drop("place"))
-    possible = scratch_table(_possible_facts(steps, clashes))
-    fixed, watched = possible.where(f"kind = {_RIVALS}"), possible.where(f"kind != {_RIVALS}")
-    stored = members.where("is_stored").selectExpr(*INSTALLS.key, "-1L AS slice", "true AS there")
+    possible = scratch_table(_possible_facts(steps, ties))
+    is_fixed = f"kind IN ({RIVALS}, {NEEDS}, {SUPPLIES})"
+    fixed, watched = possible.where(is_fixed), possible.where(f"NOT {is_fixed}")
+    stored = scratch_table(present.selectExpr("*", "-1L AS slice", "true AS there"))
     shared_turns = scratch_table(
         steps.groupBy("env_id", "turn")
         .agg(F.expr("count(*) AS steps"), F.expr("sequence(min(slice), max(slice)) AS slices"))
@@ -107,44 +215,54 @@ def _replay_sliced(steps: DataFrame, members: DataFrame, clashes: DataFrame) ->
     )
 
     guess = scratch_table(_opening_facts(watched, stored))
-    judged = scratch_table(_judge(steps, fixed.unionByName(guess)))
+    stale, attempts, runs = scratch_table(steps.select(*SLICE).distinct()), [], []
     while True:
+        rows = steps, fixed.unionByName(guess)
+        redone = scratch_table(_judge(*(frame.join(stale, SLICE, "left_semi") for frame in rows)))
+        runs.append(stale.withColumn("attempt", F.lit(len(attempts))))
+        attempts.append(redone.withColumn("attempt", F.lit(len(attempts))))
+        latest = per_key(stacked(runs), SLICE, "max(attempt) AS attempt")
+        judged = stacked(attempts).join(latest, [*SLICE, "attempt"], "left_semi")
+
         changes, undone = _consequences(judged, shared_turns)
         opening = _opening_facts(watched, stored.unionByName(changes))
         revised = scratch_table(opening.unionByName(undone))
-        differing = guess.unionByName(revised).groupBy(*_FACT).count().where("count = 1")
-        stale = scratch_table(differing.select(*_SLICE).distinct())
+        differing = guess.unionByName(revised).groupBy(*FACT).count().where("count = 1")
+        guess, stale = revised, scratch_table(differing.select(*SLICE).distinct())
         if not (count := stale.count()):
-            return judged.drop("slice")
+            return judged
         log.info("replaying %d slices from a better guess", count)
-        guess = revised
-        redone = _judge(
-            steps.join(stale, _SLICE, "left_semi"),
-            fixed.unionByName(guess).join(stale, _SLICE, "left_semi"),
-        )
-        judged = scratch_table(judged.join(stale, _SLICE, "left_anti").unionByName(redone))
 
 
-def _possible_facts(steps: DataFrame, clashes: DataFrame) -> DataFrame:
-    """Each slice's rivalries, and the facts that hold if ``rival_id`` is there as it begins."""
-    touched = steps.select(*_SLICE, "version_id").distinct()
-    in_slice = touched.selectExpr(*_SLICE, "version_id AS rival_id", f"{_RIVALS} AS kind")
-    against = (
-        touched.join(clashes, INSTALLS.key)
-        .join(in_slice, [*_SLICE, "rival_id"], "left")
-        .fillna(_BLOCKED, ["kind"])
+def _possible_facts(steps: DataFrame, ties: DataFrame) -> DataFrame:
+    """Each slice's ties, and the facts that hold if version ``other`` is there as it begins."""
+    touched = steps.select(*SLICE, "version_id").distinct()
+    in_slice = touched.selectExpr(*SLICE, "version_id AS other", "true AS is_inside")
+    tied = touched.join(ties, INSTALLS.key).withColumnRenamed("version_id", "subject")
+    rivalries = (
+        tied.where(f"kind = {RIVALS}")
+        .join(in_slice, [*SLICE, "other"], "left")
+        .withColumn("kind", F.expr(f"IF(is_inside, kind, {BLOCKED})"))
     )
-    own = touched.selectExpr("*", "version_id AS rival_id", f"{_PRESENT} AS kind")
-    return stacked([against, own]).withColumnRenamed("version_id", "subject").select(*_FACT)
+    suppliers = ties.where(f"kind = {SUPPLIES}").select("env_id", "other", "version_id")
+    held = (
+        tied.where(f"kind = {NEEDS}")
+        .selectExpr(*SLICE, f"{HELD} AS kind", "other AS subject")
+        .distinct()
+        .join(suppliers.toDF("env_id", "subject", "other"), ["env_id", "subject"])
+        .join(in_slice, [*SLICE, "other"], "left_anti")
+    )
+    own = in_slice.selectExpr(*SLICE, f"{PRESENT} AS kind", "other AS subject", "other")
+    return stacked([rivalries, tied.where(f"kind != {RIVALS}"), held, own]).select(*FACT)
 
 
 def _consequences(judged: DataFrame, shared_turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each slice's last change to each version, and facts on failed turns that span slices."""
-    turn = ["env_id", "turn"]
-    failures = judged.where("fault IS NOT NULL").join(shared_turns, turn, "left_semi")
+    turn, succeeds = ["env_id", "turn"], "nvl(fault, found) IS NULL"
+    failures = judged.where(f"NOT {succeeds}").join(shared_turns, turn, "left_semi")
     failed_turns = per_key(splittable(failures, "turn"), turn)
     changes = (
-        judged.where("fault IS NULL")
+        judged.where(succeeds)
         .join(failed_turns, turn, "left_anti")
         .groupBy(*INSTALLS.key, "slice")
         .agg(F.expr("max_by(NOT is_removal, turn) AS there"))
@@ -152,67 +270,29 @@ def _consequences(judged: DataFrame, shared_turns: DataFrame) -> tuple[DataFrame
     undone = (
         shared_turns.where("size(slices) > 1")
         .join(failed_turns, turn)
-        .selectExpr("env_id", "explode(slices)", str(_UNDONE), "turn", "0L")
-        .toDF(*_FACT)
+        .selectExpr("env_id", "explode(slices)", str(UNDONE), "turn", "0L")
+        .toDF(*FACT)
     )
     return changes, undone
 
 
 def _opening_facts(watched: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``watched`` facts whose ``rival_id`` is installed when their slice begins."""
-    asked = watched.select(*_SLICE, "rival_id").distinct()
+    """The ``watched`` facts whose version ``other`` is installed when their slice begins."""
+    asked = watched.select(*SLICE, "other").distinct()
     # Two rows per slice at most. The question, with a null, sorts before the slice's own change.
-    timeline = "PARTITION BY env_id, rival_id ORDER BY slice, there NULLS FIRST"
+    timeline = "PARTITION BY env_id, other ORDER BY slice, there NULLS FIRST"
     installed = (
-        stacked([asked, changes.withColumnRenamed("version_id", "rival_id")])
+        stacked([asked, changes.withColumnRenamed("version_id", "other")])
         .selectExpr("*", f"last(there, true) OVER ({timeline}) AS was_there")
         .where("there IS NULL AND was_there")
     )
-    holding = watched.join(installed, [*_SLICE, "rival_id"], "left_semi")
-    return holding.selectExpr(*_SLICE, "kind", "subject", "0L AS rival_id").distinct()
+    holding = watched.join(installed, [*SLICE, "other"], "left_semi")
+    return holding.selectExpr(*SLICE, "kind", "subject", "0L AS other").distinct()
 
 
 def _judge(steps: DataFrame, facts: DataFrame) -> DataFrame:
     """Stream each slice's facts, then its steps in order, through the guard."""
-    conflict, duplicate, absent = map(int, (Fault.CONFLICT, Fault.DUPLICATE, Fault.FOREIGN_KEY))
-    columns = steps.columns
-    inputs = [*_FACT, "turn", "version_id", "is_removal", "fault"]
-
-    # A nested function travels to the executors by value, so they need not have this package.
-    def guard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        this_env = this_slice = None
-        for batch in batches:
-            faults = []
-            rows = zip(*(batch[n].cast("int64").fill_null(0).to_numpy().tolist() for n in inputs))
-            for env, slice_no, kind, subject, rival, turn, version, is_removal, fault in rows:
-                if env != this_env or slice_no != this_slice:
-                    this_env, this_slice, this_turn, turn_holds = env, slice_no, None, False
-                    told, rivals_of, pending = defaultdict(set), defaultdict(set), []
-                    present, blocked, undone = told[_PRESENT], told[_BLOCKED], told[_UNDONE]
-                if kind == _RIVALS:
-                    rivals_of[subject].add(rival)
-                    continue
-                if kind:
-                    told[kind].add(subject)
-                    continue
-                if turn != this_turn:
-                    if turn_holds:
-                        present.update(pending)
-                    this_turn, turn_holds, pending = turn, turn not in undone, []
-                if is_removal:
-                    fault = 0 if version in present else absent
-                    present.discard(version)
-                elif version in blocked or not present.isdisjoint(rivals_of.get(version, ())):
-                    fault = min(fault or conflict, conflict)
-                elif version in present:
-                    fault = min(fault or duplicate, duplicate)
-                else:
-                    pending.append(version)
-                turn_holds = turn_holds and not fault
-                faults.append(fault or None)
-            judged = batch.filter(batch["kind"].is_null()).select(columns)
-            yield judged.set_column(columns.index("fault"), "fault", pa.array(faults, pa.int32()))
-
     rows = stacked([steps, facts])
-    ordered = rows.repartition(*_SLICE).sortWithinPartitions(*_SLICE, F.asc_nulls_first("turn"))
-    return ordered.mapInArrow(guard, rows.select(*columns).schema)
+    ordered = rows.repartition(*SLICE).sortWithinPartitions(*SLICE, F.asc_nulls_first("turn"))
+    result = rows.selectExpr(*steps.columns, "int(NULL) AS found", "bigint(NULL) AS lacking")
+    return ordered.mapInArrow(partial(guard.judge, steps.columns), result.schema)

@@ -1,16 +1,14 @@
 """Install plans: the versions to add so that a requested version has everything it needs.
 
-Choosing versions under conflicts is NP-complete, so each request takes a small search. Spark cuts
-the registry down to what a search can touch: the newest versions of the packages that the
-requested one reaches, the conflicts among them, and what the environment holds or blocks of those
-packages. Requests for one package share that excerpt, in several shards if they are many. The few
-searches that run out of versions are repeated with a wider excerpt, so no plan is missed.
+Joins answer the requests for versions that are unknown, blocked or in need of nothing. For the
+rest, choosing versions under conflicts is NP-complete, so each takes a small search, which runs to
+its end. Spark cuts the registry down to what a search can touch: the versions of the packages that
+the requested one reaches, the conflicts among them, and what the environment holds or blocks of
+those packages. Requests for one package share that excerpt, in several shards if they are many.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +21,16 @@ from packhouse.operators.dependencies import requirements
 from packhouse.operators.feeds import requests_to
 from packhouse.operators.graph import distances_from
 from packhouse.operators.skew import group_limit, linked_within, per_key, stacked
-from packhouse.operators.version_search import (
-    BLOCKS,
-    HOLDS,
-    OFFERS,
-    REQUIRES,
-    RIVALS,
-    TOO_NARROW,
-    WANTS,
-)
+from packhouse.operators.version_search import BLOCKS, HOLDS, OFFERS, REQUIRES, RIVALS, WANTS
 from packhouse.registry import Registry
 from packhouse.schema import INSTALLS
-from packhouse.sources.scratch import checkpoint, scratch_table
+from packhouse.sources.scratch import scratch_table
 
 # The search travels with its tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(version_search)
 
 # A search costs about as much as this many rows of other work.
 _ROWS_PER_SEARCH = 100
-# Versions of each package in the first excerpt, and the factor by which a retry adds more.
-_FIRST_BREADTH = 128
-_WIDENING = 16
 
 _SHARD = ["root", "shard"]
 _HOLDING = ["env_id", "package_id"]
@@ -53,7 +40,7 @@ _PLAN = (
 )
 
 
-def resolve_install_plan(registry: Registry, requests: DataFrame, max_trials: int) -> DataFrame:
+def resolve_install_plan(registry: Registry, requests: DataFrame) -> DataFrame:
     """A plan for each environment and version that ``requests`` ask to install, each judged alone.
 
     A RESOLVED plan has a row for each version to add, numbered by ``step`` with requirements
@@ -64,38 +51,37 @@ def resolve_install_plan(registry: Registry, requests: DataFrame, max_trials: in
     - SATISFIED: the version is installed and lacks nothing.
     - CONFLICT: the version itself conflicts with an install.
     - UNSATISFIABLE: no choice of versions can meet its requirement ``unmet_package_id``.
-    - UNDECIDED: the search had found no answer after ``max_trials`` choices.
     - UNKNOWN_VERSION: the catalog lacks the version.
     """
-    asked = checkpoint(
-        requests_to(requests, "INSTALL")
-        .select(*INSTALLS.key)
-        .distinct()
+    asked = scratch_table(_with_plain_answers(registry, requests))
+    searched = (
+        _search_input(registry, _in_shards(asked.where("status IS NULL").drop("status")))
+        .repartition(*_SHARD)
+        .sortWithinPartitions(*_SHARD, F.asc_nulls_first("env_id"), "kind", "preference", "b")
+        .select(*version_search.INPUT_COLUMNS)
+        .mapInArrow(version_search.plan_batches, _PLAN)
+    )
+    one_step = asked.where("status = 'RESOLVED'").selectExpr(
+        "*", "1 AS step", "root AS package_id", "version_id AS planned_version_id"
+    )
+    return stacked([searched, one_step, asked.where("status != 'RESOLVED'")]).drop("root")
+
+
+def _with_plain_answers(registry: Registry, requests: DataFrame) -> DataFrame:
+    """Each wanted install with its ``root`` package, and its ``status`` if that takes no search."""
+    wanted = scratch_table(requests_to(requests, "INSTALL").select(*INSTALLS.key).distinct())
+    needy = per_key(requirements(registry), ["version_id"], "count(*) AS requirements")
+    status = """CASE WHEN root IS NULL THEN 'UNKNOWN_VERSION'
+                     WHEN blockers > 0 AND is_held IS NULL THEN 'CONFLICT'
+                     WHEN requirements IS NULL THEN IF(is_held, 'SATISFIED', 'RESOLVED')
+                END AS status"""
+    return (
+        wanted.join(blockers(registry, wanted), INSTALLS.key, "left")
+        .join(registry.installs.selectExpr(*INSTALLS.key, "true AS is_held"), INSTALLS.key, "left")
         .join(version_packages(registry).toDF("version_id", "root"), "version_id", "left")
+        .join(needy, "version_id", "left")
+        .selectExpr(*INSTALLS.key, "root", status)
     )
-    pending = asked.where("root IS NOT NULL")
-    starts = pending.selectExpr("root", "root AS node").distinct()
-    reach = distances_from(starts, package_edges(registry)).selectExpr("root", "node AS package_id")
-    reach = scratch_table(reach)
-    ranked = scratch_table(versions_by_preference(registry))
-
-    answers = [asked.where("root IS NULL").selectExpr(*INSTALLS.key, "'UNKNOWN_VERSION' AS status")]
-    breadth = _FIRST_BREADTH
-    while True:
-        search = partial(version_search.plan_batches, breadth=breadth, max_trials=max_trials)
-        plans = scratch_table(
-            _search_input(registry, _in_shards(pending), reach, ranked, breadth)
-            .repartition(*_SHARD)
-            .sortWithinPartitions(*_SHARD, F.asc_nulls_first("env_id"), "kind", "preference", "b")
-            .select(*version_search.INPUT_COLUMNS)
-            .mapInArrow(search, _PLAN)
-        )
-        answers.insert(0, plans.where(f"status != '{TOO_NARROW}'"))
-        inconclusive = plans.where(f"status = '{TOO_NARROW}'")
-        if inconclusive.isEmpty():
-            return stacked(answers)
-        pending = asked.join(inconclusive, INSTALLS.key, "left_semi")
-        breadth *= _WIDENING
 
 
 def _in_shards(asked: DataFrame) -> DataFrame:
@@ -106,21 +92,23 @@ def _in_shards(asked: DataFrame) -> DataFrame:
     return scratch_table(asked.join(counts, "root").selectExpr(*asked.columns, shard))
 
 
-def _search_input(
-    registry: Registry, asked: DataFrame, reach: DataFrame, ranked: DataFrame, breadth: int
-) -> DataFrame:
+def _search_input(registry: Registry, asked: DataFrame) -> DataFrame:
     """For each shard: its catalog excerpt, its environments' state and its requests."""
+    required = per_key(asked, ["root", "version_id"]).join(requirements(registry), "version_id")
+    starts = required.selectExpr("root", "required_package_id AS node").distinct()
+    beyond = distances_from(starts, package_edges(registry)).select("root", "node")
+    own = asked.select("root", "root")
+    reach = scratch_table(beyond.union(own).distinct().toDF("root", "package_id"))
+    ranked = scratch_table(versions_by_preference(registry))
+
     concerned = asked.select(*_SHARD, "env_id").distinct().join(reach, "root")
-    on_offer = ranked.where(f"preference <= {breadth}")
-    blocked_offers = linked_within(
+    blocked = linked_within(
         scratch_table(concerned.select(*_HOLDING).distinct()),
         registry.installs.selectExpr("env_id", "version_id AS rival_id"),
-        scratch_table(on_offer.join(rivals(registry.conflicts), "version_id")),
+        scratch_table(ranked.join(rivals(registry.conflicts), "version_id")),
         ["env_id"],
         ("package_id", "rival_id"),
     )
-    blocked_wishes = blockers(registry, asked.select(*INSTALLS.key)).join(ranked, "version_id")
-    blocked = stacked([blocked_offers, blocked_wishes])
     states = stacked(
         rows.selectExpr(*_HOLDING, "version_id", "preference", f"{kind} AS kind").distinct()
         for rows, kind in ((registry.installs.join(ranked, "version_id"), HOLDS), (blocked, BLOCKS))
@@ -129,7 +117,7 @@ def _search_input(
         asked.select(*_SHARD)
         .distinct()
         .join(reach, "root")
-        .join(on_offer, "package_id")
+        .join(ranked, "package_id")
         .selectExpr("*", f"{OFFERS} AS kind")
     )
     wanted = asked.selectExpr("*", "root AS package_id", f"{WANTS} AS kind")

@@ -12,8 +12,8 @@ from packhouse.sources.scratch import scratch_table
 
 GROUP_LIMIT_SETTING = "spark.packhouse.maxGroupRows"
 _DEFAULT_GROUP_LIMIT = 1_000_000
-# Up to this many hot keys are kept in the query plan; more go to a table.
-_LISTED_HOT_KEYS = 10_000
+# Up to this many keys are kept in the query plan; more go to a table.
+_LISTED_KEYS = 10_000
 
 
 def group_limit(frame: DataFrame) -> int:
@@ -24,10 +24,18 @@ def group_limit(frame: DataFrame) -> int:
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than ``group_limit``, or None if there are none."""
     hot = frame.groupBy(*keys).count().where(f"count > {group_limit(frame)}").drop("count")
-    listed = hot.limit(_LISTED_HOT_KEYS + 1).toArrow()
-    if len(listed) > _LISTED_HOT_KEYS:
-        return scratch_table(hot)
-    return frame.sparkSession.createDataFrame(listed, hot.schema) if len(listed) else None
+    return settled_keys(hot)
+
+
+def settled_keys(keys: DataFrame) -> DataFrame | None:
+    """``keys`` computed now, or None if there are none.
+
+    Spark then knows their size, so a join with few of them doesn't shuffle the other side.
+    """
+    listed = keys.limit(_LISTED_KEYS + 1).toArrow()
+    if len(listed) > _LISTED_KEYS:
+        return scratch_table(keys)
+    return keys.sparkSession.createDataFrame(listed, keys.schema) if len(listed) else None
 
 
 def splittable(frame: DataFrame, key: str) -> DataFrame:

@@ -25,10 +25,14 @@ WITH rivals AS (
            first(fault ORDER BY seq) FILTER (fault IS NOT NULL) AS first_fault,
            min(seq) FILTER (fault IS NOT NULL) AS failed_seq
     FROM judged GROUP BY txn_id
+), ids_in_use AS (
+    SELECT env_id FROM user_environment
+    UNION ALL SELECT env_id FROM environment_package
+    UNION ALL SELECT env_id FROM install_audit_log
 )
 SELECT txn_id, coalesce(first_fault, 'CREATED') AS status, failed_seq,
        IF(failed_seq IS NULL,
-          (SELECT coalesce(max(env_id), 0) FROM user_environment)
+          (SELECT coalesce(max(env_id), 0) FROM ids_in_use)
           + row_number() OVER (PARTITION BY failed_seq ORDER BY first_seq),
           NULL) AS env_id,
        IF(failed_seq IS NULL, lines, 0) AS installs

@@ -21,10 +21,16 @@ WITH steps AS (
            first(fault ORDER BY seq) FILTER (fault IS NOT NULL) AS first_fault,
            min(seq) FILTER (fault IS NOT NULL) AS failed_seq
     FROM judged GROUP BY txn_id
+), ids_in_use AS (
+    SELECT version_id FROM package_version
+    UNION ALL SELECT dependent_version_id FROM package_dependency
+    UNION ALL SELECT greatest(version_id_1, version_id_2) FROM conflict_pair
+    UNION ALL SELECT version_id FROM environment_package
+    UNION ALL SELECT version_id FROM install_audit_log
 )
 SELECT txn_id, coalesce(first_fault, 'PUBLISHED') AS status, failed_seq,
        IF(failed_seq IS NULL,
-          (SELECT coalesce(max(version_id), 0) FROM package_version)
+          (SELECT coalesce(max(version_id), 0) FROM ids_in_use)
           + row_number() OVER (PARTITION BY failed_seq ORDER BY first_seq),
           NULL) AS version_id,
        IF(failed_seq IS NULL, lines, 0) AS dependencies

@@ -3,14 +3,14 @@
 Statements run in order and see what earlier successful ones added, across all tables. Rather than
 stepping through them, every rule is restated over *facts* such as "this key exists". A row
 provides some facts and is tested against others. Most tests are settled by the stored tables or
-by the row's own statement. The rest depend on which earlier statements succeed, and are
-re-evaluated together until no verdict changes. A verdict depends only on earlier ones, so that
-fixed point is the sequential result, reached in as many passes as the longest chain of
-statements that decide each other's fate.
+by the row's own statement. The rest depend on which earlier statements succeed. Only statements
+that both hang on others and bear on others are followed in order, in ranges that run side by side;
+each leaves that loop as soon as it is settled. One last join then gives all verdicts.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from packhouse.functions.faults import (
     value_rules,
     verdict,
 )
+from packhouse.operators import statement_chains
 from packhouse.operators.changes import Change, assign_ids, with_defaults
 from packhouse.operators.conflicts import clashes_within, normalised, rivals
 from packhouse.operators.feeds import staged_inserts
@@ -36,7 +37,10 @@ from packhouse.operators.integrity import (
 from packhouse.operators.skew import per_key, stacked
 from packhouse.registry import Registry, Tables
 from packhouse.schema import CONFLICTS, DEPENDENCIES, INSTALLS, STATE_TABLES, VERSIONS
-from packhouse.sources.scratch import checkpoint, passes, scratch_table
+from packhouse.sources.scratch import checkpoint, scratch_table
+
+# The loop travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(statement_chains)
 
 # A fact is the key of a row, or one of the kinds below in the same three columns.
 _FACT = ROW_KEY
@@ -178,7 +182,6 @@ def _narrow(terms: DataFrame, stored: DataFrame, provided: DataFrame) -> DataFra
 
 def _settle(terms: DataFrame, provided: DataFrame, value_faults: DataFrame) -> DataFrame:
     """The first ``failure`` of each ``turn`` that fails."""
-    disputed = scratch_table(provided.join(per_key(terms.where("is_known IS NULL"), _FACT), _FACT))
     certain = checkpoint(
         terms.where("terms = 1 AND is_known IS NOT NULL")
         .select(*value_faults.columns)
@@ -186,23 +189,40 @@ def _settle(terms: DataFrame, provided: DataFrame, value_faults: DataFrame) -> D
         .groupBy("turn")
         .agg(earliest_failure())
     )
+    disputed = provided.join(per_key(terms.where("is_known IS NULL"), _FACT), _FACT)
     open_terms = terms.where("terms > 1 OR is_known IS NULL")
-    failures = certain
-    for keep in passes():
-        since = per_key(disputed.join(failures, "turn", "left_anti"), _FACT, "min(turn) AS since")
-        found = (
-            open_terms.join(since, _FACT, "left")
-            .where("coalesce(is_known, since < turn, false) = if_known")
-            .groupBy(*_ROW, "fault", "test", "terms")
-            .count()
-            .where("count >= terms")
+    since = _known_since(open_terms, scratch_table(disputed.join(certain, "turn", "left_anti")))
+    found = (
+        open_terms.join(since, _FACT, "left")
+        .where("coalesce(is_known, since < turn, false) = if_known")
+        .groupBy(*_ROW, "fault", "test", "terms")
+        .count()
+        .where("count >= terms")
+    )
+    faults = stacked([found, certain.select("turn", "failure.*")])
+    return faults.groupBy("turn").agg(earliest_failure())
+
+
+def _known_since(terms: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each fact in ``offers``: the first turn, as ``since``, that provides it and succeeds."""
+    made = [offers.join(per_key(terms, ["turn"]), "turn", "left_anti")]
+    offers = offers.join(per_key(terms, ["turn"]), "turn", "left_semi")
+    while not (offers := scratch_table(offers)).isEmpty():
+        terms = scratch_table(
+            terms.join(per_key(offers, ["turn"]), "turn", "left_semi")
+            .join(per_key(made[-1], _FACT, "min(turn) AS since"), _FACT, "left")
+            .withColumn("is_known", F.expr("nvl(is_known OR since < turn, false)"))
+            .drop("since")
         )
-        failed_before = failures.selectExpr("turn", "true AS failed_before")
-        revised = keep(
-            stacked([found, certain.select("turn", "failure.*"), failed_before])
-            .groupBy("turn")
-            .agg(earliest_failure(), F.expr("count(failed_before) > 0 AS failed_before"))
+        asked = terms.join(per_key(offers, _FACT, "min(turn) AS open_since"), _FACT, "left")
+        fates = scratch_table(
+            stacked([asked.withColumn("test", F.concat_ws(" ", "seq", "fault", "test")), offers])
+            .withColumn("fact", F.concat_ws(" ", *_FACT))
+            .repartitionByRange("turn")
+            .sortWithinPartitions("turn", F.asc_nulls_last("test"))
+            .select(*statement_chains.INPUT_COLUMNS)
+            .mapInArrow(statement_chains.fate_batches, statement_chains.FATES)
         )
-        failures = revised.where("failure IS NOT NULL").select("turn", "failure")
-        if revised.where("failed_before = (failure IS NULL)").isEmpty():
-            return failures
+        made.append(offers.join(fates.where("NOT fails"), "turn", "left_semi"))
+        offers = offers.join(fates, "turn", "left_anti")
+    return per_key(stacked(made), _FACT, "min(turn) AS since")

@@ -127,7 +127,7 @@ def _verdicts(heads: DataFrame, lines: DataFrame, success: str) -> DataFrame:
 
 
 def _with_new_ids(registry: Registry, verdicts: DataFrame, table: Table, kept: str) -> DataFrame:
-    """Number the successful transactions above the table's largest id; ``kept`` counts lines."""
+    """Number the successful transactions above every id in use; ``kept`` counts their lines."""
     passed = F.expr("failed_seq IS NULL")
     numbered = number_rows(verdicts, [passed.desc(), "first_seq"], "place")
     return numbered.select(

@@ -19,9 +19,6 @@ WANTS = 6  # Of package ``a``, the environment asks for version ``b``.
 
 INPUT_COLUMNS = ("root", "shard", "env_id", "kind", "a", "b")
 
-# The status of a search that ran out of versions in a package of which it saw only some.
-TOO_NARROW = "TOO_NARROW"
-
 # For each kind of row: the list of ``b`` for each ``a``.
 Facts = dict[int, dict[int, list[int]]]
 
@@ -48,9 +45,7 @@ class Plan(NamedTuple):
     unmet_package: int | None = None
 
 
-def plan_batches(
-    batches: Iterator[pa.RecordBatch], breadth: int, max_trials: int
-) -> Iterator[pa.RecordBatch]:
+def plan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Plan each wanted version, holding one catalog excerpt and one environment at a time."""
     this_root = this_shard = this_env = None
     for batch in batches:
@@ -65,18 +60,17 @@ def plan_batches(
             if kind != WANTS:
                 facts[kind][a].append(b)
                 continue
-            status, additions, unmet = plan(facts, a, b, breadth, max_trials)
+            status, additions, unmet = plan(facts, a, b)
             steps = [(step, *addition) for step, addition in enumerate(additions, start=1)]
             plans += [(env, b, status, *step, unmet) for step in steps or [(None, None, None)]]
         yield pa.RecordBatch.from_struct_array(pa.array(plans, _OUTPUT_ROW))
 
 
-def plan(facts: Facts, root: int, wanted: int, breadth: int, max_trials: int) -> Plan:
+def plan(facts: Facts, root: int, wanted: int) -> Plan:
     """Choose a version for every package that version ``wanted`` of package ``root`` needs.
 
     Depth-first search with backjumping and learning (Dechter, 1990): at a dead end it goes straight
-    back to the latest choice that had a part in it, and never tries that combination again. A
-    package that offers ``breadth`` versions may have more.
+    back to the latest choice that had a part in it, and never tries that combination again.
     """
     offers, requires, rivals, held, blocked = (facts[kind] for kind in range(OFFERS, WANTS))
     if wanted in blocked[root] and wanted not in held[root]:
@@ -87,14 +81,12 @@ def plan(facts: Facts, root: int, wanted: int, breadth: int, max_trials: int) ->
     hopeless = defaultdict(list)
     # For each choice: the need it met, how many needs there were, and how to resume it.
     trail = []
-    at, options, failure = 0, None, "UNSATISFIABLE"
+    at, options = 0, None
     while at < len(needs):
         package, asked_by = needs[at]
         if package in chosen:
             at += 1
             continue
-        if (max_trials := max_trials - 1) < 0:
-            return Plan("UNDECIDED")
         if options is None:
             fitting = filterfalse(blocked[package].__contains__, offers[package])
             options, culprits = iter(held[package] or fitting), {asked_by}
@@ -109,11 +101,9 @@ def plan(facts: Facts, root: int, wanted: int, breadth: int, max_trials: int) ->
                 break
             culprits |= obstacle
         else:
-            if len(offers[package]) >= breadth and not held[package]:
-                failure = TOO_NARROW
             latest = max(culprits, key=level_of.get)
             if latest == wanted:
-                return Plan(failure, unmet_package=package)
+                return Plan("UNSATISFIABLE", unmet_package=package)
             hopeless[latest].append(culprits - {latest})
             while latest in level_of:
                 at, need_count, options, earlier_culprits = trail.pop()

@@ -3,53 +3,71 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from packhouse.functions.patterns import with_registry_patterns
 from packhouse.functions.text import collated, folded_sql
+from packhouse.operators.closure import dependency_closure
 from packhouse.operators.environments import environment_summary
 from packhouse.registry import Registry
-from packhouse.schema import STORED_TABLES
+from packhouse.schema import CLOSURE, STORED_TABLES
 
 SUMMARY_VIEW = "environment_summary"
 
 # Values for ``:name`` markers, or for ``?`` markers in order.
 Parameters = Mapping[str, object] | Sequence[object]
 
+# Views belong to the session, so a query must be bound to its own before others replace them.
+_defining = RLock()
+
 
 def define_summary_view(registry: Registry) -> DataFrame:
     """Define the session view ``environment_summary`` and return its rows."""
     summary = environment_summary(registry)
-    _with_collated_text(summary).createOrReplaceTempView(SUMMARY_VIEW)
+    with _defining:
+        _with_collated_text(summary).createOrReplaceTempView(SUMMARY_VIEW)
     return summary
 
 
-def define_views(registry: Registry) -> None:
-    """Offer the stored tables and the summary view by name in the registry's session.
+def define_views(registry: Registry, closure: DataFrame | None = None) -> None:
+    """Offer the stored tables, the summary view and any ``closure`` by name in the session.
 
-    Their text compares, groups and sorts ignoring case and accents. Spark has no LIKE for such
-    text, so the function ``text_like(text, pattern)`` is defined to take its place.
+    Their text compares, groups and sorts ignoring case and accents. Spark's own LIKE refuses such
+    text, so queries that don't go through ``run_sql`` get ``text_like(text, pattern)``.
     """
     for table in STORED_TABLES:
         _with_collated_text(registry[table]).createOrReplaceTempView(table.name)
-    define_summary_view(registry).sparkSession.sql(
+    spark = define_summary_view(registry).sparkSession
+    if closure is None:
+        spark.catalog.dropTempView(CLOSURE.name)
+    else:
+        closure.createOrReplaceTempView(CLOSURE.name)
+    spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION text_like(text STRING, pattern STRING) "
         f"RETURNS BOOLEAN RETURN {folded_sql('text')} LIKE {folded_sql('pattern')}"
     )
 
 
-def run_sql(registry: Registry, query: str, parameters: Parameters = ()) -> DataFrame:
-    """Answer one query in Spark's dialect. A faulty query raises an error.
+def run_sql(
+    registry: Registry, query: str, parameters: Parameters = (), closure: DataFrame | None = None
+) -> DataFrame:
+    """Answer one query in Spark's dialect. A faulty query or a command raises an error.
 
-    Parameters are bound as values and never spliced into the text. The query is run in
-    parentheses, where Spark accepts no command such as DROP or INSERT.
+    Parameters are bound as values and never spliced into the text. LIKE ignores case and accents.
+    The view ``dependency_closure`` is the given ``closure``, or is computed if the query names it.
     """
-    define_views(registry)
+    spark = registry.users.sparkSession
+    query = with_registry_patterns(spark, query)
+    if closure is None and CLOSURE.name in query.lower():
+        closure = dependency_closure(registry)
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    answer = registry.users.sparkSession.sql(f"({query.strip().removesuffix(';')}\n)", values)
-    return _with_plain_text(answer)
+    with _defining:
+        define_views(registry, closure)
+        return _with_plain_text(spark.sql(query, values))
 
 
 def _with_collated_text(frame: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 Each writes its decisions and the tables that it alters to the target folder, and leaves the
 registry folder as it is; ``open_registry(spark, [registry_dir, target_dir])`` opens the result.
 A job that stopped can be started again with the same arguments and applies nothing twice.
+
+A job that logs writes the whole audit log anew. With ``new_log_rows_only`` it writes just
+``new_audit_rows``, which ``open_registry`` adds to the log of the earlier folders.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from packhouse import schema
 from packhouse.operators import admission, changes, conflicts, statements, transactions
 from packhouse.registry import Registry
 from packhouse.schema import Table
-from packhouse.sources.output import Output, Rows
+from packhouse.sources.output import Input, Output, Rows
 from packhouse.sources.tables import Folders, open_registry, read_table
 
 # The time logged for changes that bring none. It is an argument and not the clock, so that a
@@ -30,20 +33,45 @@ def admit_installs(
     feed_dir: str | None = None,
     target_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    new_log_rows_only: bool = False,
 ) -> DataFrame:
     """Apply install and removal requests in order, and return each one's outcome.
 
     Writes ``outcomes``, the invalid requests as ``quarantine``, the installs and the audit log.
     """
     registry = open_registry(spark, registry_dir)
-    requests = read_table(spark, feed_dir or registry_dir, schema.INSTALL_REQUESTS)
-    output = Output(spark, target_dir, "admit_installs", [registry_dir, feed_dir], run_time)
+    requests, inputs = _feed(spark, registry_dir, feed_dir, schema.INSTALL_REQUESTS)
+    output = Output(spark, target_dir, "admit_installs", inputs, (run_time, new_log_rows_only))
     outcomes = output.write("outcomes", lambda: admission.decide_requests(registry, requests))
-    tables = _with_log(registry, admission.apply_outcomes(registry, outcomes), run_time)
+    change = admission.apply_outcomes(registry, outcomes)
+    tables = _with_log(registry, change, run_time, new_log_rows_only)
     output.write_all({**tables, "quarantine": outcomes.where("status = 'INVALID'")})
     return outcomes.drop("ts")
 
 
+def admit_with_dependency_guard(
+    spark: SparkSession,
+    registry_dir: Folders,
+    feed_dir: str | None = None,
+    target_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    new_log_rows_only: bool = False,
+) -> DataFrame:
+    """Apply requests in order, also refusing an install whose required packages aren't there yet.
+
+    A refused request isn't tried again, and a removal goes through whatever needs it.
+    """
+    registry = open_registry(spark, registry_dir)
+    requests, inputs = _feed(spark, registry_dir, feed_dir, schema.INSTALL_REQUESTS)
+    settings = (run_time, new_log_rows_only)
+    output = Output(spark, target_dir, "admit_with_dependency_guard", inputs, settings)
+    decide = partial(admission.decide_requests, registry, requests, require_dependencies=True)
+    outcomes = output.write("outcomes", decide)
+    change = admission.apply_outcomes(registry, outcomes)
+    output.write_all(_with_log(registry, change, run_time, new_log_rows_only))
+    return outcomes.drop("ts")
+
+
 def installs_after_requests(
     spark: SparkSession,
     registry_dir: Folders,
@@ -52,13 +80,14 @@ def installs_after_requests(
 ) -> DataFrame:
     """Merge requests into the install table; the result names the request behind each new row."""
     registry = open_registry(spark, registry_dir)
-    requests = read_table(spark, feed_dir or registry_dir, schema.INSTALL_REQUESTS)
-    output = Output(spark, target_dir, "installs_after_requests", [registry_dir, feed_dir])
+    requests, inputs = _feed(spark, registry_dir, feed_dir, schema.INSTALL_REQUESTS)
+    output = Output(spark, target_dir, "installs_after_requests", inputs)
     changed = output.write(
         "net_changes", lambda: admission.net_changes(admission.decide_requests(registry, requests))
     )
     merged = admission.installs_after(registry.installs, changed)
-    return output.write(schema.INSTALLS, merged)
+    output.write(schema.INSTALLS, merged)
+    return merged
 
 
 def audit_log_append(
@@ -67,17 +96,19 @@ def audit_log_append(
     feed_dir: str | None = None,
     target_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    new_log_rows_only: bool = False,
 ) -> DataFrame:
     """Write the audit log extended by the requests that succeed, and return the new rows."""
     registry = open_registry(spark, registry_dir)
-    requests = read_table(spark, feed_dir or registry_dir, schema.INSTALL_REQUESTS)
-    output = Output(spark, target_dir, "audit_log_append", [registry_dir, feed_dir], run_time)
+    requests, inputs = _feed(spark, registry_dir, feed_dir, schema.INSTALL_REQUESTS)
+    output = Output(spark, target_dir, "audit_log_append", inputs, (run_time, new_log_rows_only))
     outcomes = output.write("outcomes", lambda: admission.decide_requests(registry, requests))
     actions = admission.successful_actions(outcomes)
     logged = output.write(
-        "new_audit_rows", lambda: changes.audit_rows(registry, actions, ["seq"], run_time)
+        schema.NEW_AUDIT_ROWS, lambda: changes.audit_rows(registry, actions, ["seq"], run_time)
     )
-    output.write_all(registry.extended({schema.AUDIT_LOG: logged}))
+    if not new_log_rows_only:
+        output.write_all(registry.extended({schema.AUDIT_LOG: logged}))
     return logged
 
 
@@ -87,13 +118,15 @@ def remove_installs(
     feed_dir: str | None = None,
     target_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    new_log_rows_only: bool = False,
 ) -> DataFrame:
     """Apply and log only the feed's removals, whatever depends on the removed installs."""
     registry = open_registry(spark, registry_dir)
-    requests = read_table(spark, feed_dir or registry_dir, schema.INSTALL_REQUESTS)
-    output = Output(spark, target_dir, "remove_installs", [registry_dir, feed_dir], run_time)
+    requests, inputs = _feed(spark, registry_dir, feed_dir, schema.INSTALL_REQUESTS)
+    output = Output(spark, target_dir, "remove_installs", inputs, (run_time, new_log_rows_only))
     outcomes = output.write("outcomes", admission.decide_removals(registry, requests))
-    output.write_all(_with_log(registry, admission.apply_outcomes(registry, outcomes), run_time))
+    change = admission.apply_outcomes(registry, outcomes)
+    output.write_all(_with_log(registry, change, run_time, new_log_rows_only))
     return outcomes.drop("ts")
 
 
@@ -103,15 +136,16 @@ def install_atomically(
     feed_dir: str | None = None,
     target_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    new_log_rows_only: bool = False,
 ) -> DataFrame:
     """Install each group of requests whole or not at all, and return the groups' verdicts."""
     registry = open_registry(spark, registry_dir)
-    requests = read_table(spark, feed_dir or registry_dir, schema.INSTALL_REQUESTS)
-    output = Output(spark, target_dir, "install_atomically", [registry_dir, feed_dir], run_time)
+    requests, inputs = _feed(spark, registry_dir, feed_dir, schema.INSTALL_REQUESTS)
+    output = Output(spark, target_dir, "install_atomically", inputs, (run_time, new_log_rows_only))
     grouped = admission.grouped_installs(requests)
     verdicts = output.write("verdicts", lambda: admission.decide_groups(registry, grouped))
     change = admission.apply_groups(registry, grouped, verdicts)
-    output.write_all(_with_log(registry, change, run_time))
+    output.write_all(_with_log(registry, change, run_time, new_log_rows_only))
     return verdicts
 
 
@@ -121,15 +155,16 @@ def create_environments(
     feed_dir: str | None = None,
     target_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    new_log_rows_only: bool = False,
 ) -> DataFrame:
     """Create each environment with all its first installs, or leave no trace of it."""
     registry = open_registry(spark, registry_dir)
-    requests = read_table(spark, feed_dir or registry_dir, schema.ENVIRONMENT_REQUESTS)
-    output = Output(spark, target_dir, "create_environments", [registry_dir, feed_dir], run_time)
+    requests, inputs = _feed(spark, registry_dir, feed_dir, schema.ENVIRONMENT_REQUESTS)
+    output = Output(spark, target_dir, "create_environments", inputs, (run_time, new_log_rows_only))
     setups = transactions.environment_setups(requests)
     verdicts = output.write("verdicts", lambda: transactions.decide_environments(registry, setups))
     change = transactions.apply_environments(registry, setups, verdicts)
-    output.write_all(_with_log(registry, change, run_time))
+    output.write_all(_with_log(registry, change, run_time, new_log_rows_only))
     return verdicts
 
 
@@ -141,8 +176,8 @@ def publish_versions(
 ) -> DataFrame:
     """Publish each version with all its requirements, or leave no trace of it."""
     registry = open_registry(spark, registry_dir)
-    requests = read_table(spark, feed_dir or registry_dir, schema.RELEASE_REQUESTS)
-    output = Output(spark, target_dir, "publish_versions", [registry_dir, feed_dir])
+    requests, inputs = _feed(spark, registry_dir, feed_dir, schema.RELEASE_REQUESTS)
+    output = Output(spark, target_dir, "publish_versions", inputs)
     pending = transactions.releases(requests)
     verdicts = output.write("verdicts", lambda: transactions.decide_releases(registry, pending))
     output.write_all(transactions.apply_releases(registry, pending, verdicts))
@@ -155,14 +190,17 @@ def registry_bulk_append(
     feed_dir: str | None = None,
     target_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    new_log_rows_only: bool = False,
 ) -> DataFrame:
     """Run the staged INSERT statements in order; failed ones go to ``quarantine`` whole."""
     registry = open_registry(spark, registry_dir)
-    staged = read_table(spark, feed_dir or registry_dir, schema.STAGED_CHANGES)
-    output = Output(spark, target_dir, "registry_bulk_append", [registry_dir, feed_dir], run_time)
+    staged, inputs = _feed(spark, registry_dir, feed_dir, schema.STAGED_CHANGES)
+    settings = (run_time, new_log_rows_only)
+    output = Output(spark, target_dir, "registry_bulk_append", inputs, settings)
     rows = statements.script_rows(staged)
     verdicts = output.write("verdicts", lambda: statements.decide_statements(registry, rows))
-    tables = _with_log(registry, statements.apply_statements(registry, rows, verdicts), run_time)
+    change = statements.apply_statements(registry, rows, verdicts)
+    tables = _with_log(registry, change, run_time, new_log_rows_only)
     output.write_all({**tables, "quarantine": statements.rejected_rows(rows, verdicts)})
     return verdicts
 
@@ -175,9 +213,27 @@ def merge_conflict_pairs(
 ) -> DataFrame:
     """Add the valid, new conflict reports to the conflict table, and return the whole table."""
     registry = open_registry(spark, registry_dir)
-    staged = read_table(spark, feed_dir or registry_dir, schema.STAGED_CHANGES)
-    output = Output(spark, target_dir, "merge_conflict_pairs", [registry_dir, feed_dir])
-    return output.write(schema.CONFLICTS, conflicts.merge_conflict_pairs(registry, staged))
+    staged, inputs = _feed(spark, registry_dir, feed_dir, schema.STAGED_CHANGES)
+    output = Output(spark, target_dir, "merge_conflict_pairs", inputs)
+    new_pairs = output.write("new_pairs", conflicts.new_conflict_pairs(registry, staged))
+    merged = registry.conflicts.unionByName(new_pairs, allowMissingColumns=True)
+    output.write(schema.CONFLICTS, merged)
+    return merged
+
+
+def repair_active_conflicts(
+    spark: SparkSession, registry_dir: Folders, target_dir: str | None = None
+) -> DataFrame:
+    """Deactivate the older side of every active conflict, and return those installs.
+
+    Nothing is installed or removed, so nothing is logged.
+    """
+    registry = open_registry(spark, registry_dir)
+    read = [schema.INSTALLS, schema.CONFLICTS, schema.VERSIONS]
+    output = Output(spark, target_dir, "repair_active_conflicts", [(registry_dir, read)])
+    displaced = output.write("deactivated", lambda: admission.displaced_installs(registry))
+    output.write(schema.INSTALLS, admission.deactivated(registry.installs, displaced))
+    return displaced
 
 
 def cascade_delete(
@@ -188,14 +244,27 @@ def cascade_delete(
 ) -> DataFrame:
     """Run the staged DELETE rows with their cascades, and return the keys of all deleted rows."""
     registry = open_registry(spark, registry_dir)
-    staged = read_table(spark, feed_dir or registry_dir, schema.STAGED_CHANGES)
-    output = Output(spark, target_dir, "cascade_delete", [registry_dir, feed_dir])
+    staged, inputs = _feed(spark, registry_dir, feed_dir, schema.STAGED_CHANGES)
+    output = Output(spark, target_dir, "cascade_delete", inputs)
     deleted = output.write("deleted_rows", lambda: changes.cascaded_deletes(registry, staged))
     output.write_all(changes.without_rows(registry, deleted))
     return deleted
 
 
-def _with_log(registry: Registry, change: changes.Change, run_time: datetime) -> dict[Table, Rows]:
+def _feed(
+    spark: SparkSession, registry_dir: Folders, feed_dir: str | None, feed: Table
+) -> tuple[DataFrame, list[Input]]:
+    """A feed's rows, and the inputs of a job that applies them. Other feeds are none of those."""
+    folders = feed_dir or registry_dir
+    inputs = [(registry_dir, schema.STORED_TABLES), (folders, [feed])]
+    return read_table(spark, folders, feed), inputs
+
+
+def _with_log(
+    registry: Registry, change: changes.Change, run_time: datetime, new_rows_only: bool
+) -> dict[Table, Rows]:
     """A change's tables and the audit log, which is numbered while they are being written."""
-    log = partial(changes.log_after, registry, change.actions, change.log_order, run_time)
-    return {schema.AUDIT_LOG: log, **change.tables}
+    arguments = registry, change.actions, change.log_order, run_time
+    if new_rows_only:
+        return {schema.NEW_AUDIT_ROWS: partial(changes.audit_rows, *arguments), **change.tables}
+    return {schema.AUDIT_LOG: partial(changes.log_after, *arguments), **change.tables}

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.operators import catalog, closure, dependencies, structure
-from packhouse.schema import DEPENDENCIES, RELEASE_REQUESTS, Table
+from packhouse.schema import CLOSURE, DEPENDENCIES, PACKAGES, RELEASE_REQUESTS, VERSIONS
 from packhouse.sources.output import Output
 from packhouse.sources.tables import Folders, open_registry, read_table
 
-CLOSURE = Table("dependency_closure", DEPENDENCIES.fields[:2], key_width=2)
+_GRAPH = (VERSIONS, DEPENDENCIES)
 
 
 def dependency_edges(spark: SparkSession, registry_dir: Folders) -> DataFrame:
@@ -32,7 +32,8 @@ def dependency_graph_export(
 ) -> DataFrame:
     """Write the tables ``nodes`` and ``links`` for a graph viewer, and return the nodes."""
     registry = open_registry(spark, registry_dir)
-    output = Output(spark, target_dir, "dependency_graph_export", [registry_dir])
+    inputs = [(registry_dir, [PACKAGES, *_GRAPH])]
+    output = Output(spark, target_dir, "dependency_graph_export", inputs)
     nodes, links = dependencies.graph_nodes(registry), dependencies.graph_links(registry)
     return output.write_all({"nodes": nodes, "links": links})["nodes"]
 
@@ -52,7 +53,7 @@ def dependency_closure(
 ) -> DataFrame:
     """Write and return the table of every version's direct and indirect requirements."""
     registry = open_registry(spark, registry_dir)
-    output = Output(spark, target_dir, "dependency_closure", [registry_dir])
+    output = Output(spark, target_dir, "dependency_closure", [(registry_dir, _GRAPH)])
     return output.write(CLOSURE, lambda: closure.dependency_closure(registry))
 
 
@@ -71,8 +72,9 @@ def closure_refresh(
     registry = open_registry(spark, registry_dir)
     releases = read_table(spark, feed_dir or registry_dir, RELEASE_REQUESTS)
     stored = read_table(spark, closure_dir, CLOSURE) if closure_dir else None
-    stored_files = sorted(stored.inputFiles()) if closure_dir else None
-    output = Output(spark, target_dir, "closure_refresh", [registry_dir, feed_dir], stored_files)
+    feed = (feed_dir or registry_dir, [RELEASE_REQUESTS])
+    inputs = [(registry_dir, _GRAPH), feed, (closure_dir or [], [CLOSURE])]
+    output = Output(spark, target_dir, "closure_refresh", inputs)
     if stored is None:
         stored = output.write("closure_before", lambda: closure.dependency_closure(registry))
     gains = output.write("closure_gains", lambda: closure.closure_gains(registry, stored, releases))

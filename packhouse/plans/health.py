@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packhouse.operators import closure, conflicts, health, resolver
-from packhouse.schema import INSTALL_REQUESTS
+from packhouse.operators import closure, conflicts, health, locks, resolver
+from packhouse.schema import INSTALL_REQUESTS, STATE_TABLES
+from packhouse.sources.output import Output
 from packhouse.sources.tables import Folders, open_registry, read_table
 
 
@@ -64,11 +65,19 @@ def removal_impact(
 
 
 def resolve_install_plan(
-    spark: SparkSession,
-    registry_dir: Folders,
-    feed_dir: str | None = None,
-    max_trials: int = 1_000_000,
+    spark: SparkSession, registry_dir: Folders, feed_dir: str | None = None
 ) -> DataFrame:
     """Work out which versions to add so that each requested install lacks nothing."""
     requests = read_table(spark, feed_dir or registry_dir, INSTALL_REQUESTS)
-    return resolver.resolve_install_plan(open_registry(spark, registry_dir), requests, max_trials)
+    return resolver.resolve_install_plan(open_registry(spark, registry_dir), requests)
+
+
+def environment_lock_export(
+    spark: SparkSession, registry_dir: Folders, target_dir: str | None = None
+) -> DataFrame:
+    """Write ``locks`` from which environments can be rebuilt, and return each install's step."""
+    registry = open_registry(spark, registry_dir)
+    output = Output(spark, target_dir, "environment_lock_export", [(registry_dir, STATE_TABLES)])
+    steps = output.write("install_steps", lambda: locks.install_steps(registry))
+    output.write("locks", lambda: locks.lock_records(registry, steps))
+    return steps

@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.operators import catalog, environments, views
-from packhouse.sources.tables import Folders, open_registry
+from packhouse.schema import CLOSURE
+from packhouse.sources.tables import Folders, open_registry, read_table
 
 # Recent environments under a much-used name; what ``run_sql`` answers when given no query.
 BUSY_ENVIRONMENTS = """
@@ -24,6 +25,21 @@ BUSY_ENVIRONMENTS_VALUES = {
     "except_name": "team's env",
 }
 
+# Environments that need, at any depth, a package with a matching description.
+ENVIRONMENTS_NEEDING = """
+    SELECT env_id, package_id, package_name, needed_by
+    FROM (
+        SELECT env_id, package_id, count(*) AS needed_by
+        FROM software_package
+        JOIN dependency_closure ON required_package_id = package_id
+        JOIN environment_package ON version_id = dependent_version_id
+        WHERE description LIKE :pattern
+        GROUP BY env_id, package_id
+    )
+    JOIN software_package USING (package_id)
+"""
+ENVIRONMENTS_NEEDING_VALUES = {"pattern": "%graphics%"}
+
 
 def search_by_name(
     spark: SparkSession,
@@ -78,3 +94,20 @@ def run_sql(
     if query is None:
         query, parameters = BUSY_ENVIRONMENTS, {**BUSY_ENVIRONMENTS_VALUES, **dict(parameters)}
     return views.run_sql(open_registry(spark, registry_dir), query, parameters)
+
+
+def sql_dependency_search(
+    spark: SparkSession,
+    registry_dir: Folders,
+    query: str | None = None,
+    parameters: views.Parameters = (),
+    closure_dir: str | None = None,
+) -> DataFrame:
+    """Answer a SQL query that follows dependencies to any depth through ``dependency_closure``.
+
+    ``closure_dir`` is the target folder of the job of that name. Without it, the closure is built.
+    """
+    if query is None:
+        query, parameters = ENVIRONMENTS_NEEDING, ENVIRONMENTS_NEEDING_VALUES | dict(parameters)
+    closure = read_table(spark, closure_dir, CLOSURE) if closure_dir else None
+    return views.run_sql(open_registry(spark, registry_dir), query, parameters, closure)

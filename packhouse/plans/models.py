@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.learning import communities, recommendations
 from packhouse.learning.removal_risk import evaluate, score_installs
-from packhouse.schema import INSTALL_REQUESTS
+from packhouse.schema import (
+    AUDIT_LOG,
+    ENVIRONMENTS,
+    INSTALL_REQUESTS,
+    INSTALLS,
+    STATE_TABLES,
+    VERSIONS,
+)
 from packhouse.sources.output import Output
 from packhouse.sources.tables import Folders, open_registry, read_table
 
@@ -22,6 +29,7 @@ def package_recommendations(
     feed_dir: str | None = None,
     target_dir: str | None = None,
     count: int = 5,
+    hash_functions: int = recommendations.HASH_FUNCTIONS,
 ) -> DataFrame:
     """Recommend packages to each environment from what similar environments hold.
 
@@ -30,10 +38,12 @@ def package_recommendations(
     """
     registry = open_registry(spark, registry_dir)
     requests = read_table(spark, feed_dir or registry_dir, INSTALL_REQUESTS)
-    output = Output(spark, target_dir, "package_recommendations", [registry_dir, feed_dir], count)
+    inputs = [(registry_dir, [INSTALLS, VERSIONS]), (feed_dir or registry_dir, [INSTALL_REQUESTS])]
+    output = Output(spark, target_dir, "package_recommendations", inputs, (count, hash_functions))
+    model = recommendations.train(registry, hash_functions)
     learnt, most_held = (
         recommendations.with_requested(registry, recommended, requests)
-        for recommended in recommendations.recommend(recommendations.train(registry), count)
+        for recommended in recommendations.recommend(model, count)
     )
     learnt = output.write("recommendations", learnt)
     rates = output.write("hit_rates", recommendations.hit_rates(model=learnt, most_held=most_held))
@@ -56,7 +66,8 @@ def removal_risk(
     """
     registry = open_registry(spark, registry_dir)
     settings = (scored_from, judged_until, horizon_days)
-    output = Output(spark, target_dir, "removal_risk", [registry_dir], settings)
+    inputs = [(registry_dir, [AUDIT_LOG, VERSIONS, ENVIRONMENTS])]
+    output = Output(spark, target_dir, "removal_risk", inputs, settings)
     scored = output.write("risks", lambda: score_installs(registry, scored_from, horizon_days))
     evaluation = output.write("evaluation", lambda: evaluate(scored, judged_until))
     log.info("removal risk on held-out installs: %s", evaluation.first())
@@ -64,11 +75,11 @@ def removal_risk(
 
 
 def package_communities(
-    spark: SparkSession, registry_dir: Folders, target_dir: str | None = None, levels: int = 2
+    spark: SparkSession, registry_dir: Folders, target_dir: str | None = None
 ) -> DataFrame:
     """Sort packages into families, and write the much smaller graph of those families."""
     registry = open_registry(spark, registry_dir)
-    output = Output(spark, target_dir, "package_communities", [registry_dir], levels)
-    found = output.write("communities", lambda: communities.package_communities(registry, levels))
+    output = Output(spark, target_dir, "package_communities", [(registry_dir, STATE_TABLES)])
+    found = output.write("communities", lambda: communities.package_communities(registry))
     output.write("community_links", communities.community_links(registry, found))
     return found

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.operators import catalog, closure, conflicts, environments, views
 from packhouse.operators.skew import stacked
+from packhouse.schema import STATE_TABLES
 from packhouse.sources.output import Output
 from packhouse.sources.tables import Folders, open_registry
 
@@ -125,7 +126,7 @@ def report_suite(
     spark: SparkSession, registry_dir: Folders, target_dir: str | None = None
 ) -> DataFrame:
     """Write every standard report to a folder of its own, and count the rows written."""
-    output = Output(spark, target_dir, "report_suite", [registry_dir])
+    output = Output(spark, target_dir, "report_suite", [(registry_dir, STATE_TABLES)])
     # A resumed run skips finished reports, but its session needs the view all the same.
     environment_summary(spark, registry_dir)
     written = output.write_all(

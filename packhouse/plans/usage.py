@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.operators import environments, feeds, history, similarity
-from packhouse.schema import INSTALL_REQUESTS
+from packhouse.schema import AUDIT_LOG, INSTALL_REQUESTS
 from packhouse.sources.output import Output
 from packhouse.sources.tables import Folders, open_registry, read_table
 
@@ -66,7 +66,7 @@ def install_intervals(
 ) -> DataFrame:
     """Write and return the history table: from when to when each install lasted."""
     registry = open_registry(spark, registry_dir)
-    output = Output(spark, target_dir, "install_intervals", [registry_dir])
+    output = Output(spark, target_dir, "install_intervals", [(registry_dir, [AUDIT_LOG])])
     return output.write("install_intervals", lambda: history.install_intervals(registry))
 
 

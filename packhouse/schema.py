@@ -178,3 +178,17 @@ STAGED_CHANGES = Table(
     ),
 )
 FEEDS = (INSTALL_REQUESTS, ENVIRONMENT_REQUESTS, RELEASE_REQUESTS, STAGED_CHANGES)
+
+# An export of all stored tables, dumped unchecked into one. A row uses the columns of its table.
+LATER_EXPORT = Table(
+    "later_export",
+    (
+        Field("row_id", "bigint"),
+        Field("table_name", "string"),
+        *_optional(**{field.name: field.type for table in STORED_TABLES for field in table.fields}),
+    ),
+)
+
+# Tables that jobs write for other jobs.
+CLOSURE = Table("dependency_closure", DEPENDENCIES.fields[:2], key_width=2)
+NEW_AUDIT_ROWS = Table("new_audit_rows", AUDIT_LOG.fields)

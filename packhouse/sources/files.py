@@ -37,11 +37,6 @@ class Location:
     def modified(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 
-    def stamp(self) -> str:
-        """Text that changes when files here are added, removed or replaced."""
-        content = self._files.getContentSummary(self._path)
-        return f"{self.uri} {self.modified()} {content.getFileCount()} {content.getLength()}"
-
     def touch(self) -> None:
         self._files.createNewFile(self._path)
 

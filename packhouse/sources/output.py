@@ -10,21 +10,24 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packhouse.schema import FEEDS, STORED_TABLES, Table
+from packhouse.schema import Table
 from packhouse.session import side_by_side
 from packhouse.sources.files import Location
 from packhouse.sources.scratch import new_folder
-from packhouse.sources.tables import Folders, find_table, layers, table_path
+from packhouse.sources.tables import Folders, additions, find_table, layers, table_path
 
 log = logging.getLogger(__name__)
 
 # Rows to write, or a function that makes them only if they are still needed.
 Rows = DataFrame | Callable[[], DataFrame]
 
+# Folders, and the tables that a job reads from them.
+Input = tuple[Folders, Sequence[Table]]
+
 
 def stage(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> Location:
     """Write ``rows`` to a new hidden path under ``folder``, ready to be renamed into place."""
@@ -36,7 +39,7 @@ def stage(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -
 class Output:
     """The target folder of one run of a job.
 
-    ``inputs`` are the folders the job reads and ``settings`` whatever else shapes its result;
+    ``inputs`` are the tables the job reads and ``settings`` whatever else shapes its result;
     together with ``job`` they identify the run. Without a ``folder``, a new one is used.
     """
 
@@ -45,26 +48,30 @@ class Output:
         spark: SparkSession,
         folder: str | None,
         job: str,
-        inputs: Iterable[Folders | None] = (),
+        inputs: Sequence[Input] = (),
         settings: object = None,
     ):
         self.spark = spark
         self.folder = Location(spark, folder or new_folder(spark, job))
         identity = [job, repr(settings)]
         if folder:
-            identity += self._input_stamps([given for given in inputs if given])
+            identity.append(self._stamp(inputs))
         self.run_id = hashlib.sha256("\n".join(identity).encode()).hexdigest()[:16]
         log.info("%s writes to %s", job, self.folder)
 
     def write(self, table: Table | str, rows: Rows) -> DataFrame:
-        """Write one table unless this run already has, and return a scan of it."""
+        """Write one table unless this run already has, and return a scan of it.
+
+        A declared table gets its declared columns and no others.
+        """
         location = self.location(table)
         if self.is_done(table):
             log.info("%s is already written", location)
             return self.spark.read.parquet(str(location))
         rows = rows() if callable(rows) else rows
-        if isinstance(table, Table) and table.sorted_by:
-            rows = rows.sortWithinPartitions(*table.sorted_by)
+        if isinstance(table, Table):
+            rows = rows.select(*table.columns)
+            rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
         self.publish(table, stage(rows, self.folder))
         return self.spark.read.schema(rows.schema).parquet(str(location))
 
@@ -108,16 +115,21 @@ class Output:
     def _shelf(self, table: Table | str) -> Location:
         return self.folder / f"_replaced/{_name(table)}"
 
-    def _input_stamps(self, inputs: list[Folders]) -> list[str]:
-        read = {Location(self.spark, folder).uri for given in inputs for folder in layers(given)}
+    def _stamp(self, inputs: Sequence[Input]) -> str:
+        """A digest of the path, length and time of every input file. No file is opened."""
+        read = {Location(self.spark, folder).uri for given, _ in inputs for folder in layers(given)}
         if self.folder.uri in read:
             raise ValueError(f"the target folder {self.folder} is also an input")
-        found = (
-            find_table(self.spark, given, table)
-            for given in inputs
-            for table in (*STORED_TABLES, *FEEDS)
-        )
-        return sorted({location.stamp() for location in found if location})
+        paths = set()
+        for given, tables in inputs:
+            for table in tables:
+                parts = [find_table(self.spark, given, table), *additions(self.spark, given, table)]
+                paths.update(part.uri for part in parts if part)
+        if not paths:
+            return ""
+        files = self.spark.read.load(sorted(paths), "binaryFile", recursiveFileLookup=True)
+        digest = "bit_xor(xxhash64(path, length, modificationTime))"
+        return repr(tuple(files.selectExpr("count(*)", digest).first()))
 
 
 def _name(table: Table | str) -> str:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.registry import Registry
-from packhouse.schema import Table
+from packhouse.schema import AUDIT_LOG, NEW_AUDIT_ROWS, Table
 from packhouse.sources.files import Location
 
 # One folder, or several of which later ones override earlier ones table by table.
@@ -37,8 +37,19 @@ def open_registry(spark: SparkSession, folders: Folders) -> Registry:
 
 def read_table(spark: SparkSession, folders: Folders, table: Table) -> DataFrame:
     """Scan one table or feed. A missing table, missing column or wrong type is an error."""
-    location = checked_location(spark, folders, table)
-    return spark.read.schema(table.ddl).parquet(str(location)).selectExpr(*table.columns)
+    parts = [checked_location(spark, folders, table), *additions(spark, folders, table)]
+    scans = (spark.read.schema(table.ddl).parquet(str(part)) for part in parts)
+    return reduce(lambda a, b: a.union(b), (scan.selectExpr(*table.columns) for scan in scans))
+
+
+def additions(spark: SparkSession, folders: Folders, table: Table) -> list[Location]:
+    """For the audit log: the ``new_audit_rows`` of the folders after the last whole log."""
+    found = []
+    for folder in reversed(layers(folders)) if table is AUDIT_LOG else ():
+        if find_table(spark, folder, AUDIT_LOG):
+            break
+        found.append(find_table(spark, folder, NEW_AUDIT_ROWS))
+    return [location for location in found if location]
 
 
 def checked_location(spark: SparkSession, folders: Folders, table: Table) -> Location:

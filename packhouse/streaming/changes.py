@@ -7,6 +7,7 @@ and returns its result so far.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from packhouse.operators import conflicts, history, transactions
 from packhouse.operators.skew import per_key
@@ -21,6 +22,10 @@ _ALERTS = (
     "version_id_1 bigint, version_id_2 bigint, env_id bigint, user_id bigint, both_active boolean"
 )
 
+# Transaction ids grow with time, so a file of steps holds few buckets of consecutive ids.
+_TRANSACTIONS_PER_BUCKET = 4096
+_BUCKETS_IN_FILTER = 1000
+
 
 def stream_publish_versions(
     spark: SparkSession,
@@ -36,19 +41,19 @@ def stream_publish_versions(
     """
     registry = open_registry(spark, registry_dir)
     target = target_folder(spark, target_dir, "stream_publish_versions")
-    steps = AppendTable(target, "release_steps", RELEASE_REQUESTS.ddl)
+    steps = AppendTable(target, "release_steps", f"{RELEASE_REQUESTS.ddl}, bucket bigint")
     verdicts = KeyedTable(target, "release_verdicts", _VERDICTS, ["txn_id"])
 
     def revise(rows: DataFrame, batch: int) -> None:
-        steps.write(rows, batch)
-        touched = per_key(steps.read_batch(batch), ["txn_id"])
-        # Transaction ids grow with time, so this bound lets the scan skip most old files.
-        oldest = touched.selectExpr("nvl(min(txn_id), 0)").first()[0]
-        so_far = steps.read().where(f"txn_id >= {oldest}").join(touched, "txn_id")
-        pending = transactions.releases(so_far)
+        bucketed = rows.withColumn("bucket", F.expr(f"txn_id DIV {_TRANSACTIONS_PER_BUCKET}"))
+        steps.write(bucketed.sortWithinPartitions("txn_id"), batch)
+        arrived = steps.read_batch(batch)
+        so_far = _in_buckets_of(arrived, steps.read()).join(per_key(arrived, ["txn_id"]), "txn_id")
+        pending = transactions.releases(so_far.drop("bucket"))
         verdicts.write(transactions.judge_releases(registry, pending, "READY"), batch)
 
-    run(arrivals(spark, feed_dir or registry_dir, RELEASE_REQUESTS, pace), target, pace, revise)
+    requests = arrivals(spark, feed_dir or registry_dir, RELEASE_REQUESTS, pace)
+    run(requests.dropDuplicates(["seq"]), target, pace, revise)
     return verdicts.read()
 
 
@@ -83,3 +88,11 @@ def stream_audit_state(
     table = KeyedTable(target, "install_states", states.schema, INSTALLS.key)
     run(states, target, pace, table.write, mode="update")
     return table.read()
+
+
+def _in_buckets_of(arrived: DataFrame, steps: DataFrame) -> DataFrame:
+    """``steps`` under a filter by which the scan skips the files that hold other buckets."""
+    buckets = arrived.select("bucket").distinct().take(_BUCKETS_IN_FILTER + 1)
+    if len(buckets) > _BUCKETS_IN_FILTER:
+        return steps
+    return steps.where(F.col("bucket").isin([bucket for (bucket,) in buckets]))

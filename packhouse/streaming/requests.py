@@ -18,6 +18,7 @@ from packhouse.operators.catalog import version_packages
 from packhouse.operators.changes import audit_time
 from packhouse.operators.feeds import HAS_IDS, HAS_KNOWN_OP, requests_to
 from packhouse.operators.integrity import with_parents
+from packhouse.operators.skew import per_key
 from packhouse.plans.changes import RUN_TIME
 from packhouse.schema import INSTALL_REQUESTS, INSTALLS
 from packhouse.sources.scratch import scratch_table
@@ -60,8 +61,10 @@ def admit_install_stream(
 
     def decide(rows: DataFrame, batch: int) -> None:
         requests = scratch_table(rows, spark)
-        installs = admission.installs_after(registry.installs, changed.read(before=batch))
-        current = registry.replace({INSTALLS: installs})
+        concerned = per_key(requests, ["env_id"])
+        stored = registry.installs.join(concerned, "env_id", "left_semi")
+        since = changed.read(before=batch, among=concerned)
+        current = registry.replace({INSTALLS: admission.installs_after(stored, since)})
         outcomes.write(admission.decide_requests(current, requests), batch)
         decided = outcomes.read_batch(batch)
         actions = admission.successful_actions(decided)
@@ -104,16 +107,24 @@ def stream_hourly_demand(
     feed_dir: str | None = None,
     target_dir: str | None = None,
     pace: Pace = Pace(),
+    salts: int = 16,
 ) -> DataFrame:
-    """Keep each package's install requests, and the environments asking, counted by the hour."""
+    """Keep each package's install requests, and the environments asking, counted by the hour.
+
+    Spark cannot split a skewed join in a stateful stream, so the requests for each version are
+    dealt to ``salts`` copies of its catalog row.
+    """
     key = ["package_id", "hour_start"]
     requests = arrivals(spark, feed_dir or registry_dir, INSTALL_REQUESTS, pace)
+    catalog = version_packages(open_registry(spark, registry_dir))
+    copies = catalog.selectExpr("*", f"explode(sequence(0L, {salts - 1:d})) AS salt")
     # A stream has no exact distinct count. Each request becomes two marks, one for itself and one
     # for its environment; dropping repeated marks leaves both figures to plain counting.
     demand = (
         requests_to(requests, "INSTALL")
         .where("ts IS NOT NULL")
-        .join(version_packages(open_registry(spark, registry_dir)), "version_id")
+        .withColumn("salt", F.expr(f"pmod(xxhash64(seq), {salts:d})"))
+        .join(copies, ["version_id", "salt"])
         .withColumn("hour_start", start_of_hour("ts"))
         .selectExpr(*key, "stack(2, true, seq, false, env_id) AS (is_request, id)")
         .dropDuplicates()

@@ -88,14 +88,21 @@ class KeyedTable(AppendTable):
             rows = self._latest(earlier.union(rows.selectExpr(*self._schema.names, str(batch))))
         self._commit(rows, batch, _FULL_MARK)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest row of each key, as things stand or as they stood ``before`` a batch."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, as things stand or as they stood ``before`` a batch.
+
+        With ``among``, which has some of the key's columns, only its rows are merged and returned.
+        """
+
+        def scan(folders: Sequence[Location], *extra: str) -> DataFrame:
+            rows = self._scan(folders, *extra)
+            return rows if among is None else rows.join(among, among.columns, "left_semi")
+
         folders = [self._location(number) for number in self._live_batches(before)]
         if len(folders) <= 1:
-            return self._scan(folders)
-        recent = self._latest(self._scan(folders[1:], "batch"))
-        unchanged = self._scan(folders[:1]).join(recent, self._key, "left_anti")
-        return recent.unionByName(unchanged)
+            return scan(folders)
+        recent = self._latest(scan(folders[1:], "batch"))
+        return recent.unionByName(scan(folders[:1]).join(recent, self._key, "left_anti"))
 
     def _live_batches(self, before: int | None) -> range:
         """The last full copy and the batches after it. Older folders are never read again."""

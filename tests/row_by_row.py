@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections import ChainMap, defaultdict
-from datetime import datetime
+from datetime import date, datetime
+from functools import cache
 
 from packhouse import schema
 
@@ -73,6 +74,79 @@ def admit_installs(tables):
     return [(r["seq"], r["env_id"], r["version_id"], r["op"], s) for r, s in _admit(tables)[1]]
 
 
+def admit_with_dependency_guard(tables):
+    guard, owner, required, outcomes = Guard(tables), owners(tables), requirements(tables), []
+    for row in in_order(tables["install_request"]):
+        env, version, op, lacking = row["env_id"], row["version_id"], row["op"], None
+        if env is None or version is None or op not in ("INSTALL", "REMOVE"):
+            status = "INVALID"
+        elif op == "REMOVE":
+            status = "REMOVED" if guard.installed[env].pop(version, None) else "NOT_INSTALLED"
+        else:
+            status = guard.fault(env, version) or "INSTALLED"
+            missing = required[version] - set(map(owner.get, [version, *guard.installed[env]]))
+            if missing and status != "CONFLICT":
+                status, lacking = "MISSING_DEPENDENCY", min(missing)
+            if status == "INSTALLED":
+                guard.installed[env][version] = (1, row["seq"])
+        outcomes.append((row["seq"], env, version, op, status, lacking))
+    return outcomes
+
+
+def repair_active_conflicts(tables):
+    released = {row["version_id"]: row["release_date"] for row in tables["package_version"]}
+    rivals, staying, displaced = rivals_of(tables["conflict_pair"]), defaultdict(list), []
+    active = [
+        (released.get(row["version_id"]) or date.min, row["version_id"], row["env_id"])
+        for row in tables["environment_package"]
+        if row["is_active"] == 1
+    ]
+    for _, version, env in sorted(active, reverse=True):
+        if winners := [other for other in staying[env] if other in rivals[version]]:
+            displaced.append((env, version, winners[0]))
+        else:
+            staying[env].append(version)
+    return displaced
+
+
+def _steps(needs):
+    reach = {version: distances(needs, version).keys() for version in needs}
+
+    @cache
+    def step(version):
+        below = (step(other) for other in reach[version] if version not in reach[other])
+        return 1 + max(below, default=0)
+
+    return {version: (step(version), version in reach[version]) for version in needs}
+
+
+def environment_lock_export(tables):
+    names = {row["package_id"]: row["package_name"] for row in tables["software_package"]}
+    numbers = {row["version_id"]: row["version_no"] for row in tables["package_version"]}
+    guard, owner, required, rows = Guard(tables), owners(tables), requirements(tables), []
+    for env in guard.environments:
+        held = {v: state[0] for v, state in guard.installed[env].items() if owner.get(v) in names}
+        steps = _steps({v: {w for w in held if w != v and owner[w] in required[v]} for v in held})
+        rows += [(env, v, names[owner[v]], numbers[v], held[v], *steps[v]) for v in held]
+    return rows
+
+
+def registry_snapshot_diff(tables):
+    dump, found = sorted(tables["later_export"], key=lambda row: row["row_id"]), []
+    for table in schema.STORED_TABLES:
+        earlier, later = (
+            {tuple(row[name] for name in table.key): row for row in rows}
+            for rows in (tables[table.name], [r for r in dump if r["table_name"] == table.name])
+        )
+        for key in earlier.keys() | {key for key in later if None not in key}:
+            identity = (table.name, *key, None)[:3]
+            if key not in earlier or key not in later:
+                found.append((*identity, "REMOVED" if key in earlier else "ADDED", None))
+            elif changed := [c for c in table.columns if earlier[key][c] != later[key][c]]:
+                found.append((*identity, "CHANGED", ",".join(changed)))
+    return found
+
+
 def installs_after_requests(tables):
     installed = _admit(tables)[0].installed
     return [(env, v, *state) for env, held in installed.items() for v, state in held.items()]
@@ -194,6 +268,13 @@ def owners(tables):
     return {row["version_id"]: row["package_id"] for row in tables["package_version"]}
 
 
+def requirements(tables):
+    required = defaultdict(set)
+    for row in tables["package_dependency"]:
+        required[row["dependent_version_id"]].add(row["required_package_id"])
+    return required
+
+
 def stays(log):
     """Each logged install, with how long after it the next action came if that is a removal."""
     following = {}
@@ -241,6 +322,10 @@ def package_influence(tables):
 EXPECTED = {
     "admit_installs": admit_installs,
     "admit_install_stream": admit_installs,
+    "admit_with_dependency_guard": admit_with_dependency_guard,
+    "repair_active_conflicts": repair_active_conflicts,
+    "environment_lock_export": environment_lock_export,
+    "registry_snapshot_diff": registry_snapshot_diff,
     "installs_after_requests": installs_after_requests,
     "audit_log_append": audit_log_append,
     "install_atomically": install_atomically,

@@ -1,4 +1,8 @@
-"""Small registries. All names, addresses and broken values here are made up for the tests."""
+"""Small registries for the tests.
+
+``science`` borrows the names of well-known Python packages; its dates and conflicts are not real.
+All accounts, addresses and broken values are fictitious test input.
+"""
 
 from __future__ import annotations
 
@@ -135,7 +139,7 @@ def tangled(seed):
         installs = [install for install in installs if install["env_id"] != env]
         installs += [row("environment_package", env_id=env, version_id=v) for v in copied]
     days = 86400
-    return {
+    tables = {
         "app_user": entities("app_user", users),
         "software_package": entities("software_package", packages),
         "package_version": entities("package_version", versions),
@@ -172,6 +176,15 @@ def tangled(seed):
         ),
         "staged_change": feed("staged_change", 600, change),
     }
+    dumped = [
+        stored | {"table_name": pick([name] * 20 + [name.upper()])} | altered
+        for name in list(TABLES)[:8]
+        for stored in tables[name]
+        for column in draw.sample(list(stored), pick([0, 1, 1, 1, 2]))
+        for altered in [pick([{}, {}, {column: None}, {column: pick(tables[name])[column]}])]
+    ]
+    places = draw.sample(range(len(dumped)), len(dumped))
+    return tables | {"later_export": [row | {"row_id": n} for row, n in zip(dumped, places)]}
 
 
 def contested(seed):

@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from packhouse.schema import FEEDS, STORED_TABLES
+from packhouse.schema import FEEDS, LATER_EXPORT, STORED_TABLES
 
-TABLES = {table.name: table for table in (*STORED_TABLES, *FEEDS)}
+TABLES = {table.name: table for table in (*STORED_TABLES, *FEEDS, LATER_EXPORT)}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

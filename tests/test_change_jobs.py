@@ -13,10 +13,11 @@ from packhouse.cli import JOBS
 from packhouse.operators.integrity import stored_integrity_audit
 from packhouse.plans.changes import RUN_TIME
 from packhouse.plans.reports import STANDARD_REPORTS
-from packhouse.restatements import restatements
+from packhouse.schema import CONFLICTS, INSTALLS
 from packhouse.sources.output import Output
 from tests import samples
-from tests.support import ask, bag, read_rows, write_tables
+from tests.restatements import restatements
+from tests.support import ask, bag, read_rows, write_file, write_tables
 
 DAY = date(2026, 4, 1)
 
@@ -81,6 +82,109 @@ def test_admit_installs(run):
     assert [row["seq"] for row in read_rows(run.target, "quarantine")] == [4]
 
 
+def test_dependency_guard_accepts_an_install_once_its_requirement_is_there(run):
+    wanted = [(4, "INSTALL"), (1, "INSTALL"), (4, "INSTALL"), (1, "REMOVE"), (4, "INSTALL")]
+    outcomes = run(
+        "admit_with_dependency_guard",
+        stop_at="install_audit_log",
+        environment_package=[],
+        install_request=[(seq, None, 1, *request) for seq, request in enumerate(wanted)],
+    )
+    refused, accepted = ("MISSING_DEPENDENCY", 1), ("INSTALLED", None)
+    statuses = [refused, accepted, accepted, ("REMOVED", None), refused]
+    assert [outcome[4:] for outcome in outcomes] == statuses
+    assert run.difference("environment_package") == ([(1, 4, 1)], [])
+    logged = [row[2:4] for row in run.difference("install_audit_log")[0]]
+    assert logged == [(1, "INSTALLED"), (4, "INSTALLED"), (1, "REMOVED")]
+
+
+def test_repair_keeps_the_newer_side_and_what_only_a_loser_displaced(spark, run):
+    # Version 4 is newer than 2, which is newer than 10.
+    pairs = [(2, 4), (10, 2), (4, 4)]
+    displaced = run("repair_active_conflicts", "environment_package", conflict_pair=pairs)
+    assert displaced == [(1, 2, 4), (3, 10, 2)]
+    gained, lost = run.difference("environment_package")
+    assert (gained, lost) == ([(1, 2, 0), (3, 10, 0)], [(1, 2, 1), (3, 10, 1)])
+    assert not Path(run.target, "install_audit_log.parquet").exists()
+    assert JOBS["repair_active_conflicts"](spark, [run.source, run.target]).isEmpty()
+
+
+def test_locks_list_requirements_first_and_include_empty_environments(run):
+    installs = [(1, version, 1) for version in (42, 7, 4, 2, 6)] + [(2, 7, 0)]
+    dependencies = [*samples.science()["package_dependency"], (2, 2, None)]
+    tables = {"environment_package": installs, "package_dependency": dependencies}
+    run("environment_lock_export", "locks", **tables)
+    locks = {
+        row["env_id"]: [(e["version_id"], e["step_no"], e["in_cycle"]) for e in row["installs"]]
+        for row in read_rows(run.target, "locks")
+    }
+    first = [(2, 1, True), (4, 1, True), (6, 1, False), (7, 2, False), (42, 3, False)]
+    assert locks == {1: first, 2: [(7, 1, False)], 3: []}
+
+
+def test_diff_of_two_registry_folders_keeps_both_values(spark, science_dir, tmp_path):
+    users = [(1, "Alice", "alice@mail.example"), (2, "bob", "bob@mail.example"), (9, "new", "")]
+    later = write_tables(tmp_path / "later", samples.science() | {"app_user": users})
+    found = JOBS["registry_snapshot_diff"](spark, science_dir, later, f"{tmp_path}/diff")
+    kinds = [(1, "CHANGED", "username"), (3, "REMOVED", None), (9, "ADDED", None)]
+    assert bag(found) == bag(("app_user", key, None, *kind) for key, *kind in kinds)
+    rows = {row["user_id"]: row for row in read_rows(tmp_path / "diff", "app_user_differences")}
+    assert [rows[1][side]["username"] for side in ("earlier", "later")] == ["alice", "Alice"]
+    counts = bag(read_rows(tmp_path / "diff", "difference_counts"))
+    assert len(counts) == 8
+    assert counts >= bag([("app_user", 1, 1, 1, 1), ("package_version", 0, 0, 0, 11)])
+
+
+def test_new_log_rows_extend_the_log_of_earlier_folders(spark, tmp_path):
+    logged = [(70, 3, 10, "INSTALLED", None)]
+    folders = [write_tables(tmp_path / "0", samples.science() | {"install_audit_log": logged})]
+    for version in (2, 4):
+        requests = {"install_request": [(1, None, 1, version, "REMOVE")]}
+        feed, target = write_tables(tmp_path / "feed", requests), str(tmp_path / str(version))
+        JOBS["remove_installs"](spark, folders, feed, target, new_log_rows_only=True)
+        assert not Path(target, "install_audit_log.parquet").exists()
+        folders.append(target)
+        logged.append((70 + len(logged), 1, version, "REMOVED", RUN_TIME))
+    assert bag(open_registry(spark, folders).audit_log) == bag(logged)
+
+
+def test_feed_file_rewritten_at_the_same_length_gives_the_new_answer(spark, science_dir, tmp_path):
+    file, sizes = tmp_path / "feed/install_request.parquet/part.parquet", set()
+    for version in (2, 4):
+        write_file(file, "install_request", [(1, None, 1, version, "REMOVE")])
+        sizes.add(file.stat().st_size)
+        found = JOBS["remove_installs"](spark, science_dir, f"{tmp_path}/feed", f"{tmp_path}/out")
+        assert found.collect() == [(1, 1, version, "REMOVED")]
+    assert len(sizes) == 1
+
+
+def test_reload_does_not_log_again_when_only_a_feed_has_changed(spark, tmp_path):
+    export, target = write_tables(tmp_path / "export", samples.science()), str(tmp_path / "target")
+    for seq in (1, 2):
+        write_file(f"{export}/install_request.parquet", "install_request", [(seq,)] * seq)
+        assert JOBS["registry_reload"](spark, export, target).first().audit_rows == 9
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [("installs_after_requests", INSTALLS), ("merge_conflict_pairs", CONFLICTS)]
+)
+def test_stored_table_gets_only_its_declared_columns(spark, science_dir, tmp_path, job, table):
+    JOBS[job](spark, science_dir, target_dir=str(tmp_path))
+    assert list(read_rows(tmp_path, table.name)[0]) == table.columns
+
+
+def test_new_ids_pass_those_that_only_orphans_or_the_log_remember(spark, tmp_path):
+    tables = samples.science() | {
+        "install_audit_log": [(1, 17, 1, "INSTALLED")],
+        "conflict_pair": [(90, 1)],
+        "environment_request": [(1, 1, 1, "fresh", DAY)],
+        "release_request": [(1, 1, 1, "3.0")],
+    }
+    folder = write_tables(tmp_path, tables)
+    assert JOBS["create_environments"](spark, folder).first().env_id == 18
+    assert JOBS["publish_versions"](spark, folder).first().version_id == 91
+
+
 def test_audit_log_append(run):
     run("audit_log_append", "install_audit_log", install_request=[(1, None, 1, 6, "INSTALL")] * 2)
     assert run.difference("install_audit_log") == ([(1, 1, 6, "INSTALLED", RUN_TIME)], [])
@@ -147,17 +251,21 @@ def test_bulk_append(run):
     assert run.leaves_a_clean_registry()
 
 
-def test_statements_decide_each_other_along_a_chain(spark, tmp_path):
+@pytest.mark.parametrize("ranges", [1, 3])
+def test_statements_decide_each_other_along_a_chain(spark, tmp_path, ranges):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     # Each statement shares a package with the next, so every other one goes through.
     common = {"op": "INSERT", "table_name": "software_package"}
     staged = [
         {"seq": 2 * statement + n, "statement_id": statement, "package_name": f"p{statement + n}"}
-        for statement in range(8)
+        for statement in range(40)
         for n in (0, 1)
     ]
     folder = write_tables(tmp_path, {"staged_change": [common | row for row in staged]})
     verdicts = sorted(JOBS["registry_bulk_append"](spark, folder).collect())
-    assert [row.status for row in verdicts] == ["APPLIED", "DUPLICATE"] * 4
+    assert [row.status for row in verdicts] == ["APPLIED", "DUPLICATE"] * 20
 
 
 def test_cascade_delete(run):

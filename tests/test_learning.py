@@ -9,7 +9,10 @@ from datetime import datetime, timedelta
 import pandas as pd
 import pytest
 
+from packhouse import open_registry
 from packhouse.cli import JOBS
+from packhouse.learning import communities, recommendations
+from packhouse.sources.scratch import scratch_table
 from tests.row_by_row import owners, stays
 from tests.support import bag, read_rows, read_tables, write_file, write_tables
 
@@ -61,6 +64,17 @@ def test_recommendations_beat_popularity(spark, medium_dir, tmp_path):
     assert reported == pytest.approx({"model": achieved, "most_held": baseline})
 
 
+def test_recommendations_are_the_best_of_all_candidates(spark, small_dir):
+    model = recommendations.train(open_registry(spark, small_dir))
+    vouched = model.memberships.join(model.affinities, "cohort")
+    scores = vouched.join(model.held, ["env_id", "package_id"], "left_anti").toPandas()
+    best = scores.groupby(["env_id", "package_id"]).affinity.max()
+    listed = recommendations.recommend(model, 5)[0].toPandas().set_index(["env_id", "package_id"])
+    left_out = best.drop(listed.index, errors="ignore").groupby("env_id").max()
+    worst_listed = listed.score.groupby("env_id").min()
+    assert len(left_out) and (left_out <= worst_listed[left_out.index]).all()
+
+
 def test_recommendations_do_not_depend_on_requests(spark, tangled_dir, empty_dir):
     informed = JOBS["package_recommendations"](spark, tangled_dir)
     blind = JOBS["package_recommendations"](spark, tangled_dir, feed_dir=empty_dir)
@@ -77,7 +91,7 @@ def test_removal_risk_ranks_held_out_installs_well(spark, medium_dir, tmp_path):
     removed, kept = judged.removed_soon.sum(), (~judged.removed_soon).sum()
     area = (judged.risk.rank()[judged.removed_soon].mean() - (removed + 1) / 2) / kept
     assert area > 0.85
-    assert read_rows(tmp_path, "evaluation")[0]["area_under_roc"] == pytest.approx(area, abs=0.005)
+    assert read_rows(tmp_path, "evaluation")[0]["area_under_roc"] == pytest.approx(area)
 
 
 def test_removal_risk_does_not_see_the_scored_period(spark, tangled_dir, tmp_path):
@@ -121,6 +135,13 @@ def test_communities_recover_planted_families(spark, tmp_path):
     assert sum(link["dependencies"] for link in read_rows(target, "community_links")) == 2 * 72
 
 
+def test_another_pass_leaves_the_families_as_they_are(spark, small_dir):
+    ties = scratch_table(communities.package_ties(open_registry(spark, small_dir)))
+    families = communities.families_of(ties)
+    assert 1 < families.select("label").distinct().count() < families.count() / 2
+    assert communities.improved(ties, families) is None
+
+
 @pytest.mark.parametrize(
     "job",
     ["package_recommendations", "removal_risk", "package_communities", "resolve_install_plan"],

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from packhouse.cli import JOBS
-from packhouse.operators import resolver, version_search
+from packhouse.operators import version_search
 from tests import samples
 from tests.row_by_row import rivals_of
 from tests.support import read_tables, write_tables
@@ -78,13 +78,12 @@ def test_search_is_sound_and_complete(dependencies, pairs, held, wanted):
         version_search.HOLDS: by_package(held.__contains__),
         version_search.BLOCKS: by_package(lambda version: world.rivals[version] & held),
     }
-    answer = version_search.plan(facts, wanted // 3, wanted, breadth=4, max_trials=10_000)
+    answer = version_search.plan(facts, wanted // 3, wanted)
     world.check(held, wanted, *answer)
 
 
-@pytest.mark.parametrize(("session", "breadth"), [("spark", 128), ("splitting_spark", 1)])
-def test_every_request_gets_a_right_plan(request, tangled_dir, monkeypatch, session, breadth):
-    monkeypatch.setattr(resolver, "_FIRST_BREADTH", breadth)
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_every_request_gets_a_right_plan(request, tangled_dir, session):
     rows = {
         name: [tuple(row.values()) for row in table]
         for name, table in read_tables(tangled_dir).items()
@@ -118,7 +117,14 @@ def test_plan_takes_the_newest_version_that_fits_and_orders_the_steps(spark, tmp
     assert [row.planned_version_id for row in plan] == [2, 3, 7, 42]
 
 
-def test_search_says_when_it_gives_up():
-    facts = defaultdict(lambda: defaultdict(list))
-    facts[version_search.REQUIRES][1] = [2]
-    assert version_search.plan(facts, 1, 1, breadth=4, max_trials=0).status == "UNDECIDED"
+def test_newest_version_is_kept_even_if_only_a_very_old_requirement_fits(spark, tmp_path):
+    # Version 21 is newer than 20, but conflicts with all but the oldest of package 3's versions.
+    many = range(1000, 1129)
+    tables = {
+        "package_version": [(1, 1), (20, 2), (21, 2), *((version, 3) for version in many)],
+        "package_dependency": [(1, 2), (21, 3)],
+        "conflict_pair": [(21, version) for version in many[1:]],
+        "install_request": [(1, None, 50, 1, "INSTALL")],
+    }
+    plan = JOBS["resolve_install_plan"](spark, write_tables(tmp_path, tables)).orderBy("step")
+    assert [row.planned_version_id for row in plan.collect()] == [1000, 21, 1]

@@ -45,7 +45,7 @@ def test_split_numbering_equals_a_window(splitting_spark):
 
 
 def test_hot_keys_too_many_to_list_are_all_found(splitting_spark, monkeypatch):
-    monkeypatch.setattr(skew, "_LISTED_HOT_KEYS", 2)
+    monkeypatch.setattr(skew, "_LISTED_KEYS", 2)
     rows = splitting_spark.range(100).selectExpr("id % 5 AS key")
     assert skew.hot_keys(rows, ["key"]).count() == 5
 
@@ -113,6 +113,22 @@ def test_blast_radius_does_not_list_the_paths_through_a_hub(spark):
     assert bag(radius) == {(0, 1): size, (size, size + 1): 1, (size + 1, size + 2): size}
 
 
+def test_blast_radius_does_not_list_the_paths_within_a_giant_cycle(spark):
+    # No package is a hub, yet all reach each other: 400 million paths.
+    size = 20_000
+    ids = spark.range(size)
+    tables = {
+        schema.PACKAGES: ids.toDF("package_id"),
+        schema.VERSIONS: ids.selectExpr("id AS version_id", "id AS package_id"),
+        schema.INSTALLS: ids.selectExpr("id DIV 2 AS env_id", "id AS version_id"),
+        schema.DEPENDENCIES: spark.range(6 * size).selectExpr(
+            "id DIV 6 AS dependent_version_id", f"id % {size} AS required_package_id"
+        ),
+    }
+    radius = closure.package_blast_radius(Registry(tables.get)).drop("package_id")
+    assert bag(radius) == {(size, size // 2): size}
+
+
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [

@@ -69,14 +69,15 @@ def test_short_lived_scratch_removes_only_its_own_tables(spark):
 
 def test_input_folder_cannot_be_the_target(spark, science_dir):
     with pytest.raises(ValueError, match="also an input"):
-        Output(spark, f"file:{science_dir}/", "job", [science_dir])
+        Output(spark, f"file:{science_dir}/", "job", [(science_dir, [])])
 
 
 def test_changed_input_is_written_again_and_the_old_table_kept(spark, tmp_path):
     source, target = str(tmp_path / "source"), str(tmp_path / "target")
     for version in (1, 2):
         write_file(f"{source}/conflict_pair.parquet/{version}.parquet", "conflict_pair", [])
-        Output(spark, target, "job", [source]).write("result", spark.range(version))
+        output = Output(spark, target, "job", [(source, [schema.CONFLICTS])])
+        output.write("result", spark.range(version))
     assert len(read_rows(target, "result")) == 2
     assert pq.read_table(f"{target}/_replaced/result/000001").num_rows == 1
 
@@ -92,7 +93,7 @@ def test_table_is_still_found_after_a_stop_between_renames(spark, tmp_path, monk
 
     monkeypatch.setattr(Location, "move_to", only_set_aside)
     with pytest.raises(OSError, match="lost"):
-        output.write(schema.INSTALLS, spark.range(1).toDF("env_id"))
+        output.write(schema.INSTALLS, spark.createDataFrame([], schema.INSTALLS.ddl))
     assert output.previous(schema.INSTALLS).collect() == [(1, 2, 1)]
 
 

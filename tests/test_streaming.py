@@ -11,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from packhouse.cli import JOBS
-from packhouse.restatements import restatements
 from packhouse.sources.files import Location
 from packhouse.streaming import sinks
 from packhouse.streaming.runner import Pace
 from tests import row_by_row
+from tests.restatements import restatements
 from tests.support import ask, bag, read_rows, read_tables, write_file
 
 # Each stream's feed, the table it writes last in a batch, and whether it needs rows in order.

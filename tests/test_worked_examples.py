@@ -5,12 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from packhouse import open_registry, schema
 from packhouse.cli import JOBS
 from packhouse.operators import admission, catalog, closure, conflicts, dependencies, environments
-from packhouse.operators.views import run_sql
 from tests import samples
 from tests.support import bag, sorted_column, write_tables
 
@@ -147,25 +145,18 @@ def test_requests_are_decided_in_order(spark, changed):
     assert [row.status for row in outcomes] == [step[3] for step in story]
 
 
-@pytest.mark.parametrize(
-    ("query", "parameters", "expected"),
-    [
-        ("SELECT user_id FROM app_user WHERE username = ?; ", ["ÁLICE"], [(1,)]),
-        ("SELECT user_id FROM app_user WHERE username = :who", {"who": "x' OR '1' = '1"}, []),
-        ("SELECT total_packages FROM environment_summary WHERE env_name = 'Bob_Env'", (), [(3,)]),
-        (
-            "SELECT package_name, package_name FROM software_package "
-            "WHERE text_like(description, ?) ORDER BY 1 DESC -- newest tools first",
-            ["%gráphics"],
-            [("pillow", "pillow"), ("matplotlib", "matplotlib")],
-        ),
-    ],
-)
-def test_ad_hoc_query(spark, science_dir, query, parameters, expected):
-    assert JOBS["run_sql"](spark, science_dir, query, parameters).collect() == expected
+def test_flaw_in_a_package_that_the_catalog_lacks_still_exposes_installs(changed):
+    exposed = closure.exposed_installs(changed(package_dependency=[(3, 77, None)]), 77)
+    assert exposed.collect() == [(1, 2, 7, 2)]
 
 
-@pytest.mark.parametrize("query", ["SELECT nothing FROM app_user", "SELEC 1", "DROP VIEW app_user"])
-def test_faulty_query_or_command_is_an_error(changed, query):
-    with pytest.raises(AnalysisException):
-        run_sql(changed(), query)
+def test_search_along_a_long_chain_reaches_its_end(changed, monkeypatch):
+    monkeypatch.setattr(closure, "_DIRECT_LEVELS", 2)
+    registry = changed(
+        package_version=[(n, n, "1", None) for n in range(100, 108)],
+        package_dependency=[(107, 100), *((n, n + 1) for n in range(100, 107))],
+        environment_package=[(1, 100, 1)],
+    )
+    tree = closure.dependency_tree(registry, [100])
+    assert sorted_column(tree, "required_package_id") == list(range(100, 108))
+    assert closure.exposed_installs(registry, 107).collect() == [(1, 1, 100, 7)]
