@@ -44,19 +44,20 @@ def decide_requests(
     MISSING_DEPENDENCY, and ``missing_package_id`` then names the smallest package that it lacks.
     """
     kept = ["seq", "ts", *INSTALLS.key]
-    delivered = scratch_table(with_parents(registry, requests.select(*kept, "op").distinct()))
-    is_valid = f"nvl({HAS_IDS} AND {HAS_KNOWN_OP}, false)"
-    steps = (
-        delivered.where(is_valid)
-        .select("*", first_fault([_UNKNOWN_PARENT]))
-        .selectExpr(*kept, "seq AS turn", "op = 'REMOVE' AS is_removal", "fault")
-    )
+    delivered, is_valid = requests.select(*kept, "op"), f"nvl({HAS_IDS} AND {HAS_KNOWN_OP}, false)"
+    valid = delivered.where(is_valid)
+    steps = valid.selectExpr(*kept, "seq AS turn", "op = 'REMOVE' AS is_removal")
+
+    def checked() -> DataFrame:
+        once = with_parents(registry, steps.distinct())
+        return scratch_table(once.select(*steps.columns, first_fault([_UNKNOWN_PARENT])))
+
     status = f"""CASE WHEN is_removal THEN IF(fault IS NULL, 'REMOVED', 'NOT_INSTALLED')
                       ELSE nvl({fault_name("fault")}, 'INSTALLED')
                  END AS status"""
     needs = _needs(registry) if require_dependencies else None
     cause = ["missing_package_id"] if require_dependencies else []
-    decided = replay(steps, registry.installs, registry.conflicts, needs).selectExpr(
+    decided = replay(steps, registry.installs, registry.conflicts, needs, checked).selectExpr(
         *kept, "IF(is_removal, 'REMOVE', 'INSTALL') AS op", status, *cause
     )
     invalid = delivered.where(f"NOT {is_valid}").selectExpr(*kept, "op", "'INVALID' AS status")
@@ -119,18 +120,20 @@ def grouped_installs(requests: DataFrame) -> DataFrame:
 
 def decide_groups(registry: Registry, grouped: DataFrame) -> DataFrame:
     """The verdict on each group of ``grouped_installs``, applied whole or not at all in order."""
-    in_company = with_earlier_installs(grouped.where("txn_id IS NOT NULL"), "turn", registry)
-    rows = with_parents(registry, stacked([in_company, grouped.where("txn_id IS NULL")]))
+    placed = grouped.where("env_id IS NOT NULL").drop("ts")
+    rows = placed.selectExpr("*", "txn_id IS NOT NULL AS may_share_turn", "false AS is_removal")
     # A row without a version still has to undo its group, so it is replayed under a stand-in id.
-    steps = scratch_table(
-        rows.select("*", first_fault([_MISSING_ID, *CLASHES_IN_GROUP, _UNKNOWN_PARENT]))
-        .selectExpr(*INSTALLS.key, "txn_id", "turn", "seq", "false AS is_removal", "fault")
-        .selectExpr("*", "txn_id IS NOT NULL AS may_share_turn")
-        .fillna(0, ["version_id"])
-    )
-    judged = replay(steps.where("env_id IS NOT NULL"), registry.installs, registry.conflicts)
+    stand_in = {"version_id": 0}
+
+    def checked() -> DataFrame:
+        in_company = with_earlier_installs(rows.where("may_share_turn"), "turn", registry)
+        known = with_parents(registry, stacked([in_company, rows.where("NOT may_share_turn")]))
+        fault = first_fault([_MISSING_ID, *CLASHES_IN_GROUP, _UNKNOWN_PARENT])
+        return scratch_table(known.select(*rows.columns, fault).fillna(stand_in))
+
+    judged = replay(rows.fillna(stand_in), registry.installs, registry.conflicts, checked=checked)
     return (
-        stacked([judged, steps.where("env_id IS NULL")])
+        stacked([judged, grouped.where("env_id IS NULL").select("*", first_fault([_MISSING_ID]))])
         .groupBy(F.expr("turn AS first_seq"), "env_id", "txn_id")
         .agg(F.expr("count(*) AS requests"), earliest_failure())
         .select("first_seq", "env_id", "txn_id", "requests", *verdict("INSTALLED"))

@@ -17,6 +17,7 @@ because a removal erases the effect of a wrong guess.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -64,7 +65,11 @@ class Needs(NamedTuple):
 
 
 def replay(
-    steps: DataFrame, installs: DataFrame, pairs: DataFrame, needs: Needs | None = None
+    steps: DataFrame,
+    installs: DataFrame,
+    pairs: DataFrame,
+    needs: Needs | None = None,
+    checked: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """``steps`` with their final ``fault``, starting from ``installs`` under conflict ``pairs``.
 
@@ -81,16 +86,23 @@ def replay(
 
     Removing a version that isn't there is a FOREIGN_KEY fault. With ``needs``, an install must find
     its required packages there, and the added ``missing_package_id`` is the smallest it doesn't.
+
+    If given, ``checked`` computes the final steps while their ties are being found. ``steps`` then
+    needs only its ids and turns, and may repeat rows.
     """
-    ties, hot = side_by_side(
+    ties, hot, steps = side_by_side(
         steps.sparkSession,
-        lambda find: find(),
-        [partial(_ties, steps, installs, pairs, needs), partial(hot_keys, steps, ["env_id"])],
+        lambda compute: compute(),
+        [
+            partial(_ties, steps, installs, pairs, needs),
+            partial(hot_keys, steps, ["env_id"]),
+            checked or partial(steps.select, "*"),
+        ],
     )
-    marked = _marked(steps, ties, may_be_hot=hot is not None)
+    marked, present = _marked(steps, ties, may_be_hot=hot is not None)
     contested = marked.where("is_contested").drop("is_stored", "is_contested")
     judged = [_looked_up(marked.where("NOT is_contested"), may_be_hot=hot is not None)]
-    inputs = contested, ties.where(f"kind IN ({RIVALS}, {NEEDS}, {SUPPLIES})"), _present(marked)
+    inputs = contested, ties.where(f"kind IN ({RIVALS}, {NEEDS}, {SUPPLIES})"), present
     if hot is not None:
         judged.append(_replay_sliced(*(rows.join(hot, "env_id", "left_semi") for rows in inputs)))
         inputs = (rows.join(hot, "env_id", "left_anti") for rows in inputs)
@@ -147,8 +159,11 @@ def _package_ties(members: DataFrame, needs: Needs) -> DataFrame:
     return unmet.unionByName(wanted).withColumnRenamed("package_id", "other")
 
 
-def _marked(steps: DataFrame, ties: DataFrame, may_be_hot: bool) -> DataFrame:
-    """``steps`` with the faults that no other step can change, and whether each is contested."""
+def _marked(steps: DataFrame, ties: DataFrame, may_be_hot: bool) -> tuple[DataFrame, DataFrame]:
+    """``steps`` with the faults that no other step can change, and whether each is contested.
+
+    The second result has the stored installs that contested steps touch.
+    """
     marks = ties.groupBy(*INSTALLS.key).agg(
         F.expr(f"any(kind = {PRESENT}) AS is_stored"),
         F.expr(f"any(kind = {BLOCKED}) AS is_blocked"),
@@ -163,17 +178,13 @@ def _marked(steps: DataFrame, ties: DataFrame, may_be_hot: bool) -> DataFrame:
         .withColumn("fault", F.expr(f"IF(is_removal, NULL, least(fault, {lasting_fault}))"))
         .drop("is_blocked")
     )
-    if "may_share_turn" not in steps.columns:
-        return marked
-    # A turn stands or falls as a whole, so all its steps go where one of them has to.
-    turn = ["env_id", "turn"]
-    turns = per_key(marked.where("is_contested"), turn).selectExpr("*", "true AS is_contested")
-    by_turn = marked.drop("is_contested").join(turns, turn, "left")
-    return scratch_table(by_turn.fillna(False, ["is_contested"]))
-
-
-def _present(marked: DataFrame) -> DataFrame:
-    return marked.where("is_contested AND is_stored").select(*INSTALLS.key).distinct()
+    if "may_share_turn" in steps.columns:
+        # A turn stands or falls as a whole, so all its steps go where one of them has to.
+        turn = ["env_id", "turn"]
+        turns = per_key(marked.where("is_contested"), turn).selectExpr("*", "true AS is_contested")
+        by_turn = marked.drop("is_contested").join(turns, turn, "left")
+        marked = marks = scratch_table(by_turn.fillna(False, ["is_contested"]))
+    return marked, marks.where("is_contested AND is_stored").select(*INSTALLS.key).distinct()
 
 
 def _looked_up(steps: DataFrame, may_be_hot: bool) -> DataFrame:

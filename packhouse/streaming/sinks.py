@@ -6,6 +6,7 @@ there whole or not at all, and writing it a second time changes nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from packhouse.sources.files import Location
 from packhouse.sources.output import stage
 from packhouse.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 # A keyed table is written out in full once in this many batches, which bounds the cost of a read.
 _FULL_COPY_EVERY = 16
 _FULL_MARK = "_FULL_COPY"
@@ -87,6 +90,8 @@ class KeyedTable(AppendTable):
             earlier = self._scan([self._location(number) for number in live], "batch")
             rows = self._latest(earlier.union(rows.selectExpr(*self._schema.names, str(batch))))
         self._commit(rows, batch, _FULL_MARK)
+        if live.start:
+            log.info("batches before %d of %s are superseded and may go", live.start, self._folder)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The latest row of each key, as things stand or as they stood ``before`` a batch.
