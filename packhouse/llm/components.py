@@ -92,7 +92,7 @@ def _are_disjoint_stars(links: DataFrame) -> bool:
 
 
 def _hooked(links: DataFrame) -> DataFrame:
-    """One round of connect, shortcut and alter (Liu and Tarjan, 2019), which halves chains.
+    """One pass of connect, shortcut and alter (Liu and Tarjan, 2019), which halves chains.
 
     A node keeps only the link to its lowest parent, and hands its other links to that parent. The
     far end of every link moves up to its own lowest parent.
