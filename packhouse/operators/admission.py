@@ -61,7 +61,7 @@ def decide_requests(
         *kept, "IF(is_removal, 'REMOVE', 'INSTALL') AS op", status, *cause
     )
     invalid = delivered.where(f"NOT {is_valid}").selectExpr(*kept, "op", "'INVALID' AS status")
-    return stacked([decided, invalid])
+    return stacked([decided, invalid.distinct()])
 
 
 def decide_removals(registry: Registry, requests: DataFrame) -> DataFrame:
