@@ -1,23 +1,27 @@
 """Near-duplicate vectors: retrieve by binary codes, then rerank by the exact cosine.
 
-Equal vectors are searched as one. The search itself moves only codes; a vector is fetched only
-where its code has a close partner.
+Equal vectors are searched as one. Each segment of a code is the key of a table, and codes meet
+where they agree in a whole segment. In a join, more tables cost less than probing around each key.
+The search moves only keys and short sketches; a vector is fetched only where the Hamming distance
+of the sketches promises a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from packhouse.llm.batches import as_lists, offsets_of
+from packhouse.llm.batches import flattened
 from packhouse.llm.components import LINKS, LinkBuffer, with_component
 from packhouse.llm.hamming import BLOCK_SIZE, hamming_ball, neighbouring_blocks
-from packhouse.llm.quantisation import PROBE_RADIUS, Quantiser, directions, fit_quantiser
+from packhouse.llm.quantisation import SKETCH_WORDS, Quantiser, directions, fit_quantiser
 from packhouse.operators.skew import per_key
 from packhouse.sources.scratch import scratch_table
 
@@ -31,9 +35,16 @@ _IS_COMPARABLE = """
 _DIGEST = "named_struct('high', xxhash64(label, vector), 'low', xxhash64(vector, label))"
 
 # Most block pairs are tiny and meet by chance. Up to this many comparisons, the JVM rules them out.
-_SMALL_BLOCK_PAIR = 16
+_SMALL_BLOCK_PAIR = 64
 
-_SEGMENT_BITS = range(16, 33)
+# Keys grow with the logarithm of the table, so that only so many vectors share one by chance.
+_VECTORS_PER_KEY = 64
+_LEAST_SEGMENT_BITS = 12
+
+# The nodes of two blocks end to end; ``first_right`` is 0 if a block meets itself.
+_MEETING = pa.schema(
+    {"segment": pa.int32(), "first_right": pa.int32(), "nodes": pa.list_(pa.int64())}
+)
 
 
 def near_duplicate_vectors(
@@ -73,7 +84,7 @@ def near_duplicate_vectors(
     )
     quantiser = _fit(nodes, min_cosine, recall, sample_rows)
     candidates = _with_vectors(_retrieve(nodes, quantiser, block_size), nodes)
-    rerank = partial(_reranked, quantiser.max_distance, min_cosine)
+    rerank = partial(_reranked, quantiser, min_cosine)
     found = scratch_table(candidates.mapInArrow(rerank, f"{LINKS}, partners bigint"))
 
     partners = per_key(found.where("partners > 0"), ["node"], "sum(partners) AS partners")
@@ -92,43 +103,43 @@ def near_duplicate_vectors(
 
 
 def _fit(nodes: DataFrame, min_cosine: float, recall: float, sample_rows: int) -> Quantiser:
-    """Keys grow with the logarithm of the table, which keeps chance meetings per vector few."""
     sample = nodes.orderBy("digest").limit(sample_rows).select("vector").toArrow()["vector"]
-    bits = min(max(nodes.count().bit_length() - 2, _SEGMENT_BITS[0]), _SEGMENT_BITS[-1])
+    bits = max((nodes.count() // _VECTORS_PER_KEY).bit_length(), _LEAST_SEGMENT_BITS)
     return fit_quantiser(sample.combine_chunks(), min_cosine, recall, bits)
 
 
 def _retrieve(nodes: DataFrame, quantiser: Quantiser, block_size: int) -> DataFrame:
-    """The members of each ``meeting`` of two blocks whose codes have a close partner there."""
-    keys = F.arrow_udf(lambda vectors: quantiser.keys(vectors), "array<bigint>")("vector")
-    coded = nodes.select("node", "label", F.size("vector").alias("size"), keys.alias("keys"))
-    items = scratch_table(coded).selectExpr("*", "struct(node, keys) AS member")
-    balls = [hamming_ball(quantiser.segment_bits, PROBE_RADIUS)] * quantiser.segments
-    distance = " + ".join(f"bit_count(a.keys[{n}] ^ b.keys[{n}])" for n in range(len(balls)))
+    """The meetings of two blocks, cut down to the nodes whose sketches have a close partner.
+
+    Near copies meet in many segments. Where the same ones do, only the first meeting is kept.
+    """
+    code_type = "struct<keys: array<bigint>, sketch: array<bigint>>"
+    code = F.arrow_udf(lambda vectors: quantiser.codes(vectors), code_type)("vector")
+    coded = nodes.select("node", "label", F.size("vector").alias("size"), code.alias("code"))
+    items = scratch_table(coded).selectExpr("*", "code.keys", "struct(node, code.sketch) AS member")
+    balls = [hamming_ball(quantiser.segment_bits, radius=0)] * quantiser.segments
+    distance = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(SKETCH_WORDS))
     is_close = f"a.node != b.node AND {distance} <= {quantiser.max_distance}"
     promising = neighbouring_blocks(items, balls, ["label", "size"], block_size).where(
         f"size(left) * size(right) > {_SMALL_BLOCK_PAIR}"
         f" OR exists(left, a -> exists(right, b -> {is_close}))"
     )
-    narrowed = promising.mapInArrow(partial(_narrowed, quantiser.max_distance), promising.schema)
+    narrow = partial(_narrowed, quantiser.max_distance)
     return scratch_table(
-        narrowed.withColumn("meeting", F.monotonically_increasing_id())
-        .selectExpr(
-            "meeting",
-            "segment",
-            "IF(is_same, 0, size(left)) AS first_right",
-            "posexplode(IF(is_same, left, concat(left, right))) AS (place, member)",
-        )
-        .select("meeting", "segment", "first_right", "place", "member.*")
+        promising.mapInArrow(narrow, from_arrow_schema(_MEETING))
+        .groupBy("first_right", "nodes")
+        .agg(F.expr("min(segment) AS segment"))
+        .withColumn("meeting", F.monotonically_increasing_id())
     )
 
 
-def _with_vectors(members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _with_vectors(meetings: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per meeting, which holds at most two blocks of vectors."""
     return (
-        members.join(nodes, "node")
+        meetings.selectExpr("*", "posexplode(nodes) AS (place, node)")
+        .join(nodes, "node")
         .groupBy("meeting", "segment", "first_right")
-        .agg(F.expr("sort_array(collect_list(struct(place, node, copies, keys, vector))) AS all"))
+        .agg(F.expr("sort_array(collect_list(struct(place, node, copies, vector))) AS all"))
     )
 
 
@@ -136,61 +147,48 @@ def _links_in(found: DataFrame) -> DataFrame:
     return found.where("parent IS NOT NULL").select("node", "parent")
 
 
-def _candidates(left: pa.Array, right: pa.Array, segment: int, max_distance: int) -> np.ndarray:
-    """Which pairs have close codes and meet in no earlier segment, so that each counts once."""
-    left_keys, right_keys = (
-        side.field("keys").flatten().to_numpy().astype(np.uint32).reshape(len(side), -1).T
-        for side in (left, right)
-    )
-    is_new = left.field("node").to_numpy()[:, None] != right.field("node").to_numpy()
-    distances = np.zeros(is_new.shape, np.int32)
-    for number, (own, other) in enumerate(zip(left_keys, right_keys)):
-        flipped = np.bitwise_count(own[:, None] ^ other)
-        distances += flipped
-        if number < segment:
-            is_new &= flipped > PROBE_RADIUS
-            if not is_new.any():
-                break
-    return is_new & (distances <= max_distance)
+def _blocks(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    members, offsets = flattened(lists)
+    nodes = members.field("node").to_numpy()
+    words = members.field("sketch").flatten().to_numpy().view(np.uint64)
+    sketches = words.reshape(-1, SKETCH_WORDS)
+    return ((nodes[start:end], sketches[start:end].T) for start, end in pairwise(offsets))
 
 
 def _narrowed(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept_rows, lefts, rights = [], [], []
-        for row, segment in enumerate(batch["segment"].to_pylist()):
-            left, right = batch["left"][row].values, batch["right"][row].values
-            pairs = _candidates(left, right, segment, max_distance)
-            if pairs.any():
-                kept_rows.append(row)
-                lefts.append(left.filter(pairs.any(axis=1)))
-                rights.append(right.filter(pairs.any(axis=0)))
-        if kept_rows:
-            kept = batch.select(["segment", "is_same"]).take(kept_rows)
-            yield kept.append_column("left", _listed(lefts)).append_column("right", _listed(rights))
-
-
-def _listed(blocks: list[pa.Array]) -> pa.Array:
-    return as_lists(pa.concat_arrays(blocks), offsets_of([len(block) for block in blocks]))
+        meetings = []
+        about = (batch[name].to_pylist() for name in ("segment", "is_same"))
+        sides = (_blocks(batch[name]) for name in ("left", "right"))
+        for segment, is_same, (left, own), (right, other) in zip(*about, *sides):
+            distances = sum(np.bitwise_count(a[:, None] ^ b) for a, b in zip(own, other))
+            is_close = (distances <= max_distance) & (left[:, None] != right)
+            if is_close.any():
+                first = left[:0] if is_same else np.sort(left[is_close.any(axis=1)])
+                nodes = np.concatenate([first, np.sort(right[is_close.any(axis=0)])])
+                meetings.append({"segment": segment, "first_right": len(first), "nodes": nodes})
+        yield pa.RecordBatch.from_pylist(meetings, _MEETING)
 
 
 def _reranked(
-    max_distance: int, min_cosine: float, batches: Iterable[pa.RecordBatch]
+    quantiser: Quantiser, min_cosine: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Rows with a ``parent`` are links; the others count a node's ``partners`` in one meeting."""
     links = LinkBuffer()
     for batch in batches:
         counted, counts = [], []
-        for segment, first_right, members in zip(
-            batch["segment"].to_pylist(), batch["first_right"].to_pylist(), batch["all"]
-        ):
-            members = members.values
-            node, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
-            units = directions(members.field("vector"), len(members.field("vector")[0]))
+        about = (batch[name].to_pylist() for name in ("segment", "first_right"))
+        for segment, first_right, members in zip(*about, batch["all"]):
+            node, copies = (members.values.field(name).to_numpy() for name in ("node", "copies"))
+            vectors = members.values.field("vector")
+            units = directions(vectors, len(vectors[0]))
             left, right = slice(first_right or None), slice(first_right, None)
-            is_link = _candidates(members[left], members[right], segment, max_distance)
-            is_link &= units[left] @ units[right].T >= min_cosine
+            is_link = units[left] @ units[right].T >= min_cosine
+            # A pair counts only in the first segment in which it meets.
+            earlier = quantiser.keys(quantiser.bits(vectors))[:, :segment]
+            is_link &= (earlier[left, None] != earlier[None, right]).all(axis=2)
             if not first_right:
-                is_link = np.triu(is_link)
+                is_link = np.triu(is_link, 1)
             counted += [node[left], node[right]]
             counts += [is_link @ copies[right], copies[left] @ is_link]
             rows, columns = np.nonzero(is_link)

@@ -46,7 +46,7 @@ def neighbouring_blocks(
     crowded = scratch_table(sizes.where("blocks > 1"))
     blocks = (
         entries.join(crowded, bucket, "left")
-        .groupBy(*bucket, F.expr("pmod(xxhash64(member), nvl(blocks, 1)) AS block"))
+        .groupBy(*bucket, F.expr("nvl(pmod(xxhash64(member), blocks), 0) AS block"))
         .agg(F.expr("collect_list(member) AS right"))
     )
 

@@ -15,8 +15,9 @@ import pyarrow as pa
 
 from packhouse.llm.batches import as_lists, flattened, places
 
-# Keys are looked up with at most this many flipped bits.
-PROBE_RADIUS = 1
+# The beginning of a code travels with each of its keys, to rule out chance meetings on the spot.
+SKETCH_WORDS = 2
+_SKETCH_BITS = 64 * SKETCH_WORDS
 
 # Seen from a centre in their midst, near duplicates would point in all directions. A centre this
 # close to the origin is far from every unit vector.
@@ -28,7 +29,7 @@ _DISTANCE_MARGIN = 5
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Makes codes of ``segments`` keys. Near duplicates differ in ``max_distance`` bits at most."""
+    """Makes codes of ``segments`` keys. Near duplicates' sketches are within ``max_distance``."""
 
     centre: np.ndarray
     projection: np.ndarray
@@ -36,11 +37,21 @@ class Quantiser:
     segment_bits: int
     max_distance: int
 
-    def keys(self, vectors: pa.Array) -> pa.Array:
-        """The code of each vector, as a list of one integer per segment."""
-        bits = (directions(vectors, len(self.centre)) - self.centre) @ self.projection > 0
-        keys = bits.reshape(-1, self.segment_bits) @ (1 << np.arange(self.segment_bits))
-        return as_lists(keys, np.arange(len(vectors) + 1) * self.segments)
+    def bits(self, vectors: pa.Array) -> np.ndarray:
+        return (directions(vectors, len(self.centre)) - self.centre) @ self.projection > 0
+
+    def keys(self, bits: np.ndarray) -> np.ndarray:
+        """One integer for each code and segment."""
+        used = bits[:, : self.segments * self.segment_bits].reshape(len(bits), self.segments, -1)
+        return used @ (1 << np.arange(self.segment_bits))
+
+    def codes(self, vectors: pa.Array) -> pa.Array:
+        """The ``keys`` and the ``sketch`` of each vector."""
+        bits = self.bits(vectors)
+        parts = self.keys(bits), np.packbits(bits[:, :_SKETCH_BITS], axis=1).view(np.int64)
+        rows = np.arange(len(bits) + 1)
+        lists = [as_lists(part.ravel(), rows * part.shape[1]) for part in parts]
+        return pa.StructArray.from_arrays(lists, ["keys", "sketch"])
 
 
 def fit_quantiser(
@@ -57,16 +68,13 @@ def fit_quantiser(
     centre = mean * (_FARTHEST_CENTRE / max(np.linalg.norm(mean), _FARTHEST_CENTRE))
     points -= centre
 
-    flips = _flip_chance(min_cosine, np.linalg.norm(points, axis=1))
-    hits = sum(
-        math.comb(segment_bits, count) * flips**count * (1 - flips) ** (segment_bits - count)
-        for count in range(PROBE_RADIUS + 1)
-    )
-    segments = next(n for n in itertools.count(1) if ((1 - hits) ** n).mean() <= 1 - recall)
-    bits = segments * segment_bits
+    misses = 1 - (1 - _flip_chance(min_cosine, np.linalg.norm(points, axis=1))) ** segment_bits
+    segments = next(n for n in itertools.count(1) if (misses**n).mean() <= 1 - recall)
     worst = _flip_chance(min_cosine, 1 - np.linalg.norm(centre))
-    max_distance = bits * worst + _DISTANCE_MARGIN * math.sqrt(bits * worst * (1 - worst))
+    spread = math.sqrt(_SKETCH_BITS * worst * (1 - worst))
+    max_distance = _SKETCH_BITS * worst + _DISTANCE_MARGIN * spread
 
+    bits = max(segments * segment_bits, _SKETCH_BITS)
     components = np.linalg.eigh(points.T @ points).eigenvectors[:, -bits:]
     rotation = learn_rotation(points @ components, bits, iterations)
     return Quantiser(centre, components @ rotation, segments, segment_bits, math.ceil(max_distance))

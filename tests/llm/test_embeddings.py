@@ -81,6 +81,5 @@ def test_learning_lowers_the_quantisation_loss_and_stays_a_rotation():
 
 def test_bits_are_balanced_for_vectors_off_the_origin():
     vectors = pa.array(list(np.random.default_rng(0).normal(0.5, 1, (2000, 32))))
-    keys = fit_quantiser(vectors, 0.93, 0.99, 16).keys(vectors).flatten().to_numpy()
-    shares = (keys.reshape(2000, -1, 1) >> np.arange(16) & 1).mean(axis=0)
+    shares = fit_quantiser(vectors, 0.93, 0.99, 16).bits(vectors).mean(axis=0)
     assert np.abs(shares - 0.5).max() < 0.05
