@@ -77,7 +77,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(
         documents, id_column=id_column, text_column=text_column, **search
     )
-    duplicates = groups.toDF("id", "fingerprint", "component_id").where("id != component_id")
+    groups = groups.toDF("id", "fingerprint", "component_id")
+    duplicates = groups.where("id != component_id").select("id").distinct()
     rows = documents.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_column]))
     kept = rows.join(duplicates, "id", "left_anti").withColumn("copy", copy)
