@@ -32,18 +32,22 @@ def text_function(
     """
 
     def on_batch(texts, *others):
-        parts = slices(texts, slice_bytes)
-        columns = (texts, *others)
-        return pa.concat_arrays(compute(*(column[part] for column in columns)) for part in parts)
+        results = []
+        for part in slices(texts, slice_bytes):
+            results.append(compute(*(column[part] for column in (texts, *others))))
+            # Arrow and NumPy allocate separately, and neither can reuse what the other keeps.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     function = F.arrow_udf(on_batch, result_type)
     return lambda text, *others: function(text_of(text), *others)
 
 
 def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> list[slice]:
-    """Consecutive runs of whole texts, of about ``slice_bytes`` each."""
-    starts = utf8(texts)[1][:-1] + np.arange(len(texts))
-    cuts = np.flatnonzero(np.diff(starts // slice_bytes)) + 1
+    """The fewest even runs of whole texts that have about ``slice_bytes`` at most."""
+    offsets = utf8(texts)[1] + np.arange(len(texts) + 1)
+    count = offsets[-1] // slice_bytes + 1
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // (offsets[-1] // count + 1))) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
