@@ -40,6 +40,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def spread_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, dealt out to all cores if the table is too small to be split among them."""
+    documents, cores = read(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    is_small = documents.rdd.getNumPartitions() < cores
+    return documents.repartition(cores, "doc_id") if is_small else documents
+
+
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """Judges by text and size only: a language or a source is no reason to lose a document."""
     labels = read(spark, folder, "labels").where(~QUALITY_HOLD_OUT.applies)

@@ -107,11 +107,12 @@ def near_duplicate_embeddings(
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licences that each document states, and the sentences that state them."""
-    return scan_licenses(_texts(spark, folder)).drop("text")
+    texts = corpus.read(spark, folder, "documents").select("doc_id", "text")
+    return scan_licenses(texts).drop("text")
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.read(spark, folder, "documents").select("doc_id", "text")
+    return corpus.spread_documents(spark, folder).select("doc_id", "text")
 
 
 def _predictions(scored: DataFrame, hold_out: corpus.HoldOut, threshold: float) -> DataFrame:
