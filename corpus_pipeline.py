@@ -48,7 +48,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, passing Parquet tables from one to the next."""
-    docs = corpus.read(spark, sf_dir, "documents")
+    docs = corpus.spread_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
