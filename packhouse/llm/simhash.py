@@ -10,13 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.llm.batches import flattened, offsets_of, text_function
 from packhouse.llm.components import LINKS, LinkBuffer, with_component
 from packhouse.llm.hamming import BLOCK_SIZE, hamming_ball, neighbouring_blocks
 from packhouse.llm.words import split_words
+from packhouse.operators.ordering import best_per_key
+from packhouse.operators.skew import splittable
 from packhouse.sources.scratch import scratch_table
 
 # The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
@@ -73,16 +75,26 @@ def drop_near_duplicates(
 
     Rows that share an id are one document, and at most one of them stays. A row with a null id
     cannot be named as a duplicate, and always stays. ``search`` passes on the search's parameters.
+
+    The texts pass through one anti-join, which Spark can split on a hot or null id. Only the rows
+    of a repeated id are ranked, and each task hands on just its first.
     """
     groups = near_duplicate_groups(
         documents, id_column=id_column, text_column=text_column, **search
     )
-    groups = groups.toDF("id", "fingerprint", "component_id")
-    duplicates = groups.where("id != component_id").select("id").distinct()
+    affected = scratch_table(
+        groups.toDF("id", "fingerprint", "component_id")
+        .groupBy("id")
+        .agg(F.expr("any(id != component_id) AS is_duplicate"), F.expr("count(*) AS copies"))
+        .where("id IS NOT NULL AND (is_duplicate OR copies > 1)")
+        .drop("copies")
+    )
     rows = documents.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_column]))
-    kept = rows.join(duplicates, "id", "left_anti").withColumn("copy", copy)
-    return kept.where("copy = 1 OR id IS NULL").select("row.*")
+    kept = rows.join(affected, "id", "left_anti").select("row.*")
+    if (repeated := affected.where("NOT is_duplicate")).isEmpty():
+        return kept
+    copies = rows.join(repeated, "id", "left_semi").withColumn("text", F.col("row")[text_column])
+    return kept.union(best_per_key(splittable(copies, "id"), "id", "text", 1).select("row.*"))
 
 
 def _links(nodes: DataFrame, max_distance: int, segments: int, block_size: int) -> DataFrame:

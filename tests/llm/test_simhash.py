@@ -70,17 +70,18 @@ def test_no_link_is_missed_or_invented(scattered_spark, monkeypatch, max_distanc
     assert bag(found) == expected_groups(range(len(prints)), prints, max_distance)
 
 
-def test_crowded_key_is_cut_into_blocks_and_every_pair_meets_once(spark):
+@pytest.mark.parametrize("radius", [0, 1])
+def test_crowded_key_is_cut_into_blocks_and_every_pair_meets_once(spark, radius):
     keys = [0] * 60 + [1] * 25 + [3, 4, 7, 7]
     rows = [(member, [key]) for member, key in enumerate(keys)]
     items = spark.createDataFrame(rows, "member int, keys array<bigint>")
     met = Counter()
-    for row in neighbouring_blocks(items, [hamming_ball(3, 1)], block_size=8).collect():
+    for row in neighbouring_blocks(items, [hamming_ball(3, radius)], block_size=8).collect():
         assert max(len(row.left), len(row.right)) <= 16
         pairs = combinations(row.left, 2) if row.is_same else product(row.left, row.right)
         met.update(tuple(sorted(pair)) for pair in pairs)
     pairs = combinations(range(len(keys)), 2)
-    assert met == Counter((a, b) for a, b in pairs if (keys[a] ^ keys[b]).bit_count() <= 1)
+    assert met == Counter((a, b) for a, b in pairs if (keys[a] ^ keys[b]).bit_count() <= radius)
 
 
 def test_long_chain_across_partitions_is_one_component(scattered_spark):
@@ -102,5 +103,16 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(kept) == bag((*row, "id", "row", "copy") for row in rows)
 
 
+def test_rows_of_a_hot_id_are_reduced_before_they_are_shuffled(scattered_spark, capsys):
+    table = scattered_spark.range(900, numPartitions=3).selectExpr(
+        "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS doc_id", "string(1000 + id) AS text"
+    )
+    kept = simhash.drop_near_duplicates(table)
+    others = [(n if n % 3 == 1 else None, str(1000 + n)) for n in range(900) if n % 3]
+    assert bag(kept) == bag([(-1, "1000"), *others])
+    kept.explain()
+    assert "row_number(), 1, Partial" in capsys.readouterr().out
+
+
 def test_empty_table_gives_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
