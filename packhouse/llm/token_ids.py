@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, chain
 
@@ -12,6 +13,7 @@ import pyarrow as pa
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from packhouse.llm.batches import (
     as_lists,
@@ -20,7 +22,8 @@ from packhouse.llm.batches import (
     offsets_of,
     per_worker,
     places,
-    text_function,
+    slices,
+    text_of,
     utf8,
 )
 from packhouse.llm.vocabulary import tokenizer_file
@@ -28,6 +31,8 @@ from packhouse.llm.words import DistinctWords
 
 ID_BYTES = 4
 
+_PIECE = "piece int, start bigint, length bigint, ids binary"
+
 # Larger slices repeat more words, and need more memory.
 _SLICE_BYTES = 16 << 20
 
@@ -61,13 +66,18 @@ def token_pieces(
     definition = tokenizer_file(tokenizer_json).read_text(encoding="utf-8")
     encoder = per_worker(documents.sparkSession, partial(BatchEncoder, definition))
 
-    def pieces_of(texts: pa.Array) -> pa.Array:
-        return _cut(encoder().encode(texts), max_tokens, end_id)
+    def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, texts = batch.columns
+            for part in slices(texts, _SLICE_BYTES):
+                for encoded in encoder().encode_in_slices(texts[part]):
+                    yield _cut(owners, encoded, max_tokens, end_id)
+                    owners = owners[len(encoded) :]
+                pa.default_memory_pool().release_unused()
 
-    result_type = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-    pieces = text_function(pieces_of, result_type, _SLICE_BYTES)(text_column)
-    # There is always a piece; a plain inline would make Spark tokenize once more to check that.
-    return documents.select(id_column, F.inline_outer(pieces))
+    rows = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+    columns = StructType([rows.schema["id"], *StructType.fromDDL(_PIECE)])
+    return rows.mapInArrow(pieces_of, columns).withColumnRenamed("id", id_column)
 
 
 class BatchEncoder:
@@ -87,8 +97,12 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text, without added special tokens."""
+        return pa.concat_arrays(list(self.encode_in_slices(texts)))
+
+    def encode_in_slices(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """``encode`` for a few consecutive texts at a time: their ids are bulkier than they are."""
         if self._token_bytes is None:
-            return as_lists(*self._ask_library(texts))
+            return (as_lists(*self._ask_library(texts[part])) for part in slices(texts))
         distinct = DistinctWords(texts, _word_breaks)
         data, offsets = utf8(distinct.words)
         # Words are handed over in long strings, parted only where they would run together.
@@ -96,7 +110,7 @@ class BatchEncoder:
         is_cut[::_WORDS_PER_STRING] = True
         ids, _ = self._ask_library(cut_bytes(data, offsets[is_cut]).cast(pa.string()))
         first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return distinct.per_text(as_lists(ids, first_ids))
+        return distinct.per_text_in_slices(as_lists(ids, first_ids))
 
     def _ask_library(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.empty(0, np.uint32)], []
@@ -134,7 +148,8 @@ def _word_breaks(data: np.ndarray) -> np.ndarray:
     return spaces[~np.isin(before, _WIDE_SPACE_ENDINGS)]
 
 
-def _cut(encoded: pa.Array, max_tokens: int, end_id: int) -> pa.Array:
+def _cut(owners: pa.Array, encoded: pa.Array, max_tokens: int, end_id: int) -> pa.RecordBatch:
+    """One row per piece. ``owners`` begins with the document ids of the ``encoded`` texts."""
     ids, offsets = flattened(encoded)
     ids = np.insert(ids.to_numpy(), offsets[1:], end_id).astype("<u4", copy=False)
     sizes = np.diff(offsets) + 1
@@ -143,6 +158,5 @@ def _cut(encoded: pa.Array, max_tokens: int, end_id: int) -> pa.Array:
     end = sizes[text] - (counts[text] - 1 - piece) * max_tokens
     start = np.maximum(end - max_tokens, 0)
     content = cut_bytes(ids, ID_BYTES * offsets_of(end - start))
-    fields = [piece.astype(np.int32), start, end - start, content]
-    pieces = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids"])
-    return as_lists(pieces, offsets_of(counts))
+    columns = [owners.take(text), piece.astype(np.int32), start, end - start, content]
+    return pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])

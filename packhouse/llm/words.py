@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from packhouse.llm.batches import as_lists, cut_bytes, flattened, places, utf8
+from packhouse.llm.batches import as_lists, cut_bytes, flattened, places, slices, utf8
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -84,20 +84,37 @@ def mix(values: np.ndarray) -> np.ndarray:
 class DistinctWords:
     """The distinct ``words`` into which texts fall when cut at the ``breaks`` in their bytes.
 
-    A tokenizer that never merges across those breaks need only see each of them once.
+    A tokenizer that never merges across those breaks need only see each of them once. All texts
+    share one dictionary, but are cut and joined slice by slice, which keeps the work arrays small.
     """
 
     def __init__(self, texts: pa.Array, breaks: Callable[[np.ndarray], np.ndarray]):
-        data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, np.bool_)
-        is_cut[offsets] = is_cut[breaks(data)] = True
-        cuts = np.flatnonzero(is_cut)
-        coded = cut_bytes(data, cuts).dictionary_encode()
-        self.words = coded.dictionary.cast(pa.string())
-        self._occurrences = coded.indices
-        self._first_words = np.searchsorted(cuts, offsets)
+        words, self._first_words = zip(*(_cut_at(breaks, texts[part]) for part in slices(texts)))
+        coded = pa.chunked_array(words).dictionary_encode()
+        dictionary = coded.chunk(0).dictionary if len(coded) else words[0]
+        self.words = dictionary.cast(pa.string())
+        self._occurrences = pa.chunked_array([part.indices for part in coded.chunks], pa.int32())
 
     def per_text(self, per_word: pa.Array) -> pa.Array:
         """Given a list for each distinct word, those of each text's words joined in order."""
-        values, offsets = flattened(per_word.take(self._occurrences))
-        return as_lists(values, offsets[self._first_words])
+        return pa.concat_arrays(list(self.per_text_in_slices(per_word)))
+
+    def per_text_in_slices(self, per_word: pa.Array) -> Iterator[pa.Array]:
+        """``per_text`` for a few consecutive texts at a time."""
+        done = 0
+        for first_words in self._first_words:
+            occurrences = self._occurrences.slice(done, first_words[-1]).combine_chunks()
+            values, offsets = flattened(per_word.take(occurrences))
+            yield as_lists(values, offsets[first_words])
+            done += len(occurrences)
+
+
+def _cut_at(
+    breaks: Callable[[np.ndarray], np.ndarray], texts: pa.Array
+) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in order, and the offsets that bound each text among them."""
+    data, offsets = utf8(texts)
+    is_cut = np.zeros(len(data) + 1, np.bool_)
+    is_cut[offsets] = is_cut[breaks(data)] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
