@@ -22,7 +22,6 @@ from packhouse.llm.batches import flattened
 from packhouse.llm.components import LINKS, LinkBuffer, with_component
 from packhouse.llm.hamming import BLOCK_SIZE, hamming_ball, neighbouring_blocks
 from packhouse.llm.quantisation import SKETCH_WORDS, Quantiser, directions, fit_quantiser
-from packhouse.operators.skew import per_key
 from packhouse.sources.scratch import scratch_table
 
 _IS_COMPARABLE = """
@@ -87,7 +86,7 @@ def near_duplicate_vectors(
     rerank = partial(_reranked, quantiser, min_cosine)
     found = scratch_table(candidates.mapInArrow(rerank, f"{LINKS}, partners bigint"))
 
-    partners = per_key(found.where("partners > 0"), ["node"], "sum(partners) AS partners")
+    partners = found.where("partners > 0").groupBy("node").agg(F.expr("sum(partners) AS partners"))
     counted = nodes.join(partners, "node", "left").selectExpr(
         "digest", "node", "nvl(partners, 0) + copies - 1 AS n_links"
     )

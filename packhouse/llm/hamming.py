@@ -40,16 +40,40 @@ def neighbouring_blocks(
     The items of a key form one block, or several of about ``block_size`` if there are more: a
     crowded key is spread over many tasks, and none of its items is left out.
     """
+    blocks, crowded = _in_blocks(items, scope, block_size)
+    if any(map(any, balls)):
+        return _probed(blocks, crowded, balls, scope)
+
+    # Where keys must be equal, the only block of a key meets just itself, which takes no join.
+    alone = blocks.where("blocks IS NULL AND size(right) > 1").selectExpr(
+        "segment", "true AS is_same", "right AS left", "right"
+    )
+    if crowded.isEmpty():
+        return alone
+    return alone.unionByName(_probed(blocks.where("blocks IS NOT NULL"), crowded, balls, scope))
+
+
+def _in_blocks(
+    items: DataFrame, scope: Sequence[str], block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of each block as ``right``, and the number of ``blocks`` of each crowded key."""
     bucket = [*scope, "segment", "key"]
     entries = items.selectExpr(*scope, "posexplode(keys) AS (segment, key)", "member")
     sizes = entries.groupBy(*bucket).agg(F.expr(f"ceil(count(*) / {block_size:d}) AS blocks"))
     crowded = scratch_table(sizes.where("blocks > 1"))
     blocks = (
         entries.join(crowded, bucket, "left")
-        .groupBy(*bucket, F.expr("nvl(pmod(xxhash64(member), blocks), 0) AS block"))
+        .groupBy(*bucket, "blocks", F.expr("nvl(pmod(xxhash64(member), blocks), 0) AS block"))
         .agg(F.expr("collect_list(member) AS right"))
     )
+    return blocks, crowded
+
 
+def _probed(
+    blocks: DataFrame, crowded: DataFrame, balls: Sequence[Sequence[int]], scope: Sequence[str]
+) -> DataFrame:
+    """Join each block to itself, its key's later blocks, and those of the higher keys near it."""
+    bucket, blocks = [*scope, "segment", "key"], blocks.drop("blocks")
     masks = ", ".join(f"array({', '.join(f'{mask}L' for mask in ball)})" for ball in balls)
     probes = (
         blocks.selectExpr("*", f"explode(array({masks})[segment]) AS mask")
