@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.text import collated, folded, matches, mentions
 from packhouse.operators.ordering import number_rows, number_within, with_preceding
-from packhouse.operators.skew import per_key
+from packhouse.operators.skew import per_key, summarised
 from packhouse.registry import Registry
 from packhouse.sources.scratch import checkpoint
 
@@ -159,7 +159,7 @@ def version_packages(registry: Registry) -> DataFrame:
 
 def version_counts(registry: Registry) -> DataFrame:
     """The number of ``versions`` of each ``package_id`` that has any."""
-    return per_key(registry.versions, ["package_id"], "count(*) AS versions")
+    return summarised(registry.versions, ["package_id"], "count(*) AS versions")
 
 
 def version_currency(registry: Registry) -> DataFrame:

@@ -24,7 +24,7 @@ from packhouse.operators.graph import (
     reverse,
     strong_components,
 )
-from packhouse.operators.skew import per_key, settled_keys, splittable, stacked
+from packhouse.operators.skew import per_key, settled_keys, splittable, stacked, summarised
 from packhouse.registry import Registry
 from packhouse.schema import DEPENDENCIES
 from packhouse.sources.scratch import checkpoint, scratch_table
@@ -177,7 +177,7 @@ def package_blast_radius(registry: Registry) -> DataFrame:
     counts, packages = scratch_table(stacked(parts)), registry.packages.select("package_id")
     shared = with_unit(packages).join(counts.where("package_id IS NULL").drop("package_id"), "unit")
     sums = (f"sum({name}) AS {name}" for name in ("dependent_versions", "environments"))
-    totals = per_key(stacked([shared, counts]), ["package_id"], *sums)
+    totals = summarised(stacked([shared, counts]), ["package_id"], *sums)
     return packages.join(totals, "package_id", "left").fillna(0)
 
 

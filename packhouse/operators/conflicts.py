@@ -11,7 +11,7 @@ from packhouse.functions.text import collated
 from packhouse.operators.catalog import named_versions
 from packhouse.operators.feeds import requests_to
 from packhouse.operators.graph import connected_components
-from packhouse.operators.skew import linked_within, per_key
+from packhouse.operators.skew import linked_within, per_key, splittable, summarised
 from packhouse.registry import Registry
 from packhouse.schema import CONFLICTS
 from packhouse.sources.scratch import scratch_table
@@ -102,7 +102,7 @@ def blockers(registry: Registry, wanted: DataFrame) -> DataFrame:
     blocked = linked_within(
         wanted, installed, rivals(registry.conflicts), ["env_id"], ("version_id", "rival_id")
     )
-    return per_key(
+    return summarised(
         blocked,
         ["env_id", "version_id"],
         "count(*) AS blockers",
@@ -115,7 +115,7 @@ def conflicting_requests(registry: Registry, requests: DataFrame) -> DataFrame:
     asked = requests_to(requests, "INSTALL")
     blocked = blockers(registry, asked.select("env_id", "version_id").distinct())
     return (
-        asked.join(blocked, ["env_id", "version_id"])
+        asked.join(splittable(blocked, "version_id"), ["env_id", "version_id"])
         .selectExpr("seq", *blocked.columns, "'CONFLICT' AS reason")
         .distinct()
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from packhouse.operators.catalog import named_versions, version_counts, version_packages
 from packhouse.operators.conflicts import rivals
+from packhouse.operators.skew import splittable
 from packhouse.registry import Registry
 
 # Node sizes in the drawn graph: a package grows by one for each dependent, up to a limit.
@@ -94,7 +95,8 @@ def uninstallable_versions(registry: Registry) -> DataFrame:
         .groupBy("version_id", "required_package_id")
         .agg(F.expr("count(*) AS ruled_out"))
     )
-    offered = version_counts(registry).toDF("required_package_id", "versions")
+    counts = splittable(version_counts(registry), "package_id")
+    offered = counts.toDF("required_package_id", "versions")
     return (
         requirements(registry)
         .join(registry.versions, "version_id", "left_semi")

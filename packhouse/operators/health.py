@@ -19,7 +19,7 @@ from packhouse.operators.conflicts import active_pairs, blockers, rivals
 from packhouse.operators.dependencies import requirements
 from packhouse.operators.environments import holdings
 from packhouse.operators.feeds import requests_to
-from packhouse.operators.skew import linked_within, per_key, splittable
+from packhouse.operators.skew import linked_within, splittable, summarised
 from packhouse.registry import Registry
 from packhouse.schema import INSTALLS
 from packhouse.sources.scratch import checkpoint, scratch_table
@@ -83,7 +83,7 @@ def upgrade_plan(registry: Registry) -> DataFrame:
         outdated.select("env_id", "newest_version_id", "version_id").toDF(*INSTALLS.key, "replaced")
     )
     targets = upgrades.select(*INSTALLS.key).distinct()
-    gaps = per_key(missing_dependencies(registry, targets), INSTALLS.key, "count(*) AS gaps")
+    gaps = summarised(missing_dependencies(registry, targets), INSTALLS.key, "count(*) AS gaps")
     status = """CASE WHEN is_installed THEN 'ALREADY_INSTALLED'
                      WHEN blockers > 1 OR first_blocker_id != replaced THEN 'CONFLICT'
                      WHEN gaps > 0 THEN 'NEEDS_PACKAGES'
@@ -113,7 +113,7 @@ def missing_dependency_fixes(registry: Registry) -> DataFrame:
     gaps = scratch_table(_gaps(registry))
     ranked = checkpoint(
         versions_by_preference(registry)
-        .join(version_counts(registry), "package_id")
+        .join(splittable(version_counts(registry), "package_id"), "package_id")
         .withColumnRenamed("package_id", "required_package_id")
     )
     blocked = linked_within(

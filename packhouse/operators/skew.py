@@ -49,11 +49,19 @@ def splittable(frame: DataFrame, key: str) -> DataFrame:
     return frame.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
-def per_key(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """One ``splittable`` row per key, with the SQL ``aggregates``."""
+def summarised(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """One row per key, with the SQL ``aggregates``, for joining to rows whose key is unique.
+
+    Such a join cannot be skewed, and reuses the grouping's shuffle.
+    """
     if not aggregates:
-        return splittable(frame.select(*keys).distinct(), keys[-1])
-    return splittable(frame.groupBy(*keys).agg(*map(F.expr, aggregates)), keys[-1])
+        return frame.select(*keys).distinct()
+    return frame.groupBy(*keys).agg(*map(F.expr, aggregates))
+
+
+def per_key(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """``summarised`` and ``splittable``, for joining to rows in which the key may be hot."""
+    return splittable(summarised(frame, keys, *aggregates), keys[-1])
 
 
 def linked_within(

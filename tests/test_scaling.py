@@ -73,6 +73,14 @@ def test_join_with_an_aggregate_is_split_on_a_hot_key(spark, capsys):
     assert "skew=true" in executed_plan(joined, capsys)
 
 
+def test_join_with_unique_keys_reuses_the_shuffle_of_an_aggregate(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = session.range(40, numPartitions=2).toDF("key")
+    keys.join(skew.summarised(lopsided(session), ["key"], "count(*) AS size"), "key").explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_a_hub_in_every_group_is_not_multiplied_by_its_links(spark):
     # Following the hub's links from its own side would take 40 billion rows.
     size = 200_000
