@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from packhouse.llm import packing
+from packhouse.llm import packing, words
+from packhouse.llm.batches import slices
 from packhouse.llm.jobs import PACKING_TOKENIZER
 from packhouse.llm.token_ids import BatchEncoder, token_pieces
 from packhouse.llm.vocabulary import tokenizer_file
@@ -75,6 +77,20 @@ def test_encoding_distinct_words_equals_encoding_texts(encoder, byte_library, te
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_slices_share_their_words_even_if_some_slices_have_none(encoder, byte_library, monkeypatch):
+    monkeypatch.setattr(words, "slices", partial(slices, slice_bytes=4))
+    texts = [*[""] * 9, prose(1), *[""] * 9, prose(2), "a", prose(1), ""]
+    expected = [byte_library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_pieces_keep_their_document_across_slices(spark):
+    sizes = [700_000, 0, 800_000, 3, 900_000]
+    table = documents(spark, [" a" * tokens for tokens in sizes]).coalesce(1)
+    totals = token_pieces(table, PACKING_TOKENIZER).groupBy("doc_id").sum("length")
+    assert bag(totals) == bag((doc_id, tokens + 1) for doc_id, tokens in enumerate(sizes))
+
+
 def test_other_kinds_of_tokenizer_see_whole_texts():
     definition = tokenizer_file("word_bpe_49k.json").read_text()
     library, texts = tokenizers.Tokenizer.from_str(definition), [prose(1), "", "A  b\n"]
