@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.llm.batches import text_of
+from packhouse.operators.ordering import number_rows
+from packhouse.operators.skew import per_key, settled_keys
 
 OPEN, TEXT, NEXT, CLOSE = "<turn>", "<text>", "<next>", "</turn>\n"
 
@@ -27,11 +29,13 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    The result has ``conv_id``, ``segment``, the ``formatted`` text and its ``loss_spans``: the
-    ``start`` (from 0) and ``length``, in code points, of each text of the ``learnt_role``.
+    The result has ``conv_id``, ``segment``, ``page``, the ``formatted`` text and ``loss_spans``:
+    the ``start`` (from 0) and ``length``, in code points, of each text of the ``learnt_role``.
 
     A segment covers ``segment_turns`` turn numbers, so nearly every conversation is one row, while
-    an endless one is spread over many rows and tasks. Its segments, joined in order, are its text.
+    an endless one is spread over many rows and tasks. Where tied or missing numbers put more turns
+    than that into a segment, it runs on from page 0 to further pages. So no row holds more than
+    ``segment_turns`` turns, and a conversation's rows, by segment and page, join up to its text.
 
     A null role or text is empty. Turns without a number come last, and ties are ordered by role and
     text. Repeated rows are all kept. Rows with a null ``conv_id`` form one conversation, and an
@@ -44,12 +48,15 @@ def format_conversations(
         text_of("text").alias("text"),
     )
     segment = F.expr(f"nvl(bigint(turn) DIV {segment_turns:d}, {2**63 - 1}L) AS segment")
-    ordered = turns.groupBy("conv_id", segment).agg(F.sort_array(F.collect_list(turn)).alias("all"))
+    rows = turns.select(F.struct("conv_id", segment).alias("key"), turn.alias("turn"))
+    pages = _with_page(rows, segment_turns).groupBy("key.conv_id", "key.segment", "page")
+    ordered = pages.agg(F.sort_array(F.collect_list("turn")).alias("all"))
     blocks = _merged_by_role(F.col("all"))
     parts = F.flatten(F.transform(blocks, lambda block: _parts(block, learnt_role)))
-    return ordered.select("conv_id", "segment", parts.alias("parts")).select(
+    return ordered.withColumn("parts", parts).select(
         "conv_id",
         "segment",
+        "page",
         F.array_join("parts.text", "").alias("formatted"),
         _loss_spans(F.col("parts")).alias("loss_spans"),
     )
@@ -84,6 +91,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _REST_OF_MARKER, "<")
 
 
+def _with_page(rows: DataFrame, page_turns: int) -> DataFrame:
+    """Add each turn's ``page``. Only overfull segments go through a distributed sort."""
+    sizes = rows.groupBy("key").count()
+    overfull = settled_keys(sizes.where(f"count > {page_turns:d}").select("key"))
+    on_first_page = rows.selectExpr("*", "0L AS page")
+    if overfull is None:
+        return on_first_page
+    numbered = number_rows(rows.join(overfull, "key", "left_semi"), ["key", "turn"], "place")
+    paged = numbered.join(per_key(numbered, ["key"], "min(place) AS start"), "key").selectExpr(
+        *rows.columns, f"(place - start) DIV {page_turns:d} AS page"
+    )
+    return on_first_page.join(overfull, "key", "left_anti").unionByName(paged)
+
+
 def _merged_by_role(turns: Column) -> Column:
     def add(blocks: Column, turn: Column) -> Column:
         last = F.try_element_at(blocks, F.lit(-1))

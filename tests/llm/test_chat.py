@@ -51,10 +51,14 @@ def test_any_turns_are_read_back_exactly(spark, segment_turns):
 
     table = spark.createDataFrame(rows, COLUMNS).withColumns({"all": F.lit(1), "segment": F.lit(1)})
     read_back = format_conversations(table, segment_turns=segment_turns).select(
-        "conv_id", "segment", read_turns("formatted"), masked_text("formatted", "loss_spans")
+        "conv_id",
+        F.struct("segment", "page"),
+        read_turns("formatted"),
+        masked_text("formatted", "loss_spans"),
     )
     turns, learnt = defaultdict(list), defaultdict(str)
     for conv_id, _, some_turns, some_text in sorted(read_back.collect(), key=lambda row: row[1]):
+        assert len(some_turns) <= segment_turns
         turns[conv_id] += map(tuple, some_turns)
         learnt[conv_id] += some_text
     assert turns == expected
@@ -62,8 +66,9 @@ def test_any_turns_are_read_back_exactly(spark, segment_turns):
         assert learnt[conv_id] == "".join(text for role, text in said if role == "assistant")
 
 
-def test_an_endless_conversation_is_spread_over_rows(spark):
-    turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'user' role", "'hi' text")
+@pytest.mark.parametrize("number", ["id", "0", "int(NULL)"])
+def test_an_endless_conversation_is_spread_over_rows(spark, number):
+    turns = spark.range(5000).selectExpr("1 conv_id", f"{number} turn", "'user' role", "'hi' text")
     sizes = format_conversations(turns).select(F.size(read_turns("formatted"))).collect()
     assert sorted(size for (size,) in sizes) == [904, *[1024] * 4]
 
