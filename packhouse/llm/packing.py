@@ -22,7 +22,8 @@ from packhouse.llm.token_ids import token_pieces
 from packhouse.operators.ordering import number_rows
 from packhouse.sources.scratch import scratch_table
 
-_BROADCAST_PLACEMENTS = 300_000
+# A plan has at most two rows of seven numbers for each placement.
+_BROADCAST_PLACEMENTS = 150_000
 
 
 class Placement(NamedTuple):
@@ -49,16 +50,9 @@ def pack(
     fits = f"IF(length BETWEEN 1 AND {max_tokens:d}, bigint(length), NULL) AS length"
     rows = scratch_table(pieces.drop("sequence_id", "offset").selectExpr(fits, "struct(*) AS row"))
     histogram = dict(rows.where("length IS NOT NULL").groupBy("length").count().collect())
-    placements = np.array(list(best_fit(histogram, max_tokens)), np.int64)
-    columns = placements.reshape(-1, len(Placement._fields)).T
-    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-    if len(placements) <= _BROADCAST_PLACEMENTS:
-        plan = F.broadcast(plan)
-
     order = [F.desc_nulls_last("length"), *(F.col("row")[name] for name in tie_order)]
-    ranked = number_rows(rows, order, "rank").withColumnRenamed("length", "own_length")
-    in_run = F.expr("own_length = length AND rank - first_rank BETWEEN 0 AND count - 1")
-    return ranked.join(plan, in_run, "left").selectExpr(
+    ranked = number_rows(rows, order, "rank").drop("length")
+    return _with_placement(ranked, list(best_fit(histogram, max_tokens))).selectExpr(
         "row.*",
         "first_bin + (rank - first_rank) DIV per_bin AS sequence_id",
         "first_offset + (rank - first_rank) % per_bin * length AS offset",
@@ -116,6 +110,23 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[Placement]
             rank, waiting = rank + used * per_bin, waiting - used * per_bin
 
 
+def _with_placement(ranked: DataFrame, placements: Sequence[Placement]) -> DataFrame:
+    """Add the placement whose run holds each ``rank``, or nulls if there is none.
+
+    The ranks are cut into as many equal stretches as there are placements, and joined by stretch.
+    A piece thus meets two placements on average, and a common length is no hot key.
+    """
+    table = np.array(placements, np.int64).reshape(-1, len(Placement._fields))
+    plan = ranked.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, table.T))))
+    size = sum(placement.count for placement in placements) // max(len(placements), 1) + 1
+    stretches = f"sequence(first_rank DIV {size}L, (first_rank + count - 1) DIV {size}L)"
+    plan = plan.selectExpr("*", f"explode({stretches}) AS stretch")
+    if len(placements) <= _BROADCAST_PLACEMENTS:
+        plan = F.broadcast(plan)
+    in_run = f"rank DIV {size}L = stretch AND rank - first_rank BETWEEN 0 AND count - 1"
+    return ranked.join(plan, F.expr(in_run), "left")
+
+
 class _OpenBins:
     """Runs of bins by remaining capacity, under a segment tree of the most room in each range."""
 

@@ -145,3 +145,15 @@ def test_odd_pieces_and_columns(spark):
     packed = packing.pack(pieces.withColumns(in_the_way), 10)
     places = [(1, 0), (1, 5), (0, 0), *[(None, None)] * 3]
     assert bag(packed) == bag((*row, "x", "x", "x", *place) for row, place in zip(rows, places))
+
+
+@pytest.mark.parametrize("broadcast_placements", [0, 1000])
+def test_a_common_length_fills_the_gaps_of_many_runs(spark, monkeypatch, broadcast_placements):
+    monkeypatch.setattr(packing, "_BROADCAST_PLACEMENTS", broadcast_placements)
+    lengths = [*[64] * 500, *range(33, 63), *range(33, 63), *[2] * 700]
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate([None, 65, *lengths])]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint")
+    packed = packing.pack(pieces, 64).orderBy("doc_id")
+    places = packed.select("sequence_id", "offset", "length").collect()
+    assert places[:2] == [(None, None, None), (None, None, 65)]
+    assert gapless_loads(places[2:]) == best_fit_loads(lengths, 64)
