@@ -270,14 +270,17 @@ def _growing_paths(edges: DataFrame, with_via: bool) -> Iterator[tuple[DataFrame
     A shortest path longer than n edges starts with one of exactly n, so only those are extended.
     Extending them by all known paths doubles the length. In a dense graph that would find each
     path many times over, so there they are extended by single edges.
+
+    A checkpoint holds only its pass's new pairs. The occasional table gathers all of them again,
+    which keeps the plan short.
     """
     paths, via, best = edges.selectExpr("*", "1 AS distance"), [], ["min(distance) AS distance"]
     if with_via:
         paths, via = paths.selectExpr("*", "src AS via"), ["via"]
         best.append("min(struct(distance, via)).via AS via")
-    single_edges, length = paths, 1
+    single_edges, newest, length = paths, paths, 1
     for keep in passes():
-        longest = paths.where(f"distance = {length}").selectExpr("src", "dst AS middle")
+        longest = newest.where(f"distance = {length}").selectExpr("src", "dst AS middle")
         known, rows_to_double = (
             stacked([longest, paths.selectExpr("src AS middle", "dst")])
             .groupBy("middle")
@@ -291,7 +294,12 @@ def _growing_paths(edges: DataFrame, with_via: bool) -> Iterator[tuple[DataFrame
         longer = longest.join(onward, "middle").selectExpr(
             "src", "dst", f"distance + {length} AS distance", *via
         )
-        paths = keep(paths.unionByName(longer).groupBy("src", "dst").agg(*map(F.expr, best)))
+        merged = paths.unionByName(longer).groupBy("src", "dst").agg(*map(F.expr, best))
+        if keep is checkpoint:
+            newest = keep(merged.where(f"distance > {length}"))
+            paths = paths.unionByName(newest)
+        else:
+            paths = newest = keep(merged)
         length += length if is_sparse else 1
 
 
