@@ -10,6 +10,7 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,11 @@ ID_BYTES = 4
 _PIECE = "piece int, start bigint, length bigint, ids binary"
 
 # Larger slices repeat more words, and need more memory.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
+
+# A worker remembers the ids of the words that it saw last, up to this many bytes of words.
+_KNOWN_BYTES = 6 << 20
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 
 # The library is fastest on strings of moderate length, and bulky while it holds their encodings.
 _WORDS_PER_STRING = 128
@@ -88,6 +93,7 @@ class BatchEncoder:
         self._library = library = tokenizers.Tokenizer.from_str(definition)
         library.no_truncation()
         library.no_padding()
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
         self._token_bytes = None
         if _works_word_by_word(json.loads(definition)):
             sizes = {number: len(token) for token, number in library.get_vocab().items()}
@@ -104,13 +110,32 @@ class BatchEncoder:
         if self._token_bytes is None:
             return (as_lists(*self._ask_library(texts[part])) for part in slices(texts))
         distinct = DistinctWords(texts, _word_breaks)
-        data, offsets = utf8(distinct.words)
+        return distinct.per_text_in_slices(self._ids_of(distinct.words))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word; those of recent calls aren't encoded again."""
+        found = pc.index_in(self._known["word"], words)
+        recalled = found.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), recalled)
+        new_words = words.take(unknown)
+        latest_first = pa.concat_batches(
+            [
+                self._known.filter(found.is_valid()),
+                pa.record_batch([new_words, self._encode_words(new_words)], schema=_KNOWN),
+                self._known.filter(found.is_null()),
+            ]
+        )
+        ends = utf8(latest_first["word"])[1][1:]
+        self._known = latest_first[: np.searchsorted(ends, _KNOWN_BYTES)]
+        return latest_first["ids"].take(np.argsort(np.concatenate([recalled, unknown])))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = utf8(words)
         # Words are handed over in long strings, parted only where they would run together.
         is_cut = ~np.isin(offsets, _word_breaks(data), kind="table")
         is_cut[::_WORDS_PER_STRING] = True
         ids, _ = self._ask_library(cut_bytes(data, offsets[is_cut]).cast(pa.string()))
-        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return distinct.per_text_in_slices(as_lists(ids, first_ids))
+        return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _ask_library(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.empty(0, np.uint32)], []

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from packhouse.llm import packing, words
+from packhouse.llm import packing, token_ids, words
 from packhouse.llm.batches import slices
 from packhouse.llm.jobs import PACKING_TOKENIZER
 from packhouse.llm.token_ids import BatchEncoder, token_pieces
@@ -84,6 +84,17 @@ def test_slices_share_their_words_even_if_some_slices_have_none(encoder, byte_li
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("known_bytes", [0, 60, 10_000])
+def test_ids_are_the_same_whichever_words_are_remembered(
+    encoder, byte_library, monkeypatch, known_bytes
+):
+    monkeypatch.setattr(token_ids, "_KNOWN_BYTES", known_bytes)
+    for texts in ([prose(1)], [prose(1)], [""], ["x" * 200, prose(2)], [prose(3), prose(1)]):
+        expected = [byte_library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+        assert len("".join(encoder._known["word"].to_pylist()).encode()) <= known_bytes
+
+
 def test_pieces_keep_their_document_across_slices(spark):
     sizes = [700_000, 0, 800_000, 3, 900_000]
     table = documents(spark, [" a" * tokens for tokens in sizes]).coalesce(1)
