@@ -103,6 +103,9 @@ def lookalike_package_names(registry: Registry) -> DataFrame:
     A name is filed under every way of cutting it in two, with and without dropping the character
     at the cut. Names meet under a cut only if they are at most one edit apart there, so the work
     is that of the names' length plus the pairs returned.
+
+    Every join is a merge join. Spark estimates the cuts to be no larger than the names that they
+    come from, and would otherwise gather them all in one process to broadcast them.
     """
     named = checkpoint(
         registry.packages.select("package_id", "package_name", folded("package_name").alias("name"))
@@ -119,11 +122,13 @@ def lookalike_package_names(registry: Registry) -> DataFrame:
 
     shortened = cuts(dropped=1)
     partners = shortened.unionByName(cuts(dropped=0)).withColumnRenamed("name_id", "partner_id")
-    met = shortened.join(partners, "cut").where("name_id != partner_id")
+    met = shortened.hint("merge").join(partners, "cut").where("name_id != partner_id")
     candidates = met.selectExpr(
         "least(name_id, partner_id) AS id_a", "greatest(name_id, partner_id) AS id_b"
     ).distinct()
-    side_a, side_b = named.toDF("id_a", "stored_a", "a"), named.toDF("id_b", "stored_b", "b")
+    side_a, side_b = (
+        named.toDF(f"id_{side}", f"stored_{side}", side).hint("merge") for side in "ab"
+    )
     one_apart = (
         candidates.join(side_a, "id_a")
         .join(side_b, "id_b")
