@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.times import moment
 from packhouse.operators.history import installs_with_next, logged_actions
+from packhouse.operators.skew import per_key
 from packhouse.registry import Registry
 from packhouse.sources.scratch import scratch_table
 
@@ -31,26 +32,27 @@ _FAILED_AFTER = 10_000
 
 # Unknown environment, part of its first setup, its age; undated release, its age, pre-release.
 _CIRCUMSTANCES = (
-    "user_id IS NULL",
-    "datediff(day, created_at) <= 1",
-    "ln(1 + greatest(datediff(day, created_at), 0))",
+    "is_known IS NOT true",
+    "env_age <= 1",
+    "ln(1 + greatest(env_age, 0))",
     "release_date IS NULL",
     "ln(1 + greatest(datediff(day, release_date), 0))",
-    "version_no RLIKE '[A-Za-z]'",
+    "is_prerelease",
 )
 
 
 def score_installs(registry: Registry, scored_from: datetime, horizon_days: int) -> DataFrame:
     """Each install timed from ``scored_from`` on, with its ``risk`` and true ``removed_soon``."""
-    rows = scratch_table(_described(registry, _examples(registry, scored_from, horizon_days)))
-    training = rows.where(f"fold != {_SCORED}")
+    rows = scratch_table(_examples(registry, scored_from, horizon_days))
+    training, scored = rows.where(f"fold != {_SCORED}"), rows.where(f"fold = {_SCORED}")
     installs, removed = training.selectExpr("count(*)", "count_if(removed_soon)").first()
     base_rate = (removed + 1) / (installs + 2)
     risk = F.lit(base_rate)
     if 0 < removed < installs:
-        rows = _with_features(rows, _log_odds(training, base_rate))
-        risk = _fit(rows.where(f"fold != {_SCORED}"))
-    return rows.where(f"fold = {_SCORED}").select(
+        profiles = _profiles(registry, training, base_rate)
+        risk = _fit(_with_features(training, *profiles))
+        scored = _with_features(scored, *profiles)
+    return scored.select(
         "audit_id", "env_id", "version_id", "removed_soon", risk.alias("risk"), "at"
     )
 
@@ -94,47 +96,78 @@ def _examples(registry: Registry, scored_from: datetime, horizon_days: int) -> D
     )
 
 
-def _described(registry: Registry, installs: DataFrame) -> DataFrame:
+def _profiles(
+    registry: Registry, training: DataFrame, base_rate: float
+) -> tuple[DataFrame, DataFrame]:
+    """All that the features take from each environment, and from each version.
+
+    An environment brings its user's odds and a version its package's, so installs need two joins.
+    """
+    environments = registry.environments.selectExpr(
+        "env_id", "user_id", "created_at", "user_id IS NOT NULL AS is_known"
+    )
+    versions = registry.versions.selectExpr(
+        "version_id", "package_id", "release_date", "version_no RLIKE '[A-Za-z]' AS is_prerelease"
+    )
     return (
-        installs.selectExpr("*", "to_date(at) AS day")
-        .join(registry.versions, "version_id", "left")
-        .join(registry.environments.drop("env_name"), "env_id", "left")
+        _with_log_odds(environments, "env_id", "user_id", training, base_rate),
+        _with_log_odds(versions, "version_id", "package_id", training, base_rate),
     )
 
 
-def _log_odds(training: DataFrame, base_rate: float) -> DataFrame:
-    """Per ``subject`` and ``id``: how far its log odds of a removal lie from the overall ones.
+def _with_log_odds(
+    table: DataFrame, subject: str, owner: str, training: DataFrame, base_rate: float
+) -> DataFrame:
+    """Add how far the log odds of a removal lie from the overall ones, by subject and by owner.
 
-    ``odds`` has an entry for each fold, computed without that fold.
+    The odds have an entry for each fold, computed without that fold. Subjects that only the log
+    knows get a row too.
     """
+    folds = range(_SCORED + 1)
+    counted = {
+        f"{name}_{fold}": f"count_if(fold != {fold} AND {outcome})"
+        for name, outcome in (("gone", "removed_soon"), ("kept", "NOT removed_soon"))
+        for fold in folds
+    }
 
     def without(fold: int) -> str:
-        gone = f"count_if(fold != {fold} AND removed_soon) / {base_rate}D"
-        kept = f"count_if(fold != {fold} AND NOT removed_soon) / {1 - base_rate}D"
+        gone, kept = f"gone_{fold} / {base_rate}D", f"kept_{fold} / {1 - base_rate}D"
         return f"ln(({gone} + {_PRIOR_INSTALLS}) / ({kept} + {_PRIOR_INSTALLS}))"
 
-    odds = ", ".join(without(fold) for fold in range(_SCORED + 1))
+    odds = f"array({', '.join(map(without, folds))})"
+    tallies = training.groupBy(subject).agg(*(F.expr(counted[n]).alias(n) for n in counted))
+    subjects = scratch_table(table.join(tallies, subject, "full"))
+    owners = per_key(subjects, [owner], *(f"sum({name}) AS {name}" for name in counted))
     return scratch_table(
-        training.unpivot(["fold", "removed_soon"], list(_SUBJECTS), "subject", "id")
-        .groupBy("subject", "id")
-        .agg(F.expr(f"array({odds}) AS odds"))
+        subjects.selectExpr(*table.columns, f"{odds} AS {subject}_odds")
+        .join(owners.selectExpr(owner, f"{odds} AS {owner}_odds"), owner, "left")
+        .drop(owner)
     )
 
 
-def _with_features(rows: DataFrame, log_odds: DataFrame) -> DataFrame:
+def _with_features(installs: DataFrame, environments: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the array ``features``: the circumstances, and the log odds of each subject."""
-    for subject in _SUBJECTS:
-        odds = log_odds.where(f"subject = '{subject}'").selectExpr(f"id AS {subject}", "odds")
-        rows = rows.join(odds, subject, "left")
-        rows = rows.withColumn(f"{subject}_odds", F.expr("odds[fold]")).drop("odds")
+
+    def own_fold(*subjects: str) -> dict[str, Column]:
+        return {f"{subject}_odds": F.expr(f"{subject}_odds[fold]") for subject in subjects}
+
     features = [*_CIRCUMSTANCES, *(f"{subject}_odds" for subject in _SUBJECTS)]
     values = ", ".join(f"nvl(double({feature}), 0)" for feature in features)
-    return rows.selectExpr("*", f"array({values}) AS features")
+    return (
+        installs.selectExpr("*", "to_date(at) AS day")
+        .join(environments, "env_id", "left")
+        .withColumns({"env_age": F.datediff("day", "created_at"), **own_fold("env_id", "user_id")})
+        .join(versions, "version_id", "left")
+        .withColumns(own_fold("version_id", "package_id"))
+        .selectExpr(*installs.columns, f"array({values}) AS features")
+    )
 
 
 def _fit(training: DataFrame) -> Column:
     """Fit the regression and return its prediction as a plain expression over ``features``."""
     vector = array_to_vector(F.col("features")).alias("features")
+    # The fit reads its input several times, and would repeat the joins for each.
+    training = scratch_table(training.select("features", "removed_soon"))
     examples = training.select(vector, F.expr("double(removed_soon) AS label"))
     model = LogisticRegression(regParam=1e-3, maxIter=_FAILED_AFTER, tol=1e-7).fit(examples)
     if model.summary.totalIterations >= _FAILED_AFTER:

@@ -91,6 +91,8 @@ def with_preceding(
     """
 
     def whole(rows: DataFrame) -> DataFrame:
+        # Shuffling first keeps ``values`` from travelling beside the columns that they are made of.
+        rows = rows.repartition(*keys)
         return rows.withColumns({name: preceding(values[name], keys, order) for name in values})
 
     def split(rows: DataFrame) -> DataFrame:

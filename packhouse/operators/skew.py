@@ -14,6 +14,8 @@ GROUP_LIMIT_SETTING = "spark.packhouse.maxGroupRows"
 _DEFAULT_GROUP_LIMIT = 1_000_000
 # Up to this many keys are kept in the query plan; more go to a table.
 _LISTED_KEYS = 10_000
+# Keys are first counted in this many buckets.
+_BUCKETS = 4096
 
 
 def group_limit(frame: DataFrame) -> int:
@@ -22,9 +24,17 @@ def group_limit(frame: DataFrame) -> int:
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than ``group_limit``, or None if there are none."""
-    hot = frame.groupBy(*keys).count().where(f"count > {group_limit(frame)}").drop("count")
-    return settled_keys(hot)
+    """The keys with more rows than ``group_limit``, or None if there are none.
+
+    Only the keys of crowded hash buckets are counted one by one, so the others aren't shuffled.
+    """
+    too_many = f"count > {group_limit(frame)}"
+    hashed = frame.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("_bucket"))
+    crowded = [str(row[0]) for row in hashed.groupBy("_bucket").count().where(too_many).collect()]
+    if not crowded:
+        return None
+    suspects = hashed.where(f"_bucket IN ({', '.join(crowded)})")
+    return settled_keys(suspects.groupBy(*keys).count().where(too_many).drop("count"))
 
 
 def settled_keys(keys: DataFrame) -> DataFrame | None:

@@ -61,3 +61,15 @@ def test_cuts_of_names_are_not_broadcast_however_small_they_look(spark, tmp_path
     assert bag(pairs) == bag([(1, 2, 0), (1, 3, 1), (2, 3, 1)])
     pairs.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_installs_get_their_removal_odds_in_two_joins(traced):
+    early, late = datetime(2025, 3, 1), datetime(2025, 11, 5)
+    log = [(env, env, 1, "INSTALLED", early) for env in range(1, 9)]
+    log += [(20, 1, 1, "REMOVED", early), (30, 1, 1, "INSTALLED", late)]
+    rows, shuffles = traced("removal_risk", {"install_audit_log": log})
+    assert [row[:4] for row in rows] == [(30, 1, 1, False)]
+    assert {key for s in shuffles if "fold" in s.columns for key in s.keys} == {
+        "env_id",
+        "version_id",
+    }
