@@ -20,6 +20,7 @@ from packhouse.operators.conflicts import blockers, clashes_within, rivals
 from packhouse.operators.dependencies import requirements
 from packhouse.operators.feeds import requests_to
 from packhouse.operators.graph import distances_from
+from packhouse.operators.sizing import task_count
 from packhouse.operators.skew import group_limit, linked_within, per_key, stacked
 from packhouse.operators.version_search import BLOCKS, HOLDS, OFFERS, REQUIRES, RIVALS, WANTS
 from packhouse.registry import Registry
@@ -56,7 +57,6 @@ def resolve_install_plan(registry: Registry, requests: DataFrame) -> DataFrame:
     asked = scratch_table(_with_plain_answers(registry, requests))
     searched = (
         _search_input(registry, _in_shards(asked.where("status IS NULL").drop("status")))
-        .repartition(*_SHARD)
         .sortWithinPartitions(*_SHARD, F.asc_nulls_first("env_id"), "kind", "preference", "b")
         .select(*version_search.INPUT_COLUMNS)
         .mapInArrow(version_search.plan_batches, _PLAN)
@@ -93,7 +93,7 @@ def _in_shards(asked: DataFrame) -> DataFrame:
 
 
 def _search_input(registry: Registry, asked: DataFrame) -> DataFrame:
-    """For each shard: its catalog excerpt, its environments' state and its requests."""
+    """Partitioned by shard: its catalog excerpt, its environments' state and its requests."""
     required = per_key(asked, ["root", "version_id"]).join(requirements(registry), "version_id")
     starts = required.selectExpr("root", "required_package_id AS node").distinct()
     beyond = distances_from(starts, package_edges(registry)).select("root", "node")
@@ -101,19 +101,24 @@ def _search_input(registry: Registry, asked: DataFrame) -> DataFrame:
     reach = scratch_table(beyond.union(own).distinct().toDF("root", "package_id"))
     ranked = scratch_table(versions_by_preference(registry))
 
+    asks = per_key(asked, ["root"], "count(*) AS asks")
+    tasks = task_count(reach.join(asks, "root"), "asks")
     concerned = asked.select(*_SHARD, "env_id").distinct().join(reach, "root")
     blocked = linked_within(
-        scratch_table(concerned.select(*_HOLDING).distinct()),
+        scratch_table(concerned.select(*_HOLDING).repartition(tasks, *_HOLDING).distinct()),
         registry.installs.selectExpr("env_id", "version_id AS rival_id"),
         scratch_table(ranked.join(rivals(registry.conflicts), "version_id")),
         ["env_id"],
         ("package_id", "rival_id"),
     )
     states = stacked(
-        rows.selectExpr(*_HOLDING, "version_id", "preference", f"{kind} AS kind").distinct()
+        rows.selectExpr(*_HOLDING, "version_id", "preference", f"{kind} AS kind")
         for rows, kind in ((registry.installs.join(ranked, "version_id"), HOLDS), (blocked, BLOCKS))
     )
-    offered = (
+    found = concerned.repartition(tasks, *_HOLDING).join(
+        states.repartition(tasks, *_HOLDING).distinct(), _HOLDING
+    )
+    offered = scratch_table(
         asked.select(*_SHARD)
         .distinct()
         .join(reach, "root")
@@ -121,10 +126,14 @@ def _search_input(registry: Registry, asked: DataFrame) -> DataFrame:
         .selectExpr("*", f"{OFFERS} AS kind")
     )
     wanted = asked.selectExpr("*", "root AS package_id", f"{WANTS} AS kind")
-    by_package = scratch_table(stacked([offered, concerned.join(states, _HOLDING), wanted]))
-    in_play = by_package.where(f"kind != {BLOCKS}").select(*_SHARD, "version_id").distinct()
+    tasks += task_count(offered)
+    # Held and wanted versions are among the offered ones.
+    in_play = offered.select(*_SHARD, "version_id")
+    in_play = scratch_table(in_play.repartition(tasks, *in_play.columns).distinct())
+    by_package = stacked([offered, found, wanted])
     renamed = by_package.withColumnsRenamed({"package_id": "a", "version_id": "b"})
-    return stacked([renamed, _requirements_and_rivals(registry, scratch_table(in_play))])
+    rows = stacked([renamed, _requirements_and_rivals(registry, in_play)])
+    return rows.repartition(tasks, *_SHARD)
 
 
 def _requirements_and_rivals(registry: Registry, versions: DataFrame) -> DataFrame:

@@ -73,3 +73,15 @@ def test_installs_get_their_removal_odds_in_two_joins(traced):
         "env_id",
         "version_id",
     }
+
+
+def test_install_plans_take_tasks_by_the_packages_that_requests_reach(spark, traced):
+    envs = range(spark.sparkContext.defaultParallelism + 1)
+    tables = {
+        "package_version": [(1, 1), (2, 2)],
+        "package_dependency": [(1, 2)],
+        "install_request": [(env, None, env, 1, "INSTALL") for env in envs],
+    }
+    rows, shuffles = traced("resolve_install_plan", tables, task_rows=2)
+    assert rows == bag((env, 1, "RESOLVED", 3 - v, v, v, None) for env in envs for v in (1, 2))
+    assert len(envs) in {s.partitions for s in shuffles if s.keys == ["env_id", "package_id"]}
