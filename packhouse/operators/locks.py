@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.operators import graph
+from packhouse.operators import graph, install_order
 from packhouse.operators.dependencies import requirements
 from packhouse.operators.ordering import number_within
-from packhouse.operators.skew import group_limit
+from packhouse.operators.skew import group_limit, hot_keys, splittable, stacked, summarised
 from packhouse.registry import Registry
 from packhouse.schema import INSTALLS
 from packhouse.sources.scratch import scratch_table
 
+# The walk travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(install_order)
+
 _ENTRY = ["version_id", "package_name", "version_no", "is_active", "step_no", "in_cycle"]
 
 
@@ -21,13 +25,41 @@ def install_steps(registry: Registry) -> DataFrame:
 
     An install needs the other installs there of the packages it requires. Those that need each
     other are ``in_cycle`` and share a step, which comes right after the last step that they need.
-    All environments together are one graph of installs, so none has to fit into a task.
+    An environment with more installs than ``group_limit`` doesn't have to fit into a task.
     """
-    known_versions = registry.versions.join(registry.packages, "package_id")
+    versions = registry.versions.join(registry.packages, "package_id").select(
+        "version_id", "package_id", "package_name", "version_no"
+    )
+    installs = registry.installs.join(registry.environments, "env_id", "left_semi")
+    parts = []
+    if (hot := hot_keys(registry.installs, ["env_id"])) is not None:
+        parts.append(_steps_by_joins(registry, installs.join(hot, "env_id", "left_semi"), versions))
+        installs = installs.join(hot, "env_id", "left_anti")
+    return stacked([*parts, _steps_in_tasks(registry, installs, versions)])
+
+
+def _steps_in_tasks(registry: Registry, installs: DataFrame, versions: DataFrame) -> DataFrame:
+    """No need leaves its environment, so one shuffle does, however long the chains are."""
+    lists = summarised(
+        requirements(registry), ["version_id"], "collect_set(required_package_id) AS required"
+    )
+    catalog = splittable(versions.join(lists, "version_id", "left"), "version_id")
+    rows = installs.join(catalog, "version_id")
+    result = rows.drop("required").selectExpr("*", "0 AS step_no", "false AS in_cycle")
+    return (
+        rows.repartition("env_id")
+        .sortWithinPartitions("env_id")
+        .mapInArrow(install_order.with_steps, result.schema)
+        .select("env_id", *_ENTRY)
+    )
+
+
+def _steps_by_joins(registry: Registry, installs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Order the installs as one distributed graph."""
     installs = scratch_table(
-        registry.installs.join(registry.environments, "env_id", "left_semi")
-        .join(known_versions, "version_id")
-        .selectExpr(*INSTALLS.columns, "package_id", "monotonically_increasing_id() AS node")
+        installs.join(versions, "version_id").selectExpr(
+            *INSTALLS.columns, "package_id", "monotonically_increasing_id() AS node"
+        )
     )
     need = ["env_id", "required_package_id"]
     edges = scratch_table(
@@ -43,7 +75,7 @@ def install_steps(registry: Registry) -> DataFrame:
         .selectExpr("*", "nvl(component, node) AS unit", "component IS NOT NULL AS in_cycle")
         .join(heights.toDF("unit", "height"), "unit", "left")
         .withColumn("step_no", F.expr("1 + nvl(height, 0)"))
-        .join(known_versions, "version_id")
+        .join(versions, "version_id")
         .select("env_id", *_ENTRY)
     )
 

@@ -85,3 +85,22 @@ def test_install_plans_take_tasks_by_the_packages_that_requests_reach(spark, tra
     rows, shuffles = traced("resolve_install_plan", tables, task_rows=2)
     assert rows == bag((env, 1, "RESOLVED", 3 - v, v, v, None) for env in envs for v in (1, 2))
     assert len(envs) in {s.partitions for s in shuffles if s.keys == ["env_id", "package_id"]}
+
+
+def test_a_long_chain_of_installs_is_ordered_without_passes(traced):
+    # Each version needs the one before, and the first two need each other. The environments are
+    # longer than one Arrow batch, and the second lacks version 0.
+    size = 11_000
+    tables = {
+        "software_package": [(n, "p") for n in range(size)],
+        "package_version": [(n, n, "1") for n in range(size)],
+        "package_dependency": [(n, abs(n - 1)) for n in range(size)],
+        "user_environment": [(0, 1, "whole"), (1, 1, "open")],
+        "environment_package": [(env, n, 1) for env in (0, 1) for n in range(env, size)],
+    }
+    rows, shuffles = traced("environment_lock_export", tables)
+    assert rows == bag(
+        (env, n, "p", "1", 1, max(n, 1), env == 0 and n < 2)
+        for env, n, _ in tables["environment_package"]
+    )
+    assert len(shuffles) < 15
