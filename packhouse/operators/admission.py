@@ -33,6 +33,9 @@ CLASHES_IN_GROUP = [
 _MISSING_ID = (Fault.NOT_NULL, f"NOT ({HAS_IDS})")
 _UNKNOWN_PARENT = (Fault.FOREIGN_KEY, "NOT has_parents")
 
+# Up to this many unknown ids are sent to every task.
+_BROADCAST_IDS = 1_000_000
+
 
 def decide_requests(
     registry: Registry, requests: DataFrame, require_dependencies: bool = False
@@ -49,8 +52,8 @@ def decide_requests(
     steps = valid.selectExpr(*kept, "seq AS turn", "op = 'REMOVE' AS is_removal")
 
     def checked() -> DataFrame:
-        once = with_parents(registry, steps.distinct())
-        return scratch_table(once.select(*steps.columns, first_fault([_UNKNOWN_PARENT])))
+        known = _with_parents_checked(registry, steps, among=steps)
+        return known.select(*steps.columns, first_fault([_UNKNOWN_PARENT]))
 
     status = f"""CASE WHEN is_removal THEN IF(fault IS NULL, 'REMOVED', 'NOT_INSTALLED')
                       ELSE nvl({fault_name("fault")}, 'INSTALLED')
@@ -213,6 +216,24 @@ def deactivated(installs: DataFrame, displaced: DataFrame) -> DataFrame:
     return installs.join(displaced, INSTALLS.key, "left").selectExpr(*INSTALLS.key, flag)
 
 
+def _with_parents_checked(registry: Registry, rows: DataFrame, among: DataFrame) -> DataFrame:
+    """Add ``has_parents`` to ``rows``, whose ids all occur in the cheaply read ``among``.
+
+    The unknown ids are usually few. Joining to those and not to the known ones moves no row.
+    """
+    checked = rows.selectExpr("*", "true AS has_parents")
+    for field in INSTALLS.foreign_keys:
+        named = among.select(field.name).distinct()
+        unknown = scratch_table(named.join(parent_ids(registry, field), field.name, "left_anti"))
+        flags = unknown.selectExpr("*", "true AS is_unknown")
+        flags = F.broadcast(flags) if unknown.count() <= _BROADCAST_IDS else flags
+        is_known = f"{field.name} IS NOT NULL AND is_unknown IS NULL"
+        checked = checked.join(flags, field.name, "left").selectExpr(
+            *rows.columns, f"has_parents AND {is_known} AS has_parents"
+        )
+    return checked
+
+
 def _refused(turns: DataFrame, pairs: DataFrame) -> DataFrame:
     """The installs that meet a rival when all go into empty environments by their ``turn``."""
     steps = turns.selectExpr("*", "turn AS seq", "false AS is_removal", "int(NULL) AS fault")

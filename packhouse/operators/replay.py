@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from packhouse.functions.faults import Fault
 from packhouse.operators import guard
 from packhouse.operators.conflicts import clashes_within
+from packhouse.operators.feeds import HAS_IDS
 from packhouse.operators.guard import (
     BLOCKED,
     FACT,
@@ -40,6 +41,7 @@ from packhouse.operators.guard import (
     UNDONE,
 )
 from packhouse.operators.ordering import in_pieces, preceding, with_preceding
+from packhouse.operators.sizing import task_count
 from packhouse.operators.skew import hot_keys, per_key, splittable, stacked
 from packhouse.schema import INSTALLS
 from packhouse.session import side_by_side
@@ -54,7 +56,8 @@ cloudpickle.register_pickle_by_value(guard)
 _LACKS = -1  # No version of the required package ``other`` is ever in the environment.
 _SHARED = -2  # Several turns touch the version, and one of them has other steps too.
 
-_PACKAGE = ["env_id", "package_id"]
+_CONTESTS = f"kind IN ({RIVALS}, {NEEDS}, {SUPPLIES}, {_SHARED})"
+_TURN = ["env_id", "turn"]
 
 
 class Needs(NamedTuple):
@@ -79,7 +82,7 @@ def replay(
     - ``turn``: the order within the environment. Installs that share a turn are all judged by
       what was there before it, and kept only if none has a fault. A removal has its own turn.
     - ``may_share_turn``: needed only if some turn has several steps, for which it must be true.
-    - ``seq``: unique within the environment.
+    - ``seq``: unique within the environment, except that copies of a row count once.
     - ``is_removal``.
     - ``fault``: what is known to be wrong already, or null. That must include clashes within a
       turn.
@@ -88,32 +91,53 @@ def replay(
     its required packages there, and the added ``missing_package_id`` is the smallest it doesn't.
 
     If given, ``checked`` computes the final steps while their ties are being found. ``steps`` then
-    needs only its ids and turns, and may repeat rows.
+    needs only its ids and turns.
     """
-    ties, hot, steps = side_by_side(
+    ties, hot, tasks, steps = side_by_side(
         steps.sparkSession,
         lambda compute: compute(),
         [
             partial(_ties, steps, installs, pairs, needs),
             partial(hot_keys, steps, ["env_id"]),
+            partial(task_count, steps),
             checked or partial(steps.select, "*"),
         ],
     )
-    marked, present = _marked(steps, ties, may_be_hot=hot is not None)
-    contested = marked.where("is_contested").drop("is_stored", "is_contested")
-    judged = [_looked_up(marked.where("NOT is_contested"), may_be_hot=hot is not None)]
-    inputs = contested, ties.where(f"kind IN ({RIVALS}, {NEEDS}, {SUPPLIES})"), present
+    inputs, judged = (steps.where(HAS_IDS), ties.where(HAS_IDS)), []
     if hot is not None:
-        judged.append(_replay_sliced(*(rows.join(hot, "env_id", "left_semi") for rows in inputs)))
+        judged.append(_decide_hot(*(rows.join(hot, "env_id", "left_semi") for rows in inputs)))
         inputs = (rows.join(hot, "env_id", "left_anti") for rows in inputs)
     missing = f"IF(fault = {Fault.MISSING_DEPENDENCY:d}, least(never_there, lacking), NULL)"
     return (
-        stacked([*judged, _replay_whole(*inputs)])
+        stacked([*judged, _decide_ordinary(*inputs, tasks)])
         .withColumn("fault", F.expr("least(fault, found)"))
         .selectExpr(*steps.columns, f"{missing} AS missing_package_id")
     )
 
 
+def _decide_ordinary(steps: DataFrame, ties: DataFrame, tasks: int) -> DataFrame:
+    """Judge the environments that fit in one slice each.
+
+    One shuffle of the steps serves to drop copies, to join the marks and to look back.
+    """
+    once = _following_turns(steps, ties).repartition(tasks, *INSTALLS.key).distinct()
+    marked = _marked(once, _marks(ties.repartition(tasks, *INSTALLS.key)).hint("merge"))
+    facts = ties.where(f"kind IN ({PRESENT}, {RIVALS}, {NEEDS}, {SUPPLIES})")
+    rows = _contested(marked), facts.withColumnRenamed("version_id", "subject")
+    replayed = _judge(*(frame.selectExpr("*", "0L AS slice") for frame in rows))
+    return stacked([_looked_up(marked.where("NOT is_contested"), may_be_hot=False), replayed])
+
+
+def _decide_hot(steps: DataFrame, ties: DataFrame) -> DataFrame:
+    """Judge the environments that take several slices, in which even one version may be hot."""
+    once = _following_turns(steps, ties).distinct()
+    marked = scratch_table(_marked(once, splittable(_marks(ties), "version_id")))
+    present = marked.where("is_contested AND is_stored").select(*INSTALLS.key).distinct()
+    facts = ties.where(f"kind IN ({RIVALS}, {NEEDS}, {SUPPLIES})")
+    replayed = _replay_sliced(_contested(marked), facts, present)
+    return stacked([_looked_up(marked.where("NOT is_contested"), may_be_hot=True), replayed])
+
+
 def _ties(
     steps: DataFrame, installs: DataFrame, pairs: DataFrame, needs: Needs | None
 ) -> DataFrame:
@@ -144,47 +168,58 @@ def _ties(
 
 def _package_ties(members: DataFrame, needs: Needs) -> DataFrame:
     """The requirements that no lasting install meets, and the versions that could meet them."""
-    suppliers = members.join(needs.own, "version_id")
-    supply = per_key(suppliers, _PACKAGE, "any(NOT is_touched) AS lasts")
-    unmet = scratch_table(
-        members.where("is_touched")
-        .join(needs.required, "version_id")
-        .join(supply, _PACKAGE, "left")
-        .where("lasts IS NOT true")
-        .selectExpr(*_PACKAGE, "version_id", f"IF(lasts IS NULL, {_LACKS}, {NEEDS}) AS kind")
+    roles = stacked(
+        rows.selectExpr("*", f"{supplies} AS supplies")
+        for rows, supplies in ((needs.own, "true"), (needs.required, "false"))
     )
-    wanted = suppliers.join(per_key(unmet, _PACKAGE), _PACKAGE).selectExpr(
-        *_PACKAGE, "version_id", f"{SUPPLIES} AS kind"
+    # However many requests there are, this holds only one package's versions and dependents.
+    same_package = "OVER (PARTITION BY env_id, package_id)"
+    lasts = f"max(IF(supplies, NOT is_touched, NULL)) {same_package} AS lasts"
+    kind = f"CASE WHEN supplies THEN {SUPPLIES} WHEN lasts IS NULL THEN {_LACKS} ELSE {NEEDS} END"
+    return (
+        members.join(roles, "version_id")
+        .where("supplies OR is_touched")
+        .selectExpr("*", lasts, f"max(NOT supplies) {same_package} AS is_wanted")
+        .where("is_wanted AND lasts IS NOT true")
+        .selectExpr(*INSTALLS.key, f"{kind} AS kind", "package_id AS other")
     )
-    return unmet.unionByName(wanted).withColumnRenamed("package_id", "other")
 
 
-def _marked(steps: DataFrame, ties: DataFrame, may_be_hot: bool) -> tuple[DataFrame, DataFrame]:
-    """``steps`` with the faults that no other step can change, and whether each is contested.
+def _following_turns(steps: DataFrame, ties: DataFrame) -> DataFrame:
+    """Add ``follows_turn``: a turn stands or falls as a whole, so it is contested as a whole."""
+    if "may_share_turn" not in steps.columns:
+        return steps.selectExpr("*", "false AS follows_turn")
+    sharing = steps.where("may_share_turn")
+    contested = sharing.join(ties.where(_CONTESTS), INSTALLS.key, "left_semi")
+    turns = scratch_table(contested.selectExpr(*_TURN, "true AS follows_turn").distinct())
+    return stacked([sharing.join(turns, _TURN, "left"), steps.where("NOT may_share_turn")])
 
-    The second result has the stored installs that contested steps touch.
-    """
-    marks = ties.groupBy(*INSTALLS.key).agg(
+
+def _marks(ties: DataFrame) -> DataFrame:
+    """What the ties of each version in its environment add up to."""
+    return ties.groupBy(*INSTALLS.key).agg(
         F.expr(f"any(kind = {PRESENT}) AS is_stored"),
         F.expr(f"any(kind = {BLOCKED}) AS is_blocked"),
         F.expr(f"min(IF(kind = {_LACKS}, other, NULL)) AS never_there"),
-        F.expr(f"any(kind IN ({RIVALS}, {NEEDS}, {SUPPLIES}, {_SHARED})) AS is_contested"),
+        F.expr(f"any({_CONTESTS}) AS is_contested"),
     )
+
+
+def _marked(steps: DataFrame, marks: DataFrame) -> DataFrame:
+    """``steps`` with the faults that no other step can change, and whether each is contested."""
     lasting_fault = f"""CASE WHEN is_blocked THEN {Fault.CONFLICT:d}
                              WHEN never_there IS NOT NULL THEN {Fault.MISSING_DEPENDENCY:d} END"""
-    marked = (
-        steps.join(splittable(marks, "version_id") if may_be_hot else marks, INSTALLS.key, "left")
+    return (
+        steps.join(marks, INSTALLS.key, "left")
+        .withColumn("is_contested", F.expr("is_contested OR follows_turn"))
         .fillna(False, ["is_stored", "is_contested"])
         .withColumn("fault", F.expr(f"IF(is_removal, NULL, least(fault, {lasting_fault}))"))
-        .drop("is_blocked")
+        .drop("is_blocked", "follows_turn")
     )
-    if "may_share_turn" in steps.columns:
-        # A turn stands or falls as a whole, so all its steps go where one of them has to.
-        turn = ["env_id", "turn"]
-        turns = per_key(marked.where("is_contested"), turn).selectExpr("*", "true AS is_contested")
-        by_turn = marked.drop("is_contested").join(turns, turn, "left")
-        marked = marks = scratch_table(by_turn.fillna(False, ["is_contested"]))
-    return marked, marks.where("is_contested AND is_stored").select(*INSTALLS.key).distinct()
+
+
+def _contested(marked: DataFrame) -> DataFrame:
+    return marked.where("is_contested").drop("is_stored", "is_contested")
 
 
 def _looked_up(steps: DataFrame, may_be_hot: bool) -> DataFrame:
@@ -201,13 +236,6 @@ def _looked_up(steps: DataFrame, may_be_hot: bool) -> DataFrame:
     return steps.selectExpr("*", found)
 
 
-def _replay_whole(steps: DataFrame, ties: DataFrame, present: DataFrame) -> DataFrame:
-    """Replay environments that fit in one slice each."""
-    facts = stacked([ties, present.selectExpr("*", f"{PRESENT} AS kind")])
-    rows = steps, facts.withColumnRenamed("version_id", "subject")
-    return _judge(*(frame.selectExpr("*", "0L AS slice") for frame in rows))
-
-
 def _replay_sliced(steps: DataFrame, ties: DataFrame, present: DataFrame) -> DataFrame:
     """Replay hot environments slice by slice, until every slice began from the right state.
 

@@ -104,3 +104,30 @@ def test_a_long_chain_of_installs_is_ordered_without_passes(traced):
         for env, n, _ in tables["environment_package"]
     )
     assert len(shuffles) < 15
+
+
+def two_rivals():
+    """Versions 1 and 2 conflict, 3 requires the package of 2, and request 2 comes twice."""
+    asked = [(1, 3, "INSTALL"), (2, 2, "INSTALL"), (2, 2, "INSTALL"), (3, 1, "REMOVE")]
+    asked += [(4, 2, "INSTALL"), (5, 3, "INSTALL"), (6, 9, "INSTALL")]
+    return {
+        "package_version": [(1, 1), (2, 2), (3, 3)],
+        "package_dependency": [(3, 2)],
+        "conflict_pair": [(1, 2)],
+        "user_environment": [(7, 1, "default")],
+        "environment_package": [(7, 1, 1)],
+        "install_request": [(seq, None, 7, version, op) for seq, version, op in asked],
+    }
+
+
+def request_moves(shuffles):
+    """The keys by which requests are shuffled before the contested ones are picked out."""
+    return [s.keys for s in shuffles if "is_removal" in s.columns and "slice" not in s.columns]
+
+
+def test_dependency_guard_shuffles_the_requests_once(traced):
+    rows, shuffles = traced("admit_with_dependency_guard", two_rivals())
+    statuses = "MISSING_DEPENDENCY CONFLICT REMOVED INSTALLED INSTALLED FOREIGN_KEY"
+    assert [row[4] for row in sorted(rows.elements())] == statuses.split()
+    assert request_moves(shuffles) == [["env_id", "version_id"]]
+    assert [s.keys for s in shuffles].count(["env_id", "package_id"]) == 1
