@@ -61,7 +61,7 @@ def admit_install_stream(
 
     def decide(rows: DataFrame, batch: int) -> None:
         requests = scratch_table(rows, spark)
-        concerned = per_key(requests, ["env_id"])
+        concerned = scratch_table(per_key(requests, ["env_id"]))
         stored = registry.installs.join(concerned, "env_id", "left_semi")
         since = changed.read(before=batch, among=concerned)
         current = registry.replace({INSTALLS: admission.installs_after(stored, since)})

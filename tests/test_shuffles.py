@@ -131,3 +131,10 @@ def test_dependency_guard_shuffles_the_requests_once(traced):
     assert [row[4] for row in sorted(rows.elements())] == statuses.split()
     assert request_moves(shuffles) == [["env_id", "version_id"]]
     assert [s.keys for s in shuffles].count(["env_id", "package_id"]) == 1
+
+
+def test_a_batch_of_the_stream_shuffles_its_requests_once(traced):
+    rows, shuffles = traced("admit_install_stream", two_rivals())
+    statuses = "INSTALLED CONFLICT REMOVED INSTALLED DUPLICATE FOREIGN_KEY"
+    assert [row[4] for row in sorted(rows.elements())] == statuses.split()
+    assert request_moves(shuffles) == [["env_id", "version_id"]]
