@@ -21,7 +21,8 @@ from packhouse.operators.catalog import version_packages
 from packhouse.operators.environments import holdings
 from packhouse.operators.feeds import requests_to
 from packhouse.operators.ordering import best_per_key, number_rows, number_within
-from packhouse.operators.skew import per_key, stacked
+from packhouse.operators.sizing import task_count
+from packhouse.operators.skew import per_key, stacked, summarised
 from packhouse.registry import Registry
 from packhouse.sources.scratch import scratch_table
 
@@ -35,6 +36,9 @@ _PRIOR_MEMBERS = 5
 _POPULARITY_WEIGHT = 0.01
 # Runs of numbers are generated in pieces of this length, so no row grows with an environment.
 _RUN = 4096
+# A cohort's list is handed to its members in pages of this many packages.
+_PAGE = 32
+_READERS_PER_COPY = 256
 
 
 @dataclass(frozen=True)
@@ -66,8 +70,10 @@ def train(registry: Registry, hash_functions: int = HASH_FUNCTIONS) -> Cohorts:
         .selectExpr("env_id", "explode(cohorts) AS cohort")
     )
     affinity = f"(count - members * share) / (members + {_PRIOR_MEMBERS}) AS affinity"
+    tasks = task_count(held, f"{hash_functions:d}")
     affinities = (
-        held.join(memberships, "env_id")
+        held.repartition(tasks, "env_id")
+        .join(memberships.repartition(tasks, "env_id").hint("merge"), "env_id")
         .where("cohort != package_id")
         .groupBy("cohort", "package_id")
         .count()
@@ -86,9 +92,16 @@ def recommend(model: Cohorts, count: int) -> tuple[DataFrame, DataFrame]:
     by_share = number_rows(model.shares, [F.desc("share"), "package_id"], "place")
     popular = _places(depths).join(by_share, "place").selectExpr(*_HOLDING, "share AS score")
     lists = number_within(model.affinities, ["cohort"], [F.desc("affinity"), "package_id"], "place")
-    vouched = _places(model.memberships.join(depths, "env_id")).join(lists, ["cohort", "place"])
+    readers = scratch_table(model.memberships.join(depths, "env_id"))
+    tasks = task_count(readers, "depth")
+    vouched = _read_down(lists, readers, tasks)
     votes = popular.selectExpr(*_HOLDING, f"{_POPULARITY_WEIGHT}D * score AS affinity")
-    scored = stacked([vouched, votes]).groupBy(*_HOLDING).agg(F.expr("max(affinity) AS score"))
+    scored = (
+        stacked([vouched.select(*votes.columns), votes])
+        .repartition(tasks, *_HOLDING)
+        .groupBy(*_HOLDING)
+        .agg(F.expr("max(affinity) AS score"))
+    )
 
     def best(candidates: DataFrame) -> DataFrame:
         lacking = candidates.join(model.held, _HOLDING, "left_anti")
@@ -120,6 +133,25 @@ def hit_rates(**judged: DataFrame) -> DataFrame:
     )
 
 
+def _read_down(lists: DataFrame, readers: DataFrame, tasks: int) -> DataFrame:
+    """Each of the ``readers`` with its cohort's list, as far as its ``depth``."""
+    page = ["cohort", "page"]
+    paged = lists.selectExpr("*", f"(place - 1) DIV {_PAGE} AS page")
+    pages = summarised(paged, page, "collect_list(struct(place, package_id, affinity)) AS entries")
+    wanted = readers.selectExpr("*", f"explode(sequence(0, (depth - 1) DIV {_PAGE})) AS page")
+    # A large cohort's members are dealt to several copies of a page.
+    copies = per_key(wanted, page, f"ceil(count(*) / {_READERS_PER_COPY}) AS copies")
+    dealt = wanted.join(copies, page).selectExpr("*", "1 + pmod(xxhash64(env_id), copies) AS copy")
+    copied = pages.join(copies, page).selectExpr("*", "explode(sequence(1, copies)) AS copy")
+    copy = [*page, "copy"]
+    return (
+        dealt.repartition(tasks, *copy)
+        .join(copied.repartition(tasks, *copy).hint("merge"), copy)
+        .selectExpr("env_id", "depth", "inline(entries)")
+        .where("place <= depth")
+    )
+
+
 def _places(rows: DataFrame) -> DataFrame:
     """Each row once for every ``place`` from 1 to its ``depth``."""
     runs = rows.selectExpr("*", f"explode(sequence(1, depth, {_RUN})) AS start")

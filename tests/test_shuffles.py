@@ -138,3 +138,14 @@ def test_a_batch_of_the_stream_shuffles_its_requests_once(traced):
     statuses = "INSTALLED CONFLICT REMOVED INSTALLED DUPLICATE FOREIGN_KEY"
     assert [row[4] for row in sorted(rows.elements())] == statuses.split()
     assert request_moves(shuffles) == [["env_id", "version_id"]]
+
+
+def test_recommendations_take_tasks_by_their_candidates(spark, traced):
+    # Environment 0 has the first 40 packages of every list, which is more than a page.
+    installs = [(env, n, 1) for env in range(300) for n in range(45 if env else 40)]
+    installs += [(env, 99, 1) for env in range(300, 900)]
+    tables = {"package_version": [(n, n) for n in range(100)], "environment_package": installs}
+    cores = spark.sparkContext.defaultParallelism
+    rows, shuffles = traced("package_recommendations", tables, task_rows=60_000 // cores)
+    assert sorted(row[1:3] for row in rows if row[0] == 0) == list(enumerate(range(40, 45), 1))
+    assert max(s.partitions for s in shuffles if {"env_id", "affinity"} <= s.columns) > cores
