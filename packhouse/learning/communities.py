@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from packhouse.learning import recommendations
 from packhouse.operators.closure import package_edges
-from packhouse.operators.skew import per_key
+from packhouse.operators.skew import per_key, summarised
 from packhouse.registry import Registry
 from packhouse.sources.scratch import scratch_table
 
 # Ties are whole numbers in this unit, so that sums don't depend on the order of their terms.
 _TIE_UNIT = 1_000_000
+# A node's neighbours are listed in rows of at most this many.
+_LIST_LENGTH = 4096
 
 
 def package_communities(registry: Registry) -> DataFrame:
@@ -121,20 +123,21 @@ def _local_moves(ties: DataFrame, labels: DataFrame) -> DataFrame | None:
     )
     nodes = scratch_table(weights.join(labels, "node"))
     gain = f"votes - double(strength) * (volume - IF(label = own, strength, 0)) / {total}"
+    neighbours = scratch_table(_neighbour_lists(ties))
     best = highest = None
     while True:
+        placed = nodes.join(per_key(nodes, ["label"], "sum(strength) AS volume"), "label")
+        movers = placed.withColumnsRenamed({"label": "own", "volume": "home"})
+        # A vote brings its group's volume along, so one shuffle of the votes decides every move.
         offered = (
-            ties.where("src != dst")
-            .join(nodes.selectExpr("node AS dst", "label"), "dst")
-            .selectExpr("src AS node", "label", "weight")
-            .unionByName(nodes.selectExpr("node", "label", "inertia AS weight"))
+            neighbours.join(placed, "node")
+            .selectExpr("inline(arrays_zip(sources, weights)) AS (node, weight)", "label", "volume")
+            .unionByName(placed.selectExpr("node", "inertia AS weight", "label", "volume"))
+            .repartition("node")
         )
-        volumes = per_key(nodes, ["label"], "sum(strength) AS volume")
-        movers = nodes.withColumnRenamed("label", "own").join(volumes.toDF("own", "home"), "own")
         after = scratch_table(
-            per_key(offered, ["node", "label"], "sum(weight) AS votes")
-            .join(volumes, "label")
-            .join(movers, "node")
+            summarised(offered, ["node", "label", "volume"], "sum(weight) AS votes")
+            .join(movers.hint("shuffle_hash"), "node")
             .where("home > strength OR volume > home OR (volume = home AND label <= own)")
             .groupBy("node", "strength", "inertia")
             .agg(
@@ -151,6 +154,18 @@ def _local_moves(ties: DataFrame, labels: DataFrame) -> DataFrame | None:
         highest, nodes = modularity, after.drop("fit_before")
 
 
+def _neighbour_lists(ties: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``sources`` and ``weights`` of its ties: far fewer rows to join."""
+    part = f"row_number() OVER (PARTITION BY dst ORDER BY src) DIV {_LIST_LENGTH} AS part"
+    return (
+        ties.where("src != dst")
+        .selectExpr("*", part)
+        .groupBy("dst", "part")
+        .agg(F.expr("collect_list(struct(src, weight)) AS ties"))
+        .selectExpr("dst AS node", "ties.src AS sources", "ties.weight AS weights")
+    )
+
+
 def _alone(ties: DataFrame) -> DataFrame:
     return ties.selectExpr("src AS node", "src AS label").distinct()
 

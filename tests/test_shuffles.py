@@ -149,3 +149,14 @@ def test_recommendations_take_tasks_by_their_candidates(spark, traced):
     rows, shuffles = traced("package_recommendations", tables, task_rows=60_000 // cores)
     assert sorted(row[1:3] for row in rows if row[0] == 0) == list(enumerate(range(40, 45), 1))
     assert max(s.partitions for s in shuffles if {"env_id", "affinity"} <= s.columns) > cores
+
+
+def test_votes_for_families_are_shuffled_by_node_alone(traced):
+    tables = {
+        "software_package": list(enumerate("abcd")),
+        "package_version": [(n, n) for n in range(4)],
+        "package_dependency": [(0, 1), (2, 3)],
+    }
+    rows, shuffles = traced("package_communities", tables)
+    assert rows == bag((n, "abcd"[n], n - n % 2, "bbdd"[n], 2, 1.0) for n in range(4))
+    assert not [s for s in shuffles if "votes" in s.columns or s.keys == ["node", "label"]]
