@@ -160,3 +160,10 @@ def test_votes_for_families_are_shuffled_by_node_alone(traced):
     rows, shuffles = traced("package_communities", tables)
     assert rows == bag((n, "abcd"[n], n - n % 2, "bbdd"[n], 2, 1.0) for n in range(4))
     assert not [s for s in shuffles if "votes" in s.columns or s.keys == ["node", "label"]]
+
+
+def test_admission_shuffles_the_requests_once(traced):
+    rows, shuffles = traced("admit_installs", two_rivals())
+    statuses = "INSTALLED CONFLICT REMOVED INSTALLED DUPLICATE FOREIGN_KEY"
+    assert [row[4] for row in sorted(rows.elements())] == statuses.split()
+    assert request_moves(shuffles) == [["env_id", "version_id"]]
