@@ -14,7 +14,7 @@ from packhouse.operators.catalog import version_packages
 from packhouse.operators.changes import Change
 from packhouse.operators.conflicts import PAIR, clashes_within, normalised
 from packhouse.operators.feeds import HAS_IDS, HAS_KNOWN_OP, requests_to
-from packhouse.operators.integrity import own_packages, parent_ids, with_parents
+from packhouse.operators.integrity import own_packages, parent_ids
 from packhouse.operators.ordering import number_within
 from packhouse.operators.replay import Needs, replay
 from packhouse.operators.skew import per_key, stacked
@@ -116,9 +116,12 @@ def grouped_installs(requests: DataFrame) -> DataFrame:
     A group shares ``env_id`` and ``txn_id``; a row with a null in either stands alone.
     """
     rows = requests.where("op = 'INSTALL'").drop("op")
-    group = ["env_id", "txn_id"]
-    grouped = rows.distinct().join(per_key(rows, group, "min(seq) AS turn"), group, "left")
-    return scratch_table(grouped.withColumn("turn", F.expr("nvl(turn, seq)")))
+    group, stands_alone = ["env_id", "txn_id"], "env_id IS NULL OR txn_id IS NULL"
+    alone = rows.where(stands_alone).distinct().selectExpr("*", "seq AS turn")
+    together = rows.where(f"NOT ({stands_alone})")
+    turns = per_key(together, group, "min(seq) AS turn")
+    # Copies meet in the join, so dropping them after it takes no further shuffle.
+    return scratch_table(stacked([together.join(turns, group).distinct(), alone]))
 
 
 def decide_groups(registry: Registry, grouped: DataFrame) -> DataFrame:
@@ -130,7 +133,8 @@ def decide_groups(registry: Registry, grouped: DataFrame) -> DataFrame:
 
     def checked() -> DataFrame:
         in_company = with_earlier_installs(rows.where("may_share_turn"), "turn", registry)
-        known = with_parents(registry, stacked([in_company, rows.where("NOT may_share_turn")]))
+        every_row = stacked([in_company, rows.where("NOT may_share_turn")])
+        known = _with_parents_checked(registry, every_row, among=rows)
         fault = first_fault([_MISSING_ID, *CLASHES_IN_GROUP, _UNKNOWN_PARENT])
         return scratch_table(known.select(*rows.columns, fault).fillna(stand_in))
 

@@ -167,3 +167,15 @@ def test_admission_shuffles_the_requests_once(traced):
     statuses = "INSTALLED CONFLICT REMOVED INSTALLED DUPLICATE FOREIGN_KEY"
     assert [row[4] for row in sorted(rows.elements())] == statuses.split()
     assert request_moves(shuffles) == [["env_id", "version_id"]]
+
+
+def test_groups_are_not_shuffled_to_find_unknown_ids(traced):
+    asked = [(1, 3, 50), (2, 9, 50), (3, 3, 51), (4, 2, 51), (5, 3, None), (5, 3, None)]
+    requests = [(seq, None, 7, version, "INSTALL", txn) for seq, version, txn in asked]
+    rows, shuffles = traced("install_atomically", two_rivals() | {"install_request": requests})
+    assert sorted(rows.elements()) == [
+        (1, 7, 50, 2, "FOREIGN_KEY", 2),
+        (3, 7, 51, 2, "CONFLICT", 4),
+        (5, 7, None, 1, "INSTALLED", None),
+    ]
+    assert sorted(request_moves(shuffles)) == [["env_id", "turn"], ["env_id", "version_id"]]
