@@ -179,3 +179,10 @@ def test_groups_are_not_shuffled_to_find_unknown_ids(traced):
         (5, 7, None, 1, "INSTALLED", None),
     ]
     assert sorted(request_moves(shuffles)) == [["env_id", "turn"], ["env_id", "version_id"]]
+
+
+def test_logging_shuffles_the_requests_once(traced):
+    rows, shuffles = traced("audit_log_append", two_rivals())
+    logged = [(1, 7, 3, "INSTALLED"), (2, 7, 1, "REMOVED"), (3, 7, 2, "INSTALLED")]
+    assert [row[:4] for row in sorted(rows.elements())] == logged
+    assert request_moves(shuffles) == [["env_id", "version_id"]]
