@@ -186,3 +186,9 @@ def test_logging_shuffles_the_requests_once(traced):
     logged = [(1, 7, 3, "INSTALLED"), (2, 7, 1, "REMOVED"), (3, 7, 2, "INSTALLED")]
     assert [row[:4] for row in sorted(rows.elements())] == logged
     assert request_moves(shuffles) == [["env_id", "version_id"]]
+
+
+def test_merging_shuffles_the_requests_once(traced):
+    rows, shuffles = traced("installs_after_requests", two_rivals())
+    assert rows == bag([(7, 3, 1, 1), (7, 2, 1, 4)])
+    assert request_moves(shuffles) == [["env_id", "version_id"]]
