@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from packhouse.operators.closure import package_edges
 from packhouse.operators.environments import holdings
 from packhouse.operators.ordering import number_within
+from packhouse.operators.sizing import task_count
 from packhouse.operators.skew import per_key
 from packhouse.registry import Registry
 from packhouse.schema import INSTALLS
@@ -149,15 +150,18 @@ def _frequent_partners(members: DataFrame) -> DataFrame:
         "min(size_class) AS deferred_from",
         "max(this_large) AS deferred",
     )
-    seekers = members.join(checkpoint(cutoffs), "package_id", "left").fillna(0, ["deferred"])
+    seekers = members.join(scratch_table(cutoffs), "package_id", "left").fillna(0, ["deferred"])
     is_deferred = "nvl(size_class >= deferred_from, false)"
     partners = members.selectExpr(
         "env_id", "package_id AS with_package_id", "holders AS with_holders"
     )
     pair = ["package_id", "with_package_id", "holders", "with_holders", "needed"]
+    pairings = per_key(seekers, ["env_id"], f"count_if(NOT {is_deferred}) * count(*) AS pairs")
+    tasks = task_count(pairings, "pairs")
     candidates = checkpoint(
         seekers.where(f"NOT {is_deferred}")
-        .join(partners, "env_id")
+        .repartition(tasks, "env_id")
+        .join(partners.repartition(tasks, "env_id").hint("merge"), "env_id")
         .where("package_id != with_package_id AND with_holders >= needed")
         .groupBy(*pair, "deferred")
         .count()

@@ -192,3 +192,14 @@ def test_merging_shuffles_the_requests_once(traced):
     rows, shuffles = traced("installs_after_requests", two_rivals())
     assert rows == bag([(7, 3, 1, 1), (7, 2, 1, 4)])
     assert request_moves(shuffles) == [["env_id", "version_id"]]
+
+
+def test_co_install_rules_take_tasks_by_the_pairs_they_form(spark, traced):
+    envs = 10 * spark.sparkContext.defaultParallelism
+    tables = {
+        "package_version": [(n, n) for n in range(4)],
+        "environment_package": [(env, env % 2 * 2 + n, 1) for env in range(envs) for n in (0, 1)],
+    }
+    rows, shuffles = traced("co_install_rules", tables, task_rows=20)
+    assert rows == bag((n, n ^ 1, envs // 2, 1.0, 2.0, False) for n in range(4))
+    assert {s.partitions for s in shuffles if s.keys == ["env_id"]} == {2, 4 * envs // 20}
