@@ -159,7 +159,8 @@ def test_votes_for_families_are_shuffled_by_node_alone(traced):
     }
     rows, shuffles = traced("package_communities", tables)
     assert rows == bag((n, "abcd"[n], n - n % 2, "bbdd"[n], 2, 1.0) for n in range(4))
-    assert not [s for s in shuffles if "votes" in s.columns or s.keys == ["node", "label"]]
+    of_votes = [s for s in shuffles if "label" in s.columns and s.columns & {"weight", "votes"}]
+    assert {tuple(s.keys) for s in of_votes} == {("node",)}
 
 
 def test_admission_shuffles_the_requests_once(traced):
