@@ -45,11 +45,13 @@ def decide_requests(
     An install is CONFLICT, DUPLICATE, FOREIGN_KEY or INSTALLED; a removal is NOT_INSTALLED or
     REMOVED; anything else is INVALID. Only with ``require_dependencies`` can an install also be
     MISSING_DEPENDENCY, and ``missing_package_id`` then names the smallest package that it lacks.
+
+    ``ts`` decides nothing, and is carried along only if ``requests`` has it.
     """
-    kept = ["seq", "ts", *INSTALLS.key]
+    kept = ["seq", *(["ts"] if "ts" in requests.columns else []), *INSTALLS.key]
     delivered, is_valid = requests.select(*kept, "op"), f"nvl({HAS_IDS} AND {HAS_KNOWN_OP}, false)"
     valid = delivered.where(is_valid)
-    steps = valid.selectExpr(*kept, "seq AS turn", "op = 'REMOVE' AS is_removal")
+    steps = valid.selectExpr(*kept, "op = 'REMOVE' AS is_removal")
 
     def checked() -> DataFrame:
         known = _with_parents_checked(registry, steps, among=steps)
@@ -81,18 +83,22 @@ def decide_removals(registry: Registry, requests: DataFrame) -> DataFrame:
 
 def net_changes(outcomes: DataFrame) -> DataFrame:
     """Per install that ``outcomes`` changed: its ``last_seq``, and whether it ``is_installed``."""
+    installed, removed = (f"max(IF(status = '{s}', seq, NULL))" for s in ("INSTALLED", "REMOVED"))
+    last_seq = f"greatest({installed}, {removed})"
     return (
-        outcomes.where(SUCCEEDED)
+        outcomes.where(f"{SUCCEEDED} AND {HAS_IDS}")
         .groupBy(*INSTALLS.key)
         .agg(
-            F.expr("max(seq) AS last_seq"),
-            F.expr("max_by(status = 'INSTALLED', seq) AS is_installed"),
+            F.expr(f"{last_seq} AS last_seq"),
+            F.expr(f"{installed} <=> {last_seq} AS is_installed"),
         )
     )
 
 
 def installs_after(installs: DataFrame, changes: DataFrame) -> DataFrame:
     """``installs`` with ``net_changes`` merged in; new rows name their ``installed_seq``."""
+    # True of every change. It makes both reads need the same aggregates, and share one shuffle.
+    changes = changes.where("last_seq IS NOT NULL")
     added = changes.where("is_installed").selectExpr(
         *INSTALLS.key, "1 AS is_active", "last_seq AS installed_seq"
     )

@@ -30,14 +30,19 @@ def rivals(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(f"{both_ways} AS (version_id, rival_id)").distinct()
 
 
-def rivals_within(members: DataFrame, pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+def rivals_within(
+    members: DataFrame, pairs: DataFrame, group: Sequence[str], counted: str = "*"
+) -> DataFrame:
     """One row for each of ``pairs`` and each ``group`` of ``members`` that has both its versions.
 
     One member's columns keep their names, and the other's get the prefix ``rival_``. This is
     ``linked_within`` for a table and itself, in half the shuffles: the member that keeps its names
     is the one whose version is in fewer groups, and the pair is followed from there.
+
+    ``members`` is read several times. If it is an aggregate and not a table, ``counted`` names its
+    one value, which is never null: all reads then need the same columns, and share one shuffle.
     """
-    holders = per_key(members, ["version_id"], "count(*) AS holders")
+    holders = per_key(members, ["version_id"], f"count({counted}) AS holders")
     from_rarer = (
         pairs.join(holders.toDF("version_id_1", "holders_1"), "version_id_1")
         .join(holders.toDF("version_id_2", "holders_2"), "version_id_2")
@@ -50,13 +55,15 @@ def rivals_within(members: DataFrame, pairs: DataFrame, group: Sequence[str]) ->
     return members.join(from_rarer, "version_id").join(others, [*group, "rival_version_id"])
 
 
-def clashes_within(members: DataFrame, pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+def clashes_within(
+    members: DataFrame, pairs: DataFrame, group: Sequence[str], counted: str = "*"
+) -> DataFrame:
     """``rivals_within`` as seen from both members of each pair."""
     own = [name for name in members.columns if name not in group]
     theirs = [f"rival_{name}" for name in own]
     as_found, swapped = ", ".join(own + theirs), ", ".join(theirs + own)
     both_ways = f"stack(2, {as_found}, {swapped}) AS ({as_found})"
-    return rivals_within(members, pairs, group).selectExpr(*group, both_ways)
+    return rivals_within(members, pairs, group, counted).selectExpr(*group, both_ways)
 
 
 def installed_pairs(installs: DataFrame, pairs: DataFrame) -> DataFrame:

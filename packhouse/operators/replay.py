@@ -42,7 +42,7 @@ from packhouse.operators.guard import (
 )
 from packhouse.operators.ordering import in_pieces, preceding, with_preceding
 from packhouse.operators.sizing import task_count
-from packhouse.operators.skew import hot_keys, per_key, splittable, stacked
+from packhouse.operators.skew import hot_keys, per_key, splittable, stacked, summarised
 from packhouse.schema import INSTALLS
 from packhouse.session import side_by_side
 from packhouse.sources.scratch import scratch_table
@@ -56,6 +56,16 @@ cloudpickle.register_pickle_by_value(guard)
 _LACKS = -1  # No version of the required package ``other`` is ever in the environment.
 _SHARED = -2  # Several turns touch the version, and one of them has other steps too.
 
+# What is known of a version in an environment, as bits.
+_TOUCHED = 1  # A step names it.
+_STORED = 2  # It is installed before the first step.
+_IN_TURNS = 4  # It has a tie of the kind ``_SHARED``.
+
+# The environments that steps name are sent to every task as at most this many hashes.
+_ENVIRONMENT_BUCKETS = 1 << 18
+# A task holds each step three times at once: to drop copies, to join its marks and to look back.
+_COPIES_IN_TASK = 3
+
 _CONTESTS = f"kind IN ({RIVALS}, {NEEDS}, {SUPPLIES}, {_SHARED})"
 _TURN = ["env_id", "turn"]
 
@@ -81,6 +91,7 @@ def replay(
     - ``env_id``, ``version_id``: never null.
     - ``turn``: the order within the environment. Installs that share a turn are all judged by
       what was there before it, and kept only if none has a fault. A removal has its own turn.
+      Without this column, every step has its own turn, in ``seq`` order.
     - ``may_share_turn``: needed only if some turn has several steps, for which it must be true.
     - ``seq``: unique within the environment, except that copies of a row count once.
     - ``is_removal``.
@@ -99,7 +110,7 @@ def replay(
         [
             partial(_ties, steps, installs, pairs, needs),
             partial(hot_keys, steps, ["env_id"]),
-            partial(task_count, steps),
+            partial(task_count, steps, str(_COPIES_IN_TASK)),
             checked or partial(steps.select, "*"),
         ],
     )
@@ -121,7 +132,12 @@ def _decide_ordinary(steps: DataFrame, ties: DataFrame, tasks: int) -> DataFrame
     One shuffle of the steps serves to drop copies, to join the marks and to look back.
     """
     once = _following_turns(steps, ties).repartition(tasks, *INSTALLS.key).distinct()
-    marked = _marked(once, _marks(ties.repartition(tasks, *INSTALLS.key)).hint("merge"))
+    by_version = ties.repartition(tasks, *INSTALLS.key)
+    marked = _marked(once, _marks(by_version).hint("merge"))
+    if "may_share_turn" not in steps.columns:
+        # Only its own ties can bring a version into the loop, which needs no facts on the others.
+        is_contested = f"any({_CONTESTS}) OVER (PARTITION BY env_id, version_id) AS is_contested"
+        ties = _contested(by_version.selectExpr("*", is_contested))
     facts = ties.where(f"kind IN ({PRESENT}, {RIVALS}, {NEEDS}, {SUPPLIES})")
     rows = _contested(marked), facts.withColumnRenamed("version_id", "subject")
     replayed = _judge(*(frame.selectExpr("*", "0L AS slice") for frame in rows))
@@ -142,30 +158,48 @@ def _ties(
     steps: DataFrame, installs: DataFrame, pairs: DataFrame, needs: Needs | None
 ) -> DataFrame:
     """All that bears on each touched version in its environment: a ``kind`` and an ``other``."""
-    concerned = installs.join(per_key(steps, ["env_id"]), "env_id", "left_semi")
-    in_company = "any(may_share_turn)" if "may_share_turn" in steps.columns else "false"
-    members = scratch_table(
-        stacked([steps, concerned.select(*INSTALLS.key)])
-        .groupBy(*INSTALLS.key)
-        .agg(
-            F.expr("any(turn IS NOT NULL) AS is_touched"),
-            F.expr("any(turn IS NULL) AS is_stored"),
-            F.expr(f"{in_company} AND min(turn) < max(turn) AS is_shared"),
-        )
-    )
-    own_kinds = f"explode(array(IF(is_stored, {PRESENT}, 0), IF(is_shared, {_SHARED}, 0))) AS kind"
-    clashes = clashes_within(members.select(*INSTALLS.key, "is_touched"), pairs, ["env_id"])
+    members = _members(steps, installs)
+    own_kinds = f"IF({_has(_STORED)}, {PRESENT}, 0), IF({_has(_IN_TURNS)}, {_SHARED}, 0)"
+    clashes = clashes_within(members, pairs, ["env_id"], counted="traits")
     ties = [
-        members.where("is_touched").selectExpr(*INSTALLS.key, own_kinds).where("kind != 0"),
-        clashes.where("is_touched").selectExpr(
+        members.where(_has(_TOUCHED))
+        .selectExpr(*INSTALLS.key, f"explode(array({own_kinds})) AS kind")
+        .where("kind != 0"),
+        clashes.where(_has(_TOUCHED)).selectExpr(
             *INSTALLS.key,
-            f"IF(rival_is_touched, {RIVALS}, {BLOCKED}) AS kind",
+            f"IF({_has(_TOUCHED, 'rival_traits')}, {RIVALS}, {BLOCKED}) AS kind",
             "rival_version_id AS other",
         ),
     ]
     return scratch_table(stacked([*ties, _package_ties(members, needs)] if needs else ties))
 
 
+def _members(steps: DataFrame, installs: DataFrame) -> DataFrame:
+    """The ``traits`` of each version that is touched, or stored where something is.
+
+    They are bits of one column, so that no reader can prune any and all share the same shuffle.
+    Installs are narrowed by a hash of their environment, which moves no row however many
+    environments there are. Those that slip through are untouched and so get no ties.
+    """
+    bucket = f"pmod(xxhash64(bigint(env_id)), {_ENVIRONMENT_BUCKETS}) AS bucket"
+    named = F.broadcast(steps.selectExpr(bucket).distinct())
+    concerned = installs.selectExpr(*INSTALLS.key, bucket).join(named, "bucket", "left_semi")
+    mentions = stacked(
+        rows.withColumn("trait", F.lit(trait))
+        for rows, trait in ((steps, _TOUCHED), (concerned, _STORED))
+    )
+    traits = "bit_or(trait)"
+    if "may_share_turn" in steps.columns:
+        traits += f" | IF(any(may_share_turn) AND min(turn) < max(turn), {_IN_TURNS}, 0)"
+    # Filling changes no row. It types the ids as never null, so no reader adds a filter of its own.
+    mentions = mentions.where(HAS_IDS).fillna(0, INSTALLS.key)
+    return summarised(mentions, INSTALLS.key, f"{traits} AS traits")
+
+
+def _has(trait: int, traits: str = "traits") -> str:
+    return f"({traits} & {trait}) != 0"
+
+
 def _package_ties(members: DataFrame, needs: Needs) -> DataFrame:
     """The requirements that no lasting install meets, and the versions that could meet them."""
     roles = stacked(
@@ -177,7 +211,8 @@ def _package_ties(members: DataFrame, needs: Needs) -> DataFrame:
     lasts = f"max(IF(supplies, NOT is_touched, NULL)) {same_package} AS lasts"
     kind = f"CASE WHEN supplies THEN {SUPPLIES} WHEN lasts IS NULL THEN {_LACKS} ELSE {NEEDS} END"
     return (
-        members.join(roles, "version_id")
+        members.selectExpr(*INSTALLS.key, f"{_has(_TOUCHED)} AS is_touched")
+        .join(roles, "version_id")
         .where("supplies OR is_touched")
         .selectExpr("*", lasts, f"max(NOT supplies) {same_package} AS is_wanted")
         .where("is_wanted AND lasts IS NOT true")
@@ -186,9 +221,9 @@ def _package_ties(members: DataFrame, needs: Needs) -> DataFrame:
 
 
 def _following_turns(steps: DataFrame, ties: DataFrame) -> DataFrame:
-    """Add ``follows_turn``: a turn stands or falls as a whole, so it is contested as a whole."""
+    """Add ``follows_turn`` if turns are shared: what falls as a whole is contested as a whole."""
     if "may_share_turn" not in steps.columns:
-        return steps.selectExpr("*", "false AS follows_turn")
+        return steps
     sharing = steps.where("may_share_turn")
     contested = sharing.join(ties.where(_CONTESTS), INSTALLS.key, "left_semi")
     turns = scratch_table(contested.selectExpr(*_TURN, "true AS follows_turn").distinct())
@@ -209,9 +244,10 @@ def _marked(steps: DataFrame, marks: DataFrame) -> DataFrame:
     """``steps`` with the faults that no other step can change, and whether each is contested."""
     lasting_fault = f"""CASE WHEN is_blocked THEN {Fault.CONFLICT:d}
                              WHEN never_there IS NOT NULL THEN {Fault.MISSING_DEPENDENCY:d} END"""
+    follows_turn = "follows_turn" if "follows_turn" in steps.columns else "false"
     return (
         steps.join(marks, INSTALLS.key, "left")
-        .withColumn("is_contested", F.expr("is_contested OR follows_turn"))
+        .withColumn("is_contested", F.expr(f"is_contested OR {follows_turn}"))
         .fillna(False, ["is_stored", "is_contested"])
         .withColumn("fault", F.expr(f"IF(is_removal, NULL, least(fault, {lasting_fault}))"))
         .drop("is_blocked", "follows_turn")
@@ -222,10 +258,20 @@ def _contested(marked: DataFrame) -> DataFrame:
     return marked.where("is_contested").drop("is_stored", "is_contested")
 
 
+def _order(steps: DataFrame) -> list[str]:
+    """The columns that order the steps of an environment; the first tells turns apart."""
+    return ["turn", "seq"] if "turn" in steps.columns else ["seq"]
+
+
+def _with_turns(steps: DataFrame) -> DataFrame:
+    """``steps`` with a ``turn``. Added late, a copy of ``seq`` is neither shuffled nor stored."""
+    return steps.withColumn("turn", F.col(_order(steps)[0]))
+
+
 def _looked_up(steps: DataFrame, may_be_hot: bool) -> DataFrame:
     """Judge uncontested steps by the last earlier one that had an effect on their version."""
     effect = F.expr("CASE WHEN is_removal THEN false WHEN fault IS NULL THEN true END")
-    order = ["turn", "seq"]
+    order = _order(steps)
     if may_be_hot:
         steps = with_preceding(steps, INSTALLS.key, order, is_there=effect)
     else:
@@ -241,17 +287,13 @@ def _replay_sliced(steps: DataFrame, ties: DataFrame, present: DataFrame) -> Dat
 
     A pass writes only the slices that it ran; ``latest`` says which ``attempt`` counts for each.
     """
-    in_slices = in_pieces(steps, ["env_id"], ["turn", "seq"], "slice", "place")
+    in_slices = in_pieces(steps, ["env_id"], _order(steps), "slice", "place")
     steps = scratch_table(in_slices.drop("place"))
     possible = scratch_table(_possible_facts(steps, ties))
     is_fixed = f"kind IN ({RIVALS}, {NEEDS}, {SUPPLIES})"
     fixed, watched = possible.where(is_fixed), possible.where(f"NOT {is_fixed}")
     stored = scratch_table(present.selectExpr("*", "-1L AS slice", "true AS there"))
-    shared_turns = scratch_table(
-        steps.groupBy("env_id", "turn")
-        .agg(F.expr("count(*) AS steps"), F.expr("sequence(min(slice), max(slice)) AS slices"))
-        .where("steps > 1")
-    )
+    shared_turns = _shared_turns(steps)
 
     guess = scratch_table(_opening_facts(watched, stored))
     stale, attempts, runs = scratch_table(steps.select(*SLICE).distinct()), [], []
@@ -263,7 +305,7 @@ def _replay_sliced(steps: DataFrame, ties: DataFrame, present: DataFrame) -> Dat
         latest = per_key(stacked(runs), SLICE, "max(attempt) AS attempt")
         judged = stacked(attempts).join(latest, [*SLICE, "attempt"], "left_semi")
 
-        changes, undone = _consequences(judged, shared_turns)
+        changes, undone = _consequences(_with_turns(judged), shared_turns)
         opening = _opening_facts(watched, stored.unionByName(changes))
         revised = scratch_table(opening.unionByName(undone))
         differing = guess.unionByName(revised).groupBy(*FACT).count().where("count = 1")
@@ -273,6 +315,18 @@ def _replay_sliced(steps: DataFrame, ties: DataFrame, present: DataFrame) -> Dat
         log.info("replaying %d slices from a better guess", count)
 
 
+def _shared_turns(steps: DataFrame) -> DataFrame:
+    """The turns that have several steps, and the ``slices`` in which they lie."""
+    shared = (
+        _with_turns(steps)
+        .groupBy(*_TURN)
+        .agg(F.expr("count(*) AS steps"), F.expr("sequence(min(slice), max(slice)) AS slices"))
+        .where("steps > 1")
+    )
+    # Spark leaves out the joins to a table that it knows to be empty.
+    return scratch_table(shared) if "may_share_turn" in steps.columns else shared.where("false")
+
+
 def _possible_facts(steps: DataFrame, ties: DataFrame) -> DataFrame:
     """Each slice's ties, and the facts that hold if version ``other`` is there as it begins."""
     touched = steps.select(*SLICE, "version_id").distinct()
@@ -332,6 +386,7 @@ def _opening_facts(watched: DataFrame, changes: DataFrame) -> DataFrame:
 def _judge(steps: DataFrame, facts: DataFrame) -> DataFrame:
     """Stream each slice's facts, then its steps in order, through the guard."""
     rows = stacked([steps, facts])
-    ordered = rows.repartition(*SLICE).sortWithinPartitions(*SLICE, F.asc_nulls_first("turn"))
+    together = _with_turns(rows.repartition(*SLICE))
+    ordered = together.sortWithinPartitions(*SLICE, F.asc_nulls_first("turn"))
     result = rows.selectExpr(*steps.columns, "int(NULL) AS found", "bigint(NULL) AS lacking")
     return ordered.mapInArrow(partial(guard.judge, steps.columns), result.schema)

@@ -204,3 +204,34 @@ def test_co_install_rules_take_tasks_by_the_pairs_they_form(spark, traced):
     rows, shuffles = traced("co_install_rules", tables, task_rows=20)
     assert rows == bag((n, n ^ 1, envs // 2, 1.0, 2.0, False) for n in range(4))
     assert {s.partitions for s in shuffles if s.keys == ["env_id"]} == {2, 4 * envs // 20}
+
+
+def test_admission_shuffles_no_table_or_column_twice_by_the_same_key(traced):
+    rows, shuffles = traced("admit_installs", two_rivals())
+    statuses = "INSTALLED CONFLICT REMOVED INSTALLED DUPLICATE FOREIGN_KEY"
+    assert [row[4] for row in sorted(rows.elements())] == statuses.split()
+    assert not [s for s in shuffles if s.columns & {"turn", "follows_turn"}]
+    keys = [s.keys for s in shuffles if s.columns & {"version_id", "rival_version_id"}]
+    # The versions in play, their ties, the requests, the net changes and the stored installs.
+    assert keys.count(["env_id", "version_id"]) == 5
+    assert keys.count(["env_id", "rival_version_id"]) == 1
+    assert ["env_id"] not in keys
+
+
+def test_environments_that_share_a_hash_do_not_affect_each_other(traced, monkeypatch):
+    monkeypatch.setattr("packhouse.operators.replay._ENVIRONMENT_BUCKETS", 1)
+    installs = [(7, 1, 1), (8, 1, 1), (8, 2, 1), (8, 3, 1)]
+    rows, _ = traced("admit_installs", two_rivals() | {"environment_package": installs})
+    statuses = "INSTALLED CONFLICT REMOVED INSTALLED DUPLICATE FOREIGN_KEY"
+    assert [row[4] for row in sorted(rows.elements())] == statuses.split()
+
+
+def test_admission_takes_tasks_by_the_rows_that_they_hold(spark, traced):
+    count = 10 * spark.sparkContext.defaultParallelism
+    requests = [(seq, None, 7, 3, "INSTALL") for seq in range(count)]
+    tables = two_rivals() | {"install_request": requests}
+    rows, shuffles = traced("admit_installs", tables, task_rows=10)
+    statuses = ["INSTALLED"] + ["DUPLICATE"] * (count - 1)
+    assert [row[4] for row in sorted(rows.elements())] == statuses
+    of_requests = [s for s in shuffles if "is_removal" in s.columns and "slice" not in s.columns]
+    assert [s.partitions for s in of_requests] == [3 * count // 10]
