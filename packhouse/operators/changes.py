@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from packhouse.functions.times import moment, start_of_second
 from packhouse.operators.feeds import staged_inserts
 from packhouse.operators.integrity import row_identity, stored_keys
-from packhouse.operators.ordering import number_rows
+from packhouse.operators.ordering import number_by, number_rows
 from packhouse.operators.skew import splittable, stacked
 from packhouse.registry import Registry, Tables
 from packhouse.schema import AUDIT_LOG, ENTITY_TABLES, INSTALLS, STATE_TABLES, STORED_TABLES, Table
@@ -100,8 +100,10 @@ def audit_rows(
     """
     if "ts" not in actions.columns:
         actions = actions.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS ts")
-    needed = dict.fromkeys([*INSTALLS.key, "action", "ts", *order])
-    return number_rows(actions.select(*needed), order, "place").select(
+    rows = actions.select(*dict.fromkeys([*INSTALLS.key, "action", "ts", *order]))
+    by_seq = list(order) == ["seq"]
+    numbered = number_by(rows, "seq", "place") if by_seq else number_rows(rows, order, "place")
+    return numbered.select(
         (F.col("place") + largest_id(registry, AUDIT_LOG)).alias("audit_id"),
         *INSTALLS.key,
         "action",

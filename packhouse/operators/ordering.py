@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from packhouse.operators.sizing import task_count
 from packhouse.operators.skew import group_limit, hot_keys
 from packhouse.sources.scratch import checkpoint, scratch_table
 
@@ -38,6 +42,25 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     return placed.withColumn(name, number).drop("_partition", "_local")
 
 
+def number_by(frame: DataFrame, column: str, name: str) -> DataFrame:
+    """Add each row's place by a numeric ``column`` without ties, counted from 1 without gaps.
+
+    Unlike ``number_rows``, this stores no sorted copy: the ranges are fixed and counted beforehand,
+    so a repeated task gives the same numbers. ``frame`` is read several times and should be a scan.
+    """
+    tasks = task_count(frame)
+    cuts = frame.approxQuantile(column, [n / tasks for n in range(1, tasks)], 0.05 / tasks)
+    splits = [-math.inf, *sorted(set(cuts) or [0.0]), math.inf]
+    values = frame.selectExpr("*", f"nvl(double({column}), double('-inf')) AS _value")
+    ranged = Bucketizer(splits=splits, inputCol="_value", outputCol="_range").transform(values)
+    ranged = ranged.selectExpr(*frame.columns, "int(_range) AS _range")
+    ranges, sizes = len(splits) - 1, dict(ranged.groupBy("_range").count().collect())
+    before = accumulate((sizes.get(at, 0) for at in range(ranges)), initial=0)
+    shift = f"array({', '.join(f'{rows}L' for rows in before)})[_range]"
+    place = f"{shift} + row_number() OVER (PARTITION BY _range ORDER BY {column}) AS {name}"
+    return ranged.repartitionById(ranges, "_range").selectExpr(*frame.columns, place)
+
+
 def in_pieces(
     frame: DataFrame, keys: Sequence[str], order: Order, piece: str, place: str
 ) -> DataFrame:

@@ -235,3 +235,18 @@ def test_admission_takes_tasks_by_the_rows_that_they_hold(spark, traced):
     assert [row[4] for row in sorted(rows.elements())] == statuses
     of_requests = [s for s in shuffles if "is_removal" in s.columns and "slice" not in s.columns]
     assert [s.partitions for s in of_requests] == [3 * count // 10]
+
+
+def test_log_rows_are_numbered_without_storing_a_sorted_copy(spark, traced, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda _: pytest.fail("stored a copy"))
+    # Negative numbers, gaps, and neighbours that a double cannot tell apart.
+    seqs = [-5, *range(0, 4000, 100), *range(2**62, 2**62 + 9)]
+    tables = {
+        "package_version": [(n, n) for n in range(len(seqs))],
+        "user_environment": [(7, 1, "default")],
+        "install_audit_log": [(2**40, 7, 0, "REMOVED")],
+        "install_request": [(seq, None, 7, n, "INSTALL") for n, seq in enumerate(seqs)][::-1],
+    }
+    rows, _ = traced("audit_log_append", tables)
+    run_time = datetime(2026, 7, 1)
+    assert rows == bag((2**40 + n + 1, 7, n, "INSTALLED", run_time) for n in range(len(seqs)))
