@@ -95,14 +95,18 @@ def net_changes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def installs_after(installs: DataFrame, changes: DataFrame) -> DataFrame:
-    """``installs`` with ``net_changes`` merged in; new rows name their ``installed_seq``."""
+def installs_after(installs: DataFrame, changes: DataFrame, reread: bool = False) -> DataFrame:
+    """``installs`` with ``net_changes`` merged in; new rows name their ``installed_seq``.
+
+    If the result will be ``reread``, the untouched installs are stored, so the join runs only once.
+    """
     # True of every change. It makes both reads need the same aggregates, and share one shuffle.
     changes = changes.where("last_seq IS NOT NULL")
     added = changes.where("is_installed").selectExpr(
         *INSTALLS.key, "1 AS is_active", "last_seq AS installed_seq"
     )
-    return stacked([installs.join(changes, INSTALLS.key, "left_anti"), added])
+    untouched = installs.join(changes, INSTALLS.key, "left_anti")
+    return stacked([scratch_table(untouched) if reread else untouched, added])
 
 
 def successful_actions(outcomes: DataFrame) -> DataFrame:

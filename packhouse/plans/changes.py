@@ -82,10 +82,9 @@ def installs_after_requests(
     registry = open_registry(spark, registry_dir)
     requests, inputs = _feed(spark, registry_dir, feed_dir, schema.INSTALL_REQUESTS)
     output = Output(spark, target_dir, "installs_after_requests", inputs)
-    changed = output.write(
-        "net_changes", lambda: admission.net_changes(admission.decide_requests(registry, requests))
-    )
-    merged = admission.installs_after(registry.installs, changed)
+    decide = partial(admission.decide_requests, registry, requests.drop("ts"))
+    changed = output.write("net_changes", lambda: admission.net_changes(decide()))
+    merged = admission.installs_after(registry.installs, changed, reread=True)
     output.write(schema.INSTALLS, merged)
     return merged
 

@@ -250,3 +250,12 @@ def test_log_rows_are_numbered_without_storing_a_sorted_copy(spark, traced, monk
     rows, _ = traced("audit_log_append", tables)
     run_time = datetime(2026, 7, 1)
     assert rows == bag((2**40 + n + 1, 7, n, "INSTALLED", run_time) for n in range(len(seqs)))
+
+
+def test_merging_joins_the_installs_once_and_moves_no_times(traced):
+    installs = [(7, 1, 1), (8, 1, None)]
+    tables = two_rivals() | {"environment_package": installs}
+    rows, shuffles = traced("installs_after_requests", tables)
+    assert rows == bag([(7, 3, 1, 1), (7, 2, 1, 4), (8, 1, None, None)])
+    assert len([s for s in shuffles if "is_active" in s.columns]) == 1
+    assert not [s for s in shuffles if "ts" in s.columns]
